@@ -1,0 +1,161 @@
+"""What a player's summary statistics say about their position and style."""
+
+from functools import partial, reduce
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from matchlake.functions.measures import weighted_mean
+from matchlake.lake import Lake
+from matchlake.ml.vectors import in_fixed_order
+from matchlake.models import staging
+from matchlake.models.relations import Relations
+from matchlake.operators.parallel import side_by_side
+from matchlake.operators.sequences import numbered
+from matchlake.sources.scratch import materialize, materialize_and_count
+
+_POSITION_MEASURES = (
+    "avg_kills avg_deaths avg_assists csm gpm kp dmg_pct gold_pct vision_pct dpm vspm wpm wcpm vwpm"
+).split()
+_FOLDS = 3
+
+STYLE_MEASURES = ["avg_kills", "avg_deaths", "avg_assists", "csm", "gpm", "dpm"]
+_STYLES = 5
+# k-means can settle on a poor split, so it starts from each of these seeds and the best run counts.
+_STYLE_SEEDS = (1, 2, 3)
+
+
+def _predict_fold(profiles: DataFrame, fold: int) -> DataFrame:
+    """Predict the players of one fold from the labelled players of all other folds."""
+    held_out = profiles.where(F.col("fold") == fold)
+    training = profiles.where((F.col("fold") != fold) & F.col("known_position").isNotNull())
+    positions, *means = training.agg(
+        F.sort_array(F.collect_set("known_position")), *(F.avg(name) for name in _POSITION_MEASURES)
+    ).first()
+    if len(positions) < 2:
+        only_choice = F.lit(positions[0] if positions else None).cast("string")
+        return held_out.select("player_name", "known_position", only_choice.alias("predicted_position"))
+
+    filled = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(_POSITION_MEASURES, means)]
+    features = array_to_vector(F.array(*filled))
+    label = F.array_position(F.lit(positions), F.col("known_position")) - 1
+    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-4).fit(
+        training.select(features.alias("features"), label.alias("label"))
+    )
+    predicted = F.get(F.lit(positions), F.col("prediction").cast("int"))
+    return model.transform(held_out.withColumn("features", features)).select(
+        "player_name", "known_position", predicted.alias("predicted_position")
+    )
+
+
+def predicted_positions(players: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every player's position as predicted by a model that has not seen that player."""
+    labelled = dimension.select("player_name", F.col("position").alias("known_position")).join(
+        players.select("player_name").distinct(), "player_name"
+    )
+    # Dealing in order of position gives each fold its share of every position.
+    dealt = numbered(labelled, [], ["known_position", "player_name"])
+    ticket = F.coalesce("position", F.xxhash64("player_name"))
+    weight = F.greatest("games", F.lit(1))
+    profiles = materialize(
+        players.groupBy("player_name")
+        .agg(*(weighted_mean(F.col(name), weight).alias(name) for name in _POSITION_MEASURES))
+        .join(dealt, "player_name", "left")
+        .withColumn("fold", F.pmod(ticket, F.lit(_FOLDS)))
+    )
+    folds = [partial(_predict_fold, profiles, fold) for fold in range(_FOLDS)]
+    return reduce(DataFrame.union, side_by_side(players.sparkSession, *folds))
+
+
+def player_position_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Predict every player's position from their summaries, also those the dimension leaves out.
+
+    The accuracy per known position is stored as ``reports/player_position_model``.
+    """
+    lake = Lake(spark, data_dir, **options)
+    relations = Relations(lake)
+    predictions = lake.store(
+        "ml", "player_positions", predicted_positions(relations.players, relations.dim_player)
+    )
+    right = F.col("predicted_position").eqNullSafe(F.col("known_position"))
+    accuracy = (
+        predictions.dropna(subset="known_position")
+        .groupBy("known_position")
+        .agg(F.count("*").alias("players"), F.avg(right.cast("int")).alias("accuracy"))
+    )
+    lake.store("reports", "player_position_model", accuracy)
+    return predictions
+
+
+def _standardised(seasons: DataFrame) -> Column:
+    """An array of the style measures with mean 0 and variance 1; a constant one becomes 0."""
+    moments = seasons.agg(
+        *(
+            F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+            for name in STYLE_MEASURES
+        )
+    ).first()
+    return F.array(
+        *(
+            (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            for name, (mean, deviation) in zip(STYLE_MEASURES, moments)
+        )
+    )
+
+
+def _best_clustering(points: DataFrame, row_count: int) -> KMeansModel:
+    weighted = in_fixed_order(points.groupBy(*STYLE_MEASURES, "point").count(), row_count, *STYLE_MEASURES)
+    training = weighted.select(array_to_vector(F.col("point")).alias("features"), "count")
+    attempts = [
+        partial(KMeans(k=_STYLES, weightCol="count", seed=seed, maxIter=200, tol=2e-3).fit, training)
+        for seed in _STYLE_SEEDS
+    ]
+    models = side_by_side(points.sparkSession, *attempts)
+    return min(models, key=lambda model: round(model.summary.trainingCost / row_count, 9))
+
+
+def playing_styles(players: DataFrame, min_games: int) -> tuple[DataFrame, DataFrame]:
+    """Cluster complete summaries by k-means; return the summaries' styles and the styles' centres.
+
+    Styles are numbered by their centres, fewest kills first. Centres are in the original units.
+    """
+    seasons, row_count = materialize_and_count(
+        players.where(F.col("games") >= min_games)
+        .dropna(subset=STYLE_MEASURES)
+        .select(*staging.PLAYERS.key, *(F.col(name).cast("double") for name in STYLE_MEASURES))
+    )
+    points = seasons.withColumn("point", _standardised(seasons))
+    if row_count:
+        features = array_to_vector(F.col("point"))
+        assigned = _best_clustering(points, row_count).transform(points.withColumn("features", features))
+    else:
+        assigned = points.withColumn("prediction", F.lit(0))
+
+    centres = materialize(
+        assigned.groupBy("prediction")
+        .agg(
+            F.count("*").alias("player_seasons"),
+            *(F.avg(name).alias(name) for name in STYLE_MEASURES),
+            F.array(*(F.avg(F.get("point", index)) for index in range(len(STYLE_MEASURES)))).alias("centre"),
+        )
+        .withColumn("style_no", F.row_number().over(Window.orderBy(*STYLE_MEASURES)))
+    )
+    gaps = F.zip_with("point", "centre", lambda own, mean: (own - mean) ** 2)
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
+    # Safe to broadcast: there is one centre per style.
+    styles = assigned.join(F.broadcast(centres.select("prediction", "style_no", "centre")), "prediction")
+    return (
+        styles.select(*staging.PLAYERS.key, "style_no", distance.alias("distance")),
+        centres.select("style_no", "player_seasons", *STYLE_MEASURES),
+    )
+
+
+def player_style_clusters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Group player seasons into five playing styles; store their centres as ``ml/style_centres``."""
+    lake = Lake(spark, data_dir, **options)
+    styles, centres = playing_styles(Relations(lake).players, lake.settings.min_player_games)
+    lake.store("ml", "style_centres", centres)
+    return styles
