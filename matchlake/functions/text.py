@@ -51,8 +51,8 @@ def listed_player_id(link: Column) -> Column:
 
 
 def linked_player_id(href: Column) -> Column:
-    """The player id in a link of a game page, where it is the third piece of the path."""
-    return unsigned_long(F.get(F.split(F.btrim(href, F.lit("/")), "/"), 2))
+    """The player id in a link of a game page: the piece of the path after ``player-stats``."""
+    return unsigned_long(F.regexp_extract(href, "player-stats/([^/]*)", 1))
 
 
 def absolute_game_url(href: Column, site_url: str) -> Column:

@@ -4,8 +4,9 @@ from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,12 +119,14 @@ def _fitted_by_regression(teams: DataFrame, team_count: int, pairings: DataFrame
         .join(indices.toDF("opponent", "other_index"), "opponent")
         .select(difference.alias("features"), F.lit(1.0).alias("label"), F.col("wins").alias("weight"))
     )
-    alone = indexed.withColumn("features", sparse_vector(team_count, F.array(own), F.lit([1.0])))
-    imaginary = alone.select("features", F.explode(F.lit([0.0, 1.0])), F.lit(_IMAGINARY_WINS))
+    alone = sparse_vector(team_count, F.array(own), F.lit([1.0]))
+    imaginary = indexed.select(alone, F.explode(F.lit([0.0, 1.0])), F.lit(_IMAGINARY_WINS))
     regression = LogisticRegression(weightCol="weight", fitIntercept=False, maxIter=500, tol=1e-10)
-    model = regression.fit(materialize(victories.union(imaginary)))
-    strength = F.exp(vector_to_array(F.col("rawPrediction"))[1])
-    return model.transform(alone).select(*teams.columns, strength.alias("strength"))
+    logarithms = regression.fit(materialize(victories.union(imaginary))).coefficients.toArray()
+    fitted = pa.table({"index": np.arange(team_count), "strength": np.exp(logarithms)})
+    return indexed.join(teams.sparkSession.createDataFrame(fitted), "index").select(
+        *teams.columns, "strength"
+    )
 
 
 def _with_expected_wins(teams: DataFrame, pairings: DataFrame) -> DataFrame:

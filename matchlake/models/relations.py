@@ -24,7 +24,7 @@ class Relations:
 
     def freshly_typed(self, table: StagingTable) -> DataFrame:
         """The accepted rows of a raw table with their types, before deduplication."""
-        return table.typed(spread(self.lake.read(table.raw_name), table.key[0]))
+        return table.typed(spread(self.lake.read(table.raw_name), table.required[0]))
 
     def freshly_staged(self, table: StagingTable) -> DataFrame:
         """A staging table as its raw table gives it now."""

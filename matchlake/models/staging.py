@@ -55,8 +55,8 @@ class StagingTable:
     """A typed table with one row per key.
 
     Attributes:
-        key: staging columns, the most selective first.
-        required: raw columns without which a row is rejected.
+        key: the staging columns that identify a row.
+        required: raw columns without which a row is rejected, the most selective first.
         empty_is_missing: whether an empty text in a required column rejects the row, too.
         hidden: columns that the table's view leaves out, besides ``extras``.
     """
