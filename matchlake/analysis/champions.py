@@ -7,7 +7,7 @@ from matchlake.functions.cells import known, matches_whole
 from matchlake.lake import Lake
 from matchlake.models.drafts import META_CONTEXT, draft_counts, draft_entries
 from matchlake.models.relations import Relations
-from matchlake.operators.joins import join_null_safe
+from matchlake.operators.joins import join_null_safe, large
 from matchlake.operators.sequences import numbered
 from matchlake.sources.scratch import materialize
 
@@ -63,12 +63,12 @@ def champion_meta_rollup(spark: SparkSession, data_dir: str, **options) -> DataF
 def patch_shifts(games: DataFrame, context: DataFrame) -> DataFrame:
     """Each champion's share of games in every patch, and its change since the patch before."""
     patches = context.where(matches_whole(F.col("patch"), r"[0-9]{1,9}\.[0-9]{1,9}"))
-    entries = draft_entries(games.join(patches.select("game_url", "patch"), "game_url"), true_names=True)
+    entries = draft_entries(games.join(large(patches), "game_url"), true_names=True)
     # A row without a champion counts all games of its patch.
     counts = materialize(
-        entries.groupingSets([["patch", "champion"], ["patch"]], "patch", "champion").agg(
-            F.count_distinct("game_url").alias("games")
-        )
+        entries.withColumn("champion", F.explode(F.array("champion", F.lit(None))))
+        .groupBy("patch", "champion")
+        .agg(F.count_distinct("game_url").alias("games"))
     )
     present = counts.dropna(subset="champion")
     totals = counts.where(F.col("champion").isNull()).select("patch", F.col("games").alias("total"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.measures import win_record
 from matchlake.lake import Lake
-from matchlake.models.drafts import picked_champions, team_drafts
+from matchlake.models.drafts import drafted_champions, team_drafts
 from matchlake.models.facts import decided_games
 from matchlake.models.relations import Relations
 from matchlake.sources.scratch import materialize, materialize_and_count
@@ -59,7 +59,7 @@ def counter_pairs(games: DataFrame, champ_roles: DataFrame) -> DataFrame:
 
     Meetings are counted from the winner's side only, and the counts are then mirrored.
     """
-    picks = picked_champions(F.col("picks")).alias("champions")
+    picks = drafted_champions(F.col("picks")).alias("champions")
     lead = F.col("winner.gold").cast("bigint") - F.col("loser.gold")
     victories = (
         decided_games(games, picks, "gold")

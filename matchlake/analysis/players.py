@@ -10,7 +10,6 @@ from matchlake.lake import Lake
 from matchlake.models.relations import Relations
 from matchlake.operators.neighbours import nearest_neighbours
 from matchlake.operators.sequences import numbered, runs
-from matchlake.sources.scratch import materialize
 
 _LEADERBOARD_PLACES = 10
 _SIMILAR_PLAYERS = 5
@@ -96,13 +95,12 @@ def player_leaderboards(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def similar_players(player_facts: DataFrame, min_games: int) -> DataFrame:
     """For each player with enough games, five such players whose champion counts are most alike."""
-    pools = materialize(
+    pools = (
         player_facts.dropna(subset="champion")
         .groupBy(F.col("player_name").alias("item"), F.col("champion").alias("feature"))
         .agg(F.count("*").alias("weight"))
     )
-    established = pools.groupBy("item").agg(F.sum("weight").alias("games")).where(F.col("games") >= min_games)
-    return nearest_neighbours(pools.join(established, "item", "semi"), _SIMILAR_PLAYERS).toDF(
+    return nearest_neighbours(pools, _SIMILAR_PLAYERS, min_total=min_games).toDF(
         "player_name", "place", "similar_player", "similarity"
     )
 

@@ -17,7 +17,7 @@ _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern covers the text from its first character to its very last."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def _cast_if(text: Column, pattern: str, data_type: str) -> Column:

@@ -23,7 +23,7 @@ _K_FACTOR = 32
 _UNDAMPED_GAMES = 10
 # Small quarters are rated several to a Spark job. A large one is rated alone, from stored ratings,
 # which lets adaptive execution split the join on a very busy team.
-_QUARTERS_PER_JOB = 6
+_QUARTERS_PER_JOB = 4
 _PAIRINGS_PER_JOB = 1_000_000
 
 # Every team also wins and loses this often against an imaginary team of strength 1.
@@ -44,25 +44,23 @@ def _rate_quarter(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
 
     The ratings are read once, so a plan over several quarters grows only in proportion to them.
     """
-    team, opponent = F.col("team"), F.col("opponent")
     # A pairing has two rows, one for each of its teams.
-    pairing = Window.partitionBy(F.least(team, opponent), F.greatest(team, opponent)).orderBy(team)
-    other_rating = F.coalesce(F.lead("rating").over(pairing), F.lag("rating").over(pairing))
-    expected = F.col("games") / (1 + F.pow(10.0, (other_rating - F.col("rating")) / _RATING_SCALE))
-
-    games, wins = F.sum("games"), F.sum("wins")
-    damping = F.least(F.lit(1.0), _UNDAMPED_GAMES / games)
-    change = _K_FACTOR * damping * (wins - F.sum("expected"))
-    rating = (F.col("rating") + F.coalesce(change, F.lit(0.0))).alias("rating")
-    entry = F.struct(
-        F.max("quarter_start").alias("quarter_start"), games.alias("games"), wins.alias("wins"), rating
-    )
+    both_ratings = "sum(rating) OVER (PARTITION BY least(team, opponent), greatest(team, opponent))"
+    expected = f"games / (1 + pow(10, ({both_ratings} - 2 * rating) / {_RATING_SCALE}))"
+    change = f"{_K_FACTOR} * least(1, {_UNDAMPED_GAMES} / sum(games)) * sum(wins - expected)"
     return (
         ratings.join(pairings, "team", "left")
-        .withColumn("expected", expected)
-        .groupBy("team", "rating", "history")
-        .agg(entry.alias("entry"))
-        .select("team", "entry.rating", F.concat("history", F.array("entry")).alias("history"))
+        .selectExpr("*", f"{expected} AS expected")
+        .groupBy("team", "history")
+        .agg(
+            F.expr("max(quarter_start) AS quarter_start"),
+            F.expr("sum(games) AS games"),
+            F.expr("sum(wins) AS wins"),
+            F.expr(f"max(rating) + coalesce({change}, 0) AS rating"),
+        )
+        .selectExpr(
+            "team", "rating", "history || array(struct(quarter_start, games, wins, rating)) AS history"
+        )
     )
 
 

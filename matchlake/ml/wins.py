@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from matchlake.domain import SIDES
 from matchlake.lake import Lake
 from matchlake.ml.vectors import sparse_vector
-from matchlake.models.drafts import draft_entries
-from matchlake.models.facts import decided_games, with_side
+from matchlake.models.drafts import drafted_champions
+from matchlake.models.facts import decided_games, from_both_sides, with_side
 from matchlake.models.relations import Relations
+from matchlake.operators.joins import large
 from matchlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -28,44 +29,41 @@ _PROBABILITY_DECIMALS = 6
 _OBJECTIVE_TERMS = ["intercept", "first_blood", "first_tower", "dragon_lead", "baron_lead"]
 
 
+def _draft_features() -> Column:
+    """The hashed positions of a team row's side, picks and bans."""
+
+    def position(kind: str, value: Column) -> Column:
+        return F.pmod(F.hash(F.lit(kind), value), F.lit(_DRAFT_FEATURES))
+
+    def listed(name: str) -> Column:
+        champions = F.coalesce(drafted_champions(F.col(name)), F.array())
+        return F.transform(champions, lambda champion: position(name, champion))
+
+    return F.concat(F.array(position("side", F.col("side"))), listed("picks"), listed("bans"))
+
+
 def draft_examples(games: DataFrame, player_games: DataFrame, context: DataFrame) -> DataFrame:
     """One row per dated, decided game, seen from the ``team`` whose name sorts first.
 
     The ``features`` are that team's picks, bans and side less those of its ``opponent``. Swapping
     the teams negates them, so a model without an intercept treats both teams alike.
     """
-    winner, loser = F.col("winner"), F.col("loser")
-    win = winner["team"] < loser["team"]
-    views = F.array(
-        F.when(win, winner).otherwise(loser).withField("sign", F.lit(1.0)),
-        F.when(win, loser).otherwise(winner).withField("sign", F.lit(-1.0)),
-    )
-    game = ["game_url", "match_date", "win", "teams"]
-    team_rows = (
-        decided_games(with_side(games, player_games), "team", "side", "picks", "bans")
-        .join(context.where(F.col("match_date").isNotNull()), "game_url")
-        .withColumns({"win": win, "teams": views["team"]})
-        .select(*game, F.inline(views))
-    )
-
-    def feature(*parts: str | Column) -> Column:
-        return F.pmod(F.hash(*parts), F.lit(_DRAFT_FEATURES)).alias("index")
-
-    terms = draft_entries(team_rows, true_names=True).select(*game, feature("action", "champion"), "sign")
-    sides = team_rows.select(*game, feature(F.lit("side"), "side"), "sign")
+    decided = decided_games(with_side(games, player_games), "team", _draft_features().alias("features"))
+    dated = decided.join(large(context.where(F.col("match_date").isNotNull())), "game_url")
+    own, other = F.col("own.features"), F.col("other.features")
+    unshared = F.sort_array(F.concat(F.array_except(own, other), F.array_except(other, own)))
+    signs = F.transform("unshared", lambda index: F.when(F.array_contains(own, index), 1).otherwise(-1))
     return (
-        terms.union(sides)
-        .groupBy(*game, "index")
-        .agg(F.sum("sign").alias("value"))
-        .groupBy(*game)
-        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("terms"))
+        from_both_sides(dated)
+        .where(F.col("own.team") < F.col("other.team"))
+        .withColumn("unshared", unshared)
         .select(
             "game_url",
             "match_date",
             "win",
-            F.get("teams", 0).alias("team"),
-            F.get("teams", 1).alias("opponent"),
-            sparse_vector(_DRAFT_FEATURES, F.col("terms.index"), F.col("terms.value")).alias("features"),
+            "own.team",
+            F.col("other.team").alias("opponent"),
+            sparse_vector(_DRAFT_FEATURES, F.col("unshared"), signs).alias("features"),
         )
     )
 

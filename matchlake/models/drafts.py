@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.domain import UNUSED_BAN
 from matchlake.functions.lists import is_malformed_list, parse_list, split_list
 from matchlake.functions.measures import is_win, rate
-from matchlake.operators.joins import join_null_safe
+from matchlake.operators.joins import join_null_safe, large
 
 PICK = "pick"
 BAN = "ban"
@@ -22,21 +22,27 @@ def _draft_lists(games: DataFrame, actions: Sequence[str]) -> DataFrame:
     return games.select("*", stacked).drop("picks", "bans")
 
 
+def unpack(listed: Column, true_names: bool) -> Column:
+    """The names in a pick or ban list.
+
+    With ``true_names``, only well-formed lists count and names stay as they are. Without, lists are
+    unpacked as the marts always have (see ``split_list``).
+    """
+    return parse_list(listed) if true_names else split_list(listed)
+
+
 def draft_entries(
     games: DataFrame, true_names: bool, actions: Sequence[str] = (PICK, BAN)
 ) -> DataFrame:
     """One row per champion picked or banned: the team row plus ``action``, ``slot``, ``champion``.
 
-    With ``true_names``, only well-formed lists count and names stay as they are. Without, lists are
-    unpacked as the marts always have (see ``split_list``). Unused bans keep their slot but give no
-    row. Join whatever context is needed first: there are ten entries to a team row.
+    Unused bans keep their slot but give no row. Join whatever context is needed first: there are
+    ten entries to a team row.
     """
-    unpack = parse_list if true_names else split_list
-    unused = UNUSED_BAN if true_names else UNUSED_BAN.replace(" ", "")
     return (
         _draft_lists(games, actions)
-        .select("*", F.posexplode(unpack(F.col("listed"))).alias("slot", "champion"))
-        .where(~F.col("champion").isin("", unused))
+        .select("*", F.posexplode(unpack(F.col("listed"), true_names)).alias("slot", "champion"))
+        .where(~F.col("champion").isin("", UNUSED_BAN if true_names else UNUSED_BAN.replace(" ", "")))
         .withColumn("slot", F.col("slot") + 1)
         .drop("listed")
     )
@@ -48,15 +54,15 @@ def malformed_drafts(games: DataFrame) -> DataFrame:
     return lists.where(is_malformed_list(F.col("listed")))
 
 
-def picked_champions(picks: Column) -> Column:
-    """The distinct champions of a pick list under their true names, sorted."""
-    return F.sort_array(F.array_except(parse_list(picks), F.lit(["", UNUSED_BAN])))
+def drafted_champions(listed: Column) -> Column:
+    """The distinct champions of a pick or ban list under their true names, sorted."""
+    return F.sort_array(F.array_except(parse_list(listed), F.lit(["", UNUSED_BAN])))
 
 
 def team_drafts(games: DataFrame, *carried: str) -> DataFrame:
     """The set of ``champions`` and the ``win`` of every team row that has picks."""
     # Exploding zero or one copy filters without parsing the list a second time.
-    if_any = F.filter(F.array(picked_champions(F.col("picks"))), lambda draft: F.size(draft) > 0)
+    if_any = F.filter(F.array(drafted_champions(F.col("picks"))), lambda draft: F.size(draft) > 0)
     return games.select(
         *carried, F.explode(if_any).alias("champions"), is_win(F.col("result")).alias("win")
     )
@@ -118,12 +124,11 @@ def draft_tendencies(
     two of the seasons counts twice, the game itself once.
     """
     game_seasons = listings.where(F.col("season").isin(*seasons)).select("game_url", "season")
-    appearances = (
-        player_games.select("game_url", "team").distinct().join(game_seasons.distinct(), "game_url")
-    )
+    team_games = player_games.select("game_url", "team").distinct()
+    appearances = team_games.join(large(game_seasons.distinct()), "game_url")
     totals = appearances.groupBy("team").agg(F.count_distinct("game_url").alias("total_games"))
     return (
-        draft_entries(games.join(appearances, ["game_url", "team"]), true_names)
+        draft_entries(games.join(large(appearances), ["game_url", "team"]), true_names)
         .groupBy("team", "champion")
         .agg(*draft_counts())
         .join(totals, "team")
@@ -156,9 +161,9 @@ def champion_rates(
     contexts = (
         listings.select("game_url", *META_CONTEXT)
         .distinct()
-        .join(player_games.select("game_url").distinct(), "game_url")
+        .join(large(player_games.select("game_url").distinct()), "game_url")
     )
-    placed = games.join(contexts, "game_url", "left")
+    placed = games.join(large(contexts), "game_url", "left")
     totals = placed.groupBy(*META_CONTEXT).agg(F.count_distinct("game_url").alias("total"))
 
     unknown = F.col("season").isNull() | F.col("region").isNull() | F.col("patch").isNull()

@@ -4,6 +4,8 @@ Sides and context are attached by left joins to aggregates of the join key. Cata
 join, and the scans behind it, from any query that does not use its columns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from matchlake.domain import LOSS, MISSING, SIDES, WIN
 from matchlake.functions.cells import known
 from matchlake.functions.measures import takedowns
 from matchlake.operators.dedup import nulls_last, smallest_per_key, top_per_key
+from matchlake.operators.joins import large
 
 TEAM_GAME = ["game_url", "team"]
 _COUNTS = ["kills", "towers", "dragons", "barons", "gold"]
@@ -24,27 +27,38 @@ def _is_decided() -> Column:
     return (F.count("*") == 2) & (wins == 1) & (losses == 1)
 
 
+def _struct(alias: str, template: str, names: Sequence[str]) -> Column:
+    """A struct with one field per name, whose value is the SQL template filled with that name."""
+    return F.struct(*(F.expr(f"{template.format(name)} AS {name}") for name in names)).alias(alias)
+
+
 def decided_games(games: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per decided game, with the columns of its two teams as ``winner`` and ``loser``."""
-    team_rows = games.select("game_url", "result", F.struct(*columns).alias("team_row"))
-    winner, loser = (
-        F.max(F.when(F.col("result") == result, F.col("team_row"))) for result in (WIN, LOSS)
-    )
+    team_rows = games.select("game_url", "result", *columns)
+    names, results = team_rows.columns[2:], {"winner": WIN, "loser": LOSS}
+    # One aggregate per column lets Catalyst drop those that a query does not use.
+    values = [
+        F.expr(f"max(if(result = '{result}', {name}, NULL)) AS {team}_{name}")
+        for team, result in results.items()
+        for name in names
+    ]
     return (
         team_rows.groupBy("game_url")
-        .agg(_is_decided().alias("decided"), winner.alias("winner"), loser.alias("loser"))
+        .agg(_is_decided().alias("decided"), *values)
         .where("decided")
-        .drop("decided")
+        .select("game_url", *(_struct(team, team + "_{0}", names) for team in results))
     )
 
 
 def from_both_sides(decided: DataFrame) -> DataFrame:
     """Two rows per decided game: ``win``, the team's ``own`` columns and the ``other`` team's."""
-    views = [
-        F.struct(F.lit(win).alias("win"), F.col(own).alias("own"), F.col(other).alias("other"))
-        for win, own, other in ((True, "winner", "loser"), (False, "loser", "winner"))
-    ]
-    return decided.select("*", F.inline(F.array(*views))).drop("winner", "loser")
+    names = decided.schema["winner"].dataType.names
+    return decided.withColumn("win", F.explode(F.lit([True, False]))).select(
+        *decided.drop("winner", "loser").columns,
+        "win",
+        _struct("own", "if(win, winner.{0}, loser.{0})", names),
+        _struct("other", "if(win, loser.{0}, winner.{0})", names),
+    )
 
 
 def undecided_rows(games: DataFrame) -> DataFrame:
@@ -57,7 +71,8 @@ def with_side(team_rows: DataFrame, player_games: DataFrame) -> DataFrame:
     """Add the ``side`` on which a team's players stood; null if they name none, or both."""
     blue, red = (F.count_if(F.col("team_side") == side) > 0 for side in SIDES)
     side = F.when(blue & ~red, SIDES[0]).when(red & ~blue, SIDES[1])
-    return team_rows.join(player_games.groupBy(*TEAM_GAME).agg(side.alias("side")), TEAM_GAME, "left")
+    sides = player_games.groupBy(*TEAM_GAME).agg(side.alias("side"))
+    return team_rows.join(large(sides), TEAM_GAME, "left")
 
 
 def team_facts(games: DataFrame, player_games: DataFrame, context: DataFrame) -> DataFrame:
@@ -81,10 +96,10 @@ def player_facts(player_games: DataFrame, team_games: DataFrame) -> DataFrame:
     staging would keep, so the largest table need not be deduplicated twice.
     """
     named = player_games.where(F.col("player_name") != MISSING).drop("extras")
-    lines = smallest_per_key(named, [*TEAM_GAME, "player_name"], nulls_last("game_number"))
+    lines = smallest_per_key(named, [*TEAM_GAME, "player_name"], nulls_last("game_number"), head=3)
     shared = ["win", "match_date", "season", "region"]
     teams = team_games.select(*TEAM_GAME, F.col("kills").alias("team_kills"), *shared)
-    return lines.join(teams, TEAM_GAME).select(
+    return lines.join(large(teams), TEAM_GAME).select(
         *TEAM_GAME,
         "player_name",
         known(F.col("champion")).alias("champion"),

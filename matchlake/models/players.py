@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from matchlake.domain import TEAM_SIZE
 from matchlake.functions.cells import season_number
 from matchlake.functions.measures import performance, rate
-from matchlake.models.drafts import primary_roles
+from matchlake.models.drafts import BAN, draft_entries, primary_roles, unpack
+from matchlake.models.facts import TEAM_GAME
 from matchlake.operators.dedup import top_per_key
+from matchlake.operators.joins import large
 
 
 def _with_result(enriched: DataFrame, games: DataFrame, how: str) -> DataFrame:
     lines = enriched.where(F.col("champion").isNotNull())
-    return lines.join(games.select("game_url", "team", "result"), ["game_url", "team"], how)
+    return lines.join(large(games.select(*TEAM_GAME, "result")), TEAM_GAME, how)
 
 
 def champion_pools(enriched: DataFrame, games: DataFrame, seasons: Sequence[str]) -> DataFrame:
@@ -72,35 +74,47 @@ def player_dimension(
 
 
 def bans_against(
-    enriched: DataFrame, dimension: DataFrame, bans: DataFrame, champ_roles: DataFrame
+    player_games: DataFrame,
+    listings: DataFrame,
+    dimension: DataFrame,
+    games: DataFrame,
+    champ_roles: DataFrame,
+    true_names: bool = False,
 ) -> DataFrame:
     """How often opponents banned each champion of a player's position, and its share of such bans.
 
-    The opponents' bans are all bans of a game less those of the player's own team. Counting them so
-    never pairs the teams of a game with each other, however many a broken URL has gathered.
+    A game counts once for each season and region that it is listed in. The opponents' bans are all
+    bans of the game less those of the player's own team. Counting them so never pairs the teams of
+    a game with each other, however many a broken URL has gathered.
     """
     positions = champ_roles.select(
         F.col("champion_name").alias("champion"),
         F.explode(F.array_distinct(F.array("primary_role", "secondary_role"))).alias("position"),
     )
-    own_bans = bans.groupBy("game_url", "team", "champion").agg(F.count("*").alias("own_bans"))
+    contexts = listings.select("game_url", "season", "region").distinct()
     game_bans = (
-        bans.groupBy("game_url", "champion")
+        draft_entries(games.join(large(contexts), "game_url", "left"), true_names, [BAN])
+        .groupBy("game_url", "season", "region", "champion")
         .agg(F.count("*").alias("game_bans"))
         .join(positions, "champion")
     )
+    own_bans = games.select(*TEAM_GAME, unpack(F.col("bans"), true_names).alias("own_bans"))
     appearances = (
-        enriched.select("player_name", "team", "game_url", "season", "region")
+        player_games.select(*TEAM_GAME, "player_name")
         .distinct()
-        .join(dimension.select("player_name", "position"), "player_name")
+        .join(large(dimension.select("player_name", "position")), "player_name")
+        .join(large(own_bans), TEAM_GAME, "left")
     )
+
+    own = F.coalesce("own_bans", F.array())
+    banned_by_own_team = F.size(own) - F.size(F.array_remove(own, F.col("champion")))
     times = F.col("times_banned")
     season_total = F.sum(times).over(Window.partitionBy("player_name", "season"))
     return (
-        appearances.join(game_bans, ["game_url", "position"])
-        .join(own_bans, ["game_url", "team", "champion"], "left")
-        .groupBy("player_name", F.col("champion").alias("banned_champion"), "season", "region")
-        .agg(F.sum(F.col("game_bans") - F.coalesce("own_bans", F.lit(0))).alias("times_banned"))
+        appearances.join(large(game_bans), ["game_url", "position"])
+        .withColumn("times_banned", F.col("game_bans") - banned_by_own_team)
         .where(times > 0)
+        .groupBy("player_name", F.col("champion").alias("banned_champion"), "season", "region")
+        .agg(F.sum(times).alias("times_banned"))
         .withColumn("pct_of_bans", rate(times, season_total))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from matchlake.lake import Lake
 from matchlake.models import context, drafts, facts, players, staging, summaries
 from matchlake.models.staging import StagingTable
-from matchlake.operators.parallel import spread
+from matchlake.operators.dedup import smallest_per_key
 
 
 class Relations:
@@ -21,19 +21,19 @@ class Relations:
     def __init__(self, lake: Lake):
         self.lake = lake
         self.settings = lake.settings
-
-    def freshly_typed(self, table: StagingTable) -> DataFrame:
-        """The accepted rows of a raw table with their types, before deduplication."""
-        return table.typed(spread(self.lake.read(table.raw_name), table.required[0]))
-
-    def freshly_staged(self, table: StagingTable) -> DataFrame:
-        """A staging table as its raw table gives it now."""
-        return table.deduplicated(self.freshly_typed(table))
+        self._typed_rows: dict[str, DataFrame] = {}
 
     def staged(self, table: StagingTable) -> DataFrame:
-        """A staging table as last loaded, or derived afresh if it never was."""
+        """A staging table as last loaded, or derived from its raw table if it never was."""
         stored = self.lake.table("staging", table.name)
-        return stored.read().select(*table.columns) if stored.exists() else self.freshly_staged(table)
+        if stored.exists():
+            return stored.read().select(*table.columns)
+        return smallest_per_key(self._typed(table), table.key, head=table.head)
+
+    def _typed(self, table: StagingTable) -> DataFrame:
+        if table.name not in self._typed_rows:
+            self._typed_rows[table.name] = table.typed(self.lake.read(table.raw_name))
+        return self._typed_rows[table.name]
 
     @cached_property
     def tournaments(self) -> DataFrame:
@@ -67,7 +67,7 @@ class Relations:
     def player_game_versions(self) -> DataFrame:
         """Typed player lines, maybe with repeats, for readers that reduce them anyway."""
         loaded = self.lake.table("staging", staging.PLAYER_GAMES.name).exists()
-        return self.player_games if loaded else self.freshly_typed(staging.PLAYER_GAMES)
+        return self.player_games if loaded else self._typed(staging.PLAYER_GAMES)
 
     @cached_property
     def game_listings(self) -> DataFrame:
@@ -153,7 +153,12 @@ class Relations:
     @cached_property
     def player_bans_against(self) -> DataFrame:
         return players.bans_against(
-            self.player_games_enriched, self.dim_player, self.draft_bans, self.champ_roles
+            self.player_game_versions,
+            self.game_listings,
+            self.dim_player,
+            self.games,
+            self.champ_roles,
+            self.settings.true_champion_names,
         )
 
     @cached_property

@@ -6,8 +6,6 @@ disagree about what a readable cell or a valid key is.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +43,9 @@ class Field(NamedTuple):
     def raw_name(self) -> str:
         return self.renamed_from or self.name
 
+    def from_raw(self) -> Column | str:
+        return self.raw_name if self.read is unchanged else self.read(F.col(self.raw_name))
+
 
 def _fields(read: Reader, names: str) -> list[Field]:
     return [Field(name, read) for name in names.split()]
@@ -56,9 +57,10 @@ class StagingTable:
 
     Attributes:
         key: the staging columns that identify a row.
-        required: raw columns without which a row is rejected, the most selective first.
+        required: raw columns without which a row is rejected.
         empty_is_missing: whether an empty text in a required column rejects the row, too.
         hidden: columns that the table's view leaves out, besides ``extras``.
+        head: how many of the first columns outside the key models often read without the rest.
     """
 
     name: str
@@ -67,6 +69,7 @@ class StagingTable:
     required: Sequence[str]
     empty_is_missing: bool = True
     hidden: Sequence[str] = ()
+    head: int = 0
 
     @property
     def raw_name(self) -> str:
@@ -82,26 +85,21 @@ class StagingTable:
 
     def accepts(self) -> Column:
         """Whether a raw row has all required columns. Never null."""
-        checks = [F.col(name).isNotNull() for name in self.required]
-        checks += [F.col(name) != "" for name in self.required if self.empty_is_missing]
-        return reduce(and_, checks)
+        test = "{0} IS NOT NULL AND {0} != ''" if self.empty_is_missing else "{0} IS NOT NULL"
+        return F.expr(" AND ".join(test.format(name) for name in self.required))
 
-    def typed_columns(self, names: Sequence[str] | None = None) -> list[Column]:
-        """The staging columns, or the named ones, as expressions over the raw table."""
-        wanted = (field for field in self.fields if names is None or field.name in names)
-        return [field.read(F.col(field.raw_name)).alias(field.name) for field in wanted]
+    def typed_key(self) -> list[Column | str]:
+        """The key columns as expressions over the raw table."""
+        return [field.from_raw() for field in self.fields if field.name in self.key]
 
     def typed(self, raw: DataFrame, *carried: str) -> DataFrame:
         """The accepted rows with their types, repeats included, plus any ``carried`` columns."""
-        return raw.where(self.accepts()).select(*self.typed_columns(), *carried)
-
-    def deduplicated(self, typed: DataFrame) -> DataFrame:
-        """The smallest row of each key, so that every run keeps the same one."""
-        return smallest_per_key(typed, self.key)
+        values = [field.from_raw() for field in self.fields]
+        return raw.where(self.accepts()).select(*values, *carried).toDF(*self.columns, *carried)
 
     def load(self, raw: DataFrame) -> DataFrame:
-        """The staging table of a raw table."""
-        return self.deduplicated(self.typed(raw))
+        """The staging table: the smallest typed row of each key, the same one on every run."""
+        return smallest_per_key(self.typed(raw), self.key)
 
     def view(self, staged: DataFrame) -> DataFrame:
         """What analysts see of the table."""
@@ -142,6 +140,7 @@ PLAYERS = StagingTable(
     key=["player_name", "player_id", "season", "split"],
     required=["name"],
     hidden=["player_id", "link"],
+    head=2,
 )
 
 TEAMS = StagingTable(
@@ -204,6 +203,7 @@ GAMES = StagingTable(
     ],
     key=["game_url", "team"],
     required=["game_url", "team"],
+    head=2,
 )
 
 PLAYER_GAMES = StagingTable(
@@ -218,6 +218,7 @@ PLAYER_GAMES = StagingTable(
     key=["game_url", "game_number", "player_name", "team"],
     required=["game_url", "player_name", "team"],
     hidden=["team"],
+    head=2,
 )
 
 CHAMP_ROLES = StagingTable(

@@ -8,6 +8,7 @@ from matchlake.functions.cells import known
 from matchlake.functions.lists import parse_list
 from matchlake.functions.measures import kda_ratio, takedowns
 from matchlake.functions.text import game_id
+from matchlake.operators.joins import large
 
 _PLAYER_SEASON_COLUMNS = (
     "player_name country season split games winrate kda avg_kills avg_deaths avg_assists csm gpm "
@@ -52,7 +53,7 @@ def games_with_match(games: DataFrame, matches: DataFrame, every_game: bool = Fa
     own_columns = [name for name in games.columns if name not in ("game_url", "extras")]
     return (
         games.withColumn("game_id", game_id(F.col("game_url")))
-        .join(named, "game_id", "left")
+        .join(large(named), "game_id", "left")
         .select("game_url", *_MATCH_CONTEXT, *own_columns)
     )
 

@@ -16,16 +16,23 @@ def nulls_last(*names: str) -> list[Column]:
 
 
 def smallest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column] = ()
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column] = (), head: int = 0
 ) -> DataFrame:
     """The smallest whole row of each key, by ``order`` and then by the remaining columns.
 
     Nulls are equal in the key and sort first elsewhere. The outcome does not depend on row order.
+
+    Later columns cannot change which values the earlier ones get. So the first ``head`` remaining
+    columns are chosen by an aggregate of their own, and a query that uses only those scans no more.
     """
     others = [name for name in rows.columns if name not in key]
     terms = [term.alias(f"order_{index}") for index, term in enumerate(order)]
-    chosen = rows.groupBy(*key).agg(F.min(F.struct(*terms, *others)).alias("chosen"))
-    return _unpack(chosen, rows.columns, key)
+    parts = {"whole": others, "head": others[:head]} if head else {"whole": others}
+    chosen = rows.groupBy(*key).agg(
+        *(F.min(F.struct(*terms, *names)).alias(part) for part, names in parts.items())
+    )
+    source = {name: f"{part}.{name}" for part, names in parts.items() for name in names}
+    return chosen.select(*(source.get(name, name) for name in rows.columns))
 
 
 def latest_per_key(
@@ -38,7 +45,7 @@ def latest_per_key(
     others = [name for name in rows.columns if name not in (*key, *sticky)]
     latest = F.max_by(F.struct(*others), F.struct(*version)).alias("chosen")
     chosen = rows.groupBy(*key).agg(latest, *(F.bool_or(name).alias(name) for name in sticky))
-    return _unpack(chosen, rows.columns, [*key, *sticky])
+    return chosen.select(*(f"chosen.{name}" if name in others else name for name in rows.columns))
 
 
 def top_per_key(
@@ -47,7 +54,3 @@ def top_per_key(
     """The first ``count`` rows of each key, numbered from 1 in a new column ``place``."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def _unpack(chosen: DataFrame, columns: Sequence[str], outside: Sequence[str]) -> DataFrame:
-    return chosen.select(*(name if name in outside else f"chosen.{name}" for name in columns))

@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def large(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the games, so that neither side of the join is broadcast.
+
+    Spark judges a table by its size on disk, and these repetitive tables compress some thirty-fold:
+    millions of player lines would pass for a small lookup. A merge join spills instead of running
+    out of memory, and adaptive execution can split it on a hot key.
+    """
+    return rows.hint("merge")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

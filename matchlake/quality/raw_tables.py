@@ -17,7 +17,7 @@ def row_accounting(table: StagingTable, raw: DataFrame) -> DataFrame:
     """One row that divides a raw table into rejected, repeated, conflicting and loaded rows."""
     accepted = table.accepts()
     versions = raw.groupBy(*SCHEMAS[table.raw_name].names).agg(F.count("*").alias("copies"))
-    keys = versions.groupBy(accepted.alias("accepted"), *table.typed_columns(table.key)).agg(
+    keys = versions.groupBy(accepted.alias("accepted"), *table.typed_key()).agg(
         F.sum("copies").alias("rows"), F.count("*").alias("versions")
     )
 

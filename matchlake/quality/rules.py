@@ -13,6 +13,7 @@ from matchlake.lake import Lake
 from matchlake.models import staging
 from matchlake.models.facts import TEAM_GAME
 from matchlake.models.relations import Relations
+from matchlake.operators.joins import large
 from matchlake.sources.scratch import materialize
 
 
@@ -51,7 +52,7 @@ def staging_rules(relations: Relations) -> list[RuleSet]:
     )
     lineups = relations.player_games.groupBy(*TEAM_GAME).count()
     champions = relations.champ_roles.select(F.col("champion_name").alias("champion"))
-    lines = _flag_found(relations.player_games, relations.games.select(*TEAM_GAME), "has_game")
+    lines = _flag_found(relations.player_games, large(relations.games.select(*TEAM_GAME)), "has_game")
     lines = _flag_found(lines, champions, "has_role")
     return [
         RuleSet(names, ["tournament_name"], {"tournament_name_unique": rows == 1}),

@@ -43,6 +43,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
+def clustered(rows: DataFrame, partition: Column) -> DataFrame:
+    """Shuffle rows that span many partitions, so that not every task writes a file to each.
+
+    Small partitions are gathered into one task and large ones are split over several.
+    """
+    return rows.withColumn(_LABEL, partition).hint("rebalance", _LABEL).drop(_LABEL)
+
+
 class StoredTable:
     """One table. Writes return the number of rows written.
 
@@ -125,8 +133,7 @@ class StoredTable:
         schema = _widened(state["schema"], rows.schema)
         folder = f"data/{state['version'] + 1:08d}-{uuid.uuid4().hex[:12]}"
         if partition is not None:
-            # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-            rows = rows.withColumn(_LABEL, partition).hint("rebalance", _LABEL)
+            rows = rows.withColumn(_LABEL, partition)
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.save(
             f"{self.root.path}/{folder}",

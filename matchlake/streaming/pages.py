@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.partitions import game_block_label, utc_day, year_label
 from matchlake.ingest.game_pages import PLAYER_PARTS, TEAM_PARTS, player_rows, team_rows
 from matchlake.lake import Lake
-from matchlake.operators.merge import merge_into, touched_labels
+from matchlake.operators.merge import ChangedKeys, touched_labels
 from matchlake.operators.parallel import side_by_side
 from matchlake.sources.markup import parse_html, record
 from matchlake.sources.pages import FETCH_ORDER, current_game_pages, is_usable
@@ -17,55 +17,47 @@ from matchlake.sources.scratch import materialize_and_count
 from matchlake.sources.stored_table import Stamp, StoredTable
 from matchlake.streaming.runner import StreamJob
 
-_FETCH = ["game_url", *FETCH_ORDER]
 _HOURLY_KEY = ["page_kind", "hour_start"]
 
 
-def _by_game_block() -> Column:
-    return game_block_label(F.col("game_url"))
-
-
-def _newer_pages(batch: DataFrame, applied: StoredTable, blocks: list[str]) -> DataFrame:
+def _newer_pages(batch: DataFrame, applied: StoredTable, by_block: Column) -> DataFrame:
     """The batch's last usable fetch of each URL, unless a later one has been applied already."""
     pages = current_game_pages(batch).withColumnRenamed("url", "game_url")
     if not applied.exists():
         return pages
+    blocks = touched_labels(batch.withColumnRenamed("url", "game_url"), by_block)
     known = applied.read(blocks).select("game_url", F.struct(*FETCH_ORDER).alias("applied"))
     superseded = (F.col("applied") > F.struct(*FETCH_ORDER)).eqNullSafe(True)
     return pages.join(known, "game_url", "left").where(~superseded).drop("applied")
 
 
-def _replace_games(table: StoredTable, games: DataFrame, rows: DataFrame, blocks: list[str]) -> None:
-    """Swap all stored rows of the games for the given rows, of which a game may have none."""
-    if table.exists():
-        rows = table.read(blocks).join(games.select("game_url"), "game_url", "anti").unionByName(rows)
-    table.replace_partitions(rows, _by_game_block(), blocks)
-
-
 def _apply_pages(lake: Lake, batch: DataFrame, stamp: Stamp) -> int:
-    applied = lake.table("live", "game_fetches")
-    blocks = touched_labels(batch.select(F.col("url").alias("game_url")), _by_game_block())
+    """Let each newer page replace all team and player rows of its game, even with none."""
+    applied, by_block = lake.table("live", "game_fetches"), game_block_label(F.col("game_url"))
+    outline = record(**TEAM_PARTS, **PLAYER_PARTS)
     pages, page_count = materialize_and_count(
-        parse_html(_newer_pages(batch, applied, blocks), "html", record(**TEAM_PARTS, **PLAYER_PARTS))
+        parse_html(_newer_pages(batch, applied, by_block), "html", outline)
     )
-    teams, players = team_rows(pages.drop("fetched_at")), player_rows(pages.drop("fetched_at"))
+    games = ChangedKeys(pages, ["game_url"], by_block)
+    teams, players = team_rows(pages), player_rows(pages)
 
     def replace_and_log(name: str, rows: DataFrame) -> None:
         with lake.log.run(f"{stamp.writer}.{name}") as run:
-            _replace_games(lake.table("live", name), pages, rows, blocks)
+            games.replace_in(lake.table("live", name), rows)
             run.records = rows.count()
 
-    failed = batch.where(~is_usable("html")).select("fetch_id", "url", F.lit("failed_fetch").alias("reason"))
-    barren = pages.join(teams.select("fetch_id").union(players.select("fetch_id")), "fetch_id", "anti")
-    rejects = failed.union(barren.select("fetch_id", "game_url", F.lit("no_rows")))
+    failed = batch.where(~is_usable("html")).select("fetch_id", "url", F.lit("failed_fetch"))
+    fruitful = teams.select("fetch_id").union(players.select("fetch_id")).distinct()
+    barren = pages.join(fruitful, "fetch_id", "anti").select("fetch_id", "game_url", F.lit("no_rows"))
+    rejects = failed.union(barren).toDF("fetch_id", "url", "reason")
     side_by_side(
         lake.spark,
         partial(replace_and_log, "team_rows", teams),
         partial(replace_and_log, "player_rows", players),
         partial(lake.table("rejects", "streamed_game_pages").append, rejects, stamp=stamp),
+        # A repeated batch applies its pages again whether or not they are recorded here already.
+        partial(games.replace_in, applied, pages.select("game_url", *FETCH_ORDER)),
     )
-    # Written last: until then, a repeat of the batch finds the same pages to apply.
-    _replace_games(applied, pages, pages.select(*_FETCH), blocks)
     return page_count
 
 
@@ -108,8 +100,7 @@ def stream_fetch_error_windows(spark: SparkSession, data_dir: str, **options) ->
 
     def store_hours(batch: DataFrame, _: Stamp) -> int:
         hours, hour_count = materialize_and_count(batch)
-        # An hour's count only grows, so it serves as the row's version.
-        merge_into(table, hours, _HOURLY_KEY, ["fetches"], by_year)
+        ChangedKeys(hours, _HOURLY_KEY, by_year).replace_in(table, hours)
         return hour_count
 
     job.run(hourly_fetches(job.read("game_pages"), job.read("listing_pages")), store_hours, "update")

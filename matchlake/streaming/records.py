@@ -20,7 +20,7 @@ from matchlake.models.facts import TEAM_GAME
 from matchlake.models.relations import Relations
 from matchlake.operators.dedup import latest_per_key
 from matchlake.operators.joins import join_null_safe
-from matchlake.operators.merge import merge_into, touched_labels
+from matchlake.operators.merge import ChangedKeys, touched_labels
 from matchlake.operators.parallel import side_by_side
 from matchlake.plans.updates import MATCH_FEED, PLAYER_FEED
 from matchlake.sources.scratch import materialize
@@ -63,14 +63,12 @@ def _contributions(lines: DataFrame, sign: int) -> DataFrame:
 def _update_totals(lake: Lake, roles: DataFrame, batch: DataFrame, stamp: Stamp) -> int:
     """Take the replaced lines out of the totals and put the new ones in; then store the lines."""
     lines, totals = lake.table("live", "player_lines"), lake.table("live", "champion_totals")
-    key, partition = PLAYER_FEED.target.key, PLAYER_FEED.partition()
+    key = PLAYER_FEED.target.key
     shaped = PLAYER_FEED.shape(batch)
     changes = PLAYER_FEED.changes(shaped).select(*key, *RECORD_ORDER, "champion", *_TOTALS[1:])
 
-    replaced = changes.limit(0)
-    if lines.exists():
-        nearby = lines.read(touched_labels(changes, partition))
-        replaced = join_null_safe(nearby, changes.select(*key).distinct(), key, "semi")
+    changed = ChangedKeys(changes, key, PLAYER_FEED.partition())
+    replaced = changed.rows_in(lines) if lines.exists() else changes.limit(0)
     winners = latest_per_key(replaced.unionByName(changes), key, RECORD_ORDER)
     amounts = _contributions(winners, 1).union(_contributions(replaced, -1))
     if totals.exists():
@@ -89,7 +87,7 @@ def _update_totals(lake: Lake, roles: DataFrame, batch: DataFrame, stamp: Stamp)
         partial(quarantine.append, PLAYER_FEED.rejects(shaped), stamp=stamp),
     )
     # The totals need the old lines, so they go first; their stamp keeps a repeat from adding twice.
-    merge_into(lines, changes, key, RECORD_ORDER, partition)
+    changed.replace_in(lines, winners)
     return champions
 
 
