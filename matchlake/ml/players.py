@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.measures import weighted_mean
 from matchlake.lake import Lake
-from matchlake.ml.vectors import in_fixed_order
+from matchlake.ml.vectors import dot, in_fixed_order
 from matchlake.models import staging
 from matchlake.models.relations import Relations
 from matchlake.operators.parallel import side_by_side
@@ -39,15 +39,18 @@ def _predict_fold(profiles: DataFrame, fold: int) -> DataFrame:
         only_choice = F.lit(positions[0] if positions else None).cast("string")
         return held_out.select("player_name", "known_position", only_choice.alias("predicted_position"))
 
-    filled = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(_POSITION_MEASURES, means)]
-    features = array_to_vector(F.array(*filled))
+    filled = F.array(*(F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(_POSITION_MEASURES, means)))
     label = F.array_position(F.lit(positions), F.col("known_position")) - 1
-    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-4).fit(
-        training.select(features.alias("features"), label.alias("label"))
+    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=20, tol=1e-4).fit(
+        training.select(array_to_vector(filled).alias("features"), label.alias("label"))
     )
-    predicted = F.get(F.lit(positions), F.col("prediction").cast("int"))
-    return model.transform(held_out.withColumn("features", features)).select(
-        "player_name", "known_position", predicted.alias("predicted_position")
+    weights, intercepts = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
+    scores = [
+        F.struct((dot(F.col("filled"), F.lit(row)) + intercept).alias("score"), F.lit(name).alias("position"))
+        for name, row, intercept in zip(positions, weights, intercepts)
+    ]
+    return held_out.withColumn("filled", filled).select(
+        "player_name", "known_position", F.greatest(*scores)["position"].alias("predicted_position")
     )
 
 
@@ -107,12 +110,15 @@ def _standardised(seasons: DataFrame) -> Column:
 
 
 def _best_clustering(points: DataFrame, row_count: int) -> KMeansModel:
-    weighted = in_fixed_order(points.groupBy(*STYLE_MEASURES, "point").count(), row_count, *STYLE_MEASURES)
-    training = weighted.select(array_to_vector(F.col("point")).alias("features"), "count")
-    attempts = [
-        partial(KMeans(k=_STYLES, weightCol="count", seed=seed, maxIter=200, tol=2e-3).fit, training)
-        for seed in _STYLE_SEEDS
-    ]
+    distinct, point_count = materialize_and_count(points.groupBy(*STYLE_MEASURES, "point").count())
+    training = in_fixed_order(distinct, point_count, *STYLE_MEASURES).select(
+        array_to_vector(F.col("point")).alias("features"), "count"
+    )
+    # With a seeding step per further centre, seeding finds enough even among very few points.
+    k_means = KMeans(
+        k=min(_STYLES, point_count), weightCol="count", initSteps=_STYLES - 1, maxIter=200, tol=0.005
+    )
+    attempts = [partial(k_means.copy({k_means.seed: seed}).fit, training) for seed in _STYLE_SEEDS]
     models = side_by_side(points.sparkSession, *attempts)
     return min(models, key=lambda model: round(model.summary.trainingCost / row_count, 9))
 
@@ -128,10 +134,11 @@ def playing_styles(players: DataFrame, min_games: int) -> tuple[DataFrame, DataF
         .select(*staging.PLAYERS.key, *(F.col(name).cast("double") for name in STYLE_MEASURES))
     )
     points = seasons.withColumn("point", _standardised(seasons))
-    if row_count:
+    if not points.where(F.array_max("point") > 0).isEmpty():
         features = array_to_vector(F.col("point"))
         assigned = _best_clustering(points, row_count).transform(points.withColumn("features", features))
     else:
+        # No point lies above the mean in any measure, so all are the same.
         assigned = points.withColumn("prediction", F.lit(0))
 
     centres = materialize(
@@ -143,8 +150,8 @@ def playing_styles(players: DataFrame, min_games: int) -> tuple[DataFrame, DataF
         )
         .withColumn("style_no", F.row_number().over(Window.orderBy(*STYLE_MEASURES)))
     )
-    gaps = F.zip_with("point", "centre", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
+    gaps = F.zip_with("point", "centre", lambda own, mean: own - mean)
+    distance = F.sqrt(dot(gaps, gaps))
     # Safe to broadcast: there is one centre per style.
     styles = assigned.join(F.broadcast(centres.select("prediction", "style_no", "centre")), "prediction")
     return (
