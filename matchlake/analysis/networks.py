@@ -7,6 +7,7 @@ from matchlake.lake import Lake
 from matchlake.models.facts import TEAM_GAME, lineups
 from matchlake.models.relations import Relations
 from matchlake.operators.components import connected_components
+from matchlake.operators.joins import join_skewed
 from matchlake.sources.scratch import materialize
 
 # A lineup up to this size is expanded into pairs. A larger one, which only broken data produces,
@@ -32,7 +33,7 @@ def _teammates_with_crowds(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     )
     sizes = circles.groupBy(F.col("circle").alias("other_circle")).count()
     reach = acquainted.join(sizes, "other_circle").groupBy("circle").agg(F.sum("count").alias("reach"))
-    through_crowds = circles.join(reach, "circle").select("player_name", F.col("reach") - 1)
+    through_crowds = join_skewed(circles, reach, ["circle"]).select("player_name", F.col("reach") - 1)
     elsewhere = (
         pairs.join(circles, "player_name", "left")
         .join(circles.toDF("teammate", "other_circle"), "teammate", "left")
@@ -72,8 +73,9 @@ def scenes(player_facts: DataFrame) -> DataFrame:
         .join(connected_components(links).toDF("player_name", "root"), "player_name", "left")
         .select("player_name", F.coalesce("root", "player_name").alias("group_name"))
     )
+    sizes = grouped.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return (
-        grouped.join(grouped.groupBy("group_name").agg(F.count("*").alias("group_size")), "group_name")
+        join_skewed(grouped, sizes, ["group_name"])
         .join(teammates, "player_name", "left")
         .select("player_name", "group_name", "group_size", "teammates")
         .fillna({"teammates": 0})
@@ -89,7 +91,7 @@ def identity_groups(players: DataFrame) -> DataFrame:
     """Each pair of id and name, with the group that shared ids and shared names tie it into."""
     pairs = materialize(players.select("player_id", "player_name").dropna().distinct())
     first_ids = pairs.groupBy("player_name").agg(F.min("player_id").alias("first_id"))
-    linked = pairs.join(first_ids, "player_name")
+    linked = join_skewed(pairs, first_ids, ["player_name"])
     roots = connected_components(linked.select("player_id", "first_id")).toDF("player_id", "root")
     grouped = linked.join(roots, "player_id", "left").withColumn(
         "group_id", F.coalesce("root", "player_id")
@@ -106,7 +108,7 @@ def identity_groups(players: DataFrame) -> DataFrame:
         .when(one_name, "shared")
         .otherwise("mixed")
     )
-    return grouped.join(sizes, "group_id").select(
+    return join_skewed(grouped, sizes, ["group_id"]).select(
         "player_id", "player_name", "group_id", "group_ids", "group_names", tangle.alias("tangle")
     )
 

@@ -10,6 +10,7 @@ from matchlake.lake import Lake
 from matchlake.models.facts import lineups
 from matchlake.models.relations import Relations
 from matchlake.models.summaries import single_splits
+from matchlake.operators.joins import join_skewed
 from matchlake.operators.parallel import spread
 from matchlake.operators.sequences import look_back, numbered
 from matchlake.sources.schemas import TEAM_MEASURES
@@ -124,7 +125,7 @@ def lineup_results(player_facts: DataFrame) -> DataFrame:
         )
     )
     totals = records.groupBy("team").agg(F.sum("games").alias("team_games"))
-    return records.join(totals, "team").select(
+    return join_skewed(records, totals, ["team"]).select(
         *records.columns, (F.col("games") / F.col("team_games")).alias("team_share")
     )
 

@@ -11,7 +11,7 @@ from matchlake.functions.cells import known
 from matchlake.functions.lists import parse_list, split_list
 from matchlake.functions.text import or_text
 from matchlake.operators.dedup import nulls_last, smallest_per_key
-from matchlake.operators.joins import large
+from matchlake.operators.joins import join_skewed, large
 
 LISTING_COLUMNS = ["game_url", "tournament", "patch", "match_date", "season", "region"]
 
@@ -30,7 +30,7 @@ def game_listings(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
 
 def enrich_player_games(player_games: DataFrame, listings: DataFrame) -> DataFrame:
     """Each player line once per listing of its game, or once with nulls if nothing lists it."""
-    return player_games.drop("extras").join(large(listings), "game_url", "left")
+    return join_skewed(player_games.drop("extras"), large(listings), ["game_url"], "left")
 
 
 def single_game_context(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
@@ -70,6 +70,6 @@ def single_game_context(matches: DataFrame, tournaments: DataFrame) -> DataFrame
     editions = smallest_per_key(candidates, ["tournament", "day"], preference)
     return (
         games.withColumn("day", day)
-        .join(editions, ["tournament", "day"], "left")
+        .transform(join_skewed, editions, ["tournament", "day"], "left")
         .select(*games.columns, "season", "region")
     )

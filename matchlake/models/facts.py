@@ -13,7 +13,7 @@ from matchlake.domain import LOSS, MISSING, SIDES, WIN
 from matchlake.functions.cells import known
 from matchlake.functions.measures import takedowns
 from matchlake.operators.dedup import nulls_last, smallest_per_key, top_per_key
-from matchlake.operators.joins import large
+from matchlake.operators.joins import join_skewed, large
 
 TEAM_GAME = ["game_url", "team"]
 _COUNTS = ["kills", "towers", "dragons", "barons", "gold"]
@@ -64,7 +64,7 @@ def from_both_sides(decided: DataFrame) -> DataFrame:
 def undecided_rows(games: DataFrame) -> DataFrame:
     """The team rows of games that lack a team, have too many, or have no single winner."""
     verdicts = games.groupBy("game_url").agg(_is_decided().alias("decided"))
-    return games.join(verdicts.where(~F.col("decided")), "game_url", "semi")
+    return join_skewed(games, verdicts.where(~F.col("decided")), ["game_url"], "semi")
 
 
 def with_side(team_rows: DataFrame, player_games: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def player_facts(player_games: DataFrame, team_games: DataFrame) -> DataFrame:
     lines = smallest_per_key(named, [*TEAM_GAME, "player_name"], nulls_last("game_number"), head=3)
     shared = ["win", "match_date", "season", "region"]
     teams = team_games.select(*TEAM_GAME, F.col("kills").alias("team_kills"), *shared)
-    return lines.join(large(teams), TEAM_GAME).select(
+    return join_skewed(lines, large(teams), TEAM_GAME).select(
         *TEAM_GAME,
         "player_name",
         known(F.col("champion")).alias("champion"),

@@ -11,12 +11,12 @@ from matchlake.functions.measures import performance, rate
 from matchlake.models.drafts import BAN, draft_entries, primary_roles, unpack
 from matchlake.models.facts import TEAM_GAME
 from matchlake.operators.dedup import top_per_key
-from matchlake.operators.joins import large
+from matchlake.operators.joins import join_skewed, large
 
 
 def _with_result(enriched: DataFrame, games: DataFrame, how: str) -> DataFrame:
     lines = enriched.where(F.col("champion").isNotNull())
-    return lines.join(large(games.select(*TEAM_GAME, "result")), TEAM_GAME, how)
+    return join_skewed(lines, large(games.select(*TEAM_GAME, "result")), TEAM_GAME, how)
 
 
 def champion_pools(enriched: DataFrame, games: DataFrame, seasons: Sequence[str]) -> DataFrame:
@@ -102,8 +102,8 @@ def bans_against(
     appearances = (
         player_games.select(*TEAM_GAME, "player_name")
         .distinct()
-        .join(large(dimension.select("player_name", "position")), "player_name")
-        .join(large(own_bans), TEAM_GAME, "left")
+        .transform(join_skewed, dimension.select("player_name", "position"), ["player_name"])
+        .transform(join_skewed, large(own_bans), TEAM_GAME, "left")
     )
 
     own = F.coalesce("own_bans", F.array())

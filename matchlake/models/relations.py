@@ -21,19 +21,19 @@ class Relations:
     def __init__(self, lake: Lake):
         self.lake = lake
         self.settings = lake.settings
-        self._typed_rows: dict[str, DataFrame] = {}
+        self._planned_versions: dict[str, DataFrame] = {}
 
     def staged(self, table: StagingTable) -> DataFrame:
         """A staging table as last loaded, or derived from its raw table if it never was."""
         stored = self.lake.table("staging", table.name)
         if stored.exists():
             return stored.read().select(*table.columns)
-        return smallest_per_key(self._typed(table), table.key, head=table.head)
+        return smallest_per_key(self._versions(table), table.key, head=table.head)
 
-    def _typed(self, table: StagingTable) -> DataFrame:
-        if table.name not in self._typed_rows:
-            self._typed_rows[table.name] = table.typed(self.lake.read(table.raw_name))
-        return self._typed_rows[table.name]
+    def _versions(self, table: StagingTable) -> DataFrame:
+        if table.name not in self._planned_versions:
+            self._planned_versions[table.name] = table.versions(self.lake.read(table.raw_name))
+        return self._planned_versions[table.name]
 
     @cached_property
     def tournaments(self) -> DataFrame:
@@ -67,7 +67,7 @@ class Relations:
     def player_game_versions(self) -> DataFrame:
         """Typed player lines, maybe with repeats, for readers that reduce them anyway."""
         loaded = self.lake.table("staging", staging.PLAYER_GAMES.name).exists()
-        return self.player_games if loaded else self._typed(staging.PLAYER_GAMES)
+        return self.player_games if loaded else self._versions(staging.PLAYER_GAMES)
 
     @cached_property
     def game_listings(self) -> DataFrame:

@@ -23,6 +23,7 @@ from matchlake.functions.cells import (
 )
 from matchlake.functions.text import listed_player_id
 from matchlake.operators.dedup import smallest_per_key
+from matchlake.operators.parallel import spread
 
 Reader = Callable[[Column], Column]
 
@@ -59,7 +60,7 @@ class StagingTable:
         key: the staging columns that identify a row.
         required: raw columns without which a row is rejected.
         empty_is_missing: whether an empty text in a required column rejects the row, too.
-        hidden: columns that the table's view leaves out, besides ``extras``.
+        hidden: columns that the table's view leaves out.
         head: how many of the first columns outside the key models often read without the rest.
     """
 
@@ -68,7 +69,7 @@ class StagingTable:
     key: Sequence[str]
     required: Sequence[str]
     empty_is_missing: bool = True
-    hidden: Sequence[str] = ()
+    hidden: Sequence[str] = ("extras",)
     head: int = 0
 
     @property
@@ -97,13 +98,13 @@ class StagingTable:
         values = [field.from_raw() for field in self.fields]
         return raw.where(self.accepts()).select(*values, *carried).toDF(*self.columns, *carried)
 
+    def versions(self, raw: DataFrame) -> DataFrame:
+        """``typed`` for a whole raw table that is about to be reduced by key."""
+        return self.typed(spread(raw, *self.required))
+
     def load(self, raw: DataFrame) -> DataFrame:
         """The staging table: the smallest typed row of each key, the same one on every run."""
-        return smallest_per_key(self.typed(raw), self.key)
-
-    def view(self, staged: DataFrame) -> DataFrame:
-        """What analysts see of the table."""
-        return staged.drop("extras", *self.hidden)
+        return smallest_per_key(self.versions(raw), self.key)
 
 
 TOURNAMENTS = StagingTable(
@@ -139,7 +140,7 @@ PLAYERS = StagingTable(
     ],
     key=["player_name", "player_id", "season", "split"],
     required=["name"],
-    hidden=["player_id", "link"],
+    hidden=["player_id", "link", "extras"],
     head=2,
 )
 
@@ -217,7 +218,7 @@ PLAYER_GAMES = StagingTable(
     ],
     key=["game_url", "game_number", "player_name", "team"],
     required=["game_url", "player_name", "team"],
-    hidden=["team"],
+    hidden=["team", "extras"],
     head=2,
 )
 

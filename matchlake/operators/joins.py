@@ -3,18 +3,34 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def large(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the games, so that neither side of the join is broadcast.
 
     Spark judges a table by its size on disk, and these repetitive tables compress some thirty-fold:
-    millions of player lines would pass for a small lookup. A merge join spills instead of running
-    out of memory, and adaptive execution can split it on a hot key.
+    millions of player lines would pass for a small lookup. A merge join spills to disk instead of
+    running out of memory.
     """
     return rows.hint("merge")
 
 
+def join_skewed(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join for a left side in which one key may hold a large share of the rows.
+
+    Adaptive execution splits a hot key over many tasks only if both sides are shuffled for the join
+    itself and no later step counts on that shuffle. A right side that was just aggregated by the key
+    rules this out. Joining on a hash of the key as well gives the join a shuffle of its own; it also
+    spares the sort from comparing URLs, which all begin alike.
+    """
+    key_hash = F.xxhash64(*key)
+    left, right = left.withColumn("key_hash", key_hash), right.withColumn("key_hash", key_hash)
+    return left.join(right, ["key_hash", *key], how).drop("key_hash")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

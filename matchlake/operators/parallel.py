@@ -7,19 +7,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+# Spark does not split an input below this size.
+_SMALL_INPUT_BYTES = 4 * 1024 * 1024
 _BYTES_PER_TASK = 64 * 1024
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share a small input among the cores before costly work on each row.
 
-    Spark reads a few megabytes of well-compressed text in a single task. Anything larger is
-    returned as it is: it has tasks enough, and is better aggregated before it is shuffled.
+    Spark reads a few megabytes of well-compressed text in a single task, so not even a hot key can
+    make this worse. Anything larger is returned as it is, to be aggregated before it is shuffled.
     """
     size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-    return rows.repartition(tasks, key) if size <= _SMALL_INPUT_BYTES and tasks > 1 else rows
+    return rows.repartition(tasks, *key) if size <= _SMALL_INPUT_BYTES and tasks > 1 else rows
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

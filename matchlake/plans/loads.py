@@ -66,7 +66,8 @@ def publish_staging_views(spark: SparkSession, data_dir: str, **options) -> Data
     lake = Lake(spark, data_dir, **options)
 
     def publish(table: StagingTable) -> DataFrame:
-        view = lake.publish(table.view_name, table.view(load(lake, table)))
+        load(lake, table)
+        view = lake.publish_table(table.view_name, lake.table("staging", table.name), table.hidden)
         return column_fill(view).select(F.lit(table.view_name).alias("view_name"), "*")
 
     reports = side_by_side(spark, *(partial(publish, table) for table in STAGING_TABLES))

@@ -13,7 +13,7 @@ from matchlake.lake import Lake
 from matchlake.models import staging
 from matchlake.models.facts import TEAM_GAME
 from matchlake.models.relations import Relations
-from matchlake.operators.joins import large
+from matchlake.operators.joins import join_skewed, large
 from matchlake.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ class RuleSet(NamedTuple):
 
 
 def _flag_found(rows: DataFrame, unique_keys: DataFrame, flag: str) -> DataFrame:
-    return rows.join(unique_keys.withColumn(flag, F.lit(True)), unique_keys.columns, "left")
+    return join_skewed(rows, unique_keys.withColumn(flag, F.lit(True)), unique_keys.columns, "left")
 
 
 def staging_rules(relations: Relations) -> list[RuleSet]:

@@ -16,6 +16,9 @@ class Settings:
     fetch_attempts: int = 3
     fetch_pause_seconds: float = 2.0
 
+    # If set, views over stored tables are also kept in this catalog database, for other sessions.
+    catalog_database: str | None = None
+
     # What "current" and "recent" mean to the models.
     current_season: str = "S16"
     recent_seasons: tuple[str, ...] = ("S15", "S16")

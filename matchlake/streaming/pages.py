@@ -103,5 +103,6 @@ def stream_fetch_error_windows(spark: SparkSession, data_dir: str, **options) ->
         ChangedKeys(hours, _HOURLY_KEY, by_year).replace_in(table, hours)
         return hour_count
 
-    job.run(hourly_fetches(job.read("game_pages"), job.read("listing_pages")), store_hours, "update")
+    counts = hourly_fetches(job.read("game_pages"), job.read("listing_pages"))
+    job.run_small_aggregate(counts, store_hours)
     return table.read()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.cells import known
 from matchlake.functions.fields import as_string
-from matchlake.functions.partitions import week_label
+from matchlake.functions.partitions import day_label
 from matchlake.ingest.records import RECORD_ORDER, records_of
 from matchlake.lake import Lake
 from matchlake.models.drafts import primary_roles
@@ -24,7 +24,7 @@ from matchlake.operators.merge import ChangedKeys, touched_labels
 from matchlake.operators.parallel import side_by_side
 from matchlake.plans.updates import MATCH_FEED, PLAYER_FEED
 from matchlake.sources.scratch import materialize
-from matchlake.sources.stored_table import Stamp
+from matchlake.sources.stored_table import Stamp, clustered
 from matchlake.streaming.runner import StreamJob
 
 _TOTALS = ["games", "kills", "deaths", "assists"]
@@ -153,11 +153,12 @@ def _append_pairs(lake: Lake, batch: DataFrame, stamp: Stamp) -> int:
         reach = fresh.select(
             F.explode(F.array(seconds - _SCRAPE_SECONDS, seconds + _SCRAPE_SECONDS)).alias("seconds")
         )
-        earlier = history.read(touched_labels(reach, week_label(F.timestamp_seconds("seconds"))))
+        earlier = history.read(touched_labels(reach, day_label(F.timestamp_seconds("seconds"))))
         fresh = fresh.join(earlier, "record_id", "anti")
     completed = result_pairs(fresh, fresh.unionByName(earlier)).union(result_pairs(earlier, fresh))
     pair_count = pairs.append(completed, stamp=stamp)
-    history.append(fresh, week_label(F.col("scraped_at")), stamp)
+    by_day = day_label(F.col("scraped_at"))
+    history.append(clustered(fresh, by_day), by_day, stamp)
     return pair_count
 
 

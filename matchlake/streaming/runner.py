@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlake.lake import Lake
 from matchlake.sources.files import Location
@@ -14,6 +15,9 @@ from matchlake.sources.stored_table import Stamp
 # stop, with the same stamp, and that must change nothing.
 BatchHandler = Callable[[DataFrame, Stamp], int]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORES = 4
+
 
 class StreamJob:
     """A named stream whose progress is saved in the warehouse, under ``streams/<name>``."""
@@ -33,20 +37,38 @@ class StreamJob:
         per_batch = min(settings.max_files_per_batch, max(1, files // settings.stream_batches))
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source.path)
 
-    def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
-        """Pass everything that has arrived to the handler, logging each batch."""
+    def run(self, stream: DataFrame, handle: BatchHandler) -> None:
+        """Pass all rows that have arrived to the handler, logging each batch."""
+        self._finish(self._writer(stream, handle).start())
+
+    def run_small_aggregate(self, aggregate: DataFrame, handle: BatchHandler) -> None:
+        """Pass the groups that each batch changes to the handler.
 
+        A stream keeps one state store for each shuffle partition it was first started with. A
+        cluster's usual number would be far too many for a few counters.
+        """
+        conf = self.lake.spark.conf
+        usual = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, _STATE_STORES)
+        try:
+            query = self._writer(aggregate, handle).outputMode("update").start()
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, usual)
+        self._finish(query)
+
+    def _writer(self, stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
         def handle_and_log(batch: DataFrame, batch_id: int) -> None:
             with self.lake.log.run(self.name) as run:
                 run.records = handle(batch, Stamp(self.name, batch_id))
 
-        query = (
+        return (
             stream.writeStream.foreachBatch(handle_and_log)
-            .outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder.path}/progress")
             .trigger(availableNow=True)
-            .start()
         )
+
+    @staticmethod
+    def _finish(query: StreamingQuery) -> None:
         try:
             query.awaitTermination()
         finally:

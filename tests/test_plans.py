@@ -8,6 +8,7 @@ from matchlake import Lake
 from matchlake.__main__ import main
 from matchlake.analysis.teams import head_to_head
 from matchlake.models.relations import Relations
+from matchlake.operators.joins import join_skewed
 
 
 @pytest.fixture
@@ -76,3 +77,21 @@ def test_the_command_line_lists_and_runs_jobs(spark, test_data, tmp_path, wareho
     lake = Lake(spark, data, warehouse)
     assert lake.table("staging", "teams").read().count() > 0
     assert lake.table("marts", "team_season_stats").read().count() == 0
+
+
+def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configure, plan_of):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    lines = spark.range(0, 100_000, 1, 8).selectExpr("id", "if(id < 90000, 0, id) AS key")
+    sizes = lines.groupBy("key").count()
+    plans = []
+    for joined in (lines.join(sizes, ["key"]), join_skewed(lines, sizes, ["key"])):
+        assert joined.toArrow().num_rows == 100_000
+        plans.append(plan_of(joined))
+    assert ["skew=true" in plan for plan in plans] == [False, True]

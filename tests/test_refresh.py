@@ -1,6 +1,6 @@
 from collections import Counter
 
-from matchlake import Lake
+from matchlake import Lake, Settings
 from matchlake.plans.loads import publish_staging_views
 from matchlake.plans.refresh import crawl_to_champion_meta, warehouse_full_refresh
 from tests.made_up_pages import match_cells, match_list, match_summary, simple_game_page
@@ -43,11 +43,13 @@ def test_a_restart_starts_over_if_the_input_changed_meanwhile(spark, deliver, wa
     assert rows(spark.table("dim_player"), "player_name") == [("Ana",), ("Bo",)]
 
 
-def test_publishing_again_replaces_the_views(spark, deliver, warehouse):
+def test_publishing_again_replaces_the_views_also_for_other_sessions(spark, deliver, warehouse):
+    options = {"warehouse_dir": warehouse, "settings": Settings(catalog_database="analysts")}
     for player in ("Ana", "Bo"):
-        publish_staging_views(spark, deliver(raw_player_games=[line(1, player)]), warehouse_dir=warehouse)
-        assert rows(spark.table("stg_player_games"), "player_name") == [(player,)]
-    assert not {"team", "extras"} & set(spark.table("stg_player_games").columns)
+        publish_staging_views(spark, deliver(raw_player_games=[line(1, player)]), **options)
+        for view in (spark.table("stg_player_games"), spark.newSession().table("analysts.stg_player_games")):
+            assert rows(view, "player_name") == [(player,)]
+            assert not {"team", "extras"} & set(view.columns)
 
 
 def test_the_crawl_heals_a_stop_between_team_rows_and_player_rows(spark, deliver, warehouse, stopped_at):
