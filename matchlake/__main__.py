@@ -22,7 +22,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--warehouse", help="folder for the output; without it nothing is kept")
     run.add_argument("--settings", type=Path, help="TOML file with values for matchlake.Settings")
-    run.add_argument("--show", type=int, default=0, metavar="ROWS", help="print part of each result")
+    run.add_argument(
+        "--show", type=int, default=0, metavar="ROWS", help="print part of each result"
+    )
     options = parser.parse_args(arguments)
 
     if options.command == "list":

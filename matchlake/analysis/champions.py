@@ -36,7 +36,11 @@ def meta_rollup(games: DataFrame, context: DataFrame) -> DataFrame:
     """
     placed = games.join(context.select("game_url", *META_CONTEXT), "game_url", "left")
     totals = placed.groupBy(*META_CONTEXT).agg(F.count_distinct("game_url").alias("total_games"))
-    counts = draft_entries(placed, true_names=True).groupBy(*META_CONTEXT, "champion").agg(*draft_counts())
+    counts = (
+        draft_entries(placed, true_names=True)
+        .groupBy(*META_CONTEXT, "champion")
+        .agg(*draft_counts())
+    )
     return join_null_safe(
         _at_every_grain(counts, ["champion"], "picks", "bans", "wins"),
         _at_every_grain(totals, [], "total_games"),
@@ -138,7 +142,9 @@ def stat_quantiles(player_games: DataFrame) -> DataFrame:
     summaries = [
         F.struct(
             F.count(stat).alias("value_count"),
-            F.percentile_approx(stat, list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("values"),
+            F.percentile_approx(
+                stat, list(_QUANTILES.values()), _QUANTILE_ACCURACY
+            ).alias("values"),
         ).alias(stat)
         for stat in _LINE_STATS
     ]

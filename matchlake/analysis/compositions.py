@@ -63,10 +63,14 @@ def counter_pairs(games: DataFrame, champ_roles: DataFrame) -> DataFrame:
     lead = F.col("winner.gold").cast("bigint") - F.col("loser.gold")
     victories = (
         decided_games(games, picks, "gold")
-        .select(F.explode("winner.champions").alias("victor"), "loser.champions", lead.alias("lead"))
+        .select(
+            F.explode("winner.champions").alias("victor"), "loser.champions", lead.alias("lead")
+        )
         .select("victor", F.explode("champions").alias("beaten"), "lead")
         .groupBy("victor", "beaten")
-        .agg(F.count("*").alias("games"), F.sum("lead").alias("lead"), F.count("lead").alias("leads"))
+        .agg(
+            F.count("*").alias("games"), F.sum("lead").alias("lead"), F.count("lead").alias("leads")
+        )
     )
     views = [
         F.struct(
@@ -131,7 +135,9 @@ def frequent_sets(games: DataFrame) -> DataFrame:
         # A frequent set of the next size needs that many frequent subsets of this size.
         if found < len(levels) + 2:
             break
-        occurrences = materialize(grown.where(F.size("later") > 0).join(frequent, "members", "semi"))
+        occurrences = materialize(
+            grown.where(F.size("later") > 0).join(frequent, "members", "semi")
+        )
 
     return reduce(DataFrame.union, levels).select(
         F.array_join("members", " + ").alias("champions"),

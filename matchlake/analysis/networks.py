@@ -32,15 +32,23 @@ def _teammates_with_crowds(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
         .distinct()
     )
     sizes = circles.groupBy(F.col("circle").alias("other_circle")).count()
-    reach = acquainted.join(sizes, "other_circle").groupBy("circle").agg(F.sum("count").alias("reach"))
-    through_crowds = join_skewed(circles, reach, ["circle"]).select("player_name", F.col("reach") - 1)
+    reach = (
+        acquainted.join(sizes, "other_circle").groupBy("circle").agg(F.sum("count").alias("reach"))
+    )
+    through_crowds = join_skewed(circles, reach, ["circle"]).select(
+        "player_name", F.col("reach") - 1
+    )
     elsewhere = (
         pairs.join(circles, "player_name", "left")
         .join(circles.toDF("teammate", "other_circle"), "teammate", "left")
         .join(acquainted, ["circle", "other_circle"], "anti")
         .select("player_name", F.lit(1).alias("teammates"))
     )
-    return elsewhere.union(through_crowds).groupBy("player_name").agg(F.sum("teammates").alias("teammates"))
+    return (
+        elsewhere.union(through_crowds)
+        .groupBy("player_name")
+        .agg(F.sum("teammates").alias("teammates"))
+    )
 
 
 def scenes(player_facts: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def player_careers(players: DataFrame) -> DataFrame:
             "split_no": F.array_position(F.lit(list(SPLITS)), F.col("split")),
         }
     )
-    latest = F.min(F.struct(-F.col("season_no"), -F.col("split_no"), "player_name", "season", "country"))
+    latest = F.min(
+        F.struct(-F.col("season_no"), -F.col("split_no"), "player_name", "season", "country")
+    )
     played = F.when(F.col("games") > 0, F.col("games"))
     return (
         periods.dropna(subset=["player_id", "season_no"])
@@ -71,7 +73,9 @@ def leaderboards(player_facts: DataFrame, min_games: int) -> DataFrame:
     qualified = (
         player_facts.dropna(subset=[*board, "kills", "deaths", "assists"])
         .groupBy(*board, "player_name")
-        .agg(F.count("*").alias("games"), kda_ratio(F.sum(takedowns()), F.sum("deaths")).alias("kda"))
+        .agg(
+            F.count("*").alias("games"), kda_ratio(F.sum(takedowns()), F.sum("deaths")).alias("kda")
+        )
         .where(F.col("games") >= min_games)
     )
     position = F.col("position")
@@ -83,7 +87,9 @@ def leaderboards(player_facts: DataFrame, min_games: int) -> DataFrame:
         .where(leading | in_the_middle)
         .withColumn("median_kda", median)
         .where(leading)
-        .select(*board, position.cast("int").alias("place"), "player_name", "games", "kda", "median_kda")
+        .select(
+            *board, position.cast("int").alias("place"), "player_name", "games", "kda", "median_kda"
+        )
     )
 
 

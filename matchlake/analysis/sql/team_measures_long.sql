@@ -5,5 +5,7 @@ SELECT
         '^[\s\pZ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\pZ]*$', 1
     ) AS DOUBLE) AS measure_value
 FROM raw_teams
-UNPIVOT INCLUDE NULLS (text FOR measure IN (COLUMNS(* EXCLUDE (name, season, region, split, extras))))
+UNPIVOT INCLUDE NULLS (
+    text FOR measure IN (COLUMNS(* EXCLUDE (name, season, region, split, extras)))
+)
 WHERE name <> ''

@@ -36,7 +36,9 @@ def standings(matches: DataFrame) -> DataFrame:
     )
     best_first = Window.partitionBy("tournament").orderBy(F.desc("wins"), "losses")
     teams_ahead = F.sum("count").over(best_first) - F.col("count")
-    places = records.groupBy("tournament", "wins", "losses").count().withColumn("ahead", teams_ahead)
+    places = (
+        records.groupBy("tournament", "wins", "losses").count().withColumn("ahead", teams_ahead)
+    )
     return records.join(places, ["tournament", "wins", "losses"]).select(
         "tournament",
         "team",
@@ -145,7 +147,10 @@ def team_careers(teams: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("season").alias("seasons"),
             F.sum(games).alias("games"),
-            *(weighted_mean(F.col(name), games).alias(name) for name in ("winrate", "gpm", "game_duration")),
+            *(
+                weighted_mean(F.col(name), games).alias(name)
+                for name in ("winrate", "gpm", "game_duration")
+            ),
         )
     )
 

@@ -22,7 +22,9 @@ def parse_list(text: Column) -> Column:
     """The elements of a well-formed list, without their quotes; null for any other text."""
     items = F.regexp_extract_all(text, F.lit(_ITEM_CONTENT), 1)
     unescaped = F.transform(items, lambda item: F.regexp_replace(item, r"""\\(['"\\])""", "$1"))
-    return F.when(matches_whole(text, _LIST), F.when(text.contains("\\"), unescaped).otherwise(items))
+    return F.when(
+        matches_whole(text, _LIST), F.when(text.contains("\\"), unescaped).otherwise(items)
+    )
 
 
 def split_list(text: Column) -> Column:

@@ -34,11 +34,15 @@ def _requests(rows: DataFrame, **values: Column) -> DataFrame:
     """Rows in the shape of a request; parameters that they do not have are null."""
     rows = rows.withColumns(values)
     absent = F.lit(None).cast("string")
-    return rows.select(*(name if name in rows.columns else absent.alias(name) for name in REQUEST_FIELDS))
+    return rows.select(
+        *(name if name in rows.columns else absent.alias(name) for name in REQUEST_FIELDS)
+    )
 
 
 def _not_saved(requests: DataFrame, fetches: DataFrame, text_column: str) -> DataFrame:
-    return requests.join(fetches.where(is_usable(text_column)).select("url").distinct(), "url", "anti")
+    return requests.join(
+        fetches.where(is_usable(text_column)).select("url").distinct(), "url", "anti"
+    )
 
 
 def menu_requests(lake: Lake) -> DataFrame:

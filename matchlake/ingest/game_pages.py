@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.domain import LOSS, MISSING, SIDES, WIN
-from matchlake.functions.cells import kda_counts, lenient_int, matches_whole
+from matchlake.functions.cells import kda_counts, lenient_int
 from matchlake.functions.lists import first_where, last_where, print_list
 from matchlake.functions.text import flag_text, linked_player_id, or_text, words
 from matchlake.lake import Lake
@@ -52,7 +52,9 @@ def team_rows(pages: DataFrame) -> DataFrame:
     def essentials(block: Column) -> Column:
         return F.struct(
             F.coalesce(block["blue_header"], block["red_header"]).alias("header"),
-            first_where(block["rows"], lambda row: row["style"].contains("min-height")).alias("stats"),
+            first_where(
+                block["rows"], lambda row: row["style"].contains("min-height")
+            ).alias("stats"),
             block["firsts"].alias("firsts"),
             block["rows"].alias("rows"),
         )
@@ -131,7 +133,10 @@ def player_rows(pages: DataFrame) -> DataFrame:
             "team",
             "team_side",
             F.when(champion_link.isNull(), MISSING).otherwise(champion).alias("champion"),
-            *(F.get("kda", index).alias(name) for index, name in enumerate(("kills", "deaths", "assists"))),
+            *(
+                F.get("kda", index).alias(name)
+                for index, name in enumerate(("kills", "deaths", "assists"))
+            ),
             or_text(lenient_int(F.get(words(cs_cell), 0), "bigint"), "0").alias("cs"),
             F.lit("").alias("extras"),
         )
@@ -139,7 +144,7 @@ def player_rows(pages: DataFrame) -> DataFrame:
 
 
 def game_page_player_ids(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The player ids that game pages carry but the game tables drop, with the names used for each."""
+    """The player ids that game pages carry but the game tables drop, with their names."""
     pages = current_game_pages(Lake(spark, data_dir, **options).read("game_pages"))
     return (
         player_rows(parse_html(pages.select("url", "html"), "html", record(**PLAYER_PARTS)))

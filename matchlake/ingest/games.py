@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from matchlake.functions.lists import is_malformed_list, parse_list
 from matchlake.ingest.game_pages import PLAYER_PARTS, TEAM_PARTS, player_rows, team_rows
 from matchlake.lake import Lake
-from matchlake.operators.parallel import side_by_side
+from matchlake.operators.joins import large
+from matchlake.operators.parallel import side_by_side, spread
 from matchlake.operators.sequences import numbered
 from matchlake.sources.markup import Outline, parse_html, record
 from matchlake.sources.pages import current_game_pages
@@ -22,6 +23,9 @@ from matchlake.sources.scratch import materialize, materialize_and_count
 
 logger = logging.getLogger(__name__)
 
+# Up to this many pending games are broadcast, as hashes of 8 bytes each.
+_MAX_BROADCAST_GAMES = 2_000_000
+
 
 @dataclass(frozen=True)
 class Target:
@@ -62,9 +66,18 @@ def _pending_pages(lake: Lake, targets: Sequence[Target]) -> DataFrame:
         pending_games(matches, lake.read(name, missing_ok=True)).withColumn("table", F.lit(name))
         for name in (target.table_name for target in targets)
     ]
-    wanted = reduce(DataFrame.union, gaps).groupBy("game_url").agg(F.collect_set("table").alias("lacking"))
-    pages = current_game_pages(lake.read("game_pages"))
-    return pages.select(F.col("url").alias("game_url"), "fetch_id", "html").join(wanted, "game_url")
+    wanted, wanted_count = materialize_and_count(
+        reduce(DataFrame.union, gaps)
+        .groupBy("game_url")
+        .agg(F.collect_set("table").alias("lacking"))
+    )
+    fetches = spread(lake.read("game_pages"), "url")
+    if wanted_count <= _MAX_BROADCAST_GAMES:
+        # A routine run wants few of the saved pages; drop the others before any HTML is shuffled.
+        hashes = F.broadcast(wanted.select(F.xxhash64("game_url").alias("url_hash")))
+        fetches = fetches.join(hashes, F.xxhash64("url") == F.col("url_hash"), "semi")
+    pages = current_game_pages(fetches).withColumnRenamed("url", "game_url")
+    return pages.select("game_url", "fetch_id", "html").join(large(wanted), "game_url")
 
 
 def _append_chunk(lake: Lake, pages: DataFrame, targets: Sequence[Target]) -> list[int]:
@@ -101,19 +114,19 @@ def ingest_pending(lake: Lake, targets: Sequence[Target]) -> list[DataFrame]:
         for chunk in range(chunks):
             lots = range(chunk, settings.max_chunks, chunks)
             written = _append_chunk(lake, pages.where(F.col("lot").isin(*lots)), targets)
-            for target, run, rows in zip(targets, runs, written):
+            for run, rows in zip(runs, written):
                 run.records += rows
-                logger.info(
-                    "%s: chunk %d of %d, %d rows so far", target.job_name, chunk + 1, chunks, run.records
-                )
+            totals = [run.records for run in runs]
+            logger.info("chunk %d of %d is stored; rows so far: %s", chunk + 1, chunks, totals)
 
         gained = [
             table.read_since(version).select(*SCHEMAS[target.table_name].names)
             for target, table, version in zip(targets, tables, versions)
         ]
         for target, rows in zip(targets, gained):
-            barren = target.pages_for(pages).join(rows, "game_url", "anti")
-            lake.set_aside(f"pages_without_{target.table_name}", barren.select("game_url", "fetch_id"))
+            attempted = target.pages_for(pages).select("game_url", "fetch_id")
+            barren = attempted.join(rows.select("game_url").distinct(), "game_url", "anti")
+            lake.set_aside(f"pages_without_{target.table_name}", barren)
     return gained
 
 

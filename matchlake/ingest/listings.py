@@ -49,13 +49,17 @@ def tournament_rows(feeds: DataFrame) -> DataFrame:
 def _list_pages(fetches: DataFrame, page_kind: str, **parts: Outline) -> DataFrame:
     pages = current_listings(fetches, page_kind).select(*_PAGE_COLUMNS, "body")
     tables = every(".".join(["table", *_LIST_CLASSES]), record(classes=attribute("class"), **parts))
-    the_list = first_where(F.col("page"), lambda table: words(table["classes"]) == F.lit(_LIST_CLASSES))
+    the_list = first_where(
+        F.col("page"), lambda table: words(table["classes"]) == F.lit(_LIST_CLASSES)
+    )
     return parse_html(pages, "body", tables).select(*_PAGE_COLUMNS, the_list.alias("content"))
 
 
 def player_lists(fetches: DataFrame) -> DataFrame:
     """Current player lists with their table as ``content``, which is null if there is none."""
-    return _list_pages(fetches, "player_list", rows=table_rows(spans=every("td", first("span", TEXT))))
+    return _list_pages(
+        fetches, "player_list", rows=table_rows(spans=every("td", first("span", TEXT)))
+    )
 
 
 def player_rows(lists: DataFrame) -> DataFrame:

@@ -25,12 +25,13 @@ _GAME_MENU = every("li.game-menu-button a", attribute("href"))
 _TEAM1, _SCORE, _TEAM2, _STAGE, _PATCH, _DATE = range(1, 7)
 
 
-def game_links(fetches: DataFrame, site_url: str) -> DataFrame:
+def game_links(summaries: DataFrame, site_url: str) -> DataFrame:
     """One row per match summary page, with the URLs of its games in order."""
-    pages = current_listings(fetches, "match_summary").select(F.col("url").alias("match_url"), "body")
+    pages = summaries.select(F.col("url").alias("match_url"), "body")
     hrefs = F.filter("page", lambda href: href.contains("/page-game/"))
     return parse_html(pages, "body", _GAME_MENU).select(
-        "match_url", F.transform(hrefs, lambda href: absolute_game_url(href, site_url)).alias("games")
+        "match_url",
+        F.transform(hrefs, lambda href: absolute_game_url(href, site_url)).alias("games"),
     )
 
 
@@ -64,8 +65,11 @@ def listed_matches(match_lists: DataFrame, site_url: str) -> DataFrame:
 def match_rows(fetches: DataFrame, tournaments: DataFrame, site_url: str) -> DataFrame:
     """Raw matches of the given tournaments, with the game links of their summary pages."""
     match_lists = current_listings(fetches, "match_list").join(tournaments, "tournament", "semi")
-    matches = listed_matches(match_lists, site_url)
-    return matches.join(game_links(fetches, site_url), "match_url", "left").select(
+    matches = materialize(listed_matches(match_lists, site_url))
+    # Parsing is the costly step, so the summaries of other tournaments are dropped before it.
+    urls = matches.select(F.col("match_url").alias("url"))
+    summaries = current_listings(fetches, "match_summary").join(urls, "url", "semi")
+    return matches.join(game_links(summaries, site_url), "match_url", "left").select(
         *matches.columns, print_list(F.col("games")).alias("game_urls"), F.lit("").alias("extras")
     )
 
@@ -111,8 +115,9 @@ def scrape_matches(lake: Lake, write: Callable[[DataFrame], int]) -> None:
 def match_game_links(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The full URLs of each match's games, in the order of its summary page."""
     lake = Lake(spark, data_dir, **options)
+    summaries = current_listings(lake.read("listing_pages"), "match_summary")
     return (
-        game_links(lake.read("listing_pages"), lake.settings.site_url)
+        game_links(summaries, lake.settings.site_url)
         .select("match_url", F.posexplode("games").alias("index", "game_url"))
         .select("match_url", (F.col("index") + 1).alias("link_no"), "game_url")
     )

@@ -17,6 +17,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, member in vars(import_module(module.name)).items():
                 defined_here = inspect.isfunction(member) and member.__module__ == module.name
-                if defined_here and [*inspect.signature(member).parameters][:2] == ["spark", "data_dir"]:
+                if defined_here and [
+                    *inspect.signature(member).parameters
+                ][:2] == ["spark", "data_dir"]:
                     jobs[name] = member
     return jobs

@@ -57,14 +57,21 @@ class Lake:
         return self.spark.table(name)
 
     def publish_table(self, name: str, table: StoredTable, hidden: Sequence[str] = ()) -> DataFrame:
-        """Publish a table's current version, also in the catalog database if the settings name one."""
+        """Publish a table's current version, also in the catalog database if one is set."""
         rows = table.read().drop(*hidden)
         if database := self.settings.catalog_database:
-            typed_nulls = [f"CAST(NULL AS {data_type}) AS {column}" for column, data_type in rows.dtypes]
+            typed_nulls = [
+                f"CAST(NULL AS {data_type}) AS {column}" for column, data_type in rows.dtypes
+            ]
             selects = [f"SELECT {', '.join(typed_nulls)} WHERE false"]
-            selects += [f"SELECT {', '.join(rows.columns)} FROM parquet.`{path}`" for path in table.folders()]
+            selects += [
+                f"SELECT {', '.join(rows.columns)} FROM parquet.`{path}`"
+                for path in table.folders()
+            ]
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {' UNION ALL '.join(selects)}")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{database}`.{name} AS {' UNION ALL '.join(selects)}"
+            )
         return self.publish(name, rows)
 
     def set_aside(self, name: str, rows: DataFrame) -> int:

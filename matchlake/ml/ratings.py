@@ -7,7 +7,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.lake import Lake
@@ -59,7 +59,9 @@ def _rate_quarter(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
             F.expr(f"max(rating) + coalesce({change}, 0) AS rating"),
         )
         .selectExpr(
-            "team", "rating", "history || array(struct(quarter_start, games, wins, rating)) AS history"
+            "team",
+            "rating",
+            "history || array(struct(quarter_start, games, wins, rating)) AS history",
         )
     )
 
@@ -83,20 +85,29 @@ def elo_ratings(team_facts: DataFrame) -> DataFrame:
     """
     dated = team_facts.where(F.col("match_date").isNotNull())
     pairings = materialize(
-        _pairings(dated.withColumn("quarter_start", F.trunc("match_date", "quarter")), "quarter_start")
+        _pairings(
+            dated.withColumn("quarter_start", F.trunc("match_date", "quarter")), "quarter_start"
+        )
         .hint("rebalance", "quarter_start"),
         partition_by="quarter_start",
     )
-    no_history = F.array().cast("array<struct<quarter_start:date,games:bigint,wins:bigint,rating:double>>")
+    no_history = F.array().cast(
+        "array<struct<quarter_start:date,games:bigint,wins:bigint,rating:double>>"
+    )
     ratings = pairings.select("team").distinct().withColumn("rating", F.lit(_INITIAL_RATING))
     histories = []
+    # The calendar bounds this list: there is one row per quarter.
     for quarters in _in_jobs(sorted(pairings.groupBy("quarter_start").count().collect())):
         ratings = ratings.withColumn("history", no_history)
         for quarter in quarters:
             ratings = _rate_quarter(ratings, pairings.where(F.col("quarter_start") == quarter))
         ratings = materialize(ratings)
         histories.append(ratings)
-    return reduce(DataFrame.union, histories).select("team", F.inline("history")).dropna(subset="games")
+    return (
+        reduce(DataFrame.union, histories)
+        .select("team", F.inline("history"))
+        .dropna(subset="games")
+    )
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -105,7 +116,7 @@ def team_elo_ratings(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def _fitted_by_regression(teams: DataFrame, team_count: int, pairings: DataFrame) -> DataFrame:
-    """Add a ``strength`` from a logistic regression with one coefficient, its logarithm, per team."""
+    """Add a ``strength`` from a logistic regression whose coefficients are its logarithms."""
     indexed = numbered(teams, [], ["team"]).withColumn("index", (F.col("position") - 1).cast("int"))
     indices = indexed.select("team", "index")
     own, other = F.col("index"), F.col("other_index")
@@ -115,7 +126,9 @@ def _fitted_by_regression(teams: DataFrame, team_count: int, pairings: DataFrame
         pairings.where(F.col("wins") > 0)
         .join(indices, "team")
         .join(indices.toDF("opponent", "other_index"), "opponent")
-        .select(difference.alias("features"), F.lit(1.0).alias("label"), F.col("wins").alias("weight"))
+        .select(
+            difference.alias("features"), F.lit(1.0).alias("label"), F.col("wins").alias("weight")
+        )
     )
     alone = sparse_vector(team_count, F.array(own), F.lit([1.0]))
     imaginary = indexed.select(alone, F.explode(F.lit([0.0, 1.0])), F.lit(_IMAGINARY_WINS))
@@ -140,7 +153,9 @@ def _with_expected_wins(teams: DataFrame, pairings: DataFrame) -> DataFrame:
     return teams.join(real, "team").withColumn("expected", F.col("expected") + imaginary)
 
 
-def strength_ratings(team_facts: DataFrame, max_teams_for_mllib: int = _MAX_TEAMS_FOR_MLLIB) -> DataFrame:
+def strength_ratings(
+    team_facts: DataFrame, max_teams_for_mllib: int = _MAX_TEAMS_FOR_MLLIB
+) -> DataFrame:
     """Bradley-Terry strengths: a team of strength a beats one of strength b in a of a + b games.
 
     Minorise-maximise steps (Hunter, 2004), which are plain joins, run until expected and actual
@@ -156,9 +171,11 @@ def strength_ratings(team_facts: DataFrame, max_teams_for_mllib: int = _MAX_TEAM
     else:
         teams = teams.withColumn("strength", F.lit(1.0))
 
-    strength, expected, actual = F.col("strength"), F.col("expected"), F.col("wins") + _IMAGINARY_WINS
-    # Only the imaginary games hold a whole league in place. Measured against their pull, the largest
-    # surplus of wins bounds the relative error of every strength.
+    strength, expected, actual = (
+        F.col("strength"), F.col("expected"), F.col("wins") + _IMAGINARY_WINS
+    )
+    # Only the imaginary games hold a whole league in place. Measured against their pull, the
+    # largest surplus of wins bounds the relative error of every strength.
     error = F.abs(actual - expected) / (2 * _IMAGINARY_WINS * strength / (strength + 1) ** 2)
     while True:
         teams = materialize(_with_expected_wins(teams, pairings))

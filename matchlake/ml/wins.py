@@ -1,9 +1,9 @@
 """What wins games: the draft before it starts, and the objectives taken in it."""
 
 import logging
-import math
 import uuid
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,11 +48,15 @@ def draft_examples(games: DataFrame, player_games: DataFrame, context: DataFrame
     The ``features`` are that team's picks, bans and side less those of its ``opponent``. Swapping
     the teams negates them, so a model without an intercept treats both teams alike.
     """
-    decided = decided_games(with_side(games, player_games), "team", _draft_features().alias("features"))
+    decided = decided_games(
+        with_side(games, player_games), "team", _draft_features().alias("features")
+    )
     dated = decided.join(large(context.where(F.col("match_date").isNotNull())), "game_url")
     own, other = F.col("own.features"), F.col("other.features")
     unshared = F.sort_array(F.concat(F.array_except(own, other), F.array_except(other, own)))
-    signs = F.transform("unshared", lambda index: F.when(F.array_contains(own, index), 1).otherwise(-1))
+    signs = F.transform(
+        "unshared", lambda index: F.when(F.array_contains(own, index), 1).otherwise(-1)
+    )
     return (
         from_both_sides(dated)
         .where(F.col("own.team") < F.col("other.team"))
@@ -69,13 +73,12 @@ def draft_examples(games: DataFrame, player_games: DataFrame, context: DataFrame
 
 
 def _for_both_teams(scored: DataFrame) -> DataFrame:
+    """Two rows per scored game, whose probabilities are strictly inside 0 to 1 and add up to 1."""
     step = 10.0**-_PROBABILITY_DECIMALS
-    chance = F.round(F.least(F.greatest("chance", F.lit(step)), F.lit(1 - step)), _PROBABILITY_DECIMALS)
-    views = [
-        F.struct(F.col(team).alias("team"), win.alias("win"), probability.alias("win_probability"))
-        for team, win, probability in (("team", F.col("win"), chance), ("opponent", ~F.col("win"), 1 - chance))
-    ]
-    return scored.select("game_url", F.inline(F.array(*views)))
+    bounded = F.least(F.greatest("chance", F.lit(step)), F.lit(1 - step))
+    chance = F.round(bounded, _PROBABILITY_DECIMALS)
+    views = F.stack(F.lit(2), "team", "win", chance, "opponent", ~F.col("win"), 1 - chance)
+    return scored.select("game_url", views.alias("team", "win", "win_probability"))
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:
@@ -96,13 +99,18 @@ def draft_win_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """
     lake = Lake(spark, data_dir, **options)
     relations = Relations(lake)
-    examples = materialize(draft_examples(relations.games, relations.player_games, relations.game_context))
+    examples = materialize(
+        draft_examples(relations.games, relations.player_games, relations.game_context)
+    )
     is_past = F.col("match_date") < lake.settings.holdout_start
     past, later = examples.where(is_past), examples.where(~is_past)
 
     if past_games := past.count():
         regression = LogisticRegression(
-            fitIntercept=False, standardization=False, regParam=_DRAFT_PENALTY / past_games, family="binomial"
+            fitIntercept=False,
+            standardization=False,
+            regParam=_DRAFT_PENALTY / past_games,
+            family="binomial",
         )
         path = f"{lake.warehouse_dir}/ml/draft_win_model/{uuid.uuid4().hex}"
         regression.fit(past.withColumn("label", F.col("win").cast("double"))).save(path)
@@ -122,13 +130,14 @@ def objective_examples(games: DataFrame, player_games: DataFrame) -> DataFrame:
     winner, loser = F.col("winner"), F.col("loser")
     blue_won = winner["side"] == SIDES[0]
     blue, red = F.when(blue_won, winner).otherwise(loser), F.when(blue_won, loser).otherwise(winner)
+    firsts, counts = ("first_blood", "first_tower"), ("dragons", "barons")
     terms = F.array(
         F.lit(1.0),
-        *(blue[name].cast("double") * 2 - 1 for name in ("first_blood", "first_tower")),
-        *(blue[name].cast("double") - red[name] for name in ("dragons", "barons")),
+        *(blue[name].cast("double") * 2 - 1 for name in firsts),
+        *(blue[name].cast("double") - red[name] for name in counts),
     )
     return (
-        decided_games(with_side(games, player_games), "side", "first_blood", "first_tower", "dragons", "barons")
+        decided_games(with_side(games, player_games), "side", *firsts, *counts)
         .where(winner["side"] != loser["side"])
         .groupBy(terms.alias("terms"), blue_won.alias("win"))
         .agg(F.count("*").alias("games"))
@@ -151,12 +160,18 @@ def objective_odds(games: DataFrame, player_games: DataFrame) -> DataFrame:
             "games",
         )
         regression = LogisticRegression(
-            weightCol="games", fitIntercept=False, standardization=False, regParam=1 / count, tol=1e-12, maxIter=1000
+            weightCol="games",
+            fitIntercept=False,
+            standardization=False,
+            regParam=1 / count,
+            tol=1e-12,
+            maxIter=1000,
         )
-        odds = [math.exp(coefficient) for coefficient in regression.fit(mirrored).coefficients.toArray()]
+        odds = np.exp(regression.fit(mirrored).coefficients.toArray()).tolist()
     by_term = F.map_from_arrays(F.lit(_OBJECTIVE_TERMS), F.lit(odds))
     return games.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(by_term).alias("term", "odds_ratio"), F.lit(count).cast("bigint").alias("examples")
+        F.explode(by_term).alias("term", "odds_ratio"),
+        F.lit(count).cast("bigint").alias("examples"),
     )
 
 

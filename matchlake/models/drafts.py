@@ -42,7 +42,9 @@ def draft_entries(
     return (
         _draft_lists(games, actions)
         .select("*", F.posexplode(unpack(F.col("listed"), true_names)).alias("slot", "champion"))
-        .where(~F.col("champion").isin("", UNUSED_BAN if true_names else UNUSED_BAN.replace(" ", "")))
+        .where(
+            ~F.col("champion").isin("", UNUSED_BAN if true_names else UNUSED_BAN.replace(" ", ""))
+        )
         .withColumn("slot", F.col("slot") + 1)
         .drop("listed")
     )

@@ -46,7 +46,9 @@ def rosters(enriched: DataFrame, season: str) -> DataFrame:
     )
     most_recent, most_games = F.desc_nulls_last("last_game"), F.desc("games_played")
     latest_teams = top_per_key(spells, ["player_name"], [most_recent, most_games, "team"], 1)
-    starters = top_per_key(latest_teams, ["team"], [most_games, most_recent, "player_name"], TEAM_SIZE)
+    starters = top_per_key(
+        latest_teams, ["team"], [most_games, most_recent, "player_name"], TEAM_SIZE
+    )
     return starters.drop("place")
 
 

@@ -14,8 +14,9 @@ class Relations:
     """Every relation of a lake as a lazy DataFrame.
 
     A staging table is read from the warehouse if it has been loaded there, and is otherwise derived
-    from its raw table on the fly. Models are always derived, so they cannot be stale. A job that has
-    just stored a model assigns the stored rows to its attribute, and later models then read those.
+    from its raw table on the fly. Models are always derived, so they cannot be stale. A job that
+    has just stored a model assigns the stored rows to its attribute, and later models then read
+    those.
     """
 
     def __init__(self, lake: Lake):

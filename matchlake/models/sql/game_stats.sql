@@ -4,4 +4,5 @@ SELECT
     game.* EXCLUDE (game_url, extras)
 FROM load_games AS game
 LEFT JOIN load_matches
-    ON regexp_extract(match_url, '/game/stats/[0-9]+/') = regexp_extract(game_url, '/game/stats/[0-9]+/')
+    ON regexp_extract(match_url, '/game/stats/[0-9]+/')
+        = regexp_extract(game_url, '/game/stats/[0-9]+/')

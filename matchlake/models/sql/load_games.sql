@@ -6,7 +6,8 @@ WITH typed AS (
         ) AS INTEGER),
         coalesce(
             TRY_CAST(trunc(
-                TRY_CAST(regexp_extract(gold, '^(-?[0-9]+\.?[0-9]*)\n?k$', 1) AS DECIMAL(30, 12)) * 1000
+                TRY_CAST(regexp_extract(gold, '^(-?[0-9]+\.?[0-9]*)\n?k$', 1) AS DECIMAL(30, 12))
+                    * 1000
             ) AS INTEGER),
             TRY_CAST(regexp_extract(gold, '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)
         ) AS gold,

@@ -8,7 +8,8 @@ SELECT
     team, champion,
     count(*) FILTER (action = 'pick') AS times_picked,
     count(*) FILTER (action = 'ban') AS times_banned,
-    round(coalesce(avg(win) FILTER (action = 'pick'), 0)::DECIMAL(30, 11), 3)::DOUBLE AS pick_win_rate,
+    round(coalesce(avg(win) FILTER (action = 'pick'), 0)::DECIMAL(30, 11), 3)::DOUBLE
+        AS pick_win_rate,
     total_games,
     round((times_picked / total_games)::DECIMAL(30, 11), 3)::DOUBLE AS pick_rate,
     round((times_banned / total_games)::DECIMAL(30, 11), 3)::DOUBLE AS ban_rate

@@ -18,4 +18,5 @@ FROM pairs AS own
 JOIN pairs AS other ON other.game_url = own.game_url
 LEFT JOIN sides ON sides.game_url = own.game_url AND sides.team = own.team
 LEFT JOIN game_context ON game_context.game_url = own.game_url
-WHERE (own.result = 'WIN' AND other.result = 'LOSS') OR (own.result = 'LOSS' AND other.result = 'WIN')
+WHERE (own.result = 'WIN' AND other.result = 'LOSS')
+    OR (own.result = 'LOSS' AND other.result = 'WIN')

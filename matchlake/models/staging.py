@@ -34,7 +34,7 @@ def unchanged(text: Column) -> Column:
 
 
 class Field(NamedTuple):
-    """A staging column, the reader that types it and, if it is named differently, its raw column."""
+    """A staging column, the reader that types it and, if named differently, its raw column."""
 
     name: str
     read: Reader = unchanged

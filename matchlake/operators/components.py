@@ -34,7 +34,9 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while (parent != parent[parent]).any():
                 parent = parent[parent]
         members = np.flatnonzero(parent != np.arange(len(nodes)))
-        yield pa.record_batch([nodes.take(members), nodes.take(parent[members])], batch.schema.names)
+        yield pa.record_batch(
+            [nodes.take(members), nodes.take(parent[members])], batch.schema.names
+        )
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ def join_skewed(
     """An equi-join for a left side in which one key may hold a large share of the rows.
 
     Adaptive execution splits a hot key over many tasks only if both sides are shuffled for the join
-    itself and no later step counts on that shuffle. A right side that was just aggregated by the key
-    rules this out. Joining on a hash of the key as well gives the join a shuffle of its own; it also
-    spares the sort from comparing URLs, which all begin alike.
+    itself and no later step counts on that shuffle. A right side that was just aggregated by the
+    key rules this out. Joining on a hash of the key as well gives the join a shuffle of its own; it
+    also spares the sort from comparing URLs, which all begin alike.
     """
     key_hash = F.xxhash64(*key)
     left, right = left.withColumn("key_hash", key_hash), right.withColumn("key_hash", key_hash)

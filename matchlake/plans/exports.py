@@ -73,7 +73,9 @@ def scouting_sheets(
     )
     team_top_bans = _favourites(own_bans, "team", "champion", "times_banned", "team_top_bans")
 
-    lists = [F.coalesce(name, F.array()).alias(name) for name in ("top_champions", "top_bans_against")]
+    lists = [
+        F.coalesce(name, F.array()).alias(name) for name in ("top_champions", "top_bans_against")
+    ]
     player = F.struct("player_name", "games_played", "position", "country", *lists)
     return (
         rosters.join(dimension, "player_name", "left")
@@ -96,7 +98,9 @@ def team_scouting_reports(spark: SparkSession, data_dir: str, **options) -> Data
         in_view = F.col("season").isin(settings.current_season, *settings.recent_seasons)
         relations.games, relations.player_games_enriched = side_by_side(
             spark,
-            lambda: materialize(relations.games.select("game_url", "team", "result", "picks", "bans")),
+            lambda: materialize(
+                relations.games.select("game_url", "team", "result", "picks", "bans")
+            ),
             lambda: materialize(relations.player_games_enriched.where(in_view)),
         )
         relations.player_game_versions = relations.player_games_enriched

@@ -7,7 +7,8 @@ WITH versions AS (
 SELECT DISTINCT ON (game_url, game_number, player_name, team)
     * EXCLUDE (record_id),
     CASE
-        WHEN count(*) OVER (PARTITION BY game_url, game_number, player_name, team) = 2 THEN 'updated'
+        WHEN count(*) OVER (PARTITION BY game_url, game_number, player_name, team) = 2
+            THEN 'updated'
         WHEN record_id IS NULL THEN 'kept'
         ELSE 'inserted'
     END AS change_kind,

@@ -19,7 +19,9 @@ def half_loaded(games: DataFrame, player_games: DataFrame, fetches: DataFrame) -
         .union(player_games.select("game_url", F.lit("player")))
         .union(fetches.where(is_usable("html")).select("url", F.lit("page")))
     )
-    teams, players, pages = (F.count_if(F.col("source") == name) for name in ("team", "player", "page"))
+    teams, players, pages = (
+        F.count_if(F.col("source") == name) for name in ("team", "player", "page")
+    )
     problem = (
         F.when(teams + players == 0, None)
         .when(teams == 0, "no_teams")
@@ -50,9 +52,13 @@ def score_audit(matches: DataFrame) -> DataFrame:
     first, second = F.col("wins.team1_wins"), F.col("wins.team2_wins")
     listed = F.array_size(F.array_except(parse_list(F.col("game_urls")), F.lit([""])))
     leader = (
-        F.when(first > second, F.col("team1")).when(first < second, F.col("team2")).otherwise(MISSING)
+        F.when(first > second, F.col("team1"))
+        .when(first < second, F.col("team2"))
+        .otherwise(MISSING)
     )
-    return matches.withColumns({"wins": series_score(F.col("score")), "games_listed": listed}).select(
+    return matches.withColumns(
+        {"wins": series_score(F.col("score")), "games_listed": listed}
+    ).select(
         "match_name",
         "tournament",
         "match_date",

@@ -43,7 +43,9 @@ def load_row_accounting(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 
 def _numbers_and_dates(table: StagingTable) -> list[Field]:
-    return [field for field in table.fields if field.read not in (unchanged, flag, listed_player_id)]
+    return [
+        field for field in table.fields if field.read not in (unchanged, flag, listed_player_id)
+    ]
 
 
 def cell_counts(table: StagingTable, raw: DataFrame) -> DataFrame:
@@ -78,13 +80,18 @@ def unreadable_cell_report(spark: SparkSession, data_dir: str, **options) -> Dat
     """Per raw column, how many values the loads turn into null, and the most common such text."""
     lake = Lake(spark, data_dir, **options)
     tables = [table for table in STAGING_TABLES if _numbers_and_dates(table)]
-    counts = reduce(DataFrame.union, (cell_counts(table, lake.read(table.raw_name)) for table in tables))
+    counts = reduce(
+        DataFrame.union, (cell_counts(table, lake.read(table.raw_name)) for table in tables)
+    )
     blank, readable = is_blank(F.col("text")), F.col("readable")
     unreadable = ~blank & ~readable
     kinds = {"blank_cells": blank, "readable_cells": readable, "unreadable_cells": unreadable}
     most_common = F.min(F.when(unreadable, F.struct(-F.col("cells"), "text")))
     return counts.groupBy("table_name", "column_name").agg(
-        *(F.sum(F.when(kind, F.col("cells")).otherwise(0)).alias(name) for name, kind in kinds.items()),
+        *(
+            F.sum(F.when(kind, F.col("cells")).otherwise(0)).alias(name)
+            for name, kind in kinds.items()
+        ),
         most_common["text"].alias("top_unreadable"),
     )
 

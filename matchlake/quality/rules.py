@@ -29,7 +29,8 @@ class RuleSet(NamedTuple):
         key = F.to_json(F.struct(*self.key), {"ignoreNullFields": "false"})
         verdicts = [
             F.struct(
-                F.lit(name).alias("test_name"), F.when(~holds.eqNullSafe(True), key).alias("failing_key")
+                F.lit(name).alias("test_name"),
+                F.when(~holds.eqNullSafe(True), key).alias("failing_key"),
             )
             for name, holds in self.rules.items()
         ]
@@ -45,14 +46,18 @@ def staging_rules(relations: Relations) -> list[RuleSet]:
     rows = F.col("count")
     names = relations.tournaments.groupBy("tournament_name").count()
     matches = _flag_found(
-        relations.matches, names.select(F.col("tournament_name").alias("tournament")), "has_tournament"
+        relations.matches,
+        names.select(F.col("tournament_name").alias("tournament")),
+        "has_tournament",
     )
     games = relations.games.groupBy("game_url").agg(
         F.count("*").alias("count"), F.count_if(is_win(F.col("result"))).alias("winners")
     )
     lineups = relations.player_games.groupBy(*TEAM_GAME).count()
     champions = relations.champ_roles.select(F.col("champion_name").alias("champion"))
-    lines = _flag_found(relations.player_games, large(relations.games.select(*TEAM_GAME)), "has_game")
+    lines = _flag_found(
+        relations.player_games, large(relations.games.select(*TEAM_GAME)), "has_game"
+    )
     lines = _flag_found(lines, champions, "has_role")
     return [
         RuleSet(names, ["tournament_name"], {"tournament_name_unique": rows == 1}),
@@ -65,7 +70,9 @@ def staging_rules(relations: Relations) -> list[RuleSet]:
             },
         ),
         RuleSet(
-            games, ["game_url"], {"game_two_teams": rows == 2, "game_one_winner": F.col("winners") == 1}
+            games,
+            ["game_url"],
+            {"game_two_teams": rows == 2, "game_one_winner": F.col("winners") == 1},
         ),
         RuleSet(lineups, TEAM_GAME, {"team_five_players": rows == TEAM_SIZE}),
         RuleSet(

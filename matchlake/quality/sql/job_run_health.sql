@@ -8,7 +8,8 @@ SELECT
     first(status ORDER BY ran_at DESC, status) AS last_status,
     max(ran_at) FILTER (status = 'SUCCESS') AS last_success_at,
     coalesce(
-        sum(TRY_CAST(regexp_extract(records_processed, '^[0-9]+$') AS BIGINT)) FILTER (status = 'SUCCESS'),
+        sum(TRY_CAST(regexp_extract(records_processed, '^[0-9]+$') AS BIGINT))
+            FILTER (status = 'SUCCESS'),
         0
     )::BIGINT AS records_processed,
     (

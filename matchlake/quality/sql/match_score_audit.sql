@@ -17,6 +17,6 @@ SELECT
     match_name, tournament, match_date, wins[1] AS team1_wins, wins[2] AS team2_wins,
     list_unique([url FOR url IN items IF url <> ''])::INTEGER AS games_listed,
     (games_listed = list_sum(wins)) IS TRUE AS games_agree,
-    (winner = CASE sign(wins[1] - wins[2]) WHEN 1 THEN team1 WHEN -1 THEN team2 ELSE 'None' END) IS TRUE
-        AS winner_agrees
+    (winner = CASE sign(wins[1] - wins[2]) WHEN 1 THEN team1 WHEN -1 THEN team2 ELSE 'None' END)
+        IS TRUE AS winner_agrees
 FROM scored

@@ -45,7 +45,9 @@ judged AS (
             WHEN table_name IN ('raw_players', 'raw_teams')
                 AND column_name NOT IN ('games', 'penta_kills', 'solo_kills')
                 THEN regexp_full_match(
-                    replace(text, if(regexp_matches(column_name, 'winrate|kp|_pct|percent'), '%', ''), ''),
+                    replace(
+                        text, if(regexp_matches(column_name, 'rate|kp|_pct|percent'), '%', ''), ''
+                    ),
                     '-?[0-9]+\.?[0-9]*\n?'
                 )
             ELSE TRY_CAST(regexp_extract(text, '^(-?[0-9]+)\n?$', 1) AS INTEGER) IS NOT NULL

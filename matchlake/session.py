@@ -17,7 +17,9 @@ _DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, overrides: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. The jobs give the same results on any other session."""
     conf = SparkConf().setAppName("matchlake").setAll(list((_DEFAULTS | (overrides or {})).items()))
     if master:

@@ -147,6 +147,10 @@ def parse_html(pages: DataFrame, column: str, outline: Outline) -> DataFrame:
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parsed = pa.array([read_page(html.as_py()) for html in batch[column]], page_type)
-            yield pa.record_batch([*batch.select(kept.names).columns, parsed], [*kept.names, "page"])
+            yield pa.record_batch(
+                [*batch.select(kept.names).columns, parsed], [*kept.names, "page"]
+            )
 
-    return pages.mapInArrow(parse_batches, StructType([*kept, StructField("page", outline.data_type)]))
+    return pages.mapInArrow(
+        parse_batches, StructType([*kept, StructField("page", outline.data_type)])
+    )

@@ -11,7 +11,7 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under the cluster's ``spark.checkpoint.dir``, kept until the application ends."""
+    """A new folder under ``spark.checkpoint.dir``, kept until the application ends."""
     shared = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
@@ -31,7 +31,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, partition_by: str | None = None) -> tuple[DataFrame, int]:
+def materialize_and_count(
+    rows: DataFrame, partition_by: str | None = None
+) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows in the same pass."""
     written = Observation()
     stored = materialize(rows.observe(written, F.count("*").alias("rows")), partition_by)

@@ -118,9 +118,13 @@ class StoredTable:
         return self._write(rows, self._state(), partition, stamp)
 
     def replace_partitions(
-        self, rows: DataFrame, partition: Column, labels: Collection[str], stamp: Stamp | None = None
+        self,
+        rows: DataFrame,
+        partition: Column,
+        labels: Collection[str],
+        stamp: Stamp | None = None,
     ) -> int:
-        """Swap the named partitions for the rows. A named partition that gets no rows is emptied."""
+        """Swap the named partitions for the rows. One that gets no rows is emptied."""
         state = self._state()
         kept = {folder: label for folder, label in state["folders"].items() if label not in labels}
         return self._write(rows, {**state, "folders": kept}, partition, stamp)
@@ -185,7 +189,9 @@ class StoredTable:
 
     def _point_to(self, state: dict) -> None:
         version = state["version"] + 1
-        self._pointers.create_file(_pointer_name(version), json.dumps({**state, "version": version}))
+        self._pointers.create_file(
+            _pointer_name(version), json.dumps({**state, "version": version})
+        )
 
 
 def _pointer_name(version: int) -> str:

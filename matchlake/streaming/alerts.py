@@ -46,7 +46,8 @@ def revised_alerts(alerts: DataFrame, history: DataFrame, arrived: DataFrame) ->
     """The alerts once new runs have arrived, which ``history`` must include.
 
     Alerts that closed before a job's earliest new run stand. The rest are worked out again from the
-    runs since, so a late row can split or extend an outage without the whole log being sorted again.
+    runs since, so a late row can split or extend an outage without the whole log being sorted
+    again.
     """
     news = arrived.groupBy("job_name").agg(F.min("ran_at").alias("since"))
     affected = F.col("since") <= F.coalesce("recovered_at", "since")

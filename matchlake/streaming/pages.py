@@ -48,7 +48,9 @@ def _apply_pages(lake: Lake, batch: DataFrame, stamp: Stamp) -> int:
 
     failed = batch.where(~is_usable("html")).select("fetch_id", "url", F.lit("failed_fetch"))
     fruitful = teams.select("fetch_id").union(players.select("fetch_id")).distinct()
-    barren = pages.join(fruitful, "fetch_id", "anti").select("fetch_id", "game_url", F.lit("no_rows"))
+    barren = pages.join(fruitful, "fetch_id", "anti").select(
+        "fetch_id", "game_url", F.lit("no_rows")
+    )
     rejects = failed.union(barren).toDF("fetch_id", "url", "reason")
     side_by_side(
         lake.spark,
@@ -67,13 +69,19 @@ def stream_game_page_ingest(spark: SparkSession, data_dir: str, **options) -> Da
     job = StreamJob(lake, "stream_game_page_ingest")
     job.run(job.read("game_pages"), partial(_apply_pages, lake))
     own_fields = [name for name in GAME_FIELDS if name != "game_url"]
-    return lake.table("live", "team_rows").read().select("game_url", "side_no", "fetch_id", *own_fields)
+    return (
+        lake.table("live", "team_rows")
+        .read()
+        .select("game_url", "side_no", "fetch_id", *own_fields)
+    )
 
 
 def hourly_fetches(game_fetches: DataFrame, listing_fetches: DataFrame) -> DataFrame:
     """Fetches, failures and timeouts per kind of page and UTC hour, of streams or of tables."""
     outcome = ["fetched_at", "http_status"]
-    games = game_fetches.select(F.lit("game").alias("page_kind"), *outcome, is_usable("html").alias("usable"))
+    games = game_fetches.select(
+        F.lit("game").alias("page_kind"), *outcome, is_usable("html").alias("usable")
+    )
     listings = listing_fetches.select("page_kind", *outcome, is_usable("body").alias("usable"))
     return (
         games.union(listings)
@@ -83,7 +91,13 @@ def hourly_fetches(game_fetches: DataFrame, listing_fetches: DataFrame) -> DataF
             F.count_if(~F.col("usable")).alias("failures"),
             F.count_if(F.col("http_status").isNull()).alias("timeouts"),
         )
-        .select("page_kind", F.col("window.start").alias("hour_start"), "fetches", "failures", "timeouts")
+        .select(
+            "page_kind",
+            F.col("window.start").alias("hour_start"),
+            "fetches",
+            "failures",
+            "timeouts",
+        )
         .withColumn("failure_rate", F.col("failures") / F.col("fetches"))
     )
 

@@ -19,7 +19,6 @@ from matchlake.models.drafts import primary_roles
 from matchlake.models.facts import TEAM_GAME
 from matchlake.models.relations import Relations
 from matchlake.operators.dedup import latest_per_key
-from matchlake.operators.joins import join_null_safe
 from matchlake.operators.merge import ChangedKeys, touched_labels
 from matchlake.operators.parallel import side_by_side
 from matchlake.plans.updates import MATCH_FEED, PLAYER_FEED
@@ -36,7 +35,12 @@ def stream_match_upsert(spark: SparkSession, data_dir: str, **options) -> DataFr
     """Keep the staging matches current as previews, results and corrections stream in."""
     lake = Lake(spark, data_dir, **options)
     job = StreamJob(lake, "stream_match_upsert")
-    table, records = side_by_side(spark, partial(MATCH_FEED.table, lake), partial(job.read, "scraped_records"))
+    if job.progress.exists() and not MATCH_FEED.is_fed(lake):
+        # A reload has dropped the records that earlier runs merged, and the stream is past them.
+        MATCH_FEED.apply_all(lake)
+    table, records = side_by_side(
+        spark, partial(MATCH_FEED.table, lake), partial(job.read, "scraped_records")
+    )
     quarantine = lake.table("rejects", "streamed_match_records")
 
     def merge_batch(batch: DataFrame, stamp: Stamp) -> int:
@@ -56,7 +60,8 @@ def _contributions(lines: DataFrame, sign: int) -> DataFrame:
     """What the lines add to their champions' totals or, with a sign of -1, take away."""
     counted = lines.where(known(F.col("champion")).isNotNull()).withColumn("games", F.lit(1))
     return counted.select(
-        "champion", *((F.coalesce(name, F.lit(0)).cast("bigint") * sign).alias(name) for name in _TOTALS)
+        "champion",
+        *((F.coalesce(name, F.lit(0)).cast("bigint") * sign).alias(name) for name in _TOTALS),
     )
 
 
@@ -110,7 +115,11 @@ def pairable_records(records: DataFrame) -> DataFrame:
     return (
         records_of(records, "game", "player_game")
         .withColumn("fields", F.explode(complete))
-        .select(*RECORD_ORDER, "record_kind", *(as_string(F.col("fields")[name]).alias(name) for name in names))
+        .select(
+            *RECORD_ORDER,
+            "record_kind",
+            *(as_string(F.col("fields")[name]).alias(name) for name in names),
+        )
     )
 
 
@@ -139,7 +148,9 @@ def result_pairs(player_side: DataFrame, game_side: DataFrame) -> DataFrame:
     return (
         players.join(games, [*TEAM_GAME, "slot"])
         .where(delay.between(0, _SCRAPE_SECONDS * 1_000_000))
-        .select("player_record_id", "game_record_id", *TEAM_GAME, "player_name", "champion", "result")
+        .select(
+            "player_record_id", "game_record_id", *TEAM_GAME, "player_name", "champion", "result"
+        )
     )
 
 
@@ -151,7 +162,9 @@ def _append_pairs(lake: Lake, batch: DataFrame, stamp: Stamp) -> int:
     if history.exists():
         seconds = F.unix_seconds("scraped_at")
         reach = fresh.select(
-            F.explode(F.array(seconds - _SCRAPE_SECONDS, seconds + _SCRAPE_SECONDS)).alias("seconds")
+            F.explode(
+                F.array(seconds - _SCRAPE_SECONDS, seconds + _SCRAPE_SECONDS)
+            ).alias("seconds")
         )
         earlier = history.read(touched_labels(reach, day_label(F.timestamp_seconds("seconds"))))
         fresh = fresh.join(earlier, "record_id", "anti")

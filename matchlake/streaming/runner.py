@@ -26,6 +26,7 @@ class StreamJob:
         self.lake = lake
         self.name = name
         self.folder = Location(lake.spark, f"{lake.warehouse_dir}/streams/{name}")
+        self.progress = self.folder / "progress"
 
     def read(self, table_name: str) -> DataFrame:
         """An input table as a stream of its files."""
@@ -35,7 +36,11 @@ class StreamJob:
             source = self._in_pieces(source, table_name)
         files = len(spark.read.schema(schema).parquet(source.path).inputFiles())
         per_batch = min(settings.max_files_per_batch, max(1, files // settings.stream_batches))
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source.path)
+        return (
+            spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", per_batch)
+            .parquet(source.path)
+        )
 
     def run(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Pass all rows that have arrived to the handler, logging each batch."""
@@ -63,7 +68,7 @@ class StreamJob:
 
         return (
             stream.writeStream.foreachBatch(handle_and_log)
-            .option("checkpointLocation", f"{self.folder.path}/progress")
+            .option("checkpointLocation", self.progress.path)
             .trigger(availableNow=True)
         )
 

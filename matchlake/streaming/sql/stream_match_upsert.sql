@@ -5,7 +5,8 @@ WITH versions AS (
     SELECT
         fields['match_name'], coalesce(fields['tournament'], ''), coalesce(fields['match_url'], ''),
         coalesce(fields['team1'], ''), coalesce(fields['team2'], ''),
-        coalesce(fields['winner'], ''), coalesce(fields['loser'], ''), coalesce(fields['score'], ''),
+        coalesce(fields['winner'], ''), coalesce(fields['loser'], ''),
+        coalesce(fields['score'], ''),
         coalesce(fields['match_type'], ''), coalesce(fields['patch'], ''),
         TRY_CAST(regexp_extract(fields['match_date'], '^\d{4}-\d\d-\d\d$') AS DATE),
         TRY_CAST(regexp_extract(fields['bo'], '^(-?[0-9]+)\n?$', 1) AS INTEGER),

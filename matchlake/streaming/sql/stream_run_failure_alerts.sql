@@ -5,7 +5,8 @@ WITH runs AS (
 followed AS (
     SELECT
         *,
-        min(ran_at) FILTER (NOT failed) OVER (PARTITION BY job_name ORDER BY ran_at DESC) AS recovered_at
+        min(ran_at) FILTER (NOT failed) OVER (PARTITION BY job_name ORDER BY ran_at DESC)
+            AS recovered_at
     FROM runs
 )
 SELECT

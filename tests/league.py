@@ -30,7 +30,9 @@ def _squad(team: str, position: str) -> list[str]:
 
 
 def _play(rng: random.Random, game: int) -> tuple[list[dict], list[dict]]:
-    teams = rng.sample(TEAMS[1:], 2) if game % 3 else rng.sample([HOT_TEAM, rng.choice(TEAMS[1:])], 2)
+    teams = (
+        rng.sample(TEAMS[1:], 2) if game % 3 else rng.sample([HOT_TEAM, rng.choice(TEAMS[1:])], 2)
+    )
     seats = {}
     for team in teams:
         numbers = [rng.randrange(3) for _ in ROLES]
@@ -64,7 +66,9 @@ def _play(rng: random.Random, game: int) -> tuple[list[dict], list[dict]]:
         )
         for player, champion in seats[team]:
             kda = [rng.randrange(9) for _ in range(3)]
-            lines.append(line(game, player, team, champion, kda, team_side=side, cs=str(rng.randrange(400))))
+            lines.append(
+                line(game, player, team, champion, kda, team_side=side, cs=str(rng.randrange(400)))
+            )
     return team_rows, lines
 
 
@@ -89,7 +93,9 @@ def corrupted(rng: random.Random, table_rows: list[dict], share: float) -> list[
     result = []
     for row in table_rows:
         spoiled = {**row, rng.choice(list(row)): rng.choice(_JUNK)}
-        result += rng.choice([[spoiled], [row, row], [row, spoiled]]) if rng.random() < share else [row]
+        result += (
+            rng.choice([[spoiled], [row, row], [row, spoiled]]) if rng.random() < share else [row]
+        )
     return rng.sample(result, len(result))
 
 
@@ -104,17 +110,23 @@ def invent_league() -> dict[str, list[dict]]:
         played = _play(rng, game)
         team_rows += played[0]
         lines += played[1]
-    people = [(name, position) for team in TEAMS for position in ROLES for name in _squad(team, position)]
+    people = [
+        (name, position) for team in TEAMS for position in ROLES for name in _squad(team, position)
+    ]
     summaries = [
         _summary(rng, player_id, name, position, season)
         for player_id, (name, position) in enumerate([*people, ("Never Fielded", "MID")])
         for season in ("S15", "S16")
     ]
     return {
-        "raw_tournaments": [tournament(f"Cup {year}", f"S{year - 2010}") for year in (2024, 2025, 2026)],
+        "raw_tournaments": [
+            tournament(f"Cup {year}", f"S{year - 2010}") for year in (2024, 2025, 2026)
+        ],
         "raw_matches": corrupted(rng, matches, 0.02),
         "raw_games": corrupted(rng, team_rows, 0.04),
         "raw_player_games": corrupted(rng, lines, 0.02),
         "raw_players": [*corrupted(rng, summaries, 0.1), {"name": "No Figures"}],
-        "raw_champ_roles": [role(name, position) for position in ROLES for name in CHAMPIONS[position]],
+        "raw_champ_roles": [
+            role(name, position) for position in ROLES for name in CHAMPIONS[position]
+        ],
     }

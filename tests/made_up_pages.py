@@ -15,18 +15,25 @@ def table(classes: str, headers: list[str], *table_rows: list[str]) -> str:
     """A table; a cell that brings its own ``td`` is left as it is."""
     heading = "".join(f"<th>{header}</th>" for header in headers)
     body = "".join(
-        "<tr>" + "".join(cell if cell.startswith("<td") else f"<td>{cell}</td>" for cell in row) + "</tr>"
+        "<tr>"
+        + "".join(cell if cell.startswith("<td") else f"<td>{cell}</td>" for cell in row)
+        + "</tr>"
         for row in table_rows
     )
-    return f'<table class="{classes}"><thead><tr>{heading}</tr></thead><tbody>{body}</tbody></table>'
+    content = f"<thead><tr>{heading}</tr></thead><tbody>{body}</tbody>"
+    return f'<table class="{classes}">{content}</table>'
 
 
 def icons(classes: str, *alts: str) -> str:
     return "".join(f'<img class="{classes}" alt="{escape(alt)}">' for alt in alts)
 
 
-def side_block(colour, team, result="WIN", scores=(), firsts=(), dragons=(), bans=(), picks=()) -> str:
-    boxes = "".join(f'<span class="score-box"><img alt="{alt}"> {text}</span>' for alt, text in scores)
+def side_block(
+    colour, team, result="WIN", scores=(), firsts=(), dragons=(), bans=(), picks=()
+) -> str:
+    boxes = "".join(
+        f'<span class="score-box"><img alt="{alt}"> {text}</span>' for alt, text in scores
+    )
     drafts = "".join(
         f'<div class="row"><div class="col-2">{label}</div>'
         f'<div class="col-10">{icons("champion_icon_medium rounded", *names)}</div></div>'
@@ -42,13 +49,18 @@ def side_block(colour, team, result="WIN", scores=(), firsts=(), dragons=(), ban
 
 def player_cells(name, champion="Ka", kda="1/2/3", cs="200", player_id="7") -> list[str]:
     portrait = f'<a href="../champion/champion-stats/1/" title="{escape(champion)} stats"><img></a>'
-    return [f"{portrait}&nbsp;{link(f'../players/player-stats/{player_id}/', name)}", "<br>", kda, cs]
+    return [
+        f"{portrait}&nbsp;{link(f'../players/player-stats/{player_id}/', name)}", "<br>", kda, cs
+    ]
 
 
 def game_page(blocks, player_tables=(), menu_entry="Game 1") -> str:
-    tables = "".join(table("playersInfosLine striped", ["Player"], *lines) for lines in player_tables)
+    tables = "".join(
+        table("playersInfosLine striped", ["Player"], *lines) for lines in player_tables
+    )
     return (
-        f'<html><body><ul><li class="nav-item game-menu-button-active"><a>{menu_entry}</a></li></ul>'
+        "<html><body>"
+        f'<ul><li class="nav-item game-menu-button-active"><a>{menu_entry}</a></li></ul>'
         f'<div class="row rowbreak">{"".join(blocks)}</div>{tables}</body></html>'
     )
 
@@ -59,9 +71,10 @@ def simple_game_page(blue="Owls", red="Foxes") -> str:
 
 
 def match_cells(game: int, score="2 - 1", victor: int | None = 1, href=None) -> list[str]:
+    looks = ["text_victory" if victor == number else "text_plain" for number in (1, 2)]
     first, second = (
-        f'<td class="text-center {"text_victory" if victor == number else "text_plain"}">{team}</td>'
-        for number, team in ((1, "Owls"), (2, "Foxes"))
+        f'<td class="text-center {look}">{team}</td>'
+        for look, team in zip(looks, ("Owls", "Foxes"))
     )
     href = href or f"../game/stats/{game}/page-summary/"
     return [link(href, f"Match {game}"), first, score, second, "WEEK1", "16.1", "2026-03-01"]
@@ -69,12 +82,18 @@ def match_cells(game: int, score="2 - 1", victor: int | None = 1, href=None) ->
 
 def match_list(tournament: str, *matches: list[str], **more) -> dict:
     body = table("table_list striped", ["Game"], *matches)
-    return fetch(f"{SITE}/matches/{tournament}", body, page_kind="match_list", tournament=tournament, **more)
+    return fetch(
+        f"{SITE}/matches/{tournament}", body, page_kind="match_list", tournament=tournament, **more
+    )
 
 
 def summary_body(*games: int) -> str:
-    hrefs = ["../game/stats/0/page-summary/", *(f"../game/stats/{game}/page-game/" for game in games)]
-    entries = "".join(f'<li class="nav-item game-menu-button">{link(href, "Game")}</li>' for href in hrefs)
+    hrefs = [
+        "../game/stats/0/page-summary/", *(f"../game/stats/{game}/page-game/" for game in games)
+    ]
+    entries = "".join(
+        f'<li class="nav-item game-menu-button">{link(href, "Game")}</li>' for href in hrefs
+    )
     return f'<ul>{entries}</ul><p>{link("../game/stats/999/page-game/", "See also")}</p>'
 
 
@@ -92,11 +111,20 @@ def filter_menu_body(seasons, splits, roles=("ALL", "TOP", "MID")) -> str:
 
 
 def season_menu_body(seasons) -> str:
-    return "".join(f"""<li class="season-link"><a onclick='show("{name}")'>x</a>""" for name in seasons)
+    return "".join(
+        f"""<li class="season-link"><a onclick='show("{name}")'>x</a>""" for name in seasons
+    )
 
 
 def menus(seasons=("S15", "S16"), splits=("ALL", "Spring", "Summer"), **more) -> list[dict]:
     return [
-        fetch(f"{SITE}/players/list/", filter_menu_body(seasons, splits), page_kind="filter_menu", **more),
-        fetch(f"{SITE}/tournament/list/", season_menu_body(seasons), page_kind="season_menu", **more),
+        fetch(
+            f"{SITE}/players/list/",
+            filter_menu_body(seasons, splits),
+            page_kind="filter_menu",
+            **more,
+        ),
+        fetch(
+            f"{SITE}/tournament/list/", season_menu_body(seasons), page_kind="season_menu", **more
+        ),
     ]

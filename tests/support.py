@@ -64,7 +64,9 @@ def match(*games: int, **more) -> dict:
 
 def team_row(game: int, team: str, result="WIN", picks=(), bans=(), **more) -> dict:
     lists = {"picks": picks, "bans": bans}
-    texts = {name: text if isinstance(text, str) else str(list(text)) for name, text in lists.items()}
+    texts = {
+        name: text if isinstance(text, str) else str(list(text)) for name, text in lists.items()
+    }
     return {"game_url": game_url(game), "team": team, "result": result, **texts, **more}
 
 
@@ -104,7 +106,11 @@ def record(record_id: int, kind: str, payload: dict | str | None, minute: float
 
 def _sort_key(row: tuple) -> tuple:
     return tuple(
-        (0, "") if value is None else (1, f"{value + 0:.6g}") if isinstance(value, float) else (2, value)
+        (0, "")
+        if value is None
+        else (1, f"{value + 0:.6g}")
+        if isinstance(value, float)
+        else (2, value)
         for value in row
     )
 

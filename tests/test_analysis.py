@@ -11,7 +11,11 @@ from matchlake import Lake
 from matchlake.analysis.champions import approx_champion_player_counts, approx_stat_quantiles
 from matchlake.analysis.compositions import frequent_champion_sets
 from matchlake.analysis.networks import player_identity_groups, teammate_groups
-from matchlake.analysis.players import approx_similar_players, player_leaderboards, player_team_stints
+from matchlake.analysis.players import (
+    approx_similar_players,
+    player_leaderboards,
+    player_team_stints,
+)
 from matchlake.analysis.teams import team_recent_form
 from matchlake.quality.rules import warehouse_quality_tests
 from tests.support import assert_close, by_definition, components_of, game_url, line, rows, team_row
@@ -33,7 +37,9 @@ def test_distinct_counts_are_within_five_percent(spark, league):
     assert estimates.keys() == lines.keys()
     for key, (games, *distinct) in estimates.items():
         assert games == len(lines[key])
-        assert distinct == pytest.approx([len(set(names)) for names in zip(*lines[key])], rel=0.05, abs=2)
+        assert distinct == pytest.approx(
+            [len(set(names)) for names in zip(*lines[key])], rel=0.05, abs=2
+        )
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, league):
@@ -53,7 +59,9 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, league):
 
 def test_similar_players_are_exact_in_a_small_league(spark, league):
     pools = defaultdict(Counter)
-    for player, champion in rows(by_definition(league, "player_game_facts"), "player_name", "champion"):
+    for player, champion in rows(
+        by_definition(league, "player_game_facts"), "player_name", "champion"
+    ):
         if champion is not None:
             pools[player][champion] += 1
     pools = {player: pool for player, pool in pools.items() if pool.total() >= 10}
@@ -63,9 +71,14 @@ def test_similar_players_are_exact_in_a_small_league(spark, league):
 
     expected = []
     for player in pools:
-        cosines = {other: math.sqrt(dot(player, other) ** 2 / (dot(player, player) * dot(other, other))) for other in pools}
+        cosines = {
+            other: math.sqrt(dot(player, other) ** 2 / (dot(player, player) * dot(other, other)))
+            for other in pools
+        }
         nearest = sorted(cosines.keys() - {player}, key=lambda other: (-cosines[other], other))[:5]
-        expected += [(player, place, other, cosines[other]) for place, other in enumerate(nearest, 1)]
+        expected += [
+            (player, place, other, cosines[other]) for place, other in enumerate(nearest, 1)
+        ]
     assert_close(rows(approx_similar_players(spark, league)), expected)
 
 
@@ -77,20 +90,42 @@ def test_teammate_groups(spark, deliver, many_partitions, crowd_size):
     lineups += [tuple(rng.sample(names[30:], size)) for size in [3] * 15 + [crowd_size] * 3]
     lineups += [lineups[0], lineups[-1], ("Alone",)]
     data = deliver(
-        raw_games=[team_row(game, *side) for game in range(len(lineups)) for side in (("Owls",), ("Foxes", "LOSS"))],
-        raw_player_games=[line(game, name) for game, lineup in enumerate(lineups) for name in (*lineup, "None")],
+        raw_games=[
+            team_row(game, *side)
+            for game in range(len(lineups))
+            for side in (("Owls",), ("Foxes", "LOSS"))
+        ],
+        raw_player_games=[
+            line(game, name) for game, lineup in enumerate(lineups) for name in (*lineup, "None")
+        ],
     )
     groups = components_of(lineups)
     sizes = Counter(groups.values())
     expected = [
-        (name, group, sizes[group], len({other for lineup in lineups if name in lineup for other in lineup}) - 1)
+        (
+            name,
+            group,
+            sizes[group],
+            len({other for lineup in lineups if name in lineup for other in lineup}) - 1,
+        )
         for name, group in groups.items()
     ]
     assert rows(teammate_groups(spark, data)) == sorted(expected)
 
 
 def test_identity_groups(spark, deliver):
-    pairs = [(1, "Ana"), (1, "Ana"), (2, "ana"), (2, "Bo"), (4, "Cy"), (3, "Cy"), (7, "Di"), (6, "Di"), (6, "Ed"), (5, "Ed")]
+    pairs = [
+        (1, "Ana"),
+        (1, "Ana"),
+        (2, "ana"),
+        (2, "Bo"),
+        (4, "Cy"),
+        (3, "Cy"),
+        (7, "Di"),
+        (6, "Di"),
+        (6, "Ed"),
+        (5, "Ed"),
+    ]
     players = [{"name": name, "link": f"./player-stats/{player_id}/"} for player_id, name in pairs]
     data = deliver(raw_players=[*players, {"name": "Ana", "link": "#"}])
     assert rows(player_identity_groups(spark, data)) == [
@@ -106,7 +141,10 @@ def test_identity_groups(spark, deliver):
 def test_an_overlong_pick_list_does_not_explode_the_search_for_sets(spark, deliver):
     overlong = ["A", "B", "C", *(f"Rare {number}" for number in range(60))]
     drafts = [overlong, overlong, ["C", "B", "A", "A"], ["A", "B", "No ban"]]
-    games = [team_row(game, "Owls", "WIN" if game else "LOSS", picks) for game, picks in enumerate(drafts)]
+    games = [
+        team_row(game, "Owls", "WIN" if game else "LOSS", picks)
+        for game, picks in enumerate(drafts)
+    ]
     assert rows(frequent_champion_sets(spark, deliver(raw_games=games))) == [
         ("A + B", 2, 4, 3),
         ("A + B + C", 3, 3, 2),
@@ -116,8 +154,12 @@ def test_an_overlong_pick_list_does_not_explode_the_search_for_sets(spark, deliv
 
 
 def test_the_keys_that_fail_a_quality_rule_are_stored(spark, deliver, warehouse):
-    data = deliver(raw_games=[team_row(1, "Owls"), team_row(2, "Owls"), team_row(2, "Foxes", "LOSS")])
+    data = deliver(
+        raw_games=[team_row(1, "Owls"), team_row(2, "Owls"), team_row(2, "Foxes", "LOSS")]
+    )
     report = warehouse_quality_tests(spark, data, warehouse_dir=warehouse)
     assert rows(report.where("NOT passed")) == [("game_two_teams", 2, 1, False)]
     failing = rows(Lake(spark, data, warehouse).table("quality", "failing_keys").read())
-    assert [(name, json.loads(key)) for name, key in failing] == [("game_two_teams", {"game_url": game_url(1)})]
+    assert [(name, json.loads(key)) for name, key in failing] == [
+        ("game_two_teams", {"game_url": game_url(1)})
+    ]

@@ -22,8 +22,12 @@ def test_only_transient_failures_are_retried(spark):
             raise TimeoutError
         return {"gone": (404, None), "busy": (503, None)}.get(url, (200, form))
 
-    requests = spark.createDataFrame([(url, "a=1") for url in ("busy", "flaky", "gone", "silent")], ["url", "form"])
-    assert rows(fetch_pages(requests, NO_PAUSE, transport), "url", "http_status", "text", "attempts") == [
+    requests = spark.createDataFrame(
+        [(url, "a=1") for url in ("busy", "flaky", "gone", "silent")], ["url", "form"]
+    )
+    assert rows(
+        fetch_pages(requests, NO_PAUSE, transport), "url", "http_status", "text", "attempts"
+    ) == [
         ("busy", 503, None, 3),
         ("flaky", 200, "a=1", 2),
         ("gone", 404, None, 1),

@@ -19,7 +19,9 @@ def dirty_tables(test_data, tmp_path_factory) -> str:
     """The smallest sample tables, with further made-up junk and repeats in the raw ones."""
     rng = random.Random(11)
     tables = {name: read_table(test_data / "sf0.001", name) for name in SCHEMAS}
-    tables |= {name: corrupted(rng, tables[name], 0.1) for name in tables if name.startswith("raw_")}
+    tables |= {
+        name: corrupted(rng, tables[name], 0.1) for name in tables if name.startswith("raw_")
+    }
     return write_tables(tmp_path_factory.mktemp("dirty"), **tables)
 
 
@@ -32,7 +34,9 @@ def test_job_matches_its_definition(spark, dirty_tables, name):
     assert_close(rows(actual), rows(expected))
 
 
-@pytest.mark.parametrize("name", [n for n in JOBS if not has_definition(n) and n not in NEEDS_THE_SITE])
+@pytest.mark.parametrize(
+    "name", [n for n in JOBS if not has_definition(n) and n not in NEEDS_THE_SITE]
+)
 def test_job_survives_empty_tables(spark, deliver, name):
     result = rows(JOBS[name](spark, deliver()))
     if name == "objective_win_model":

@@ -13,12 +13,30 @@ def files(spark, data, warehouse, name, labels=None):
 
 
 def test_awkward_text_survives_the_csv_round_trip(spark, deliver, warehouse):
-    names = ['A "B", C', " padded ", "two\nlines", "cr\r\nlf\r", "back\\slash\\", "#1", '""', "战队", "null"]
-    keys = [(name, season, region) for name in names for season, region in (("S16", None), ("", ""), (None, "x"))]
-    export_tournament_catalog(spark, deliver(raw_tournaments=[tournament("Old", "S3")]), warehouse_dir=warehouse)
+    names = [
+        'A "B", C',
+        " padded ",
+        "two\nlines",
+        "cr\r\nlf\r",
+        "back\\slash\\",
+        "#1",
+        '""',
+        "战队",
+        "null",
+    ]
+    keys = [
+        (name, season, region)
+        for name in names
+        for season, region in (("S16", None), ("", ""), (None, "x"))
+    ]
+    export_tournament_catalog(
+        spark, deliver(raw_tournaments=[tournament("Old", "S3")]), warehouse_dir=warehouse
+    )
     data = deliver(raw_tournaments=[tournament(*key) for key in keys])
     exported = export_tournament_catalog(spark, data, warehouse_dir=warehouse)
-    assert sorted(map(repr, rows(exported, "tournament_name", "season", "region"))) == sorted(map(repr, keys))
+    assert sorted(
+        map(repr, rows(exported, "tournament_name", "season", "region"))
+    ) == sorted(map(repr, keys))
 
     read_elsewhere = []
     for path in files(spark, data, warehouse, "tournament_catalog", ["S16"]):
@@ -31,6 +49,8 @@ def test_scouting_sheets_are_one_json_record_per_team(spark, league, warehouse):
     report = team_scouting_reports(spark, league, warehouse_dir=warehouse)
     paths = files(spark, league, warehouse, "team_scouting_reports")
     sheets = [json.loads(text) for path in paths for text in path.read_text("utf-8").splitlines()]
-    nested = [(sheet["team"], player["player_name"]) for sheet in sheets for player in sheet["players"]]
+    nested = [
+        (sheet["team"], player["player_name"]) for sheet in sheets for player in sheet["players"]
+    ]
     assert len(sheets) == len({sheet["team"] for sheet in sheets}) > 1
     assert sorted(nested) == rows(report, "team", "player_name")

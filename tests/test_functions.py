@@ -50,7 +50,9 @@ CASES = {
     }
     | dict.fromkeys(["2026-01-03 05:04:25", "2026-01-03T24:00:00", "2026-01-03T05:04:25.5"]),
     cells.season_number: BLANKS | {"S9": 9, "S16": 16, "s16": None, "S": None},
-    cells.series_score: {"2 - 1": score(2, 1), "2-": score(2, 0), "3": score(3, 0), "1-2-x": score(1, 2)}
+    cells.series_score: {
+        "2 - 1": score(2, 1), "2-": score(2, 0), "3": score(3, 0), "1-2-x": score(1, 2)
+    }
     | dict.fromkeys([None, "", "-", "FF", "2 - x", "2 – 1"], score(0, 0)),
     cells.best_of: BLANKS | {"2 - 1": 3, "0-3": 5, "1-1-4": 7, "0 - 0": -1, "2-": None, "3": None},
     cells.kda_counts: {"2/8/4": [2, 8, 4], " +2 / 08 /-4": [2, 8, -4]}
@@ -58,8 +60,12 @@ CASES = {
     text.file_safe: {'a\\b/c*d?e:f"g<h>i|j é': "a_b_c_d_e_f_g_h_i_j é"},
     text.without_punctuation: {'Série: "A_1.5",  战队² é': "Série A_1.5  战队² e"},
     text.game_id: {game_url(5_000_000_000): "5000000000", f"{SITE}/game/stats/": "", None: None},
-    text.listed_player_id: {"./player-stats/44/season-S9/": 44, "./player-stats//": None, "#": None},
-    text.linked_player_id: {"../players/player-stats/187/": 187, "./player-stats/9": 9, "x/9a/": None},
+    text.listed_player_id: {
+        "./player-stats/44/season-S9/": 44, "./player-stats//": None, "#": None
+    },
+    text.linked_player_id: {
+        "../players/player-stats/187/": 187, "./player-stats/9": 9, "x/9a/": None
+    },
     lists.parse_list: {
         """["Kai'Ta", 'Lo Sun', 'A, B']""": ["Kai'Ta", "Lo Sun", "A, B"],
         '[ "a" ,\n"" ]': ["a", ""],
@@ -87,7 +93,9 @@ def test_text_is_read_the_same_under_any_session(spark, configure, function, ans
 
 def test_no_gold_amount_is_off_by_one(spark):
     amounts = range(20_000, 100_000, 100)
-    assert evaluate(spark, cells.gold_amount, [f"{gold / 1000}k" for gold in amounts]) == list(amounts)
+    assert evaluate(
+        spark, cells.gold_amount, [f"{gold / 1000}k" for gold in amounts]
+    ) == list(amounts)
 
 
 def test_clock_text_rounds_minutes_down(spark):
@@ -97,7 +105,10 @@ def test_clock_text_rounds_minutes_down(spark):
 
 def test_weeks_start_on_monday_in_utc(spark, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    moments = [datetime(2026, 11, 1, 23, 59, tzinfo=timezone.utc), datetime(2026, 11, 2, tzinfo=timezone.utc)]
+    moments = [
+        datetime(2026, 11, 1, 23, 59, tzinfo=timezone.utc),
+        datetime(2026, 11, 2, tzinfo=timezone.utc),
+    ]
     weeks = evaluate(spark, partitions.week_label, moments, pa.timestamp("us", "UTC"))
     assert weeks == ["2026-10-26", "2026-11-02"]
 
@@ -123,7 +134,9 @@ def test_json_fields_are_spelled_like_python_values(spark):
     rng = random.Random(2)
 
     def value():
-        return rng.choice([awkward_text(rng), [awkward_text(rng)], [], -7, None, True, "true", "[1]"])
+        return rng.choice(
+            [awkward_text(rng), [awkward_text(rng)], [], -7, None, True, "true", "[1]"]
+        )
 
     objects = [{awkward_text(rng): value() for _ in range(rng.randrange(6))} for _ in range(500)]
     objects.append({"long": '":1' * 50_000})

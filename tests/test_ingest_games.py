@@ -13,7 +13,9 @@ from tests.support import arrow_table, by_definition, fetch, game_url, line, mat
 
 def test_pending_games_are_dealt_into_full_chunks(spark, deliver, warehouse, many_partitions):
     matches = [match(*range(start, start + 5)) for start in range(0, 450, 5)]
-    matches += [match(1, 1), match(900, game_urls=f"['{game_url(900)}', 'cut"), match(901, game_urls="['']")]
+    matches += [
+        match(1, 1), match(900, game_urls=f"['{game_url(900)}', 'cut"), match(901, game_urls="['']")
+    ]
     data = deliver(raw_matches=matches, raw_games=[team_row(0, None)])
     pending = pending_game_urls(spark, data, warehouse_dir=warehouse)
     assert rows(pending, "game_url", "times_listed") == rows(by_definition(data, "pending_games"))
@@ -28,7 +30,9 @@ def test_games_survive_the_trip_through_a_page(spark, deliver):
     pages, teams, lines = [], [], []
     for game in range(40):
         blocks, tables = [], []
-        for side, team, result in zip(("blue", "red"), rng.sample(names, 2), rng.sample(["WIN", "LOSS"], 2)):
+        for side, team, result in zip(
+            ("blue", "red"), rng.sample(names, 2), rng.sample(["WIN", "LOSS"], 2)
+        ):
             counts = [*(str(rng.randrange(30)) for _ in range(4)), "61.5k"]
             firsts = rng.sample(["First Blood", "First Tower"], rng.randrange(3))
             lists = [rng.choices(names, k=rng.randrange(4)) for _ in range(3)]
@@ -36,7 +40,10 @@ def test_games_survive_the_trip_through_a_page(spark, deliver):
             blocks.append(side_block(side, team, result, scores, firsts, *lists))
             flags = [str(name in firsts) for name in ("First Blood", "First Tower")]
             teams.append((team, result, *counts, *flags, *map(str, lists), game_url(game), ""))
-            seats = [(*rng.sample(names, 2), *(str(rng.randrange(20)) for _ in range(4))) for _ in range(5)]
+            seats = [
+                (*rng.sample(names, 2), *(str(rng.randrange(20)) for _ in range(4)))
+                for _ in range(5)
+            ]
             tables.append([player_cells(*seat[:2], "/".join(seat[2:5]), seat[5]) for seat in seats])
             lines += [(game_url(game), "3", seat[0], team, side, *seat[1:], "") for seat in seats]
         pages.append(fetch(game_url(game), game_page(blocks, tables, "Game 3")))
@@ -52,7 +59,9 @@ def test_odd_side_blocks(spark, deliver, warehouse):
     without_link = side_block("red", "Foxes").replace("<a ", "<b ")
     page = game_page([without_stats, odd, without_link, f"<!-- {side_block('red', 'Decoy')} -->"])
     cut_off = simple_game_page().partition("Picks")[0]
-    pages = [fetch(game_url(game), text) for game, text in enumerate([page, cut_off, "<h1>Closed</h1>"])]
+    pages = [
+        fetch(game_url(game), text) for game, text in enumerate([page, cut_off, "<h1>Closed</h1>"])
+    ]
     data = deliver(raw_matches=[match(0, 1, 2)], game_pages=pages)
 
     games = ingest_games(spark, data, warehouse_dir=warehouse)
@@ -65,11 +74,20 @@ def test_odd_side_blocks(spark, deliver, warehouse):
 
 
 def test_odd_player_tables(spark, deliver):
-    blue = [player_cells("Ana", kda="1/2", cs="233 (8.1)"), ["no links", "", "4/5/6", "-"], ["too", "few"]]
+    blue = [
+        player_cells("Ana", kda="1/2", cs="233 (8.1)"),
+        ["no links", "", "4/5/6", "-"],
+        ["too", "few"],
+    ]
     red = [player_cells("Bo", player_id="x7"), player_cells("Ana"), player_cells("Ana II")]
-    page = game_page([side_block("blue", "Owls")], [blue, red, [player_cells("Third table")]], "Summary")
+    page = game_page(
+        [side_block("blue", "Owls")], [blue, red, [player_cells("Third table")]], "Summary"
+    )
     one_table = game_page([], [[player_cells("Alone")]])
-    data = deliver(raw_matches=[match(1, 2)], game_pages=[fetch(game_url(1), page), fetch(game_url(2), one_table)])
+    data = deliver(
+        raw_matches=[match(1, 2)],
+        game_pages=[fetch(game_url(1), page), fetch(game_url(2), one_table)],
+    )
     assert [row[1:-1] for row in rows(ingest_player_games(spark, data))] == [
         ("1", "Ana", "", "red", "Ka", "1", "2", "3", "200"),
         ("1", "Ana", "Owls", "blue", "Ka", "0", "0", "0", "233"),
@@ -91,7 +109,9 @@ def test_each_table_skips_only_its_own_loaded_games(spark, deliver):
     assert set(rows(ingest_player_games(spark, data), "game_url")) == {(game_url(1),)}
 
 
-def test_a_first_ingest_that_stops_resumes_and_then_has_nothing_to_do(spark, tmp_path, warehouse, stopped_at):
+def test_a_first_ingest_that_stops_resumes_and_then_has_nothing_to_do(
+    spark, tmp_path, warehouse, stopped_at
+):
     pages = [fetch(game_url(game), simple_game_page()) for game in range(12)]
     for name, table_rows in (("raw_matches", [match(*range(12))]), ("game_pages", pages)):
         pq.write_table(arrow_table(name, table_rows), Path(tmp_path, f"{name}.parquet"))
@@ -104,4 +124,6 @@ def test_a_first_ingest_that_stops_resumes_and_then_has_nothing_to_do(spark, tmp
     assert 0 < first_chunk < 24
     assert ingest_games(spark, tmp_path, **options).count() == 24 - first_chunk
     assert ingest_games(spark, tmp_path, **options).count() == 0
-    assert Counter(rows(lake.read("raw_games"), "game_url")) == {(game_url(game),): 2 for game in range(12)}
+    assert Counter(rows(lake.read("raw_games"), "game_url")) == {
+        (game_url(game),): 2 for game in range(12)
+    }

@@ -13,7 +13,14 @@ from tests.support import fetch, rows
 
 def test_tournaments_come_from_each_feeds_last_usable_fetch(spark, deliver, warehouse):
     entries = [
-        {"trname": "Cup", "nbgames": 12, "avgtime": None, "season": "S1", "Region": "x", "tags": ["a'b"]},
+        {
+            "trname": "Cup",
+            "nbgames": 12,
+            "avgtime": None,
+            "season": "S1",
+            "Region": "x",
+            "tags": ["a'b"],
+        },
         0,
         {},
     ]
@@ -55,7 +62,10 @@ def test_player_rows_need_a_link_and_all_their_cells(spark, deliver, warehouse):
         ["No link", "Isles", *measures],
         [link("#", "Short"), "Isles", *measures[1:]],
     )
-    pages = [fetch(url, text, page_kind="player_list", season="S9") for url, text in (("a", body), ("b", "<p>"))]
+    pages = [
+        fetch(url, text, page_kind="player_list", season="S9")
+        for url, text in (("a", body), ("b", "<p>"))
+    ]
     data = deliver(listing_pages=pages)
     assert rows(ingest_players(spark, data, warehouse_dir=warehouse)) == [
         ("", "#", "Mainland", *measures, "S9", "", ""),
@@ -74,8 +84,12 @@ def test_team_cells_are_found_by_header(spark, deliver):
         ["5", ""],
         ["Only one cell"],
     )
-    data = deliver(listing_pages=[fetch("a", body, page_kind="team_list", season="S16", split="ALL")])
-    foxes, owls = rows(ingest_teams(spark, data), "name", "games", "season", "split", "gpm", "extras")
+    data = deliver(
+        listing_pages=[fetch("a", body, page_kind="team_list", season="S16", split="ALL")]
+    )
+    foxes, owls = rows(
+        ingest_teams(spark, data), "name", "games", "season", "split", "gpm", "extras"
+    )
     assert foxes == ("Foxes", "4", "S16", "ALL", "", '{"extras":""}')
     assert owls[:5] == ("Owls", "3", "", "ALL", "")
     assert json.loads(json.loads(owls[5])["extras"]) == {"ELD": "2"}
@@ -95,7 +109,9 @@ def test_menu_options_keep_page_order_and_repeats(spark, deliver):
 
 def test_the_crawl_plan_counts_fetches_and_usable_pages(spark, deliver):
     feed = {"page_kind": "tournament_feed", "season": "S4", "split": "does not apply"}
-    fetched = [fetch("a", "[]", **feed), fetch("a", "[]", **feed), fetch("b", None, status=None, **feed)]
+    fetched = [
+        fetch("a", "[]", **feed), fetch("a", "[]", **feed), fetch("b", None, status=None, **feed)
+    ]
     data = deliver(listing_pages=[*menus(["S3", "S4", "S3", "S5", "S6"]), *fetched])
     plan = rows(listing_crawl_plan(spark, data))
 
@@ -111,8 +127,14 @@ def test_the_crawl_plan_counts_fetches_and_usable_pages(spark, deliver):
 def test_roles_are_ranked_by_recent_picks(spark, deliver):
     def role_list(position, period, headers=("Champion", "Bans", "Picks", "Pick rate"), **picks):
         season, split = period.split()
-        body = table("table_list", headers, *([link("#", name), "99", count] for name, count in picks.items()))
-        request = {"page_kind": "role_list", "season": season, "split": split, "role_name": position}
+        body = table(
+            "table_list",
+            headers,
+            *([link("#", name), "99", count] for name, count in picks.items()),
+        )
+        request = {
+            "page_kind": "role_list", "season": season, "split": split, "role_name": position
+        }
         return fetch(f"{period} {position}", body, **request)
 
     lists = [
@@ -125,4 +147,6 @@ def test_roles_are_ranked_by_recent_picks(spark, deliver):
     ]
     data = deliver(listing_pages=[*menus(), *lists])
     assert rows(champion_role_picks(spark, data))[:2] == [("Ka", "MID", 7, 1), ("Ka", "TOP", 4, 2)]
-    assert rows(ingest_champ_roles(spark, data)) == [("Ka", "MID", ""), ("Mo", "JUNGLE", ""), ("Zu", "MID", "TOP")]
+    assert rows(ingest_champ_roles(spark, data)) == [
+        ("Ka", "MID", ""), ("Mo", "JUNGLE", ""), ("Zu", "MID", "TOP")
+    ]

@@ -7,12 +7,19 @@ from tests.support import game_url, match_url, rows, tournament
 
 
 def entry(identifier, retried="false", job_name="scrape_matches"):
-    return {"job_name": job_name, "identifier": identifier, "failed_at": "2026-01-01T00:00:00", "retried": retried}
+    return {
+        "job_name": job_name,
+        "identifier": identifier,
+        "failed_at": "2026-01-01T00:00:00",
+        "retried": retried,
+    }
 
 
 def test_game_links_are_those_of_the_menu_in_order(spark, deliver):
     links = match_game_links(spark, deliver(listing_pages=[match_summary(5, 4, 5)]))
-    assert rows(links) == [(match_url(5), number, game_url(game)) for number, game in enumerate((5, 4, 5), 1)]
+    assert rows(links) == [
+        (match_url(5), number, game_url(game)) for number, game in enumerate((5, 4, 5), 1)
+    ]
 
 
 def test_matches_of_known_tournaments_with_failures_in_the_ledger(spark, deliver, warehouse):
@@ -25,7 +32,10 @@ def test_matches_of_known_tournaments_with_failures_in_the_ledger(spark, deliver
     ]
     pages = [match_list("Cup", *listed), match_summary(1, 2), match_list("Unknown", match_cells(9))]
     pages += [match_list("Down", status=503), match_list("Unknown and down", status=503)]
-    data = deliver(raw_tournaments=[tournament(name) for name in ("Cup", "Cup", "Down", "Not fetched")], listing_pages=pages)
+    data = deliver(
+        raw_tournaments=[tournament(name) for name in ("Cup", "Cup", "Down", "Not fetched")],
+        listing_pages=pages,
+    )
 
     matches = ingest_matches(spark, data, warehouse_dir=warehouse)
     assert rows(matches, "match_url", "winner", "loser", "bo", "game_urls") == [
@@ -61,6 +71,8 @@ def test_a_stopped_retry_resumes_without_appending_twice(spark, deliver, warehou
 
 
 def test_a_retry_without_open_entries_writes_nothing(spark, deliver, warehouse):
-    data = deliver(failed_scrapes=[entry("Cup", "true")], listing_pages=[match_list("Cup", match_cells(1))])
+    data = deliver(
+        failed_scrapes=[entry("Cup", "true")], listing_pages=[match_list("Cup", match_cells(1))]
+    )
     assert rows(retry_failed_matches(spark, data, warehouse_dir=warehouse)) == []
     assert not Path(warehouse).exists()

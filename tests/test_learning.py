@@ -8,19 +8,17 @@ import pytest
 
 from matchlake import Lake
 from matchlake.ml.champions import champion_recommendations, champion_vectors, suggest_champions
-from matchlake.ml.players import (
-    STYLE_MEASURES,
-    player_position_model,
-    player_style_clusters,
-    predicted_positions,
-)
+from matchlake.ml.positions import player_position_model, predicted_positions
+from matchlake.ml.styles import STYLE_MEASURES, player_style_clusters
 from matchlake.ml.wins import draft_win_model, objective_win_model
 from matchlake.models.relations import Relations
 from tests.league import CHAMPIONS, invent_league
 from tests.support import assert_close, by_definition, match, rows, team_row
 
 HOLDOUT = date(2026, 1, 1)
-ROLE_OF = {champion: position for position, champions in CHAMPIONS.items() for champion in champions}
+ROLE_OF = {
+    champion: position for position, champions in CHAMPIONS.items() for champion in champions
+}
 
 
 def report(spark, data, warehouse, name):
@@ -30,26 +28,37 @@ def report(spark, data, warehouse, name):
 def test_drafts_predict_later_games_without_seeing_their_results(spark, league, deliver, warehouse):
     predictions = rows(draft_win_model(spark, league, warehouse_dir=warehouse))
     facts = rows(by_definition(league, "team_game_facts"), "game_url", "team", "win", "match_date")
-    assert [row[:3] for row in predictions] == [row[:3] for row in facts if row[3] and row[3] >= HOLDOUT]
+    assert [row[:3] for row in predictions] == [
+        row[:3] for row in facts if row[3] and row[3] >= HOLDOUT
+    ]
     chances = np.array([row[3] for row in predictions])
     assert chances.reshape(-1, 2).sum(axis=1) == pytest.approx(1)
     log_loss = -np.log(np.where([row[2] for row in predictions], chances, 1 - chances)).mean()
     assert log_loss < 0.6
-    assert report(spark, league, warehouse, "draft_win_model")[0]["log_loss"] == pytest.approx(log_loss)
+    assert report(
+        spark, league, warehouse, "draft_win_model"
+    )[0]["log_loss"] == pytest.approx(log_loss)
 
     tables, scored = invent_league(), {row[0] for row in predictions}
     opposite = {"WIN": "LOSS", "LOSS": "WIN"}
     tables["raw_games"] = [
-        {**row, "result": opposite.get(row["result"], row["result"])} if row["game_url"] in scored else row
+        {**row, "result": opposite.get(row["result"], row["result"])}
+        if row["game_url"] in scored
+        else row
         for row in reversed(tables["raw_games"])
     ]
     again = {row[:2]: row[3] for row in rows(draft_win_model(spark, deliver(**tables)))}
     assert len(again) > 0.95 * len(predictions)
-    assert again == pytest.approx({row[:2]: row[3] for row in predictions if row[:2] in again}, abs=2e-6)
+    assert again == pytest.approx(
+        {row[:2]: row[3] for row in predictions if row[:2] in again}, abs=2e-6
+    )
 
 
 def test_without_training_games_every_chance_is_even(spark, deliver):
-    data = deliver(raw_matches=[match(1)], raw_games=[team_row(1, "A", picks="['cut"), team_row(1, "B", "LOSS")])
+    data = deliver(
+        raw_matches=[match(1)],
+        raw_games=[team_row(1, "A", picks="['cut"), team_row(1, "B", "LOSS")],
+    )
     assert rows(draft_win_model(spark, data), "win_probability") == [(0.5,), (0.5,)]
 
 
@@ -61,9 +70,18 @@ def test_objective_odds_against_newtons_method(spark, league):
     for game in sides.values():
         if game.keys() == {"blue", "red"}:
             firsts = [game["blue"][name] for name in ("first_blood", "first_tower")]
-            counts = [game[side][name] for name in ("dragons", "barons") for side in ("blue", "red")]
+            counts = [
+                game[side][name] for name in ("dragons", "barons") for side in ("blue", "red")
+            ]
             if None not in firsts + counts:
-                terms.append([1, *(2 * first - 1 for first in firsts), counts[0] - counts[1], counts[2] - counts[3]])
+                terms.append(
+                    [
+                        1,
+                        *(2 * first - 1 for first in firsts),
+                        counts[0] - counts[1],
+                        counts[2] - counts[3],
+                    ]
+                )
                 wins.append(game["blue"]["win"])
     terms, weights = np.array(terms), np.zeros(5)
     for _ in range(30):
@@ -91,7 +109,9 @@ def test_positions_are_predicted_for_every_player(spark, league, warehouse):
     [([("Ana", "TOP")], [None]), ([("Ana", "TOP"), ("Bo", "MID")], ["MID", "TOP"])],
 )
 def test_a_player_never_learns_from_their_own_label(spark, deliver, labels, expected):
-    data = deliver(raw_players=[{"name": name, "gpm": str(index)} for index, (name, _) in enumerate(labels)])
+    data = deliver(
+        raw_players=[{"name": name, "gpm": str(index)} for index, (name, _) in enumerate(labels)]
+    )
     dimension = spark.createDataFrame(labels, "player_name string, position string")
     predictions = predicted_positions(Relations(Lake(spark, data)).players, dimension)
     assert [row[2] for row in rows(predictions)] == expected
@@ -119,17 +139,25 @@ def test_styles_are_tight_settled_and_repeatable(spark, league, deliver, warehou
 
 def test_equal_points_share_a_style_when_there_are_fewer_than_five(spark, deliver):
     flat = dict.fromkeys(STYLE_MEASURES, "0.1") | {"games": "10"}
-    data = deliver(raw_players=[{**flat, "name": name, "gpm": gpm} for name, gpm in zip("ABC", "112")])
-    assert rows(player_style_clusters(spark, data), "style_no", "distance") == [(1, 0.0), (1, 0.0), (2, 0.0)]
+    data = deliver(
+        raw_players=[{**flat, "name": name, "gpm": gpm} for name, gpm in zip("ABC", "112")]
+    )
+    assert rows(
+        player_style_clusters(spark, data), "style_no", "distance"
+    ) == [(1, 0.0), (1, 0.0), (2, 0.0)]
 
 
 def test_suggestions_are_new_to_the_player_and_ordered(spark, league, warehouse):
     played = defaultdict(Counter)
-    for player, champion, day in rows(by_definition(league, "player_game_facts"), "player_name", "champion", "match_date"):
+    for player, champion, day in rows(
+        by_definition(league, "player_game_facts"), "player_name", "champion", "match_date"
+    ):
         if champion and day and day < HOLDOUT:
             played[player][champion] += 1
     suggested = defaultdict(list)
-    for player, _, champion, score in rows(champion_recommendations(spark, league, warehouse_dir=warehouse)):
+    for player, _, champion, score in rows(
+        champion_recommendations(spark, league, warehouse_dir=warehouse)
+    ):
         suggested[player].append((champion, score))
 
     assert suggested.keys() == {player for player, pool in played.items() if pool.total() >= 10}
@@ -137,12 +165,16 @@ def test_suggestions_are_new_to_the_player_and_ordered(spark, league, warehouse)
         champions, scores = zip(*entries)
         assert len(set(champions) - set(played[player])) == 5
         assert list(scores) == sorted(scores, reverse=True)
-    assert report(spark, league, warehouse, "champion_recommendations")[0]["players"] == len(suggested)
+    assert report(
+        spark, league, warehouse, "champion_recommendations"
+    )[0]["players"] == len(suggested)
 
 
 @pytest.mark.parametrize("champions_per_model", [1_000, 12], ids=["one model", "several"])
 def test_the_first_suggestion_is_the_champion_held_out_of_a_pool(spark, champions_per_model):
-    held_out = {f"{taste}{number}": f"{taste}{number % 6}" for taste in "abcd" for number in range(12)}
+    held_out = {
+        f"{taste}{number}": f"{taste}{number % 6}" for taste in "abcd" for number in range(12)
+    }
     history = [
         (player, f"{player[0]}{index}", 3)
         for player, missing in held_out.items()

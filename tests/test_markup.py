@@ -28,7 +28,8 @@ def test_forgiving_html(spark, html, expected):
 
 
 def test_paths_match_whole_classes_children_and_each_element_once(spark):
-    html = """<div class='a b'><div class="a"><p title="x > y">one</p></div><p class=bb>two</p></div>"""
+    html = """<div class='a b'><div class="a"><p title="x > y">one</p></div>"""
+    html += "<p class=bb>two</p></div>"
     outline = record(
         anywhere=every("div.a p", TEXT),
         children=every("div.b.a >p", TEXT),

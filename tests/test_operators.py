@@ -40,7 +40,9 @@ def test_the_surviving_row_is_whole_and_independent_of_order(spark):
     for arranged in (versions, versions[::-1]):
         data = frame(spark, "key name size", arranged)
         for head in (0, 1):
-            assert rows(smallest_per_key(data, ["key"], head=head)) == [(None, "a", 9), ("k", None, 4)]
+            assert rows(smallest_per_key(data, ["key"], head=head)) == [
+                (None, "a", 9), ("k", None, 4)
+            ]
         assert rows(smallest_per_key(data, ["key"], nulls_last("name")))[1] == ("k", "a", 1)
         assert rows(latest_per_key(data, ["key"], ["size"])) == [(None, "a", 9), ("k", None, 5)]
 
@@ -67,17 +69,27 @@ def test_looking_back_crosses_block_boundaries(spark, events):
     for group, time, _ in events:
         earlier = [event for event in events if event[0] == group and event[1] < time]
         last_off = max((event[1] + 1 for event in earlier if not event[2]), default=0)
-        expected.append((group, time, sum(event[1] for event in earlier[-3:]) if earlier else None, last_off))
+        expected.append(
+            (group, time, sum(event[1] for event in earlier[-3:]) if earlier else None, last_off)
+        )
     assert rows(result, "group", "time", "recent_sum", "last_off") == expected
 
 
 def test_runs_are_joined_up_across_slices(spark, events):
     expected = []
     for group, members in groupby(events, lambda event: event[0]):
-        found = [(flag, [event[1] for event in run]) for flag, run in groupby(members, lambda e: e[2])]
-        for number, ((flag, times), after) in enumerate(zip(found, [*found[1:], (None, [None])]), 1):
-            expected.append((group, number, flag, len(times), times[0], times[-1], after[1][0], after[0]))
-    assert rows(runs(frame(spark, "group time flag", events), ["group"], ["time"], "flag")) == expected
+        found = [
+            (flag, [event[1] for event in run]) for flag, run in groupby(members, lambda e: e[2])
+        ]
+        for number, ((flag, times), after) in enumerate(
+            zip(found, [*found[1:], (None, [None])]), 1
+        ):
+            expected.append(
+                (group, number, flag, len(times), times[0], times[-1], after[1][0], after[0])
+            )
+    assert rows(
+        runs(frame(spark, "group time flag", events), ["group"], ["time"], "flag")
+    ) == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
@@ -90,7 +102,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_changed_keys_are_replaced_however_they_are_joined(spark, warehouse, limit):
     table, by_part = StoredTable(spark, warehouse), F.col("part")
-    table.replace(frame(spark, "part key value", [("p", None, 1), ("p", "k", 2), ("q", "k", 3)]), by_part)
+    table.replace(
+        frame(spark, "part key value", [("p", None, 1), ("p", "k", 2), ("q", "k", 3)]), by_part
+    )
     untouched = table.folders(["q"])
     changes = frame(spark, "part key value", [("p", None, 4), ("r", "k", 5)])
     changed = ChangedKeys(changes, ["part", "key"], by_part, limit)
@@ -106,11 +120,16 @@ def test_small_blocks_still_find_most_of_the_true_similarity(spark):
     tastes = rng.dirichlet(np.full(60, 0.1), 25)
     counts = np.array([rng.multinomial(30, tastes[item % 25]) for item in range(600)])
     counts[:200] = counts[0]
-    weights = [(f"{item:03}", int(feature), int(counts[item, feature])) for item, feature in zip(*counts.nonzero())]
+    weights = [
+        (f"{item:03}", int(feature), int(counts[item, feature]))
+        for item, feature in zip(*counts.nonzero())
+    ]
     found = rows(nearest_neighbours(frame(spark, "item feature weight", weights), 5, block_size=20))
 
     units = counts / np.linalg.norm(counts, axis=1, keepdims=True)
     cosines = units @ units.T - 2 * np.eye(600)
-    assert [(int(item), place) for item, place, *_ in found] == [(i, p) for i in range(600) for p in range(1, 6)]
+    assert [(int(item), place) for item, place, *_ in found] == [
+        (i, p) for i in range(600) for p in range(1, 6)
+    ]
     assert_close(found, [(*row[:3], cosines[int(row[0]), int(row[2])]) for row in found])
     assert sum(row[3] for row in found) >= 0.95 * np.sort(cosines)[:, -5:].sum()

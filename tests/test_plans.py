@@ -28,7 +28,9 @@ def relations(spark, test_data):
 def scans(plan: str) -> dict[str, set[str]]:
     """The columns read from each input table."""
     found = {}
-    for table, columns in re.findall(r"/(\w+)\.parquet\].*?ReadSchema: struct<(.*?)>\n", plan, re.DOTALL):
+    for table, columns in re.findall(
+        r"/(\w+)\.parquet\].*?ReadSchema: struct<(.*?)>\n", plan, re.DOTALL
+    ):
         found.setdefault(table, set()).update(re.findall(r"(\w+):", columns))
     return found
 
@@ -58,13 +60,17 @@ def test_loads_filter_in_the_scan_and_deduplicate_before_their_one_shuffle(relat
 
 
 def test_unused_joins_of_the_fact_table_are_not_run(relations, plan_of):
-    assert scans(plan_of(head_to_head(relations.team_game_facts))).keys() == {"raw_games", "raw_matches"}
+    assert scans(
+        plan_of(head_to_head(relations.team_game_facts))
+    ).keys() == {"raw_games", "raw_matches"}
 
 
 def test_unused_columns_are_not_read_even_through_deduplication(relations, plan_of):
     results = relations.team_game_facts.select("team", "opponent", "win")
     assert scans(plan_of(results)) == {"raw_games": {"game_url", "team", "result", "kills"}}
-    assert scans(plan_of(relations.dim_player))["raw_players"] == {"name", "link", "country", "season", "split"}
+    assert scans(plan_of(relations.dim_player))["raw_players"] == {
+        "name", "link", "country", "season", "split"
+    }
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, test_data, tmp_path, warehouse, capsys):
@@ -73,7 +79,19 @@ def test_the_command_line_lists_and_runs_jobs(spark, test_data, tmp_path, wareho
     settings = tmp_path / "settings.toml"
     settings.write_text("min_team_games = 1_000_000")
     data = str(test_data / "sf0.001")
-    main(["run", "load_teams", "team_season_stats", "--data", data, "--warehouse", warehouse, "--settings", str(settings)])
+    main(
+        [
+            "run",
+            "load_teams",
+            "team_season_stats",
+            "--data",
+            data,
+            "--warehouse",
+            warehouse,
+            "--settings",
+            str(settings),
+        ]
+    )
     lake = Lake(spark, data, warehouse)
     assert lake.table("staging", "teams").read().count() > 0
     assert lake.table("marts", "team_season_stats").read().count() == 0

@@ -17,9 +17,13 @@ def test_elo_against_a_game_by_game_calculation(spark, league):
     for quarter in sorted(quarters):
         before = ratings.copy()
         for team, games in quarters[quarter].items():
-            surplus = sum(win - 1 / (1 + 10 ** ((before[other] - before[team]) / 400)) for other, win in games)
+            surplus = sum(
+                win - 1 / (1 + 10 ** ((before[other] - before[team]) / 400)) for other, win in games
+            )
             ratings[team] += 32 * min(1, 10 / len(games)) * surplus
-            expected.append((team, quarter, len(games), sum(win for _, win in games), ratings[team]))
+            expected.append(
+                (team, quarter, len(games), sum(win for _, win in games), ratings[team])
+            )
     assert len(quarters) > 4
     assert_close(rows(team_elo_ratings(spark, league)), expected)
 
@@ -43,8 +47,14 @@ def test_strengths_are_within_one_percent_of_the_most_likely(spark, league):
 
 
 def test_strengths_without_mllib_are_finite_for_unbeaten_and_winless_teams(spark):
-    victories = [("Unbeaten", "Middling")] * 2 + [("Middling", "Winless"), ("Far", "Away"), ("Away", "Far")]
-    games = [row for winner, loser in victories for row in ((winner, loser, True), (loser, winner, False))]
+    victories = (
+        [("Unbeaten", "Middling")] * 2 + [("Middling", "Winless"), ("Far", "Away"), ("Away", "Far")]
+    )
+    games = [
+        row
+        for winner, loser in victories
+        for row in ((winner, loser, True), (loser, winner, False))
+    ]
     facts = spark.createDataFrame(games, "team string, opponent string, win boolean")
     found = dict(rows(strength_ratings(facts, max_teams_for_mllib=0), "team", "strength"))
     assert found == pytest.approx(most_likely_strengths(games), rel=0.01)

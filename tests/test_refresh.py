@@ -4,7 +4,17 @@ from matchlake import Lake, Settings
 from matchlake.plans.loads import publish_staging_views
 from matchlake.plans.refresh import crawl_to_champion_meta, warehouse_full_refresh
 from tests.made_up_pages import match_cells, match_list, match_summary, simple_game_page
-from tests.support import by_definition, fetch, game_url, line, match, role, rows, team_row, tournament
+from tests.support import (
+    by_definition,
+    fetch,
+    game_url,
+    line,
+    match,
+    role,
+    rows,
+    team_row,
+    tournament,
+)
 
 TABLES = {
     "raw_tournaments": [tournament()],
@@ -35,7 +45,9 @@ def test_a_stopped_refresh_skips_dependants_and_a_restart_does_only_the_rest(
     }
 
 
-def test_a_restart_starts_over_if_the_input_changed_meanwhile(spark, deliver, warehouse, stopped_at):
+def test_a_restart_starts_over_if_the_input_changed_meanwhile(
+    spark, deliver, warehouse, stopped_at
+):
     with stopped_at("champ_roles"):
         warehouse_full_refresh(spark, deliver(**TABLES), warehouse_dir=warehouse)
     data = deliver(**TABLES | {"raw_player_games": [line(1, "Ana"), line(1, "Bo")]})
@@ -47,13 +59,19 @@ def test_publishing_again_replaces_the_views_also_for_other_sessions(spark, deli
     options = {"warehouse_dir": warehouse, "settings": Settings(catalog_database="analysts")}
     for player in ("Ana", "Bo"):
         publish_staging_views(spark, deliver(raw_player_games=[line(1, player)]), **options)
-        for view in (spark.table("stg_player_games"), spark.newSession().table("analysts.stg_player_games")):
+        for view in (
+            spark.table("stg_player_games"), spark.newSession().table("analysts.stg_player_games")
+        ):
             assert rows(view, "player_name") == [(player,)]
             assert not {"team", "extras"} & set(view.columns)
 
 
-def test_the_crawl_heals_a_stop_between_team_rows_and_player_rows(spark, deliver, warehouse, stopped_at):
-    feed = fetch("feed", '[{"trname": "New", "region": "NRD"}]', page_kind="tournament_feed", season="S16")
+def test_the_crawl_heals_a_stop_between_team_rows_and_player_rows(
+    spark, deliver, warehouse, stopped_at
+):
+    feed = fetch(
+        "feed", '[{"trname": "New", "region": "NRD"}]', page_kind="tournament_feed", season="S16"
+    )
     data = deliver(
         **TABLES,
         listing_pages=[feed, match_list("New", match_cells(2)), match_summary(2)],

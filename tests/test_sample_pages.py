@@ -94,7 +94,9 @@ def tournaments(tables):
 def players(tables):
     for page, _, cells in listed_rows(tables, "player_list", LIST_CLASSES):
         if len(cells) >= 26 and "<a" in cells[0]:
-            who = plain(cells[0]), find('href="(.*?)"', cells[0]), plain(find("<span>(.*?)<", cells[1], cells[1]))
+            who = plain(cells[0]), find('href="(.*?)"', cells[0]), plain(
+                find("<span>(.*?)<", cells[1], cells[1])
+            )
             yield (*who, *map(plain, cells[2:26]), page["season"] or "", page["split"] or "", "")
 
 
@@ -109,29 +111,48 @@ def teams(tables):
 def matches(tables):
     known = {row["trname"] for row in tables["raw_tournaments"]} - {None}
     games = {
-        page["url"]: [SITE + path for path in re.findall(r'menu-button"><a href="\.\.([^"]*/page-game/)', page["text"])]
+        page["url"]: [
+            SITE + path
+            for path in re.findall(r'menu-button"><a href="\.\.([^"]*/page-game/)', page["text"])
+        ]
         for page in current(tables["listing_pages"], "match_summary")
     }
     for page, _, cells in listed_rows(tables, "match_list", 'table_list[^"]*'):
         if page["tournament"] in known and len(cells) >= 7 and "<a" in cells[0]:
             name, first, score, second, *details = map(plain, cells[:7])
             url = f"{SITE}/game/stats/{find(r'/game/stats/([0-9]+)', cells[0])}/page-summary/"
-            outcomes = {"victory" in cells[3]: (second, first), "victory" in cells[1]: (first, second)}
+            outcomes = {
+                "victory" in cells[3]: (second, first), "victory" in cells[1]: (first, second)
+            }
             is_score = re.fullmatch(r"\d+ *- *\d+", score)
             best_of = max(map(int, score.split("-"))) * 2 - 1 if is_score else None
             sides = first, second, *outcomes.get(True, ("None", "None"))
-            yield (name, page["tournament"], url, *sides, score, *details, str(best_of), str(games.get(url, [])), "")
+            yield (
+                name,
+                page["tournament"],
+                url,
+                *sides,
+                score,
+                *details,
+                str(best_of),
+                str(games.get(url, [])),
+                "",
+            )
 
 
 def pending_pages(tables, loaded: str) -> list[dict]:
-    lists = [attempt(ast.literal_eval, row["game_urls"], list) or [] for row in tables["raw_matches"]]
+    lists = [
+        attempt(ast.literal_eval, row["game_urls"], list) or [] for row in tables["raw_matches"]
+    ]
     wanted = {url for urls in lists for url in urls} - {row["game_url"] for row in tables[loaded]}
     return [page for page in current(tables["game_pages"]) if page["url"] in wanted]
 
 
 def team_rows(tables):
     def alts(size: str, markup: str) -> str:
-        return str([unescape(alt) for alt in re.findall(rf'icon_{size}[^"]*" alt="([^"]+)"', markup)])
+        return str(
+            [unescape(alt) for alt in re.findall(rf'icon_{size}[^"]*" alt="([^"]+)"', markup)]
+        )
 
     for page in pending_pages(tables, "raw_games"):
         for block in page["text"].partition("<table")[0].split('"col-12 col-sm-6"')[1:]:
@@ -145,7 +166,10 @@ def team_rows(tables):
                     find(r'Gold"> ([^<\s]+)', block, "None"),
                     *(str(f'alt="First {name}"' in block) for name in ("Blood", "Tower")),
                     alts("XS", block),
-                    *(alts("medium", find(rf">{label}</div>(.*?)(?:</div>|\Z)", block, "")) for label in ("Bans", "Picks")),
+                    *(
+                        alts("medium", find(rf">{label}</div>(.*?)(?:</div>|\Z)", block, ""))
+                        for label in ("Bans", "Picks")
+                    ),
                     page["url"],
                     "",
                 )
@@ -171,26 +195,45 @@ def player_lines(tables):
 
 
 def player_ids(tables):
-    seen = {(int(number), row[2], row[0]) for number, row in lines_with_ids(current(tables["game_pages"])) if number}
+    seen = {
+        (int(number), row[2], row[0])
+        for number, row in lines_with_ids(current(tables["game_pages"]))
+        if number
+    }
     return [(*pair, games) for pair, games in Counter(entry[:2] for entry in seen).items()]
 
 
 def role_picks(tables):
-    periods = {("S16", split): number for number, split in enumerate(("Summer", "Spring", "Winter"), 1)}
+    periods = {
+        ("S16", split): number for number, split in enumerate(("Summer", "Spring", "Winter"), 1)
+    }
     counted = {}
     for page, headers, cells in listed_rows(tables, "role_list", "table_list"):
-        column = min((index for index, header in enumerate(headers) if "Pick" in header), default=len(cells))
+        column = min(
+            (index for index, header in enumerate(headers) if "Pick" in header), default=len(cells)
+        )
         period = periods.get((page["season"], page["split"]))
         if period and page["role_name"] and column < len(cells) and "<a" in cells[0]:
             picks = int(find(r"\A([+-]?[0-9]+)\Z", plain(cells[column]), "0"))
             counted.setdefault((plain(cells[0]), page["role_name"]), []).append((picks, period))
-    return [(*key, sum(picks for picks, _ in seen), min(period for _, period in seen)) for key, seen in counted.items()]
+    return [
+        (*key, sum(picks for picks, _ in seen), min(period for _, period in seen))
+        for key, seen in counted.items()
+    ]
 
 
 def game_records(tables):
-    records = {row["record_id"]: row for row in tables["scraped_records"] if row["record_kind"] == "game"}
-    entries = {record_id: attempt(json.loads, row["payload"], dict) for record_id, row in records.items()}
-    return [(record_id, *shaped(entry, GAME_FIELDS)) for record_id, entry in entries.items() if entry is not None]
+    records = {
+        row["record_id"]: row for row in tables["scraped_records"] if row["record_kind"] == "game"
+    }
+    entries = {
+        record_id: attempt(json.loads, row["payload"], dict) for record_id, row in records.items()
+    }
+    return [
+        (record_id, *shaped(entry, GAME_FIELDS))
+        for record_id, entry in entries.items()
+        if entry is not None
+    ]
 
 
 @pytest.mark.parametrize(
@@ -215,8 +258,15 @@ def test_job_agrees_with_the_second_reading(spark, data, tables, job, second_rea
 
 def test_the_crawl_gives_the_champion_meta_of_the_enlarged_tables(spark, data, tables, tmp_path):
     enlarged = dict(tables)
-    steps = {"raw_tournaments": tournaments, "raw_matches": matches, "raw_games": team_rows, "raw_player_games": player_lines}
+    steps = {
+        "raw_tournaments": tournaments,
+        "raw_matches": matches,
+        "raw_games": team_rows,
+        "raw_player_games": player_lines,
+    }
     for name, read in steps.items():
-        enlarged[name] = enlarged[name] + [dict(zip(SCHEMAS[name].names, row)) for row in read(enlarged)]
+        enlarged[name] = (
+            enlarged[name] + [dict(zip(SCHEMAS[name].names, row)) for row in read(enlarged)]
+        )
     expected = by_definition(write_tables(tmp_path, **enlarged), "champion_meta")
     assert_close(rows(crawl_to_champion_meta(spark, data)), rows(expected))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from matchlake import Lake, Settings
+from matchlake.plans.loads import load_matches
 from matchlake.streaming.alerts import stream_run_failure_alerts
 from matchlake.streaming.pages import stream_fetch_error_windows, stream_game_page_ingest
 from matchlake.streaming.records import (
@@ -33,7 +34,13 @@ from tests.support import (
 
 def log_row(job_name: str, minute: int, status: str) -> dict:
     ran_at = (datetime(2026, 1, 1) + timedelta(minutes=minute)).isoformat()
-    return {"job_name": job_name, "run_timestamp": ran_at, "status": status, "records_processed": "", "error": ""}
+    return {
+        "job_name": job_name,
+        "run_timestamp": ran_at,
+        "status": status,
+        "records_processed": "",
+        "error": "",
+    }
 
 
 def shuffled_input() -> dict[str, list[dict]]:
@@ -44,14 +51,28 @@ def shuffled_input() -> dict[str, list[dict]]:
         game, team = rng.randrange(4), rng.choice(["Owls", "Owls", "Foxes", "", None])
         payloads = {
             "game": team_row(game, team, rng.choice(["WIN", "LOSS", 1])),
-            "player_game": line(game, rng.choice("AB"), team, rng.choice(["Ka", "Zu", None]), kills=record_id),
-            "match": match(game, score=str(record_id), match_date=rng.choice(["2025-01-01", "2026-03-01", None])),
+            "player_game": line(
+                game, rng.choice("AB"), team, rng.choice(["Ka", "Zu", None]), kills=record_id
+            ),
+            "match": match(
+                game,
+                score=str(record_id),
+                match_date=rng.choice(["2025-01-01", "2026-03-01", None]),
+            ),
         }
         kind = rng.choice(list(payloads))
         payload = payloads[kind] if record_id % 20 else '{"cut'
-        records += [record(record_id, kind, payload, rng.randrange(-4, 4) * 60)] * rng.choice([1, 1, 2])
+        records += (
+            [record(record_id, kind, payload, rng.randrange(-4, 4) * 60)] * rng.choice([1, 1, 2])
+        )
     fetches = [
-        fetch("a", rng.choice(["x", "x", "", None]), rng.randrange(300), rng.choice([200, 200, 503, None]), page_kind=kind)
+        fetch(
+            "a",
+            rng.choice(["x", "x", "", None]),
+            rng.randrange(300),
+            rng.choice([200, 200, 503, None]),
+            page_kind=kind,
+        )
         for kind in rng.choices(["team_list", "role_list"], k=90)
     ]
     statuses = ["FAILED", "FAILED", "SUCCESS", "PARTIAL_FAILURE"]
@@ -91,23 +112,39 @@ def test_a_resumed_stream_ends_like_the_batch_definition(
     assert statuses.count("FAILED") == 1 and statuses.count("SUCCESS") >= 3
 
 
+def test_streamed_matches_come_back_after_the_table_is_reloaded(spark, deliver, warehouse):
+    correction = record(1, "match", match(1, score="2 - 0"))
+    data = deliver(raw_matches=[match(1, score="-")], scraped_records=[correction])
+    stream_match_upsert(spark, data, warehouse_dir=warehouse)
+    assert rows(load_matches(spark, data, warehouse_dir=warehouse), "score") == [("-",)]
+    assert rows(stream_match_upsert(spark, data, warehouse_dir=warehouse), "score") == [("2 - 0",)]
+
+
 def test_a_late_success_splits_an_outage_when_the_delivered_file_grows(spark, deliver, warehouse):
     options = {"warehouse_dir": warehouse, "settings": Settings(stream_batches=1)}
     failures = [log_row("a", minute, "FAILED") for minute in (1, 2, 4)]
     alerts = stream_run_failure_alerts(spark, deliver(job_runs=failures), **options)
     assert rows(alerts, "failed_runs", "recovered_at") == [(3, None)]
-    alerts = stream_run_failure_alerts(spark, deliver(job_runs=[*failures, log_row("a", 3, "SUCCESS")]), **options)
-    assert [(runs, end and end.minute) for runs, end in rows(alerts, "failed_runs", "recovered_at")] == [(1, None), (2, 3)]
+    alerts = stream_run_failure_alerts(
+        spark, deliver(job_runs=[*failures, log_row("a", 3, "SUCCESS")]), **options
+    )
+    assert [
+        (runs, end and end.minute) for runs, end in rows(alerts, "failed_runs", "recovered_at")
+    ] == [(1, None), (2, 3)]
 
 
-def test_game_tables_follow_the_newest_usable_fetch_as_files_arrive(spark, tmp_path, warehouse, stopped_at):
+def test_game_tables_follow_the_newest_usable_fetch_as_files_arrive(
+    spark, tmp_path, warehouse, stopped_at
+):
     folder = Path(tmp_path, "game_pages.parquet")
     folder.mkdir()
 
     def arrive(name, *fetches):
         pq.write_table(arrow_table("game_pages", list(fetches)), folder / f"{name}.parquet")
 
-    arrive("first", *(fetch(game_url(game), simple_game_page(), minute=10) for game in (1, 2, 3, 4)))
+    arrive(
+        "first", *(fetch(game_url(game), simple_game_page(), minute=10) for game in (1, 2, 3, 4))
+    )
     assert stream_game_page_ingest(spark, tmp_path, warehouse_dir=warehouse).count() == 8
     arrive(
         "second",
@@ -126,4 +163,6 @@ def test_game_tables_follow_the_newest_usable_fetch_as_files_arrive(spark, tmp_p
     shared = ("game_url", "fetch_id", "team")
     assert rows(lake.table("live", "player_rows").read(), *shared) == rows(teams, *shared)
     rejects = lake.table("rejects", "streamed_game_pages").read()
-    assert rows(rejects, "url", "reason") == [(game_url(3), "failed_fetch"), (game_url(4), "no_rows")]
+    assert rows(rejects, "url", "reason") == [
+        (game_url(3), "failed_fetch"), (game_url(4), "no_rows")
+    ]
