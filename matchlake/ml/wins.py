@@ -1,15 +1,13 @@
-"""What wins games: the draft before it starts, and the objectives taken in it."""
+"""Predict the winner of a game from its draft."""
 
 import logging
 import uuid
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.domain import SIDES
 from matchlake.lake import Lake
 from matchlake.ml.vectors import sparse_vector
 from matchlake.models.drafts import drafted_champions
@@ -26,8 +24,6 @@ _DRAFT_FEATURES = 2**15
 _DRAFT_PENALTY = 30.0
 _PROBABILITY_DECIMALS = 6
 
-_OBJECTIVE_TERMS = ["intercept", "first_blood", "first_tower", "dragon_lead", "baron_lead"]
-
 
 def _draft_features() -> Column:
     """The hashed positions of a team row's side, picks and bans."""
@@ -123,59 +119,3 @@ def draft_win_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     quality = prediction_quality(predictions).withColumn("model_path", F.lit(path).cast("string"))
     logger.info("draft model: %s", lake.store("reports", "draft_win_model", quality).first())
     return predictions
-
-
-def objective_examples(games: DataFrame, player_games: DataFrame) -> DataFrame:
-    """The number of ``games`` for each distinct array of ``terms`` and outcome, seen from blue."""
-    winner, loser = F.col("winner"), F.col("loser")
-    blue_won = winner["side"] == SIDES[0]
-    blue, red = F.when(blue_won, winner).otherwise(loser), F.when(blue_won, loser).otherwise(winner)
-    firsts, counts = ("first_blood", "first_tower"), ("dragons", "barons")
-    terms = F.array(
-        F.lit(1.0),
-        *(blue[name].cast("double") * 2 - 1 for name in firsts),
-        *(blue[name].cast("double") - red[name] for name in counts),
-    )
-    return (
-        decided_games(with_side(games, player_games), "side", *firsts, *counts)
-        .where(winner["side"] != loser["side"])
-        .groupBy(terms.alias("terms"), blue_won.alias("win"))
-        .agg(F.count("*").alias("games"))
-        .where(F.forall("terms", lambda term: term.isNotNull()))
-    )
-
-
-def objective_odds(games: DataFrame, player_games: DataFrame) -> DataFrame:
-    """Odds ratios from a logistic regression with a ridge penalty of 1 on all five coefficients."""
-    examples = materialize(objective_examples(games, player_games))
-    count = examples.agg(F.sum("games")).first()[0] or 0
-    odds = [1.0] * len(_OBJECTIVE_TERMS)
-    if count:
-        # MLlib neither penalises its own intercept nor fits a constant feature. Adding each example
-        # once more, negated and with the other outcome, keeps the mean loss but makes it vary.
-        sign = F.col("sign")
-        mirrored = examples.withColumn("sign", F.explode(F.lit([1.0, -1.0]))).select(
-            array_to_vector(F.transform("terms", lambda term: term * sign)).alias("features"),
-            (F.col("win") == (sign > 0)).cast("double").alias("label"),
-            "games",
-        )
-        regression = LogisticRegression(
-            weightCol="games",
-            fitIntercept=False,
-            standardization=False,
-            regParam=1 / count,
-            tol=1e-12,
-            maxIter=1000,
-        )
-        odds = np.exp(regression.fit(mirrored).coefficients.toArray()).tolist()
-    by_term = F.map_from_arrays(F.lit(_OBJECTIVE_TERMS), F.lit(odds))
-    return games.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(by_term).alias("term", "odds_ratio"),
-        F.lit(count).cast("bigint").alias("examples"),
-    )
-
-
-def objective_win_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """How much each objective changes the odds of winning when the others are held equal."""
-    relations = Relations(Lake(spark, data_dir, **options))
-    return objective_odds(relations.games, relations.player_games)

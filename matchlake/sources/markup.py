@@ -9,6 +9,7 @@ gives an ``array<struct<label, href>>``. A path is a series of ``tag.class`` ste
 anywhere inside the one before, or, with a leading ``>``, only at its children.
 """
 
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from html.parser import HTMLParser
@@ -47,7 +48,8 @@ class _PageParser(HTMLParser):
 
     def tree(self, html: str) -> Element:
         self.builder.start("#page", {})
-        self.feed(html)
+        # The standard parser raises on these two; browsers read a comment and an unknown character.
+        self.feed(re.sub("&#[0-9]{100,};?", "\ufffd", html.replace("<![", "<! [")))
         self.close()
         self._end_down_to(0)
         return self.builder.end("#page")

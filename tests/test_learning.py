@@ -8,9 +8,10 @@ import pytest
 
 from matchlake import Lake
 from matchlake.ml.champions import champion_recommendations, champion_vectors, suggest_champions
+from matchlake.ml.objectives import objective_win_model
 from matchlake.ml.positions import player_position_model, predicted_positions
 from matchlake.ml.styles import STYLE_MEASURES, player_style_clusters
-from matchlake.ml.wins import draft_win_model, objective_win_model
+from matchlake.ml.wins import draft_win_model
 from matchlake.models.relations import Relations
 from tests.league import CHAMPIONS, invent_league
 from tests.support import assert_close, by_definition, match, rows, team_row
@@ -90,7 +91,7 @@ def test_objective_odds_against_newtons_method(spark, league):
         weights -= np.linalg.solve(curvature, terms.T @ (chance - wins) + weights)
 
     found = objective_win_model(spark, league).collect()
-    assert [row["odds_ratio"] for row in found] == pytest.approx(np.exp(weights), rel=1e-6)
+    assert [row["odds_ratio"] for row in found] == pytest.approx(np.exp(weights), rel=1e-10)
     assert {row["examples"] for row in found} == {len(wins)}
 
 

@@ -19,9 +19,19 @@ def read(spark, html, outline):
         ("<table><tr><td>a</td><td>cut o", [["a", "cut o"]]),
         ("<tr><td>a<!-- <td>b</td> --><script>'<td>c</td>'</script>d</td></tr>", [["ad"]]),
         ("<div>" * 5000 + "<tr><td>deep", [["deep"]]),
+        ("<tr><td>a<![odd]>&#" + "9" * 5000 + ";<td>b", [["a\ufffd", "b"]]),
         (None, []),
     ],
-    ids=["no end tags", "case and entities", "stray end tags", "cut off", "decoys", "deep", "null"],
+    ids=[
+        "no end tags",
+        "case and entities",
+        "stray end tags",
+        "cut off",
+        "decoys",
+        "deep",
+        "junk",
+        "null",
+    ],
 )
 def test_forgiving_html(spark, html, expected):
     assert read(spark, html, CELLS) == expected
