@@ -43,21 +43,22 @@ _COUNT_ICONS = {"kills": "Kills", "towers": "Towers", "dragons": "Dragons", "bar
 _MIN_PLAYER_CELLS = 4
 
 
-def team_rows(pages: DataFrame) -> DataFrame:
-    """One raw team row per complete side block of parsed pages, numbered by ``side_no``.
-
-    The pages' other columns are kept.
-    """
+def _complete_sides() -> Column:
+    """The side blocks of a ``page`` that have a header with a team link, and a stats row."""
 
     def essentials(block: Column) -> Column:
-        return F.struct(
-            F.coalesce(block["blue_header"], block["red_header"]).alias("header"),
-            first_where(
-                block["rows"], lambda row: row["style"].contains("min-height")
-            ).alias("stats"),
-            block["firsts"].alias("firsts"),
-            block["rows"].alias("rows"),
-        )
+        header = F.coalesce(block["blue_header"], block["red_header"])
+        stats = first_where(block["rows"], lambda row: row["style"].contains("min-height"))
+        return block.withField("header", header).withField("stats", stats)
+
+    return F.filter(
+        F.transform("page.sides", essentials),
+        lambda side: side["header"]["team"].isNotNull() & side["stats"].isNotNull(),
+    )
+
+
+def _team_columns() -> list[Column]:
+    """The raw columns of a ``side``."""
 
     def score(icon: str) -> Column:
         box = last_where(F.col("side.stats.boxes"), lambda box: box["icon"].contains(icon))
@@ -75,14 +76,7 @@ def team_rows(pages: DataFrame) -> DataFrame:
     def drafted(label: str) -> Column:
         return names(last_where(F.col("side.rows"), lambda row: row["label"] == label)["champions"])
 
-    complete = F.filter(
-        F.transform("page.sides", essentials),
-        lambda side: side["header"]["team"].isNotNull() & side["stats"].isNotNull(),
-    )
-    carried = pages.drop("page").columns
-    return pages.select(*carried, F.posexplode(complete).alias("index", "side")).select(
-        *carried,
-        (F.col("index") + 1).alias("side_no"),
+    return [
         F.col("side.header.team"),
         F.when(F.col("side.header.text").contains(WIN), WIN).otherwise(LOSS).alias("result"),
         *(or_text(count(icon), MISSING).alias(name) for name, icon in _COUNT_ICONS.items()),
@@ -93,18 +87,45 @@ def team_rows(pages: DataFrame) -> DataFrame:
         drafted("Bans").alias("bans"),
         drafted("Picks").alias("picks"),
         F.lit("").alias("extras"),
-    )
+    ]
 
 
-def player_rows(pages: DataFrame) -> DataFrame:
-    """One raw player line per row of the two player tables of parsed pages, with its ``player_id``.
+def team_rows(pages: DataFrame) -> DataFrame:
+    """One raw team row per complete side block of parsed pages, numbered by ``side_no``.
 
     The pages' other columns are kept.
     """
+    carried = pages.drop("page").columns
+    sides = pages.select(*carried, F.posexplode(_complete_sides()).alias("index", "side"))
+    return sides.select(*carried, (F.col("index") + 1).alias("side_no"), *_team_columns())
+
+
+def _player_columns() -> list[Column]:
+    """The id and raw columns of a ``line`` and its ``kda``."""
 
     def link_to(path: str) -> Column:
         return first_where(F.col("line.links"), lambda link: link["href"].contains(path))
 
+    champion_link, player_link = link_to("champion-stats"), link_to("player-stats")
+    champion = F.replace(or_text(champion_link["title"], ""), F.lit(" stats"))
+    creeps = F.get(words(F.try_element_at("line.cells", F.lit(-1))), 0)
+    return [
+        linked_player_id(player_link["href"]).alias("player_id"),
+        or_text(player_link["text"], MISSING).alias("player_name"),
+        F.when(champion_link.isNull(), MISSING).otherwise(champion).alias("champion"),
+        F.get("kda", 0).alias("kills"),
+        F.get("kda", 1).alias("deaths"),
+        F.get("kda", 2).alias("assists"),
+        or_text(lenient_int(creeps, "bigint"), "0").alias("cs"),
+        F.lit("").alias("extras"),
+    ]
+
+
+def player_rows(pages: DataFrame) -> DataFrame:
+    """One raw player line per row of the two player tables of parsed pages, with its ``player_id``.
+
+    The pages' other columns are kept.
+    """
     tables = [
         F.struct(
             or_text(F.col(f"page.{side}_team"), "").alias("team"),
@@ -115,31 +136,15 @@ def player_rows(pages: DataFrame) -> DataFrame:
     ]
     number = F.regexp_extract("page.active_entry", r"(?U)\AGame\s*([0-9]+)\z", 1)
     game_number = or_text(lenient_int(number, "bigint"), "1").alias("game_number")
-    kda_cell, cs_cell = (F.try_element_at("line.cells", F.lit(index)) for index in (-2, -1))
-    champion_link, player_link = link_to("champion-stats"), link_to("player-stats")
-    champion = F.replace(or_text(champion_link["title"], ""), F.lit(" stats"))
+    kda = kda_counts(F.try_element_at("line.cells", F.lit(-2)))
     carried = pages.drop("page").columns
     return (
         pages.where(F.size("page.player_tables") >= len(SIDES))
         .select(*carried, game_number, F.inline(F.array(*tables)))
         .withColumn("line", F.explode("lines"))
         .where(F.size("line.cells") >= _MIN_PLAYER_CELLS)
-        .withColumn("kda", kda_counts(kda_cell).cast("array<string>"))
-        .select(
-            *carried,
-            "game_number",
-            linked_player_id(player_link["href"]).alias("player_id"),
-            or_text(player_link["text"], MISSING).alias("player_name"),
-            "team",
-            "team_side",
-            F.when(champion_link.isNull(), MISSING).otherwise(champion).alias("champion"),
-            *(
-                F.get("kda", index).alias(name)
-                for index, name in enumerate(("kills", "deaths", "assists"))
-            ),
-            or_text(lenient_int(F.get(words(cs_cell), 0), "bigint"), "0").alias("cs"),
-            F.lit("").alias("extras"),
-        )
+        .withColumn("kda", kda.cast("array<string>"))
+        .select(*carried, "game_number", "team", "team_side", *_player_columns())
     )
 
 

@@ -55,7 +55,7 @@ def pending_games(raw_matches: DataFrame, loaded: DataFrame) -> DataFrame:
         .where(F.col("game_url") != "")
         .groupBy("game_url")
         .agg(F.count("*").alias("times_listed"))
-        .join(loaded.select("game_url").distinct(), "game_url", "anti")
+        .join(large(loaded.select("game_url").distinct()), "game_url", "anti")
     )
 
 

@@ -104,7 +104,7 @@ def bans_against(
     appearances = (
         player_games.select(*TEAM_GAME, "player_name")
         .distinct()
-        .transform(join_skewed, dimension.select("player_name", "position"), ["player_name"])
+        .transform(join_skewed, large(dimension.select("player_name", "position")), ["player_name"])
         .transform(join_skewed, large(own_bans), TEAM_GAME, "left")
     )
 

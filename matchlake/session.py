@@ -1,27 +1,33 @@
-"""A Spark session set up for these jobs."""
+"""A Spark session set up for these jobs. They give the same results on any other session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+# Options that Spark reads only when it starts.
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Chunks, batches and iterations repeat the same plans; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# Options that apply unless the cluster or the caller has chosen otherwise.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These rows compress so well that even a small shuffle partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the legacy encoding, this one has statistics by which scans skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column operation doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, overrides: dict[str, str] | None = None
-) -> SparkSession:
-    """Start or reuse a session. The jobs give the same results on any other session."""
-    conf = SparkConf().setAppName("matchlake").setAll(list((_DEFAULTS | (overrides or {})).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session, with further Spark options if given."""
+    builder = SparkSession.builder.appName("matchlake").config(map=_AT_START | (options or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in _DEFAULTS.items():
+        if not chosen.contains(key) and key not in (options or {}):
+            spark.conf.set(key, value)
+    return spark

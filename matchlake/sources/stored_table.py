@@ -90,6 +90,16 @@ class StoredTable:
         """Where the current rows lie, for readers outside this library."""
         return self._paths(self._state(), labels)
 
+    def obsolete_folders(self) -> list[str]:
+        """Folders of earlier or failed writes of which the current version uses nothing.
+
+        Housekeeping may remove them once no reader of an earlier version is left.
+        """
+        state, data = self._state(), self.root / "data"
+        in_use = {folder.split("/")[1] for folder in state["folders"]}
+        finished = (name for name in data.names() if int(name.split("-")[0]) <= state["version"])
+        return [f"{data.path}/{name}" for name in finished if name not in in_use]
+
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the result."""
         state = self._state()
@@ -145,8 +155,9 @@ class StoredTable:
             partitionBy=None if partition is None else _LABEL,
             **self.file_format.write_options,
         )
+        row_count = written.get["rows"]
         if partition is None:
-            added = {folder: None}
+            added = {folder: None} if row_count else {}
         else:
             names = (self.root / folder).names()
             added = {f"{folder}/{name}": name.removeprefix(f"{_LABEL}=") for name in names}
@@ -158,7 +169,7 @@ class StoredTable:
                 "stamps": state["stamps"] | ({stamp.writer: stamp.batch} if stamp else {}),
             }
         )
-        return written.get["rows"]
+        return row_count
 
     def _load(self, state: dict, paths: list[str]) -> DataFrame:
         if not state["version"]:

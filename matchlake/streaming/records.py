@@ -23,7 +23,7 @@ from matchlake.operators.merge import ChangedKeys, touched_labels
 from matchlake.operators.parallel import side_by_side
 from matchlake.plans.updates import MATCH_FEED, PLAYER_FEED
 from matchlake.sources.scratch import materialize
-from matchlake.sources.stored_table import Stamp, clustered
+from matchlake.sources.stored_table import Stamp, clustered, no_rows
 from matchlake.streaming.runner import StreamJob
 
 _TOTALS = ["games", "kills", "deaths", "assists"]
@@ -73,7 +73,7 @@ def _update_totals(lake: Lake, roles: DataFrame, batch: DataFrame, stamp: Stamp)
     changes = PLAYER_FEED.changes(shaped).select(*key, *RECORD_ORDER, "champion", *_TOTALS[1:])
 
     changed = ChangedKeys(changes, key, PLAYER_FEED.partition())
-    replaced = changed.rows_in(lines) if lines.exists() else changes.limit(0)
+    replaced = changed.rows_in(lines) if lines.exists() else no_rows(lake.spark, changes.schema)
     winners = latest_per_key(replaced.unionByName(changes), key, RECORD_ORDER)
     amounts = _contributions(winners, 1).union(_contributions(replaced, -1))
     if totals.exists():
@@ -158,7 +158,7 @@ def _append_pairs(lake: Lake, batch: DataFrame, stamp: Stamp) -> int:
     """Append the pairs that this batch completes; then remember its records for later batches."""
     history, pairs = lake.table("live", "pairable_records"), lake.table("live", "player_results")
     fresh = materialize(pairable_records(batch))
-    earlier = fresh.limit(0)
+    earlier = no_rows(lake.spark, fresh.schema)
     if history.exists():
         seconds = F.unix_seconds("scraped_at")
         reach = fresh.select(

@@ -26,6 +26,17 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, table):
     assert rows(table.read()) == [(5,), (6,)]
 
 
+def test_only_folders_that_nothing_current_lies_in_are_obsolete(spark, table, stopped_at):
+    table.replace(spark.range(2))
+    first_version = table.folders()
+    table.replace(spark.range(4), parity())
+    table.replace_partitions(spark.range(1), parity(), ["even"])
+    # Looks just like a write that is still under way.
+    with stopped_at("numbers"):
+        table.append(spark.range(1), parity())
+    assert table.obsolete_folders() == first_version
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, stopped_at):
     table.replace(spark.range(1))
     with stopped_at("numbers"):
