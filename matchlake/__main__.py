@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         values = tomllib.loads(options.settings.read_text("utf-8")) if options.settings else {}
         settings = Settings(**values)
-    except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
+    except (OSError, TypeError, ValueError) as error:
         parser.error(f"cannot use {options.settings}: {error}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("matchlake").setLevel(logging.INFO)

@@ -81,7 +81,7 @@ def _in_jobs(sizes: Sequence[tuple[date, int]]) -> Iterator[list[date]]:
 def elo_ratings(team_facts: DataFrame) -> DataFrame:
     """Each team's Elo rating after every quarter in which it played.
 
-    All games of a quarter are judged by the ratings at its start.
+    All games of a quarter use the ratings at its start.
     """
     dated = team_facts.where(F.col("match_date").isNotNull())
     pairings = materialize(

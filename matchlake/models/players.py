@@ -69,8 +69,13 @@ def player_dimension(
 
     by_number = [season_number(F.col("season")).desc_nulls_last()] if numeric_seasons else []
     latest_first = [*by_number, F.desc_nulls_last("season"), F.asc_nulls_first("country")]
-    countries = top_per_key(players, ["player_name"], latest_first, 1)
-    return positions.join(countries.select("player_name", "country"), "player_name", "left").select(
+    # Grouping tells Catalyst that names are unique, so it skips this when only positions are read.
+    countries = (
+        top_per_key(players, ["player_name"], latest_first, 1)
+        .groupBy("player_name")
+        .agg(F.max("country").alias("country"))
+    )
+    return positions.join(countries, "player_name", "left").select(
         F.md5("player_name").alias("player_key"), "player_name", "country", "position"
     )
 

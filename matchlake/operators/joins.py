@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 def large(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the games, so that neither side of the join is broadcast.
 
-    Spark judges a table by its size on disk, and these repetitive tables compress some thirty-fold:
-    millions of player lines would pass for a small lookup. A merge join spills to disk instead of
-    running out of memory.
+    Spark estimates a table from its size on disk, and these repetitive tables compress some
+    thirty-fold: millions of player lines would pass for a small lookup. A merge join spills to disk
+    instead of running out of memory.
     """
     return rows.hint("merge")
 

@@ -26,7 +26,7 @@ WITH cells AS (
     FROM raw_player_games
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (game_number, kills, deaths, assists, cs))
 ),
-judged AS (
+classified AS (
     SELECT
         *,
         [
@@ -61,5 +61,5 @@ SELECT
     sum(if(readable, times, 0))::BIGINT AS readable_cells,
     sum(if(blank OR readable, 0, times))::BIGINT AS unreadable_cells,
     first(text ORDER BY times DESC, text) FILTER (NOT (blank OR readable)) AS top_unreadable
-FROM judged
+FROM classified
 GROUP BY ALL

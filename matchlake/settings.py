@@ -1,8 +1,11 @@
 """Everything about a run that a team may want to change without touching a job."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 
+# Types that may stand in for that of a setting's default, as they come from a TOML file.
+_ALSO_ACCEPTED = {tuple: (tuple, list), float: (float, int), type(None): (type(None), str)}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -52,3 +55,11 @@ class Settings:
     merge_unknown_contexts: bool = False
     # Leave out the whole-season team rows, which repeat the single splits.
     single_splits_only: bool = False
+
+    def __post_init__(self) -> None:
+        for setting in fields(self):
+            value, kind = getattr(self, setting.name), type(setting.default)
+            if not isinstance(value, _ALSO_ACCEPTED.get(kind, kind)):
+                raise TypeError(f"{setting.name} must be like {setting.default!r}, not {value!r}")
+            if kind is int and value < 1:
+                raise ValueError(f"{setting.name} must be at least 1")
