@@ -57,9 +57,8 @@ def _list_pages(fetches: DataFrame, page_kind: str, **parts: Outline) -> DataFra
 
 def player_lists(fetches: DataFrame) -> DataFrame:
     """Current player lists with their table as ``content``, which is null if there is none."""
-    return _list_pages(
-        fetches, "player_list", rows=table_rows(spans=every("td", first("span", TEXT)))
-    )
+    rows = table_rows(spans=every("td", first("span", TEXT)))
+    return _list_pages(fetches, "player_list", rows=rows)
 
 
 def player_rows(lists: DataFrame) -> DataFrame:
@@ -94,6 +93,7 @@ def team_rows(lists: DataFrame) -> DataFrame:
     fields = F.col("fields")
     values = {name: fields[header] for name, header in TEAM_HEADERS.items()}
     values["season"] = F.coalesce(values["season"], "season")
+    unknown = overflow(fields, list(TEAM_HEADERS.values()))
     return (
         body_rows(lists, F.col("content.rows"), min_cells=2)
         .select("season", "split", by_header.alias("fields"))
@@ -101,9 +101,7 @@ def team_rows(lists: DataFrame) -> DataFrame:
         .select(
             *(or_text(value, "").alias(name) for name, value in values.items()),
             or_text(F.col("split"), "").alias("split"),
-            F.to_json(F.struct(overflow(fields, [*TEAM_HEADERS.values()]).alias("extras"))).alias(
-                "extras"
-            ),
+            F.to_json(F.struct(unknown.alias("extras"))).alias("extras"),
         )
     )
 

@@ -33,7 +33,7 @@ class Lake:
     ):
         self.spark = spark
         self.data_dir = str(data_dir)
-        self.warehouse_dir = str(warehouse_dir or scratch_folder(spark))
+        self.warehouse_dir = Location(spark, warehouse_dir or scratch_folder(spark)).absolute_path()
         self.settings = settings or Settings()
 
     @cached_property
@@ -60,18 +60,9 @@ class Lake:
         """Publish a table's current version, also in the catalog database if one is set."""
         rows = table.read().drop(*hidden)
         if database := self.settings.catalog_database:
-            typed_nulls = [
-                f"CAST(NULL AS {data_type}) AS {column}" for column, data_type in rows.dtypes
-            ]
-            selects = [f"SELECT {', '.join(typed_nulls)} WHERE false"]
-            selects += [
-                f"SELECT {', '.join(rows.columns)} FROM parquet.`{path}`"
-                for path in table.folders()
-            ]
+            query = _query_over(table.folders(), rows)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{database}`.{name} AS {' UNION ALL '.join(selects)}"
-            )
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {query}")
         return self.publish(name, rows)
 
     def set_aside(self, name: str, rows: DataFrame) -> int:
@@ -109,3 +100,10 @@ class Lake:
         if set(key) <= set(present.columns):
             rows = rows.join(present.select(*key).distinct(), key, "anti")
         return table.append(rows)
+
+
+def _query_over(folders: Sequence[str], like: DataFrame) -> str:
+    """SQL that reads the columns of a DataFrame from any number of Parquet folders, even none."""
+    nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in like.dtypes)
+    selects = [f"SELECT {', '.join(like.columns)} FROM parquet.`{folder}`" for folder in folders]
+    return " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"

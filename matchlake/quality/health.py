@@ -13,6 +13,7 @@ def run_health(job_runs: DataFrame, ledger: DataFrame) -> DataFrame:
     status, ran_at = F.col("status"), F.col("ran_at")
     succeeded = status == SUCCESS
     newest_first = F.struct(-F.unix_micros(ran_at), status)
+    records = F.when(succeeded, unsigned_long(F.col("records_processed")))
     runs = (
         job_runs.distinct()
         .withColumn("ran_at", iso_timestamp(F.col("run_timestamp")))
@@ -25,9 +26,7 @@ def run_health(job_runs: DataFrame, ledger: DataFrame) -> DataFrame:
             F.max(ran_at).alias("last_run_at"),
             F.min(newest_first)["status"].alias("last_status"),
             F.max(F.when(succeeded, ran_at)).alias("last_success_at"),
-            F.try_sum(F.when(succeeded, unsigned_long(F.col("records_processed")))).alias(
-                "records_processed"
-            ),
+            F.try_sum(records).alias("records_processed"),
         )
     )
     open_item = F.when(F.col("retried") == "false", F.col("identifier"))

@@ -11,8 +11,9 @@ anywhere inside the one before, or, with a leading ``>``, only at its children.
 
 import re
 import sys
-from collections.abc import Callable, Iterable, Iterator
-from html.parser import HTMLParser
+from collections.abc import Callable, Collection, Iterable, Iterator
+from functools import cache
+from html import unescape
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -35,49 +36,68 @@ _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "table"}),
     "a": ({"a"}, {"td", "th"}),
 }
-
-
-class _PageParser(HTMLParser):
-    """Builds an element tree from forgiving HTML: end tags may be missing, stray or cut off."""
-
-    def __init__(self):
-        super().__init__()
-        self.builder = TreeBuilder()
-        self.open_tags = []
-        self.handle_data = self.builder.data
-
-    def tree(self, html: str) -> Element:
-        self.builder.start("#page", {})
-        # The standard parser raises on these two; browsers read a comment and an unknown character.
-        self.feed(re.sub("&#[0-9]{100,};?", "\ufffd", html.replace("<![", "<! [")))
-        self.close()
-        self._end_down_to(0)
-        return self.builder.end("#page")
-
-    def handle_starttag(self, tag, attrs):
-        if tag in _IMPLIED_ENDS:
-            self._end_nearest(*_IMPLIED_ENDS[tag])
-        self.builder.start(tag, {name: value or "" for name, value in reversed(attrs)})
-        if tag in _VOID:
-            self.builder.end(tag)
-        else:
-            self.open_tags.append(tag)
-
-    def handle_endtag(self, tag):
-        if tag not in _VOID:
-            self._end_nearest((tag,), ("table",))
-
-    def _end_nearest(self, tags, limits):
-        for depth in reversed(range(len(self.open_tags))):
-            if self.open_tags[depth] in tags:
-                self._end_down_to(depth)
-                return
-            if self.open_tags[depth] in limits:
+# Whatever is not text. Each kind may be cut off by the end of the page.
+_MARKUP = re.compile(
+    r"""(<(?:
+        !--.*?(?:-->|\Z)
+        | script\b.*?(?:</script[^>]*>|\Z)
+        | style\b.*?(?:</style[^>]*>|\Z)
+        | /?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?
+        | [!?/][^>]*+>?
+    ))""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_NAME_AND_VALUE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+
+
+def _decoded(text: str) -> str:
+    """Replace entities. A number too long for ``unescape`` names no character either."""
+    return unescape(re.sub("&#[0-9]{100,};?", "�", text)) if "&" in text else text
+
+
+def _read_tag(markup: str) -> tuple[str | None, dict[str, str] | None]:
+    """The name and attributes of a start tag, only the name of an end tag, otherwise neither."""
+    if not (re.match("</?[A-Za-z]", markup) and markup.endswith(">")):
+        return None, None
+    (name, *_), *attributes = _NAME_AND_VALUE.findall(markup, 1)
+    if name.lower() in ("script", "style"):
+        return None, None
+    values = {key.lower(): _decoded("".join(value)) for key, *value in reversed(attributes)}
+    return name.lower(), None if markup.startswith("</") else values
+
+
+def _element_tree(html: str, read_tag: Callable[[str], tuple]) -> Element:
+    """The elements of a page whose end tags may be missing, stray or cut off."""
+    builder, open_tags = TreeBuilder(), ["#page"]
+
+    def end_nearest(tags: Collection[str], limits: Collection[str]) -> None:
+        for count, tag in enumerate(reversed(open_tags), 1):
+            if tag in tags:
+                for _ in range(count):
+                    builder.end(open_tags.pop())
+            if tag in tags or tag in limits:
                 return
 
-    def _end_down_to(self, depth):
-        while len(self.open_tags) > depth:
-            self.builder.end(self.open_tags.pop())
+    builder.start("#page", {})
+    pieces = _MARKUP.split(html)
+    for markup, text in zip(pieces[1::2], pieces[2::2]):
+        name, attributes = read_tag(markup)
+        if attributes is not None:
+            if name in _IMPLIED_ENDS:
+                end_nearest(*_IMPLIED_ENDS[name])
+            builder.start(name, attributes)
+            if name in _VOID:
+                builder.end(name)
+            else:
+                open_tags.append(name)
+        elif name == open_tags[-1]:
+            builder.end(open_tags.pop())
+        elif name:
+            end_nearest((name,), ("table",))
+        if text:
+            builder.data(_decoded(text))
+    end_nearest(("#page",), ())
+    return builder.close()
 
 
 class Outline(NamedTuple):
@@ -140,15 +160,12 @@ def parse_html(pages: DataFrame, column: str, outline: Outline) -> DataFrame:
     kept = pages.drop(column).schema
     page_type = to_arrow_type(outline.data_type)
 
-    def read_page(html: str | None) -> object:
-        root = _PageParser().tree(html or "")
-        for hidden in (*root.iter("script"), *root.iter("style")):
-            hidden.text = None
-        return outline.read(root)
-
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = pa.array([read_page(html.as_py()) for html in batch[column]], page_type)
+            # The pages of one site repeat the same tags, so each is read once per batch.
+            read_tag = cache(_read_tag)
+            trees = (_element_tree(html.as_py() or "", read_tag) for html in batch[column])
+            parsed = pa.array([outline.read(tree) for tree in trees], page_type)
             yield pa.record_batch(
                 [*batch.select(kept.names).columns, parsed], [*kept.names, "page"]
             )

@@ -48,9 +48,8 @@ def _apply_pages(lake: Lake, batch: DataFrame, stamp: Stamp) -> int:
 
     failed = batch.where(~is_usable("html")).select("fetch_id", "url", F.lit("failed_fetch"))
     fruitful = teams.select("fetch_id").union(players.select("fetch_id")).distinct()
-    barren = pages.join(fruitful, "fetch_id", "anti").select(
-        "fetch_id", "game_url", F.lit("no_rows")
-    )
+    barren = pages.select("fetch_id", "game_url", F.lit("no_rows"))
+    barren = barren.join(fruitful, "fetch_id", "anti")
     rejects = failed.union(barren).toDF("fetch_id", "url", "reason")
     side_by_side(
         lake.spark,
@@ -69,11 +68,8 @@ def stream_game_page_ingest(spark: SparkSession, data_dir: str, **options) -> Da
     job = StreamJob(lake, "stream_game_page_ingest")
     job.run(job.read("game_pages"), partial(_apply_pages, lake))
     own_fields = [name for name in GAME_FIELDS if name != "game_url"]
-    return (
-        lake.table("live", "team_rows")
-        .read()
-        .select("game_url", "side_no", "fetch_id", *own_fields)
-    )
+    teams = lake.table("live", "team_rows").read()
+    return teams.select("game_url", "side_no", "fetch_id", *own_fields)
 
 
 def hourly_fetches(game_fetches: DataFrame, listing_fetches: DataFrame) -> DataFrame:

@@ -108,6 +108,7 @@ def stream_champion_totals(spark: SparkSession, data_dir: str, **options) -> Dat
 def pairable_records(records: DataFrame) -> DataFrame:
     """Game and player records that name their game and team, with the fields that a pair shows."""
     names = [*TEAM_GAME, "player_name", "champion", "result"]
+    # Exploding zero or one copy filters without parsing the payload a second time.
     complete = F.filter(
         F.array("fields"),
         lambda fields: (as_string(fields["game_url"]) != "") & (as_string(fields["team"]) != ""),
@@ -157,15 +158,11 @@ def result_pairs(player_side: DataFrame, game_side: DataFrame) -> DataFrame:
 def _append_pairs(lake: Lake, batch: DataFrame, stamp: Stamp) -> int:
     """Append the pairs that this batch completes; then remember its records for later batches."""
     history, pairs = lake.table("live", "pairable_records"), lake.table("live", "player_results")
-    fresh = materialize(pairable_records(batch))
+    fresh = materialize(pairable_records(batch).distinct())
     earlier = no_rows(lake.spark, fresh.schema)
     if history.exists():
-        seconds = F.unix_seconds("scraped_at")
-        reach = fresh.select(
-            F.explode(
-                F.array(seconds - _SCRAPE_SECONDS, seconds + _SCRAPE_SECONDS)
-            ).alias("seconds")
-        )
+        ends = [F.unix_seconds("scraped_at") + sign * _SCRAPE_SECONDS for sign in (-1, 1)]
+        reach = fresh.select(F.explode(F.array(*ends)).alias("seconds"))
         earlier = history.read(touched_labels(reach, day_label(F.timestamp_seconds("seconds"))))
         fresh = fresh.join(earlier, "record_id", "anti")
     completed = result_pairs(fresh, fresh.unionByName(earlier)).union(result_pairs(earlier, fresh))

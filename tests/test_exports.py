@@ -9,7 +9,9 @@ from tests.support import rows, tournament
 
 def files(spark, data, warehouse, name, labels=None):
     folders = Lake(spark, data, warehouse).table("exports", name).folders(labels)
-    return [path for folder in folders for path in Path(folder).glob("part-*")]
+    return [
+        path for folder in folders for path in Path(folder.removeprefix("file:")).glob("part-*")
+    ]
 
 
 def test_awkward_text_survives_the_csv_round_trip(spark, deliver, warehouse):

@@ -17,6 +17,7 @@ def read(spark, html, outline):
         ("<TABLE><TR><TD> a &amp; <b>b</b>&nbsp;</TD></TR></TABLE>", [["a & b"]]),
         ("<div><table><tr><td>a</div></span>b</td></tr></table></div>", [["ab"]]),
         ("<table><tr><td>a</td><td>cut o", [["a", "cut o"]]),
+        ('<table><tr><td>1 < 2<a title="x > cut o', [["1 < 2"]]),
         ("<tr><td>a<!-- <td>b</td> --><script>'<td>c</td>'</script>d</td></tr>", [["ad"]]),
         ("<div>" * 5000 + "<tr><td>deep", [["deep"]]),
         ("<tr><td>a<![odd]>&#" + "9" * 5000 + ";<td>b", [["a\ufffd", "b"]]),
@@ -26,7 +27,7 @@ def read(spark, html, outline):
         "no end tags",
         "case and entities",
         "stray end tags",
-        "cut off",
+        "cut off in text", "cut off in a tag",
         "decoys",
         "deep",
         "junk",
