@@ -139,12 +139,11 @@ def approx_champion_player_counts(spark: SparkSession, data_dir: str, **options)
 
 def stat_quantiles(player_games: DataFrame) -> DataFrame:
     """Approximate percentiles of kills, deaths, assists and creeps, per champion."""
+    shares = list(_QUANTILES.values())
     summaries = [
         F.struct(
             F.count(stat).alias("value_count"),
-            F.percentile_approx(
-                stat, list(_QUANTILES.values()), _QUANTILE_ACCURACY
-            ).alias("values"),
+            F.percentile_approx(stat, shares, _QUANTILE_ACCURACY).alias("values"),
         ).alias(stat)
         for stat in _LINE_STATS
     ]

@@ -10,8 +10,8 @@ from matchlake.sources.stored_table import StoredTable
 from tests.league import invent_league
 from tests.support import write_tables
 
-# Hundreds of tiny queries run faster without the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of small queries leave much garbage and much compiled code behind.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
