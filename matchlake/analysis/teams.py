@@ -11,7 +11,6 @@ from matchlake.models.facts import lineups
 from matchlake.models.relations import Relations
 from matchlake.models.summaries import single_splits
 from matchlake.operators.joins import join_skewed
-from matchlake.operators.parallel import spread
 from matchlake.operators.sequences import look_back, numbered
 from matchlake.sources.schemas import TEAM_MEASURES
 from matchlake.sources.scratch import materialize
@@ -172,4 +171,4 @@ def long_measures(raw_teams: DataFrame) -> DataFrame:
 
 def team_measures_long(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The wide raw team sheet as one number per team, period and measure."""
-    return long_measures(spread(Lake(spark, data_dir, **options).read("raw_teams"), "name"))
+    return long_measures(Lake(spark, data_dir, **options).read("raw_teams"))

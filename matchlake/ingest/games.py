@@ -14,7 +14,7 @@ from matchlake.functions.lists import is_malformed_list, parse_list
 from matchlake.ingest.game_pages import PLAYER_PARTS, TEAM_PARTS, player_rows, team_rows
 from matchlake.lake import Lake
 from matchlake.operators.joins import large
-from matchlake.operators.parallel import side_by_side, spread
+from matchlake.operators.parallel import side_by_side
 from matchlake.operators.sequences import numbered
 from matchlake.sources.markup import Outline, parse_html, record
 from matchlake.sources.pages import current_game_pages
@@ -71,7 +71,7 @@ def _pending_pages(lake: Lake, targets: Sequence[Target]) -> DataFrame:
         .groupBy("game_url")
         .agg(F.collect_set("table").alias("lacking"))
     )
-    fetches = spread(lake.read("game_pages"), "url")
+    fetches = lake.read("game_pages")
     if wanted_count <= _MAX_BROADCAST_GAMES:
         # A routine run wants few of the saved pages; drop the others before any HTML is shuffled.
         hashes = F.broadcast(wanted.select(F.xxhash64("game_url").alias("url_hash")))

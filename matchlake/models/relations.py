@@ -33,7 +33,7 @@ class Relations:
 
     def _versions(self, table: StagingTable) -> DataFrame:
         if table.name not in self._planned_versions:
-            self._planned_versions[table.name] = table.versions(self.lake.read(table.raw_name))
+            self._planned_versions[table.name] = table.typed(self.lake.read(table.raw_name))
         return self._planned_versions[table.name]
 
     @cached_property

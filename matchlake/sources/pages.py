@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.dedup import latest_per_key
-from matchlake.operators.parallel import spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -27,4 +26,4 @@ def current_listings(fetches: DataFrame, page_kind: str) -> DataFrame:
 
 def _current(fetches: DataFrame, text_column: str) -> DataFrame:
     usable = fetches.where(is_usable(text_column)).drop("http_status")
-    return latest_per_key(spread(usable, "url"), ["url"], FETCH_ORDER)
+    return latest_per_key(usable, ["url"], FETCH_ORDER)
