@@ -5,6 +5,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, which bounds its scratch arrays.
 SLICE_BYTES = 4 * 1024 * 1024
@@ -68,10 +70,12 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_offsets(starts // SLICE_BYTES).tolist()))
 
 
-def slice_by_slice(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
-    """Make a function of texts fit for an Arrow UDF, whose batches may be very large."""
+def text_function(
+    text: Column | str, function: Callable[[pa.Array], pa.Array], data_type: str
+) -> Column:
+    """Apply a function to a column of texts slice by slice. Bytes that are no UTF-8 become U+FFFD."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(texts[part]) for texts in batches for part in slices(texts))
 
-    return apply
+    return F.arrow_udf(apply, data_type)(F.make_valid_utf8(text))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import count_between, mix, run_offsets, slice_by_slice, slices
+from matchlake.llm.arrays import count_between, mix, run_offsets, slices, text_function
 from matchlake.llm.examples import MAX_LABELS, bounded_labels, probability
 from matchlake.llm.words import Words, rolling_hashes
 
@@ -99,7 +99,7 @@ class QualityModel:
         def scores(texts: pa.Array) -> pa.Array:
             return pa.array(probability(self.log_odds(document_statistics(texts))))
 
-        return F.arrow_udf(slice_by_slice(scores), "double")(text)
+        return text_function(text, scores, "double")
 
 
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import blobs, contents, slice_by_slice, slices
+from matchlake.llm.arrays import blobs, contents, slices, text_function
 from matchlake.llm.storage import store
 from matchlake.llm.words import Words
 
@@ -29,6 +29,11 @@ def is_dense(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (hits >= 2) & (hits * _DENSE_WORDS >= words)
 
 
+def wider_stems(term: str) -> list[str]:
+    """The other stems that match every word which the term does."""
+    return [f"{term[:length]}*" for length in STEM_LENGTHS if length < len(term.rstrip("*"))]
+
+
 class Terms:
     """The terms of a column of texts. Each distinct word is looked at only once."""
 
@@ -99,6 +104,17 @@ def _evidence(texts: str, base_rate: float) -> Column:
     return F.when(share >= (1 + base_rate) / 2, ratio).otherwise(0.0)
 
 
+def most_specific(margins: dict[str, float]) -> list[tuple[str, float]]:
+    """Leave out the stems that tell hardly more than a narrower term: they only match more prose."""
+    needless = {
+        stem
+        for term, margin in margins.items()
+        for stem in wider_stems(term)
+        if margins.get(stem, 0) < margin + 1
+    }
+    return [(term, margin) for term, margin in margins.items() if term not in needless]
+
+
 def mine_terms(examples: DataFrame, max_terms: int) -> list[tuple[str, float]]:
     """The terms that best point to ``label`` 1 in the ``text`` of the examples, and how surely.
 
@@ -106,7 +122,7 @@ def mine_terms(examples: DataFrame, max_terms: int) -> list[tuple[str, float]]:
     look telling. A rarer term needs more evidence, as there are more of them to be lucky: what is
     returned is the evidence beyond that which chance gives the best of the terms as rare as it.
     """
-    family = F.arrow_udf(slice_by_slice(_least_shingle), "long")("text")
+    family = text_function("text", _least_shingle, "long")
     families = examples.withColumn("family", family).groupBy("family", "label")
     distinct = store(families.agg(F.min("text").alias("text")).drop("family"))
     base_rate = distinct.agg(F.avg("label")).first()[0]
@@ -125,4 +141,4 @@ def mine_terms(examples: DataFrame, max_terms: int) -> list[tuple[str, float]]:
         by_chance = F.lit(np.log1p([rivals.get(step, 0) for step in range(64)]))
         margins.append(_evidence(texts, base_rate) - by_chance[rarity.cast("int")])
     ranked = counts.select("term", F.greatest(*margins).alias("margin")).where("margin > 0")
-    return [tuple(row) for row in ranked.orderBy(F.desc("margin"), "term").take(max_terms)]
+    return most_specific(dict(ranked.orderBy(F.desc("margin"), "term").take(max_terms)))

@@ -1,7 +1,7 @@
 """Score toxicity by weak supervision.
 
-1. Lexicons and patterns vote on every document. Besides those below there are lexicons mined from
-   whatever labels exist, which bring in the corpus's own languages and slang.
+1. Lexicons and patterns vote on every document. Besides those below there is a lexicon mined from
+   whatever labels exist, which brings in the corpus's own languages and slang.
 2. A generative label model learns from the vote patterns of the whole corpus how accurate the
    voters are and which of them echo each other, and gives each document a probable label.
 3. A logistic regression learns these labels from the counts of single terms. It weighs each term on
@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import lists, slice_by_slice, slices
+from matchlake.llm.arrays import lists, slices, text_function
 from matchlake.llm.examples import MAX_LABELS, bounded_labels, probability
 from matchlake.llm.label_model import STRONG, UNKNOWN, LabelModel, fit_label_model
 from matchlake.llm.storage import store
-from matchlake.llm.terms import Terms, is_dense, mine_terms
+from matchlake.llm.terms import Terms, is_dense, mine_terms, wider_stems
 
 # Common abusive words, by kind and language. A star stands for any ending.
 LEXICONS = {
@@ -107,17 +107,13 @@ class ToxicityModel:
             sums = np.bincount(rows, values * self.weights[features], len(texts))
             return pa.array(probability(sums + self.intercept))
 
-        return F.arrow_udf(slice_by_slice(scores), "double")(F.make_valid_utf8(text))
+        return text_function(text, scores, "double")
 
 
 def _mined_lexicons(mined: Sequence[tuple[str, float]]) -> dict[str, list[str]]:
-    """One lexicon of sure words and one of sure stems, in which no word can count twice."""
+    """A lexicon of the sure terms, in which no word can count twice."""
     sure = {term for term, margin in mined if margin >= _SURE}
-    stems = {term for term in sure if term.endswith("*")}
-    shortest = (
-        stem for stem in stems if not any(f"{stem[:n]}*" in stems for n in range(len(stem) - 1))
-    )
-    return {"mined_words": sorted(sure - stems), "mined_stems": sorted(shortest)}
+    return {"mined": sorted(term for term in sure if sure.isdisjoint(wider_stems(term)))}
 
 
 def _ballots(documents: DataFrame, voters: Voters) -> DataFrame:
@@ -149,24 +145,27 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 
 
 def _fit_logistic(
-    sample: pa.Table, targets: np.ndarray, penalties: np.ndarray, steps: int = 400
+    sample: pa.Table, targets: np.ndarray, voters: Voters, steps: int = 400
 ) -> tuple[np.ndarray, float]:
     """Ridge logistic regression on soft targets, by accelerated gradient descent."""
-    size, examples = len(penalties), np.arange(len(targets))
+    size, examples = len(voters.feature_names), np.arange(len(targets))
+    # Terms are held near zero, so that a rare one goes by its lexicon. Voters and the intercept are
+    # almost free, and a voter that never votes in the sample keeps a weight against the text.
+    kinds = [len(voters.vocabulary), len(voters.names), 1]
+    priors, penalties = np.repeat([0.0, 4.0, 0.0], kinds), np.repeat([1.0, 0.01, 0.01], kinds)
     # The intercept is one more feature, which every example has.
     rows = np.append(pc.list_parent_indices(sample["features"].combine_chunks()), examples)
     features = np.append(_flat(sample, "features"), np.full(len(targets), size))
     values = np.append(_flat(sample, "values"), np.ones(len(targets)))
-    penalties = np.append(penalties, 0.01)
     # The row sums of the largest possible Hessian make a safe step size for each weight.
     reach = values * np.bincount(rows, values, len(targets))[rows]
     curvature = np.bincount(features, reach, size + 1) / 4 + penalties
 
-    weights = ahead = np.zeros(size + 1)
+    weights = ahead = priors
     for step in range(steps):
         errors = probability(np.bincount(rows, values * ahead[features], len(targets))) - targets
-        gradient = np.bincount(features, values * errors[rows], size + 1) + penalties * ahead
-        previous, weights = weights, ahead - gradient / curvature
+        gradient = np.bincount(features, values * errors[rows], size + 1)
+        previous, weights = weights, ahead - (gradient + penalties * (ahead - priors)) / curvature
         ahead = weights + step / (step + 3) * (weights - previous)
     return weights[:-1], float(weights[-1])
 
@@ -186,7 +185,7 @@ def fit_toxicity_model(
     label model. Votes are counted over all rows, repeated ones included; what reaches this process
     is one row per distinct pattern, at most three to the power of the voters. The classifier is
     fitted on a fixed sample of at most ``max_examples`` documents with their probable labels.
-    Without any document, every text scores one half.
+    Without any document, a text without cues scores one half.
     """
     documents, mined = documents.select("doc_id", F.make_valid_utf8("text").alias("text")), []
     if labels is None:
@@ -210,6 +209,4 @@ def fit_toxicity_model(
     sample = drawn.orderBy("lot").limit(max_examples).toArrow()
     targets = sample["label"].to_numpy()
     targets = np.where(targets == UNKNOWN, label_model.posterior(votes_in(sample)), targets)
-    # A term seen in few documents should go by its lexicon, so only terms are held near zero.
-    penalties = np.repeat([1.0, 0.01], [len(voters.vocabulary), len(voters.names)])
-    return ToxicityModel(voters, label_model, *_fit_logistic(sample, targets, penalties))
+    return ToxicityModel(voters, label_model, *_fit_logistic(sample, targets, voters))
