@@ -7,17 +7,18 @@ only the very last sequence needs padding.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchlake.llm.arrays import blobs, contents, offsets_of
+from matchlake.llm.arrays import blobs, offsets_of, slices
 from matchlake.llm.storage import store
-from matchlake.llm.tokens import ID_TYPE, ChunkEncoder, begins_word, share_tokenizer, token_ids
+from matchlake.llm.tokens import ID_TYPE, ChunkEncoder, begins_word, encode_texts, share_tokenizer
 
 _ID_BYTES = ID_TYPE.itemsize
 _WORDS_PER_CALL = 256
@@ -52,38 +53,46 @@ def _library_encoder(definition: str) -> ChunkEncoder:
     return encode
 
 
-def document_ids(spark: SparkSession, text: Column | str, path: str, end_id: int) -> Column:
-    """A text's ids by the ``tokenizers`` library and then ``end_id``, as little-endian uint32."""
-    ids = token_ids(text, share_tokenizer(spark, path), _library_encoder, packed=True)
-    return F.concat(ids, F.lit(np.array(end_id, ID_TYPE).tobytes()))
-
-
-def _number_within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenize(
+    tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The first pass: each document's ids, and how many precede them in its partition."""
     part, filled = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        offsets = filled + contents(batch["ids"])[1] // _ID_BYTES
-        filled = offsets[-1]
-        added = [np.full(len(batch), part), offsets[:-1], np.diff(offsets)]
-        names = ["doc_id", "ids", "part", "local_start", "doc_tokens"]
-        yield pa.record_batch([*batch.columns, *added], names)
-
-
-def cut_into_pieces(documents: DataFrame, sequence_length: int = 1024) -> DataFrame:
-    """Lay the ``ids`` of all documents (see ``document_ids``) end to end, and cut them up.
+    for documents in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        ids, offsets = encode_texts(documents["text"], tokenizer, _library_encoder)
+        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        yield pa.record_batch(
+            {
+                "doc_id": documents["doc_id"],
+                "ids": blobs(ids, offsets),
+                "part": np.full(len(documents), part),
+                "local_start": filled + offsets[:-1],
+                "doc_tokens": np.diff(offsets),
+            }
+        )
+        filled += len(ids)
+
+
+def pack_into_pieces(
+    documents: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = 1024
+) -> DataFrame:
+    """Lay the ids of all documents end to end, each followed by ``end_id``, and cut them up.
 
-    One row per piece of a document in a sequence: ``doc_id``, ``start`` within the document,
-    ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, and the piece's
-    ``ids``. Documents follow in the order in which the partitions hold them. Every row is packed,
-    whether or not its id is null or repeated; a row with null or empty ``ids`` gives no piece.
+    The ids are those that the ``tokenizers`` library gives with a byte-level BPE file. There is one
+    row per piece of a document in a sequence: ``doc_id``, ``start`` within the document, ``length``,
+    ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, and the piece's ``ids`` as
+    little-endian uint32. Documents follow in the order in which the partitions hold them. Every row
+    is packed, even if its id is null or repeated; an empty text gives just the end id.
 
     The order is fixed on shared storage before any offset is derived from it, so a task that runs
     again cannot move a token. One total per partition is collected and broadcast.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    rows = documents.select(F.col("doc_id").cast("long"), "ids")
+    tokenize = partial(_tokenize, share_tokenizer(documents.sparkSession, tokenizer_path), end_id)
+    rows = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     schema = "doc_id long, ids binary, part long, local_start long, doc_tokens long"
-    rows = store(rows.mapInArrow(_number_within_partition, schema))
+    rows = store(rows.mapInArrow(tokenize, schema))
 
     totals = rows.groupBy("part").sum("doc_tokens").toArrow().sort_by("part")
     starts = pa.table({"part": totals[0], "part_start": offsets_of(totals[1].to_numpy())[:-1]})
@@ -93,7 +102,7 @@ def cut_into_pieces(documents: DataFrame, sequence_length: int = 1024) -> DataFr
     first = F.col("part_start") + F.col("local_start")
     end = first + F.col("doc_tokens")
     sequences = F.sequence(*(F.call_function("div", token, size) for token in (first, end - 1)))
-    pieces = placed.where("doc_tokens > 0").withColumn("sequence_id", F.explode(sequences))
+    pieces = placed.withColumn("sequence_id", F.explode(sequences))
     window_start = F.col("sequence_id") * size
     piece_start = F.greatest(first, window_start)
     start, length = piece_start - first, F.least(end, window_start + size) - piece_start

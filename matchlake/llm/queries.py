@@ -13,7 +13,7 @@ from matchlake.llm.bpe import BytePairCodec
 from matchlake.llm.licenses import NAMES, scan_licenses
 from matchlake.llm.near_duplicates import near_duplicate_classes
 from matchlake.llm.neighbours import build_index, fit_hash_tables, nearest_neighbours
-from matchlake.llm.packing import cut_into_pieces, document_ids
+from matchlake.llm.packing import pack_into_pieces
 from matchlake.llm.quality import QualityModel, fit_quality_model
 from matchlake.llm.storage import read_table, store
 from matchlake.llm.substrings import remove_repeats
@@ -62,8 +62,7 @@ def train_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of 1,024-token sequences, with their ids; each document ends in id 0."""
     path = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    ids = document_ids(documents.sparkSession, "text", path, end_id=0)
-    return cut_into_pieces(documents.select("doc_id", ids.alias("ids")), sequence_length=1024)
+    return pack_into_pieces(documents, path, end_id=0, sequence_length=1024)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

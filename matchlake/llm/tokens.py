@@ -1,16 +1,15 @@
 """Run a tokenizer over a column of texts, encoding each recurring word only once per worker."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import blobs, contents, lists, slices
+from matchlake.llm.arrays import blobs, contents, lists, text_function
 
 ID_TYPE = np.dtype("<u4")
 # Takes the bytes of some chunks of text to the bytes of each one's ids.
@@ -64,11 +63,16 @@ def _recall(chunks: list[bytes], encoder: ChunkEncoder, memory: dict) -> list[by
     return encoded
 
 
-def _encode(texts: pa.Array, encoder: ChunkEncoder, memory: dict) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts, and the offsets of each text's.
+def encode_texts(
+    texts: pa.Array, tokenizer: Broadcast, build_encoder: Callable[[str], ChunkEncoder]
+) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some whole texts, and the offsets of each text's.
 
     Texts are cut into chunks before each space that begins a word, which no token spans.
     """
+    kept = tokenizer.value
+    if "encoder" not in kept:
+        kept["encoder"], kept["memory"] = build_encoder(kept["definition"]), {}
     data, offsets = contents(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (data[:-1] == 0x20) & _IS_SOLID[data[1:]]
@@ -76,25 +80,18 @@ def _encode(texts: pa.Array, encoder: ChunkEncoder, memory: dict) -> tuple[np.nd
     cuts = np.flatnonzero(is_cut)
     chunks = blobs(data, cuts).dictionary_encode()
     distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-    encoded = pa.array(_recall(distinct, encoder, memory), pa.large_binary())
+    encoded = pa.array(_recall(distinct, kept["encoder"], kept["memory"]), pa.large_binary())
     ids, chunk_offsets = contents(encoded.take(chunks.indices))
     return ids.view(ID_TYPE), chunk_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
 
 def token_ids(
-    text: Column | str,
-    tokenizer: Broadcast,
-    build_encoder: Callable[[str], ChunkEncoder],
-    packed: bool = False,
+    text: Column | str, tokenizer: Broadcast, build_encoder: Callable[[str], ChunkEncoder]
 ) -> Column:
-    """The ids of each whole text, as an array or, if ``packed``, as the bytes of ``ID_TYPE``."""
+    """The array of ids of each whole text."""
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kept = tokenizer.value
-        if "encoder" not in kept:
-            kept["encoder"], kept["memory"] = build_encoder(kept["definition"]), {}
-        for part in (texts[part] for texts in batches for part in slices(texts)):
-            ids, offsets = _encode(part, kept["encoder"], kept["memory"])
-            yield blobs(ids, offsets) if packed else lists(ids.astype(np.int32), offsets)
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, offsets = encode_texts(texts, tokenizer, build_encoder)
+        return lists(ids.view(np.int32), offsets)
 
-    return F.arrow_udf(encode, "binary" if packed else "array<int>")(F.make_valid_utf8(text))
+    return text_function(text, encode, "array<int>")
