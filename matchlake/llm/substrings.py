@@ -129,7 +129,7 @@ def _merge(min_words: int, documents: pa.Table, matches: pa.Table) -> pa.Table:
     return pa.table(
         {
             "others": documents["others"],
-            "text": pc.if_else(documents["text"].is_valid(), kept, None),
+            "text": pc.if_else(documents["text"].is_valid().combine_chunks(), kept, None),
             "n_words": words.counts,
             "n_removed": np.bincount(text, ends - starts, len(documents)).astype(np.int64),
             "repeats": lists(repeats, np.searchsorted(text, np.arange(len(documents) + 1))),
