@@ -1,13 +1,12 @@
 """A generative model that turns the votes of noisy, correlated voters into probable labels.
 
 As in data programming (Ratner et al., 2016), the true label is hidden and causes the votes. A vote
-may also depend on that of one other voter; these dependencies form the forest with the most
-conditional mutual information (Chow and Liu, 1968). Two voters that echo each other thus count
-about as much as one. The model is fitted by expectation maximisation on counts of vote patterns,
-so its cost does not depend on the number of documents.
+may also depend on that of one other voter, so that two voters which echo each other count about as
+much as one. The model is fitted by expectation maximisation on counts of vote patterns, and its
+cost does not depend on the number of documents.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -19,6 +18,8 @@ UNKNOWN = -1
 _FIRST_GUESS = np.array([0.01, 0.3, 0.9])
 # Documents added to every count table, by label and vote. They say that a vote points to label 1.
 _PRIOR_VOTES = np.array([[0.98, 0.019, 0.001], [0.8, 0.1, 0.1]])
+_MAX_PASSES = 500
+_NEGLIGIBLE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -32,16 +33,20 @@ class LabelModel:
     parents: np.ndarray
     tables: np.ndarray
     # Per voter, how often label 1 is right when it doesn't abstain.
-    accuracies: np.ndarray
+    accuracies: np.ndarray | None = None
     # Per pair of voters, the mutual information of their votes given the label, in nats.
-    dependence: np.ndarray
+    dependence: np.ndarray | None = None
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of votes."""
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """For each row of votes, its log probability together with label 0 and with label 1."""
         voters = np.arange(votes.shape[1])
         chances = self.tables[voters, :, _parent_votes(votes, self.parents), votes]
-        against, in_favour = np.log(chances).sum(axis=1).T
-        return probability(in_favour - against + np.log(self.prior / (1 - self.prior)))
+        return np.log(chances).sum(axis=1) + np.log([1 - self.prior, self.prior])
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each row of votes."""
+        against, in_favour = self.log_joint(votes).T
+        return probability(in_favour - against)
 
 
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
@@ -72,33 +77,46 @@ def _strongest_forest(gains: np.ndarray) -> np.ndarray:
     return parents
 
 
-def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-    """The likeliest model, given how many documents of each label have each pattern."""
-    total, dependence = weights.sum(), _dependence(votes, weights)
-    # A dependency has to pay for its parameters (the Bayesian information criterion).
-    parents = _strongest_forest(total * dependence - (len(LEVELS) - 1) ** 2 * np.log(total + 2))
+def _fit_forest(
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, parents: np.ndarray
+) -> tuple[float, LabelModel]:
+    """The likeliest model with these dependencies, after its Bayesian information criterion."""
     cast, given = (np.eye(len(LEVELS))[each] for each in (votes, _parent_votes(votes, parents)))
-    tables = np.einsum("pl,pvg,pvc->vlgc", weights, given, cast) + _PRIOR_VOTES[:, None]
+    belief = np.where(labels == UNKNOWN, _FIRST_GUESS[votes.max(axis=1, initial=ABSTAIN)], labels)
+    for _ in range(_MAX_PASSES):
+        weights = np.column_stack([1 - belief, belief]) * counts[:, None]
+        tables = np.einsum("pl,pvg,pvc->vlgc", weights, given, cast) + _PRIOR_VOTES[:, None]
+        prior = (belief @ counts + 1) / (counts.sum() + 2)
+        model = LabelModel(prior, parents, tables / tables.sum(axis=3, keepdims=True))
+        previous, belief = belief, np.where(labels == UNKNOWN, model.posterior(votes), labels)
+        if np.abs(belief - previous) @ counts <= 1e-6 * counts.sum():
+            break
+
+    possible = np.where(labels[:, None] == [1, 0], -np.inf, model.log_joint(votes))
+    price = (len(LEVELS) - 1) ** 2 * np.log(counts.sum() + 2) * (parents != UNKNOWN).sum()
     wrong, right = weights.T @ (votes != ABSTAIN)
-    return LabelModel(
-        prior=(weights[:, 1].sum() + 1) / (total + 2),
-        parents=parents,
-        tables=tables / tables.sum(axis=3, keepdims=True),
-        accuracies=(right + 1) / (right + wrong + 2),
-        dependence=dependence,
-    )
-
-
-def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, passes: int = 100
-) -> LabelModel:
+    estimates = {
+        "accuracies": (right + 1) / (right + wrong + 2),
+        "dependence": _dependence(votes, weights),
+    }
+    return counts @ np.logaddexp(*possible.T) - price, replace(model, **estimates)
+
+
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to distinct rows of ``votes``, each seen on ``counts`` documents.
 
     ``labels`` is ``UNKNOWN`` or the known label of these documents; none need be known.
+
+    Voters may agree because they are right or because they are alike. So forests with more and more
+    of the strongest dependencies (Chow and Liu, 1968) are each fitted afresh, and the best is kept.
+    They are ranked first by plain agreement, then by what the best model so far leaves unexplained.
     """
-    belief = _FIRST_GUESS[votes.max(axis=1, initial=ABSTAIN)]
-    for _ in range(passes):
-        belief = np.where(labels == UNKNOWN, belief, labels)
-        model = _maximise(votes, np.column_stack([1 - belief, belief]) * counts[:, None])
-        belief = model.posterior(votes)
-    return model
+    best = _fit_forest(votes, counts, labels, np.full(votes.shape[1], UNKNOWN))
+    strengths = _dependence(votes, counts[:, None])
+    for _ in range(2):
+        parents = _strongest_forest(strengths - _NEGLIGIBLE)
+        for weakest in strengths[parents != UNKNOWN, parents[parents != UNKNOWN]]:
+            forest = _strongest_forest(strengths - weakest + _NEGLIGIBLE)
+            best = max(best, _fit_forest(votes, counts, labels, forest), key=lambda fit: fit[0])
+        strengths = best[1].dependence
+    return best[1]

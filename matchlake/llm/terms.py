@@ -18,15 +18,14 @@ from matchlake.llm.storage import store
 from matchlake.llm.words import Words
 
 STEM_LENGTHS = range(3, 9)
-# A text is dense in something that it holds twice or more, and at least once per this many words.
-_DENSE_WORDS = 250
 _PUNCTUATION_TO_SPACE = np.arange(256, dtype=np.uint8)
 _PUNCTUATION_TO_SPACE[list(string.punctuation.encode())] = ord(" ")
 _OTHER_PUNCTUATION = "¡«»¿–—‘’‚“”„…‹›、。！，？"
 
 
 def is_dense(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (hits >= 2) & (hits * _DENSE_WORDS >= words)
+    """Whether there are many hits for a text's length: 2 in 320 words, 4 in 1,280, and so on."""
+    return (hits >= 2) & (80 * hits**2 >= words)
 
 
 def wider_stems(term: str) -> list[str]:
