@@ -18,11 +18,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchlake.llm.tokens import share_tokenizer, token_ids
+from matchlake.llm.arrays import lists, text_function
+from matchlake.llm.tokens import encode_texts, share_tokenizer
 
 _NEVER = 2**62
 # Moves the last character of a word to a code point of its own, as the end-of-word suffix implies.
@@ -104,7 +106,6 @@ class _ChunkEncoder:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         self._encode_word = PrefixEncoder(parsed["model"]).encode
-        self._encode_short_word = lru_cache(2**17)(self._encode_word)
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._split = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
@@ -120,7 +121,7 @@ class _ChunkEncoder:
                 ids.append(self._added[part])
                 continue
             for word, _ in self._words(self._normalize(part)):
-                ids += (self._encode_short_word if len(word) < 32 else self._encode_word)(word)
+                ids += self._encode_word(word)
         return array("I", ids).tobytes()
 
     def __call__(self, chunks: list[bytes]) -> list[bytes]:
@@ -142,6 +143,25 @@ def _spellings(definition: str) -> tuple[pa.Array, bytes]:
     return table, b"" if decoder else b" "
 
 
+def _encode(tokenizer: Broadcast, texts: pa.Array) -> pa.Array:
+    ids, offsets = encode_texts(texts, tokenizer, _ChunkEncoder)
+    return lists(ids.view(np.int32), offsets)
+
+
+def _decode(tokenizer: Broadcast, arrays: pa.Array) -> pa.Array:
+    kept = tokenizer.value
+    if "spellings" not in kept:
+        kept["spellings"] = _spellings(kept["definition"])
+    table, separator = kept["spellings"]
+    numbers = arrays.flatten().fill_null(-1).to_numpy()
+    tokens = table.take(np.minimum(numbers.view(np.uint32), len(table) - 1))
+    offsets = arrays.offsets.to_numpy() - arrays.offsets[0].as_py()
+    offsets -= np.searchsorted(np.flatnonzero(tokens.is_null()), offsets).astype(np.int32)
+    known = pa.ListArray.from_arrays(offsets, tokens.drop_null(), mask=arrays.is_null())
+    texts = pc.binary_join(known, pa.scalar(separator)).to_pylist()
+    return pa.array([text and text.decode(errors="replace") for text in texts], pa.string())
+
+
 class BytePairCodec:
     """Column functions for a byte-level BPE file of the ``tokenizers`` library.
 
@@ -154,27 +174,26 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The array of ids of a whole text; a null text has none."""
-        return token_ids(text, self._tokenizer, _ChunkEncoder)
+        return text_function(text, lambda texts: _encode(self._tokenizer, texts), "array<int>")
 
-    def decode(self, ids: Column | str) -> Column:
+    def decode(self, ids: Column) -> Column:
         """The text of an array of ids, as the file's decoder gives it.
 
         A file without a decoder gives the tokens joined by spaces. Null and unknown ids are
         skipped, bytes that are no UTF-8 become U+FFFD, and a null array gives null.
         """
-        tokenizer = self._tokenizer
 
         def decode(arrays: pa.Array) -> pa.Array:
-            kept = tokenizer.value
-            if "spellings" not in kept:
-                kept["spellings"] = _spellings(kept["definition"])
-            table, separator = kept["spellings"]
-            numbers = arrays.flatten().fill_null(-1).to_numpy()
-            tokens = table.take(np.minimum(numbers.astype(np.uint32), len(table) - 1))
-            offsets = arrays.offsets.to_numpy() - arrays.offsets[0].as_py()
-            offsets -= np.searchsorted(np.flatnonzero(tokens.is_null()), offsets).astype(np.int32)
-            known = pa.ListArray.from_arrays(offsets, tokens.drop_null(), mask=arrays.is_null())
-            texts = pc.binary_join(known, pa.scalar(separator)).to_pylist()
-            return pa.array([text and text.decode(errors="replace") for text in texts], pa.string())
-
-        return F.arrow_udf(decode, "string")(ids)
+            return _decode(self._tokenizer, arrays)
+
+        return F.arrow_udf(decode, "string")(ids.try_cast("array<int>"))
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` text, from one Python worker, not two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = _encode(self._tokenizer, texts)
+            decoded = _decode(self._tokenizer, ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return text_function(text, there_and_back, "ids array<int>, decoded string")

@@ -142,11 +142,12 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     codec = BytePairCodec(spark, _tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     documents = read_table(spark, data_dir, "documents")
-    return documents.select("doc_id", codec.encode("text").alias("ids")).select(
+    coded = documents.select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -2,12 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.llm.arrays import SLICE_BYTES
 from matchlake.sources.scratch import scratch_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own.
+
+    Spark's default suits narrow rows. Of documents, a task would hold several times 64 MB at once.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * SLICE_BYTES))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -18,6 +30,7 @@ def store(rows: DataFrame) -> DataFrame:
     told to release them. A job then needs the disk of its largest step, not that of all steps.
     """
     spark = rows.sparkSession
+    use_small_batches(spark)
     path = f"{scratch_folder(spark)}/rows"
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")

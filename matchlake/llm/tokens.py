@@ -1,30 +1,50 @@
 """Run a tokenizer over a column of texts, encoding each recurring word only once per worker."""
 
 import json
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 
-from matchlake.llm.arrays import blobs, contents, lists, text_function
+from matchlake.llm.arrays import blobs, contents
 
 ID_TYPE = np.dtype("<u4")
 # Takes the bytes of some chunks of text to the bytes of each one's ids.
 ChunkEncoder = Callable[[list[bytes]], list[bytes]]
 
-# A worker remembers the ids of this many chunks of up to this many bytes: some 100 MB.
-_REMEMBERED_CHUNKS, _REMEMBERED_BYTES = 600_000, 32
+# A worker remembers the ids of this many chunks of up to this many bytes: some 70 MB.
+_REMEMBERED_CHUNKS, _REMEMBERED_BYTES = 400_000, 32
 # First bytes of the characters that are surely not white space.
 _IS_SOLID = np.zeros(256, bool)
 _IS_SOLID[0x21:0x7F] = _IS_SOLID[0xC3:0xE1] = _IS_SOLID[0xE4:] = True
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where to cut texts into chunks that no token spans.
+
+    That is before a space that begins a word, between a letter and a stop or comma, and after a
+    line feed between a stop and a word. The finer the chunks, the more often they recur.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    # The first byte of a text must not count as following the end of the text before it.
+    is_solid = _IS_SOLID[data] & ~is_cut[:-1]
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & is_solid[1:]
+    stops = np.flatnonzero(is_stop[1:])
+    is_cut[stops[_IS_LETTER[data[stops]]] + 1] = True
+    is_cut[2:-1] |= is_stop[:-2] & (data[1:-1] == ord("\n")) & is_solid[2:]
+    return np.flatnonzero(is_cut)
 
 
 def begins_word(chunk: bytes) -> bool:
     """Whether a chunk is encoded alike whatever text stands before it."""
-    return len(chunk) > 1 and chunk[0] == 0x20 and _IS_SOLID[chunk[1]]
+    return len(chunk) > 1 and chunk[0] == ord(" ") and _IS_SOLID[chunk[1]]
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -38,9 +58,12 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     steps = {step.get("type"): step for step in splitter.get("pretokenizers", [splitter])}
     if definition["model"]["type"] != "BPE" or "ByteLevel" not in steps:
         raise ValueError(f"{path} is not a byte-level BPE tokenizer")
-    strips = any(token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+    spans_chunks = any(
+        token["lstrip"] or token["rstrip"] or len(_cuts(*contents(pa.array([token["content"]])))) > 2
+        for token in definition["added_tokens"]
+    )
     splits = "Split" in steps or steps["ByteLevel"].get("use_regex", True)
-    if strips or not splits or steps["ByteLevel"]["add_prefix_space"]:
+    if spans_chunks or not splits or steps["ByteLevel"]["add_prefix_space"]:
         raise ValueError(f"{path} does not encode the words of a text independently")
     whole_texts = definition | {"truncation": None, "padding": None}
     return spark.sparkContext.broadcast({"definition": json.dumps(whole_texts)})
@@ -66,32 +89,14 @@ def _recall(chunks: list[bytes], encoder: ChunkEncoder, memory: dict) -> list[by
 def encode_texts(
     texts: pa.Array, tokenizer: Broadcast, build_encoder: Callable[[str], ChunkEncoder]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of some whole texts, and the offsets of each text's.
-
-    Texts are cut into chunks before each space that begins a word, which no token spans.
-    """
+    """All ids of some whole texts, and the offsets of each text's."""
     kept = tokenizer.value
     if "encoder" not in kept:
         kept["encoder"], kept["memory"] = build_encoder(kept["definition"]), {}
     data, offsets = contents(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == 0x20) & _IS_SOLID[data[1:]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _cuts(data, offsets)
     chunks = blobs(data, cuts).dictionary_encode()
     distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
     encoded = pa.array(_recall(distinct, kept["encoder"], kept["memory"]), pa.large_binary())
     ids, chunk_offsets = contents(encoded.take(chunks.indices))
     return ids.view(ID_TYPE), chunk_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
-
-
-def token_ids(
-    text: Column | str, tokenizer: Broadcast, build_encoder: Callable[[str], ChunkEncoder]
-) -> Column:
-    """The array of ids of each whole text."""
-
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = encode_texts(texts, tokenizer, build_encoder)
-        return lists(ids.view(np.int32), offsets)
-
-    return text_function(text, encode, "array<int>")
