@@ -47,9 +47,9 @@ def _fit_classifier(training: DataFrame) -> Column:
     return F.greatest(*scores)["position"]
 
 
-def _predict_fold(profiles: DataFrame, fold: int) -> DataFrame:
-    """Predict the players of one fold from the labelled players of all other folds."""
-    held_out = F.col("fold") == fold
+def _predict_fold(profiles: DataFrame, fold: int | None) -> DataFrame:
+    """Predict the players of one fold, or the unlabelled ones, from all other labelled players."""
+    held_out = F.col("fold").eqNullSafe(fold)
     predicted = _fit_classifier(profiles.where(~held_out).dropna(subset="known_position"))
     return profiles.where(held_out).select(
         "player_name", "known_position", predicted.alias("predicted_position")
@@ -62,15 +62,14 @@ def predicted_positions(players: DataFrame, dimension: DataFrame) -> DataFrame:
     labelled = labels.join(players.select("player_name").distinct(), "player_name")
     # Dealing in order of position gives each fold its share of every position.
     dealt = numbered(labelled, [], ["known_position", "player_name"])
-    ticket = F.coalesce(dealt["position"], F.xxhash64("player_name"))
     weight = F.greatest("games", F.lit(1))
     profiles = materialize(
         players.groupBy("player_name")
         .agg(*(weighted_mean(F.col(name), weight).alias(name) for name in _MEASURES))
         .join(dealt, "player_name", "left")
-        .withColumn("fold", F.pmod(ticket, F.lit(_FOLDS)))
+        .withColumn("fold", F.col("position") % _FOLDS)
     )
-    folds = [partial(_predict_fold, profiles, fold) for fold in range(_FOLDS)]
+    folds = [partial(_predict_fold, profiles, fold) for fold in (*range(_FOLDS), None)]
     return reduce(DataFrame.union, side_by_side(players.sparkSession, *folds))
 
 

@@ -13,6 +13,7 @@ from matchlake.ml.positions import player_position_model, predicted_positions
 from matchlake.ml.styles import STYLE_MEASURES, player_style_clusters
 from matchlake.ml.wins import draft_win_model
 from matchlake.models.relations import Relations
+from matchlake.plans.loads import load_games, load_player_games
 from tests.league import CHAMPIONS, invent_league
 from tests.support import assert_close, by_definition, match, rows, team_row
 
@@ -118,6 +119,13 @@ def test_a_player_never_learns_from_their_own_label(spark, deliver, labels, expe
     assert [row[2] for row in rows(predictions)] == expected
 
 
+def test_unlabelled_players_learn_from_every_label(spark, deliver):
+    data = deliver(raw_players=[{"name": f"Player {number}"} for number in range(31)])
+    dimension = spark.createDataFrame([("Player 0", "TOP")], "player_name string, position string")
+    predictions = predicted_positions(Relations(Lake(spark, data)).players, dimension)
+    assert [row[2] for row in rows(predictions)] == [None] + ["TOP"] * 30
+
+
 def test_styles_are_tight_settled_and_repeatable(spark, league, deliver, warehouse):
     key = ("player_name", "player_id", "season", "split")
     summaries = rows(by_definition(league, "load_players"), *key, "games", *STYLE_MEASURES)
@@ -171,8 +179,7 @@ def test_suggestions_are_new_to_the_player_and_ordered(spark, league, warehouse)
     )[0]["players"] == len(suggested)
 
 
-@pytest.mark.parametrize("champions_per_model", [1_000, 12], ids=["one model", "several"])
-def test_the_first_suggestion_is_the_champion_held_out_of_a_pool(spark, champions_per_model):
+def test_the_first_suggestion_is_the_champion_held_out_of_a_pool(spark):
     held_out = {
         f"{taste}{number}": f"{taste}{number % 6}" for taste in "abcd" for number in range(12)
     }
@@ -184,10 +191,33 @@ def test_the_first_suggestion_is_the_champion_held_out_of_a_pool(spark, champion
     ]
     history += [("Plays all", champion, 1) for champion in set(held_out.values())]
     frame = spark.createDataFrame(history, "player_name string, champion string, games bigint")
-    suggestions = suggest_champions(frame, 10, champions_per_model)
+    suggestions = suggest_champions(frame, 10)
     assert dict(rows(suggestions.where("place = 1"), "player_name", "champion")) == held_out
 
 
+def test_the_rarest_of_very_many_champions_is_related_to_the_most_popular(spark):
+    history = [(f"Fan {n}", f"Champion {n // 3}", 1) for n in range(3 * 1_100)]
+    history += [("Ana", "Champion 0", 10), ("Bo", "Champion 0", 1), ("Bo", "Rarest", 1)]
+    frame = spark.createDataFrame(history, "player_name string, champion string, games bigint")
+    assert [row[1:] for row in rows(suggest_champions(frame, 10))] == [
+        (1, "Rarest", pytest.approx(1 / 5**0.5)),
+        *((place, f"Champion {n}", 0.0) for place, n in enumerate((1, 10, 100, 1000), 2)),
+    ]
+
+
+def test_the_models_reach_their_bars_on_the_largest_sample(spark, test_data, warehouse):
+    data = str(test_data / "sf0.1")
+    for job in (load_games, load_player_games, champion_recommendations, draft_win_model):
+        job(spark, data, warehouse_dir=warehouse)
+    [suggestions] = report(spark, data, warehouse, "champion_recommendations")
+    assert suggestions["hits"] >= 3 * suggestions["hits_by_chance"] > 0
+    assert report(spark, data, warehouse, "draft_win_model")[0]["log_loss"] < 0.68
+    positions = rows(player_position_model(spark, data, warehouse_dir=warehouse))
+    assert np.mean([known == predicted for _, known, predicted in positions if known]) >= 0.75
+    distances = rows(player_style_clusters(spark, data, warehouse_dir=warehouse), "distance")
+    assert np.square(distances).mean() <= 0.35 * len(STYLE_MEASURES)
+
+
 def test_a_champions_closest_vector_usually_has_the_same_role(spark, league):
     vectors = {row[0]: row for row in rows(champion_vectors(spark, league))}
     assert vectors.keys() == ROLE_OF.keys()
