@@ -1,36 +1,30 @@
 """Team ratings. Both kinds first reduce the games to one row per team and opponent."""
 
-from collections.abc import Iterator, Sequence
-from datetime import date
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.lake import Lake
-from matchlake.ml.vectors import sparse_vector
 from matchlake.models.relations import Relations
-from matchlake.operators.sequences import numbered
-from matchlake.sources.scratch import materialize, materialize_and_count
+from matchlake.operators.joins import join_skewed
+from matchlake.sources.scratch import materialize, materialize_and_measure
 
 _INITIAL_RATING = 1500.0
 _RATING_SCALE = 400
 _K_FACTOR = 32
 # Beyond this many games in a quarter, each moves the rating less.
 _UNDAMPED_GAMES = 10
-# Small quarters are rated several to a Spark job. A large one is rated alone, from stored ratings,
-# which lets adaptive execution split the join on a very busy team.
+# The ratings are stored, which cuts their lineage, after this many quarters.
 _QUARTERS_PER_JOB = 4
-_PAIRINGS_PER_JOB = 1_000_000
 
 # Every team also wins and loses this often against an imaginary team of strength 1.
 _IMAGINARY_WINS = 5
 _STRENGTH_TOLERANCE = 0.002
-# MLlib broadcasts one coefficient per team, which is 40 MB at this many.
-_MAX_TEAMS_FOR_MLLIB = 5_000_000
+# A Newton step is solved for until its squared residual has shrunk to this share.
+_INNER_TOLERANCE = 0.003
+# No strength changes by more than a factor of e to this power in one step.
+_LONGEST_STEP = 1.5
 
 
 def _pairings(team_facts: DataFrame, *period: str) -> DataFrame:
@@ -39,17 +33,19 @@ def _pairings(team_facts: DataFrame, *period: str) -> DataFrame:
     )
 
 
-def _rate_quarter(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
+def rate_quarter(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
     """Update every team's ``rating`` by one quarter's pairings, and extend its ``history``.
 
-    The ratings are read once, so a plan over several quarters grows only in proportion to them.
+    The pairings must also hold a row without opponent for every team. That keeps idle teams through
+    an inner join, which unlike an outer one can be split on a very busy team. The ratings are read
+    once, so a plan over several quarters grows only in proportion to them.
     """
     # A pairing has two rows, one for each of its teams.
     both_ratings = "sum(rating) OVER (PARTITION BY least(team, opponent), greatest(team, opponent))"
     expected = f"games / (1 + pow(10, ({both_ratings} - 2 * rating) / {_RATING_SCALE}))"
     change = f"{_K_FACTOR} * least(1, {_UNDAMPED_GAMES} / sum(games)) * sum(wins - expected)"
     return (
-        ratings.join(pairings, "team", "left")
+        join_skewed(pairings, ratings, ["team"])
         .selectExpr("*", f"{expected} AS expected")
         .groupBy("team", "history")
         .agg(
@@ -66,18 +62,6 @@ def _rate_quarter(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
     )
 
 
-def _in_jobs(sizes: Sequence[tuple[date, int]]) -> Iterator[list[date]]:
-    """Cut quarters, given in order with their numbers of pairings, into consecutive groups."""
-    quarters, load = [], 0
-    for quarter, size in sizes:
-        if quarters and (len(quarters) == _QUARTERS_PER_JOB or load + size > _PAIRINGS_PER_JOB):
-            yield quarters
-            quarters, load = [], 0
-        quarters.append(quarter)
-        load += size
-    yield quarters
-
-
 def elo_ratings(team_facts: DataFrame) -> DataFrame:
     """Each team's Elo rating after every quarter in which it played.
 
@@ -94,13 +78,16 @@ def elo_ratings(team_facts: DataFrame) -> DataFrame:
     no_history = F.array().cast(
         "array<struct<quarter_start:date,games:bigint,wins:bigint,rating:double>>"
     )
-    ratings = pairings.select("team").distinct().withColumn("rating", F.lit(_INITIAL_RATING))
-    histories = []
+    teams = materialize(pairings.select("team").distinct())
     # The calendar bounds this list: there is one row per quarter.
-    for quarters in _in_jobs(sorted(pairings.groupBy("quarter_start").count().collect())):
+    quarters = sorted(row[0] for row in pairings.select("quarter_start").distinct().collect())
+    ratings = teams.withColumns({"rating": F.lit(_INITIAL_RATING), "history": no_history})
+    histories = [ratings]
+    for start in range(0, len(quarters), _QUARTERS_PER_JOB):
         ratings = ratings.withColumn("history", no_history)
-        for quarter in quarters:
-            ratings = _rate_quarter(ratings, pairings.where(F.col("quarter_start") == quarter))
+        for quarter in quarters[start : start + _QUARTERS_PER_JOB]:
+            played = pairings.where(F.col("quarter_start") == quarter)
+            ratings = rate_quarter(ratings, played.unionByName(teams, allowMissingColumns=True))
         ratings = materialize(ratings)
         histories.append(ratings)
     return (
@@ -115,73 +102,99 @@ def team_elo_ratings(spark: SparkSession, data_dir: str, **options) -> DataFrame
     return elo_ratings(Relations(Lake(spark, data_dir, **options)).team_game_facts)
 
 
-def _fitted_by_regression(teams: DataFrame, team_count: int, pairings: DataFrame) -> DataFrame:
-    """Add a ``strength`` from a logistic regression whose coefficients are its logarithms."""
-    indexed = numbered(teams, [], ["team"]).withColumn("index", (F.col("position") - 1).cast("int"))
-    indices = indexed.select("team", "index")
-    own, other = F.col("index"), F.col("other_index")
-    sign = F.signum(other - own)
-    difference = sparse_vector(team_count, F.sort_array(F.array(own, other)), F.array(sign, -sign))
-    victories = (
-        pairings.where(F.col("wins") > 0)
-        .join(indices, "team")
-        .join(indices.toDF("opponent", "other_index"), "opponent")
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _with_sums(teams: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Add to each team's row the sums of its amounts, in one shuffle."""
+    both = teams.unionByName(amounts, allowMissingColumns=True)
+    return both.groupBy("team").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
+
+
+def _linearised(teams: DataFrame, pairings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The likelihood's slope and curvature around the teams' ``level``, their log strengths.
+
+    Teams get their ``surplus`` of actual over expected wins and their ``stiffness``, the variance
+    of their wins. The second result has each pairing's share of that variance as ``coupling``.
+    """
+    levels = teams.select("team", "level")
+    chance = _chance(F.col("level") - F.col("other_level"))
+    couplings = materialize(
+        join_skewed(pairings, levels, ["team"])
+        .transform(join_skewed, levels.toDF("opponent", "other_level"), ["opponent"])
         .select(
-            difference.alias("features"), F.lit(1.0).alias("label"), F.col("wins").alias("weight")
+            "team",
+            (F.col("wins") - F.col("games") * chance).alias("surplus"),
+            (F.col("games") * chance * (1 - chance)).alias("stiffness"),
+            "opponent",
         )
     )
-    alone = sparse_vector(team_count, F.array(own), F.lit([1.0]))
-    imaginary = indexed.select(alone, F.explode(F.lit([0.0, 1.0])), F.lit(_IMAGINARY_WINS))
-    regression = LogisticRegression(weightCol="weight", fitIntercept=False, maxIter=500, tol=1e-10)
-    logarithms = regression.fit(materialize(victories.union(imaginary))).coefficients.toArray()
-    fitted = pa.table({"index": np.arange(team_count), "strength": np.exp(logarithms)})
-    return indexed.join(teams.sparkSession.createDataFrame(fitted), "index").select(
-        *teams.columns, "strength"
-    )
+    chance = _chance(F.col("level"))
+    imaginary = {
+        "surplus": _IMAGINARY_WINS * (1 - 2 * chance),
+        "stiffness": 2 * _IMAGINARY_WINS * chance * (1 - chance),
+    }
+    sums = _with_sums(levels.withColumns(imaginary), couplings.drop("opponent"))
+    return sums, couplings.select("team", "opponent", F.col("stiffness").alias("coupling"))
 
 
-def _with_expected_wins(teams: DataFrame, pairings: DataFrame) -> DataFrame:
-    """Add the wins that the present strengths make ``expected``, imaginary games included."""
-    strengths, own = teams.select("team", "strength"), F.col("strength")
-    real = (
-        pairings.join(strengths, "team")
-        .join(strengths.toDF("opponent", "other_strength"), "opponent")
-        .groupBy("team")
-        .agg(F.sum(F.col("games") * own / (own + F.col("other_strength"))).alias("expected"))
-    )
-    imaginary = 2 * _IMAGINARY_WINS * own / (own + 1)
-    return teams.join(real, "team").withColumn("expected", F.col("expected") + imaginary)
+def _newton_step(teams: DataFrame, couplings: DataFrame) -> DataFrame:
+    """The ``level`` of each team after one Newton step, found by conjugate gradients.
 
+    In the form of Chronopoulos and Gear (1989), an iteration is one join and one aggregation, and
+    its two inner products come with the write.
+    """
+    teams = teams.withColumns(dict.fromkeys(("step", "direction", "effect"), F.lit(0.0)))
+    # The move that would cancel a team's surplus if no other moved, and what it cancels if all do.
+    move = F.col("surplus") / F.col("stiffness")
+    effect = F.col("surplus") - F.col("pull")
+    norms, length = [], 1.0
+    while True:
+        moves = teams.select(F.col("team").alias("opponent"), move.alias("move"))
+        pulls = join_skewed(couplings, moves, ["opponent"]).selectExpr("team", "coupling * move pull")
+        teams, (norm, curvature) = materialize_and_measure(
+            _with_sums(teams, pulls), F.sum(F.col("surplus") * move), F.sum(effect * move)
+        )
+        kept = norm / norms[-1] if norms else 0.0
+        length = norm and norm / (curvature - kept * norm / length)
+        norms.append(norm)
+        teams = teams.withColumns(
+            {
+                "direction": move + kept * F.col("direction"),
+                "effect": effect + kept * F.col("effect"),
+            }
+        ).withColumns(
+            {
+                "step": F.col("step") + length * F.col("direction"),
+                "surplus": F.col("surplus") - length * F.col("effect"),
+            }
+        )
+        if norm <= _INNER_TOLERANCE * norms[0]:
+            step = F.least(F.greatest("step", F.lit(-_LONGEST_STEP)), F.lit(_LONGEST_STEP))
+            return teams.select("team", (F.col("level") + step).alias("level"))
+        teams = teams.drop("pull")
 
-def strength_ratings(
-    team_facts: DataFrame, max_teams_for_mllib: int = _MAX_TEAMS_FOR_MLLIB
-) -> DataFrame:
+
+def strength_ratings(team_facts: DataFrame) -> DataFrame:
     """Bradley-Terry strengths: a team of strength a beats one of strength b in a of a + b games.
 
-    Minorise-maximise steps (Hunter, 2004), which are plain joins, run until expected and actual
-    wins agree. If the teams are few enough for MLlib, a regression provides the starting point,
-    and the first step then usually just confirms it.
+    Newton's method runs until expected and actual wins agree. All of it is joins and aggregations;
+    only a few sums per pass leave the executors.
     """
     pairings = materialize(_pairings(team_facts))
-    teams, team_count = materialize_and_count(
-        pairings.groupBy("team").agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
-    )
-    if 0 < team_count <= max_teams_for_mllib:
-        teams = materialize(_fitted_by_regression(teams, team_count, pairings))
-    else:
-        teams = teams.withColumn("strength", F.lit(1.0))
-
-    strength, expected, actual = (
-        F.col("strength"), F.col("expected"), F.col("wins") + _IMAGINARY_WINS
-    )
+    totals = pairings.groupBy("team").agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
     # Only the imaginary games hold a whole league in place. Measured against their pull, the
     # largest surplus of wins bounds the relative error of every strength.
-    error = F.abs(actual - expected) / (2 * _IMAGINARY_WINS * strength / (strength + 1) ** 2)
+    chance = _chance(F.col("level"))
+    error = F.abs("surplus") / (2 * _IMAGINARY_WINS * chance * (1 - chance))
+    teams = totals.select("team", F.lit(0.0).alias("level"))
     while True:
-        teams = materialize(_with_expected_wins(teams, pairings))
-        if teams.where(error > _STRENGTH_TOLERANCE).isEmpty():
-            return teams.drop("expected")
-        teams = teams.withColumn("strength", strength * actual / expected).drop("expected")
+        teams, couplings = _linearised(teams, pairings)
+        teams, (largest_error,) = materialize_and_measure(teams, F.max(error))
+        if (largest_error or 0) <= _STRENGTH_TOLERANCE:
+            return totals.join(teams.select("team", F.exp("level").alias("strength")), "team")
+        teams = _newton_step(teams, couplings)
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str, **options) -> DataFrame:

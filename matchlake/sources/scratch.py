@@ -2,7 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.sources.files import Location
@@ -31,10 +31,20 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(
+    rows: DataFrame, *aggregates: Column, partition_by: str | None = None
+) -> tuple[DataFrame, list]:
+    """Like ``materialize``, and compute some aggregates of all rows in the same pass."""
+    written = Observation()
+    named = {f"value_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    observed = rows.observe(written, *(aggregate.alias(name) for name, aggregate in named.items()))
+    stored = materialize(observed, partition_by)
+    return stored, [written.get[name] for name in named]
+
+
 def materialize_and_count(
     rows: DataFrame, partition_by: str | None = None
 ) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows in the same pass."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), partition_by)
-    return stored, written.get["rows"]
+    stored, (row_count,) = materialize_and_measure(rows, F.count("*"), partition_by=partition_by)
+    return stored, row_count

@@ -46,9 +46,10 @@ def test_strengths_are_within_one_percent_of_the_most_likely(spark, league):
     assert found == pytest.approx(most_likely_strengths(games), rel=0.01)
 
 
-def test_strengths_without_mllib_are_finite_for_unbeaten_and_winless_teams(spark):
+def test_strengths_are_finite_for_unbeaten_and_winless_teams(spark):
     victories = (
-        [("Unbeaten", "Middling")] * 2 + [("Middling", "Winless"), ("Far", "Away"), ("Away", "Far")]
+        [("Unbeaten", "Middling")] * 300
+        + [("Middling", "Winless"), ("Far", "Away"), ("Away", "Far")]
     )
     games = [
         row
@@ -56,5 +57,5 @@ def test_strengths_without_mllib_are_finite_for_unbeaten_and_winless_teams(spark
         for row in ((winner, loser, True), (loser, winner, False))
     ]
     facts = spark.createDataFrame(games, "team string, opponent string, win boolean")
-    found = dict(rows(strength_ratings(facts, max_teams_for_mllib=0), "team", "strength"))
+    found = dict(rows(strength_ratings(facts), "team", "strength"))
     assert found == pytest.approx(most_likely_strengths(games), rel=0.01)
