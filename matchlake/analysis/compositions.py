@@ -15,6 +15,7 @@ from matchlake.lake import Lake
 from matchlake.models.drafts import drafted_champions, team_drafts
 from matchlake.models.facts import decided_games
 from matchlake.models.relations import Relations
+from matchlake.operators.joins import join_skewed
 from matchlake.sources.scratch import materialize, materialize_and_count
 
 # A set is frequent if this many drafts hold it, and at least one in so many of all drafts.
@@ -109,37 +110,45 @@ def champion_counter_pairs(spark: SparkSession, data_dir: str, **options) -> Dat
 def frequent_sets(games: DataFrame) -> DataFrame:
     """Every set of two or more champions that is drafted often, with its drafts and wins.
 
-    Sets grow by one champion per pass, and only frequent ones grow further (Agrawal and Srikant,
-    1994). So an overlong pick list costs its frequent subsets, not all of its subsets.
+    Sets grow by one champion per pass, starting from single ones, and only frequent sets grow
+    further (Agrawal and Srikant, 1994). So an overlong pick list costs its frequent subsets, and
+    its rare champions are gone before any pair is formed.
     """
-    drafts, total = materialize_and_count(team_drafts(games))
+    drafts, total = materialize_and_count(
+        team_drafts(games).withColumn("draft", F.monotonically_increasing_id())
+    )
     threshold = max(_MIN_DRAFTS, math.ceil(total / _ONE_DRAFT_IN))
 
-    # An occurrence is a set within one draft, with the draft's later champions that may extend it.
-    occurrences = drafts.select("*", F.posexplode("champions").alias("index", "next")).select(
-        F.array("next").alias("members"), _after("champions", "index").alias("later"), "win"
-    )
+    # An occurrence is a set within one draft: its last champion, and the earlier ones as its stem.
+    no_stem = F.array().cast("array<string>").alias("stem")
+    occurrences = drafts.select("draft", "win", no_stem, F.explode("champions").alias("last"))
     levels = []
     while True:
-        grown = occurrences.select("*", F.posexplode("later").alias("index", "next")).select(
-            F.concat("members", F.array("next")).alias("members"),
-            _after("later", "index").alias("later"),
-            "win",
-        )
         frequent, found = materialize_and_count(
-            grown.groupBy("members")
+            occurrences.groupBy("stem", "last")
             .agg(F.count("*").alias("drafts"), F.count_if("win").alias("wins"))
             .where(F.col("drafts") >= threshold)
         )
         levels.append(frequent)
         # A frequent set of the next size needs that many frequent subsets of this size.
-        if found < len(levels) + 2:
+        if found <= len(levels):
             break
-        occurrences = materialize(
-            grown.where(F.size("later") > 0).join(frequent, "members", "semi")
+        # Two frequent sets with the same stem make a candidate of the next size.
+        siblings = materialize(
+            join_skewed(occurrences, frequent, ["stem", "last"], "semi")
+            .groupBy("draft", "win", "stem")
+            .agg(F.sort_array(F.collect_list("last")).alias("ends"))
+            .where(F.size("ends") > 1)
+        )
+        occurrences = siblings.select("*", F.posexplode("ends").alias("index", "end")).select(
+            "draft",
+            "win",
+            F.array_append("stem", F.col("end")).alias("stem"),
+            F.explode(_after("ends", "index")).alias("last"),
         )
 
-    return reduce(DataFrame.union, levels).select(
+    sets = reduce(DataFrame.union, levels).where(F.size("stem") > 0)
+    return sets.withColumn("members", F.array_append("stem", F.col("last"))).select(
         F.array_join("members", " + ").alias("champions"),
         F.size("members").alias("set_size"),
         "drafts",

@@ -4,76 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.lake import Lake
-from matchlake.models.facts import TEAM_GAME, lineups
+from matchlake.models.facts import TEAM_GAME
 from matchlake.models.relations import Relations
 from matchlake.operators.components import connected_components
-from matchlake.operators.joins import join_skewed
+from matchlake.operators.joins import join_skewed, large
 from matchlake.sources.scratch import materialize
 
-# A lineup up to this size is expanded into pairs. A larger one, which only broken data produces,
-# is a crowd: its members are counted without listing their pairs.
-_MAX_LINEUP = 10
+# A lineup is cut into blocks of about this many players. Only broken data needs more than one.
+_PLAYERS_PER_BLOCK = 32
 
 
-def _teammates_with_crowds(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Exact numbers of teammates, given ordinary pairs and the lines of the crowds.
+def _block_pairs(player_facts: DataFrame) -> DataFrame:
+    """The distinct pairs of blocks, ``players`` and ``others``, that stood in one lineup.
 
-    Players who are in just the same crowds form a circle. Through the crowds each of them knows
-    the members of all circles that share one, so circles are compared instead of players.
+    A lineup that played many games is left once, and a huge one is spread over many tasks.
     """
-    fingerprint = [
-        F.sum(F.xxhash64(F.lit(seed), *TEAM_GAME).cast("decimal(20,0)")) for seed in (1, 2)
-    ]
-    circles = materialize(crowds.groupBy("player_name").agg(F.array(*fingerprint).alias("circle")))
-    attendance = crowds.join(circles, "player_name").select(*TEAM_GAME, "circle").distinct()
-    acquainted = materialize(
-        attendance.join(attendance.withColumnRenamed("circle", "other_circle"), TEAM_GAME)
-        .select("circle", "other_circle")
-        .distinct()
-    )
-    sizes = circles.groupBy(F.col("circle").alias("other_circle")).count()
-    reach = (
-        acquainted.join(sizes, "other_circle").groupBy("circle").agg(F.sum("count").alias("reach"))
-    )
-    through_crowds = join_skewed(circles, reach, ["circle"]).select(
-        "player_name", F.col("reach") - 1
-    )
-    elsewhere = (
-        pairs.join(circles, "player_name", "left")
-        .join(circles.toDF("teammate", "other_circle"), "teammate", "left")
-        .join(acquainted, ["circle", "other_circle"], "anti")
-        .select("player_name", F.lit(1).alias("teammates"))
-    )
-    return (
-        elsewhere.union(through_crowds)
-        .groupBy("player_name")
-        .agg(F.sum("teammates").alias("teammates"))
+    lines = materialize(player_facts.select(*TEAM_GAME, "player_name"))
+    sizes = lines.groupBy(*TEAM_GAME).agg(F.ceil(F.count("*") / _PLAYERS_PER_BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("player_name"), "blocks").alias("block")
+    blocks = materialize(
+        join_skewed(lines, large(sizes), TEAM_GAME)
+        .groupBy(*TEAM_GAME, "blocks", block)
+        .agg(F.sort_array(F.collect_list("player_name")).alias("players"))
     )
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    others = blocks.select(*TEAM_GAME, "block", F.col("players").alias("others"))
+    paired = blocks.withColumn("block", every_block).join(large(others), [*TEAM_GAME, "block"])
+    return paired.select("players", "others").distinct()
 
 
 def scenes(player_facts: DataFrame) -> DataFrame:
     """Each player's group of players connected by chains of teammates, and direct teammates."""
-    crowded = F.size("players") > _MAX_LINEUP
-    # Most lineups play many games; only crowds need to remember which game they are.
-    fielded = materialize(
-        lineups(player_facts, _MAX_LINEUP)
-        .select("players", *(F.when(crowded, F.col(name)).alias(name) for name in TEAM_GAME))
-        .distinct()
-    ).withColumn("anchor", F.get("players", 0))
-    members = fielded.where(~crowded).withColumn("player_name", F.explode("players"))
-    others = F.array_remove("players", F.col("player_name"))
-    pairs = members.select("player_name", F.explode(others).alias("teammate")).distinct()
-    # One link to the lineup's first player connects a member as well as links to all would.
-    links = members.select("player_name", "anchor")
-
-    if fielded.where(crowded).isEmpty():
-        teammates = pairs.groupBy("player_name").agg(F.count("*").alias("teammates"))
-    else:
-        crowds = materialize(
-            player_facts.join(fielded.where(crowded), TEAM_GAME).select(*TEAM_GAME, *links.columns)
-        )
-        teammates = _teammates_with_crowds(pairs, crowds)
-        links = links.union(crowds.select(*links.columns))
+    members = materialize(_block_pairs(player_facts)).withColumn("player_name", F.explode("players"))
+    teammates = (
+        members.select("player_name", F.explode("others").alias("teammate"))
+        .groupBy("player_name")
+        .agg((F.count_distinct("teammate") - 1).alias("teammates"))
+    )
+    # One link to a block's first player connects a member as well as links to all would.
+    links = members.select("player_name", F.get("others", 0).alias("anchor"))
 
     grouped = (
         links.select("player_name")
@@ -84,9 +53,8 @@ def scenes(player_facts: DataFrame) -> DataFrame:
     sizes = grouped.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return (
         join_skewed(grouped, sizes, ["group_name"])
-        .join(teammates, "player_name", "left")
+        .join(teammates, "player_name")
         .select("player_name", "group_name", "group_size", "teammates")
-        .fillna({"teammates": 0})
     )
 
 

@@ -82,7 +82,7 @@ def test_similar_players_are_exact_in_a_small_league(spark, league):
     assert_close(rows(approx_similar_players(spark, league)), expected)
 
 
-@pytest.mark.parametrize("crowd_size", [5, 40], ids=["ordinary", "crowded"])
+@pytest.mark.parametrize("crowd_size", [5, 80], ids=["ordinary", "crowded"])
 def test_teammate_groups(spark, deliver, many_partitions, crowd_size):
     rng = random.Random(9)
     names = [f"{rng.choice('aZé战')}{number}" for number in range(120)]
@@ -139,7 +139,7 @@ def test_identity_groups(spark, deliver):
 
 
 def test_an_overlong_pick_list_does_not_explode_the_search_for_sets(spark, deliver):
-    overlong = ["A", "B", "C", *(f"Rare {number}" for number in range(60))]
+    overlong = ["A", "B", "C", *(f"Rare {number}" for number in range(20_000))]
     drafts = [overlong, overlong, ["C", "B", "A", "A"], ["A", "B", "No ban"]]
     games = [
         team_row(game, "Owls", "WIN" if game else "LOSS", picks)
