@@ -4,13 +4,14 @@ Every reader checks the form of the text before casting it, so results are the s
 on and off.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchlake.domain import MISSING
 
-# At most 38 digits before the point, so that the value is finite as a float.
-_STRICT_DECIMAL = r"-?0*[0-9]{1,38}(?:\.[0-9]*)?\n?"
+_STRICT_DECIMAL = r"-?[0-9]++(?:\.[0-9]*)?\n?"
 _ANY_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -50,8 +51,9 @@ def unsigned_long(text: Column) -> Column:
 
 
 def strict_decimal(text: Column, data_type: str = "float") -> Column:
-    """A plain decimal such as ``-3.5`` or ``5.``, but not ``.5``, ``+1`` or ``1e3``."""
-    return _cast_if(text, _STRICT_DECIMAL, data_type)
+    """A plain decimal such as ``-3.5`` or ``5.`` that fits; not ``.5``, ``+1`` or ``1e3``."""
+    number = text.try_cast(data_type)
+    return F.when(matches_whole(text, _STRICT_DECIMAL) & (F.abs(number) < math.inf), number)
 
 
 def percent(text: Column) -> Column:
@@ -129,9 +131,13 @@ def best_of(score: Column) -> Column:
 
 
 def kda_counts(text: Column) -> Column:
-    """``2/8/4`` as an array of kills, deaths and assists; three zeros for any other text."""
-    number = r"\s*[+-]?[0-9]{1,18}\s*"
+    """``2/8/4`` as kills, deaths and assists; three zeros for any other text.
+
+    The counts stay text, of any length, without plus signs and leading zeros.
+    """
+    number = r"\s*[+-]?[0-9]++\s*"
+    plain = F.regexp_replace(text, r"-(?=0++(?![0-9]))|(?<![0-9])0+(?=[0-9])", "")
     return F.when(
         matches_whole(text, f"(?U){number}/{number}/{number}"),
-        F.regexp_extract_all(text, F.lit("-?[0-9]+"), 0).cast("array<bigint>"),
-    ).otherwise(F.lit([0, 0, 0]))
+        F.regexp_extract_all(plain, F.lit("-?[0-9]+"), 0),
+    ).otherwise(F.lit(["0", "0", "0"]))

@@ -1,9 +1,12 @@
 """Labels that divide stored tables into folders.
 
-A label is safe in a path, never null, and drawn from a bounded set however dirty the data is. Days
-and weeks are those of UTC, whatever the session's time zone.
+A label is safe in a path and never null, and their number does not grow with the games. Days and
+weeks are those of UTC, whatever the session's time zone.
 """
 
+import hashlib
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from matchlake.functions.cells import matches_whole, unsigned_long
 from matchlake.functions.text import game_id, or_text
 
 _UNKNOWN = "unknown"
+_PLAIN_SEASON = "S[0-9]{1,4}"
 _SECONDS_PER_DAY = 86_400
 _GAMES_PER_BLOCK = 10_000
 _GAME_BLOCKS = 16_384
@@ -37,14 +41,20 @@ def year_label(day: Column) -> Column:
 
 
 def season_label(season: Column) -> Column:
-    """The season itself, with one label for null and one for all text that names no season."""
+    """The season itself. Null has a label of its own, and so has each text that names no season."""
     return (
         F.when(season.isNull(), _UNKNOWN)
-        .when(matches_whole(season, "S[0-9]{1,4}"), season)
-        .otherwise("other")
+        .when(matches_whole(season, _PLAIN_SEASON), season)
+        .otherwise(F.md5(season))
     )
 
 
+def label_of_season(season: str) -> str:
+    """The ``season_label`` of one season, to read its folder by."""
+    is_plain = re.fullmatch(_PLAIN_SEASON, season)
+    return season if is_plain else hashlib.md5(season.encode(), usedforsecurity=False).hexdigest()
+
+
 def game_block_label(game_url: Column) -> Column:
     """The block of consecutive game ids that a game lies in.
 

@@ -52,7 +52,7 @@ def listed_player_id(link: Column) -> Column:
 
 def linked_player_id(href: Column) -> Column:
     """The player id in a link of a game page: the piece of the path after ``player-stats``."""
-    return unsigned_long(F.regexp_extract(href, "player-stats/([^/]*)", 1))
+    return unsigned_long(F.regexp_extract(href, r"(?:\A|/)player-stats/([^/]*)", 1))
 
 
 def absolute_game_url(href: Column, site_url: str) -> Column:

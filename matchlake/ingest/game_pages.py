@@ -143,7 +143,7 @@ def player_rows(pages: DataFrame) -> DataFrame:
         .select(*carried, game_number, F.inline(F.array(*tables)))
         .withColumn("line", F.explode("lines"))
         .where(F.size("line.cells") >= _MIN_PLAYER_CELLS)
-        .withColumn("kda", kda.cast("array<string>"))
+        .withColumn("kda", kda)
         .select(*carried, "game_number", "team", "team_side", *_player_columns())
     )
 

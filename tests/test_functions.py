@@ -55,8 +55,12 @@ CASES = {
     }
     | dict.fromkeys([None, "", "-", "FF", "2 - x", "2 – 1"], score(0, 0)),
     cells.best_of: BLANKS | {"2 - 1": 3, "0-3": 5, "1-1-4": 7, "0 - 0": -1, "2-": None, "3": None},
-    cells.kda_counts: {"2/8/4": [2, 8, 4], " +2 / 08 /-4": [2, 8, -4]}
-    | dict.fromkeys([None, "", "2/8", "2/8/4/1", "2/x/4"], [0, 0, 0]),
+    cells.kda_counts: {
+        "2/80/4": ["2", "80", "4"],
+        " +2 / 08 /-04": ["2", "8", "-4"],
+        f"{10**19}/-00/0": [str(10**19), "0", "0"],
+    }
+    | dict.fromkeys([None, "", "2/8", "2/8/4/1", "2/x/4"], ["0", "0", "0"]),
     text.file_safe: {'a\\b/c*d?e:f"g<h>i|j é': "a_b_c_d_e_f_g_h_i_j é"},
     text.without_punctuation: {'Série: "A_1.5",  战队² é': "Série A_1.5  战队² e"},
     text.game_id: {game_url(5_000_000_000): "5000000000", f"{SITE}/game/stats/": "", None: None},
@@ -64,7 +68,10 @@ CASES = {
         "./player-stats/44/season-S9/": 44, "./player-stats//": None, "#": None
     },
     text.linked_player_id: {
-        "../players/player-stats/187/": 187, "./player-stats/9": 9, "x/9a/": None
+        "../players/player-stats/187/": 187,
+        "./player-stats/9": 9,
+        "x/9a/": None,
+        "old-player-stats/1/player-stats/2": 2,
     },
     lists.parse_list: {
         """["Kai'Ta", 'Lo Sun', 'A, B']""": ["Kai'Ta", "Lo Sun", "A, B"],
@@ -79,7 +86,7 @@ CASES = {
         "None": ["None"],
         None: None,
     },
-    partitions.season_label: {"S16": "S16", None: "unknown", "": "other", "../x": "other"},
+    partitions.season_label: {"S16": "S16", None: "unknown"},
 }
 
 
@@ -91,6 +98,20 @@ def test_text_is_read_the_same_under_any_session(spark, configure, function, ans
     assert dict(zip(inputs, evaluate(spark, function, inputs))) == CASES[function]
 
 
+def test_only_a_real_overflow_makes_a_decimal_null(spark):
+    texts = [str(10**38), str(-(10**39)), str(10**309)]
+    assert evaluate(spark, cells.strict_decimal, texts) == [pytest.approx(1e38), None, None]
+    assert evaluate(spark, cells.percent, texts) == [pytest.approx(1e36), pytest.approx(-1e37), None]
+
+
+def test_every_season_has_a_folder_of_its_own(spark):
+    seasons = ["S16", "s16", "S16 ", "S16\n", "", "None", "unknown", "../x", "战" * 300]
+    labels = evaluate(spark, partitions.season_label, [*seasons, None])
+    assert labels[:-1] == list(map(partitions.label_of_season, seasons))
+    assert len({label.lower() for label in labels}) == len(labels)
+    assert all(label.isalnum() and len(label) <= 32 for label in labels)
+
+
 def test_no_gold_amount_is_off_by_one(spark):
     amounts = range(20_000, 100_000, 100)
     assert evaluate(
