@@ -1,7 +1,7 @@
 """Turn a column of HTML into a nested column, following a declared outline.
 
-Spark has no HTML parser, so this one step runs in Python, on Arrow batches. It only copies text and
-attributes out of the page; what they mean is decided afterwards by column expressions. For example
+Spark has no HTML parser, so this one step runs Python's ``html.parser`` on Arrow batches. It only
+copies text and attributes out of the page; column expressions decide what they mean. For example
 
     every("li.menu a", record(label=TEXT, href=attribute("href")))
 
@@ -11,9 +11,9 @@ anywhere inside the one before, or, with a leading ``>``, only at its children.
 
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator
-from functools import cache
-from html import unescape
+from html.parser import HTMLParser
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -36,68 +36,63 @@ _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "table"}),
     "a": ({"a"}, {"td", "th"}),
 }
-# Whatever is not text. Each kind may be cut off by the end of the page.
-_MARKUP = re.compile(
-    r"""(<(?:
-        !--.*?(?:-->|\Z)
-        | script\b.*?(?:</script[^>]*>|\Z)
-        | style\b.*?(?:</style[^>]*>|\Z)
-        | /?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?
-        | [!?/][^>]*+>?
-    ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_NAME_AND_VALUE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-
-
-def _decoded(text: str) -> str:
-    """Replace entities. A number too long for ``unescape`` names no character either."""
-    return unescape(re.sub("&#[0-9]{100,};?", "�", text)) if "&" in text else text
-
-
-def _read_tag(markup: str) -> tuple[str | None, dict[str, str] | None]:
-    """The name and attributes of a start tag, only the name of an end tag, otherwise neither."""
-    if not (re.match("</?[A-Za-z]", markup) and markup.endswith(">")):
-        return None, None
-    (name, *_), *attributes = _NAME_AND_VALUE.findall(markup, 1)
-    if name.lower() in ("script", "style"):
-        return None, None
-    values = {key.lower(): _decoded("".join(value)) for key, *value in reversed(attributes)}
-    return name.lower(), None if markup.startswith("</") else values
-
-
-def _element_tree(html: str, read_tag: Callable[[str], tuple]) -> Element:
-    """The elements of a page whose end tags may be missing, stray or cut off."""
-    builder, open_tags = TreeBuilder(), ["#page"]
-
-    def end_nearest(tags: Collection[str], limits: Collection[str]) -> None:
-        for count, tag in enumerate(reversed(open_tags), 1):
-            if tag in tags:
-                for _ in range(count):
-                    builder.end(open_tags.pop())
-            if tag in tags or tag in limits:
-                return
-
-    builder.start("#page", {})
-    pieces = _MARKUP.split(html)
-    for markup, text in zip(pieces[1::2], pieces[2::2]):
-        name, attributes = read_tag(markup)
-        if attributes is not None:
-            if name in _IMPLIED_ENDS:
-                end_nearest(*_IMPLIED_ENDS[name])
-            builder.start(name, attributes)
-            if name in _VOID:
-                builder.end(name)
-            else:
-                open_tags.append(name)
-        elif name == open_tags[-1]:
-            builder.end(open_tags.pop())
-        elif name:
-            end_nearest((name,), ("table",))
-        if text:
-            builder.data(_decoded(text))
-    end_nearest(("#page",), ())
-    return builder.close()
+# A number this long names no character, and Python refuses to convert it.
+_ENDLESS_ENTITY = re.compile("&#[0-9]{100,};?")
+
+
+class _PageReader(HTMLParser):
+    """Collects the elements of a page whose end tags may be missing, stray or cut off."""
+
+    def __init__(self):
+        super().__init__()
+        self._builder = TreeBuilder()
+        self._open: list[str] = []
+        # How deep the open elements of each name lie, so that a stray end tag needs no search.
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [-1])
+
+    def read(self, html: str) -> Element:
+        self.handle_starttag("#page", [])
+        self.feed(_ENDLESS_ENTITY.sub("\ufffd", html))
+        # What is left is either text, which counts, or markup that was cut off.
+        if not self.rawdata.startswith("<"):
+            self.close()
+        self._end_nearest(("#page",), ())
+        return self._builder.close()
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _IMPLIED_ENDS:
+            self._end_nearest(*_IMPLIED_ENDS[tag])
+        self._builder.start(tag, {name: value or "" for name, value in reversed(attrs)})
+        if tag in _VOID:
+            self._builder.end(tag)
+        else:
+            self._depths[tag].append(len(self._open))
+            self._open.append(tag)
+
+    # As in a browser, a closing slash ends no element, and `<![...>` is a comment whatever it holds.
+    handle_startendtag = handle_starttag
+    parse_marked_section = HTMLParser.parse_bogus_comment
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag == self._open[-1]:
+            self._end_last()
+        else:
+            self._end_nearest((tag,), ("table",))
+
+    def handle_data(self, data: str) -> None:
+        if self._open[-1] not in ("script", "style"):
+            self._builder.data(data)
+
+    def _end_last(self) -> None:
+        self._depths[self._open[-1]].pop()
+        self._builder.end(self._open.pop())
+
+    def _end_nearest(self, tags: Collection[str], limits: Collection[str]) -> None:
+        """End the innermost of some elements and all in it, unless that holds one of the limits."""
+        depth = max(self._depths[tag][-1] for tag in tags)
+        if depth >= 0 and all(self._depths[tag][-1] <= depth for tag in limits):
+            while len(self._open) > depth:
+                self._end_last()
 
 
 class Outline(NamedTuple):
@@ -162,9 +157,7 @@ def parse_html(pages: DataFrame, column: str, outline: Outline) -> DataFrame:
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # The pages of one site repeat the same tags, so each is read once per batch.
-            read_tag = cache(_read_tag)
-            trees = (_element_tree(html.as_py() or "", read_tag) for html in batch[column])
+            trees = (_PageReader().read(html.as_py() or "") for html in batch[column])
             parsed = pa.array([outline.read(tree) for tree in trees], page_type)
             yield pa.record_batch(
                 [*batch.select(kept.names).columns, parsed], [*kept.names, "page"]

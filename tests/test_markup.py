@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from matchlake.sources.markup import TEXT, attribute, every, first, parse_html, record
@@ -38,6 +40,12 @@ def test_forgiving_html(spark, html, expected):
     assert read(spark, html, CELLS) == expected
 
 
+def test_unclosed_and_stray_tags_cost_no_more_than_others(spark):
+    started = time.perf_counter()
+    assert read(spark, "<p>x" * 20_000 + "</b>" * 20_000 + "<tr><td>end", CELLS) == [["end"]]
+    assert time.perf_counter() - started < 5
+
+
 def test_paths_match_whole_classes_children_and_each_element_once(spark):
     html = """<div class='a b'><div class="a"><p title="x > y">one</p></div>"""
     html += "<p class=bb>two</p></div>"
