@@ -37,7 +37,7 @@ def meta_rollup(games: DataFrame, context: DataFrame) -> DataFrame:
     placed = games.join(context.select("game_url", *META_CONTEXT), "game_url", "left")
     totals = placed.groupBy(*META_CONTEXT).agg(F.count_distinct("game_url").alias("total_games"))
     counts = (
-        draft_entries(placed, true_names=True)
+        draft_entries(placed)
         .groupBy(*META_CONTEXT, "champion")
         .agg(*draft_counts())
     )
@@ -67,7 +67,7 @@ def champion_meta_rollup(spark: SparkSession, data_dir: str, **options) -> DataF
 def patch_shifts(games: DataFrame, context: DataFrame) -> DataFrame:
     """Each champion's share of games in every patch, and its change since the patch before."""
     patches = context.where(matches_whole(F.col("patch"), r"[0-9]{1,9}\.[0-9]{1,9}"))
-    entries = draft_entries(games.join(large(patches), "game_url"), true_names=True)
+    entries = draft_entries(games.join(large(patches), "game_url"))
     # A row without a champion counts all games of its patch.
     counts = materialize(
         entries.withColumn("champion", F.explode(F.array("champion", F.lit(None))))

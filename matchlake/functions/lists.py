@@ -36,6 +36,12 @@ def split_list(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"[\[\]'\s]+", ""), ",")
 
 
+def salvage_list(text: Column) -> Column:
+    """Like ``parse_list``, but a malformed list still gives the names between its commas."""
+    bare = F.regexp_replace(text, r"""(?<=\A|,)[\[\]'"\s]++|[\[\]'"\s]++(?=,|\z)""", "")
+    return F.coalesce(parse_list(text), F.split(bare, ","))
+
+
 def print_list(items: Column) -> Column:
     """An array of strings as list text that ``parse_list`` reads back; ``[]`` for null."""
 

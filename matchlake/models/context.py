@@ -57,7 +57,7 @@ def single_game_context(matches: DataFrame, tournaments: DataFrame) -> DataFrame
         mentions, ["game_url"], nulls_last("match_date", "tournament", "match_name")
     )
 
-    # The tournament is chosen once per match day, so a name with many editions multiplies nothing.
+    # The tournament is chosen once per match day: editions multiply the days, but not the games.
     day = or_text(F.col("match_date"), "undated")
     covers = F.col("match_date").between(F.col("first_game"), F.col("last_game"))
     candidates = (

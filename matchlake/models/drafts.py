@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.domain import UNUSED_BAN
-from matchlake.functions.lists import is_malformed_list, parse_list, split_list
+from matchlake.functions.lists import is_malformed_list, parse_list, salvage_list, split_list
 from matchlake.functions.measures import is_win, rate
-from matchlake.operators.joins import join_null_safe, large
+from matchlake.operators.joins import join_skewed, large
 
 PICK = "pick"
 BAN = "ban"
+_GAME = "game"
 META_CONTEXT = ["season", "region", "patch"]
 
 
@@ -25,31 +26,37 @@ def _draft_lists(games: DataFrame, actions: Sequence[str]) -> DataFrame:
 def unpack(listed: Column, true_names: bool) -> Column:
     """The names in a pick or ban list.
 
-    With ``true_names``, only well-formed lists count and names stay as they are. Without, lists are
-    unpacked as the marts always have (see ``split_list``).
+    With ``true_names`` they stay as they are. Without, lists are unpacked as the marts always have
+    (see ``split_list``). Either way a malformed list counts as far as it can be read.
     """
-    return parse_list(listed) if true_names else split_list(listed)
+    return salvage_list(listed) if true_names else split_list(listed)
 
 
-def draft_entries(
-    games: DataFrame, true_names: bool, actions: Sequence[str] = (PICK, BAN)
-) -> DataFrame:
-    """One row per champion picked or banned: the team row plus ``action``, ``slot``, ``champion``.
-
-    Unused bans keep their slot but give no row. Join whatever context is needed first: there are
-    ten entries to a team row.
-    """
+def _entries(games: DataFrame, actions: Sequence[str], names: Column, unused_ban: str) -> DataFrame:
     return (
         _draft_lists(games, actions)
-        .select("*", F.posexplode(unpack(F.col("listed"), true_names)).alias("slot", "champion"))
-        .where(
-            ~F.col("champion").isin("", UNUSED_BAN if true_names else UNUSED_BAN.replace(" ", ""))
-        )
+        .select("*", F.posexplode(names).alias("slot", "champion"))
+        .where(~F.col("champion").isin("", unused_ban))
         .withColumn("slot", F.col("slot") + 1)
         .drop("listed")
     )
 
 
+def draft_entries(games: DataFrame) -> DataFrame:
+    """One row per champion picked or banned: the team row plus ``action``, ``slot``, ``champion``.
+
+    Only well-formed lists count. Unused bans keep their slot but give no row. Join whatever context
+    is needed first: there are ten entries to a team row.
+    """
+    return _entries(games, (PICK, BAN), parse_list(F.col("listed")), UNUSED_BAN)
+
+
+def mart_entries(games: DataFrame, true_names: bool, actions: Sequence[str]) -> DataFrame:
+    """Like ``draft_entries``, for some actions and with lists read as the marts ``unpack`` them."""
+    unused_ban = UNUSED_BAN if true_names else UNUSED_BAN.replace(" ", "")
+    return _entries(games, actions, unpack(F.col("listed"), true_names), unused_ban)
+
+
 def malformed_drafts(games: DataFrame) -> DataFrame:
     """The pick and ban lists that have text but cannot be read."""
     lists = _draft_lists(games.select("game_url", "team", "picks", "bans"), (PICK, BAN))
@@ -77,7 +84,7 @@ def primary_roles(champ_roles: DataFrame) -> DataFrame:
 
 def pick_rows(games: DataFrame, true_names: bool = False) -> DataFrame:
     """One row per pick, with its order and the outcome."""
-    return draft_entries(games, true_names, [PICK]).select(
+    return mart_entries(games, true_names, [PICK]).select(
         "game_url",
         "team",
         "result",
@@ -89,7 +96,7 @@ def pick_rows(games: DataFrame, true_names: bool = False) -> DataFrame:
 
 def ban_rows(games: DataFrame, true_names: bool = False) -> DataFrame:
     """One row per ban, with its order and the team that made it."""
-    return draft_entries(games, true_names, [BAN]).select(
+    return mart_entries(games, true_names, [BAN]).select(
         "game_url", "team", "result", "champion", F.col("slot").alias("ban_order")
     )
 
@@ -97,7 +104,7 @@ def ban_rows(games: DataFrame, true_names: bool = False) -> DataFrame:
 def action_rows(games: DataFrame, champ_roles: DataFrame) -> DataFrame:
     """Picks and bans together, under names that match player lines and the role lookup."""
     return (
-        draft_entries(games.withColumn("win", is_win(F.col("result"))), true_names=True)
+        draft_entries(games.withColumn("win", is_win(F.col("result"))))
         .join(primary_roles(champ_roles), "champion", "left")
         .select("game_url", "team", "action", "slot", "champion", "win", "primary_role")
     )
@@ -113,6 +120,26 @@ def draft_counts() -> list[Column]:
     ]
 
 
+def _counts_and_total(
+    team_rows: DataFrame, true_names: bool, group: Sequence[str], *finer: Column
+) -> DataFrame:
+    """``draft_counts`` per group and champion, with the group's ``total`` of distinct games.
+
+    Each team row gets one more entry that stands for its game. So one pass over the rows counts
+    both, and the total reaches the champions by a window over a group's few counted rows.
+    """
+    is_game = F.col("action") == _GAME
+    marked = team_rows.withColumn(f"{_GAME}s", F.lit(f"['{_GAME}']"))
+    games = F.count_distinct(F.when(is_game, F.col("game_url")))
+    return (
+        mart_entries(marked, true_names, [PICK, BAN, _GAME])
+        .groupBy(*group, F.when(~is_game, F.col("champion")).alias("champion"), *finer)
+        .agg(*draft_counts(), games.alias("games"))
+        .withColumn("total", F.sum("games").over(Window.partitionBy(*group)))
+        .where(F.col("champion").isNotNull())
+    )
+
+
 def draft_tendencies(
     games: DataFrame,
     player_games: DataFrame,
@@ -127,13 +154,11 @@ def draft_tendencies(
     """
     game_seasons = listings.where(F.col("season").isin(*seasons)).select("game_url", "season")
     team_games = player_games.select("game_url", "team").distinct()
-    appearances = team_games.join(large(game_seasons.distinct()), "game_url")
-    totals = appearances.groupBy("team").agg(F.count_distinct("game_url").alias("total_games"))
+    appearances = join_skewed(team_games, large(game_seasons.distinct()), ["game_url"])
+    drafted = appearances.join(large(games), ["game_url", "team"], "left")
     return (
-        draft_entries(games.join(large(appearances), ["game_url", "team"]), true_names)
-        .groupBy("team", "champion")
-        .agg(*draft_counts())
-        .join(totals, "team")
+        _counts_and_total(drafted, true_names, ["team"])
+        .withColumnRenamed("total", "total_games")
         .select(
             "team",
             "champion",
@@ -165,19 +190,13 @@ def champion_rates(
         .distinct()
         .join(large(player_games.select("game_url").distinct()), "game_url")
     )
-    placed = games.join(large(contexts), "game_url", "left")
-    totals = placed.groupBy(*META_CONTEXT).agg(F.count_distinct("game_url").alias("total"))
+    placed = join_skewed(games, large(contexts), ["game_url"], "left")
 
     unknown = F.col("season").isNull() | F.col("region").isNull() | F.col("patch").isNull()
-    kept_apart = [] if merge_unknown else [F.when(unknown, F.col("action"))]
-    counts = (
-        draft_entries(placed, true_names)
-        .groupBy("champion", *META_CONTEXT, *kept_apart)
-        .agg(*draft_counts())
-    )
-    join = join_null_safe if merge_unknown else DataFrame.join
-    picks, bans, total = F.col("picks"), F.col("bans"), F.col("total")
-    return join(counts, totals, META_CONTEXT, "left").select(
+    kept_apart = unknown & F.lit(not merge_unknown)
+    counts = _counts_and_total(placed, true_names, META_CONTEXT, F.when(kept_apart, F.col("action")))
+    picks, bans, total = F.col("picks"), F.col("bans"), F.when(~kept_apart, F.col("total"))
+    return counts.select(
         "champion",
         *META_CONTEXT,
         picks.alias("games_picked"),

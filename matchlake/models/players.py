@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.domain import TEAM_SIZE
 from matchlake.functions.cells import season_number
 from matchlake.functions.measures import performance, rate
-from matchlake.models.drafts import BAN, draft_entries, primary_roles, unpack
+from matchlake.models.drafts import BAN, mart_entries, primary_roles, unpack
 from matchlake.models.facts import TEAM_GAME
 from matchlake.operators.dedup import top_per_key
 from matchlake.operators.joins import join_skewed, large
@@ -91,37 +91,49 @@ def bans_against(
     """How often opponents banned each champion of a player's position, and its share of such bans.
 
     A game counts once for each season and region that it is listed in. The opponents' bans are all
-    bans of the game less those of the player's own team. Counting them so never pairs the teams of
-    a game with each other, however many a broken URL has gathered.
+    bans of the game less those of the player's own team. They are worked out once per team, without
+    pairing the teams of a game with each other, however many a broken URL has gathered.
     """
     positions = champ_roles.select(
         F.col("champion_name").alias("champion"),
-        F.explode(F.array_distinct(F.array("primary_role", "secondary_role"))).alias("position"),
+        F.array("primary_role", "secondary_role").alias("positions"),
     )
-    contexts = listings.select("game_url", "season", "region").distinct()
+    # The role lookup bounds this list: a champion is in it once, however often it was banned.
     game_bans = (
-        draft_entries(games.join(large(contexts), "game_url", "left"), true_names, [BAN])
-        .groupBy("game_url", "season", "region", "champion")
-        .agg(F.count("*").alias("game_bans"))
-        .join(positions, "champion")
+        mart_entries(games, true_names, [BAN])
+        .transform(join_skewed, positions, ["champion"])
+        .groupBy("game_url", "champion", "positions")
+        .agg(F.count("*").alias("times"))
+        .groupBy("game_url")
+        .agg(F.collect_list(F.struct("champion", "positions", "times")).alias("game_bans"))
+        .join(large(listings.select("game_url", "season", "region").distinct()), "game_url", "left")
     )
     own_bans = games.select(*TEAM_GAME, unpack(F.col("bans"), true_names).alias("own_bans"))
-    appearances = (
-        player_games.select(*TEAM_GAME, "player_name")
+    own = F.coalesce("own_bans", F.array())
+
+    def by_opponents(ban: Column) -> Column:
+        by_own_team = F.size(own) - F.size(F.array_remove(own, ban["champion"]))
+        return ban.withField("times", ban["times"] - by_own_team)
+
+    opposing = F.filter(F.transform("game_bans", by_opponents), lambda ban: ban["times"] > 0)
+    teams = (
+        player_games.select(*TEAM_GAME)
         .distinct()
-        .transform(join_skewed, large(dimension.select("player_name", "position")), ["player_name"])
-        .transform(join_skewed, large(own_bans), TEAM_GAME, "left")
+        .join(large(own_bans), TEAM_GAME, "left")
+        .transform(join_skewed, large(game_bans), ["game_url"])
+        .select(*TEAM_GAME, "season", "region", opposing.alias("opposing"))
     )
 
-    own = F.coalesce("own_bans", F.array())
-    banned_by_own_team = F.size(own) - F.size(F.array_remove(own, F.col("champion")))
     times = F.col("times_banned")
     season_total = F.sum(times).over(Window.partitionBy("player_name", "season"))
     return (
-        appearances.join(large(game_bans), ["game_url", "position"])
-        .withColumn("times_banned", F.col("game_bans") - banned_by_own_team)
-        .where(times > 0)
+        player_games.select(*TEAM_GAME, "player_name")
+        .distinct()
+        .transform(join_skewed, dimension.select("player_name", "position"), ["player_name"])
+        .transform(join_skewed, large(teams), TEAM_GAME)
+        .select("player_name", "position", "season", "region", F.inline_outer("opposing"))
+        .where(F.array_contains("positions", F.col("position")))
         .groupBy("player_name", F.col("champion").alias("banned_champion"), "season", "region")
-        .agg(F.sum(times).alias("times_banned"))
+        .agg(F.sum("times").alias("times_banned"))
         .withColumn("pct_of_bans", rate(times, season_total))
     )

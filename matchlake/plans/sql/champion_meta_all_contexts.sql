@@ -1,4 +1,4 @@
--- uses: meta_contexts draft_actions
+-- uses: meta_contexts salvaged_draft_actions
 SELECT
     champion, season, region, patch,
     count(*) FILTER (action = 'pick') AS games_picked,
@@ -7,6 +7,6 @@ SELECT
     round((games_banned / total)::DECIMAL(30, 11), 3)::DOUBLE AS ban_rate,
     round((count(*) / total)::DECIMAL(30, 11), 3)::DOUBLE AS presence_rate,
     round((avg(win::INTEGER) FILTER (action = 'pick'))::DECIMAL(30, 11), 3)::DOUBLE AS win_rate
-FROM draft_actions
+FROM salvaged_draft_actions
 JOIN meta_contexts USING (game_url)
 GROUP BY champion, season, region, patch, total

@@ -7,6 +7,8 @@ import pytest
 from matchlake import Lake
 from matchlake.__main__ import main
 from matchlake.analysis.teams import head_to_head
+from matchlake.ml.ratings import rate_quarter
+from matchlake.models.drafts import champion_rates
 from matchlake.models.relations import Relations
 from matchlake.operators.joins import join_skewed
 
@@ -55,8 +57,8 @@ def test_models_use_equi_joins_and_neither_python_nor_a_single_task(relations, p
 def test_loads_filter_in_the_scan_and_deduplicate_before_their_one_shuffle(relations, plan_of):
     plan = plan_of(relations.player_games)
     assert "Not(EqualTo(game_url,))" in plan
-    assert "partial_min" in plan
     assert plan.count("hashpartitioning") == 1
+    assert plan.index("partial_min") < plan.index("hashpartitioning")
 
 
 def test_unused_joins_of_the_fact_table_are_not_run(relations, plan_of):
@@ -97,7 +99,9 @@ def test_the_command_line_lists_and_runs_jobs(spark, test_data, tmp_path, wareho
     assert lake.table("marts", "team_season_stats").read().count() == 0
 
 
-def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configure, plan_of):
+@pytest.fixture
+def eager_splitting(configure):
+    """Let a few thousand rows on one key count as skew."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -106,6 +110,9 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, eager_splitting, plan_of):
     lines = spark.range(0, 100_000, 1, 8).selectExpr("id", "if(id < 90000, 0, id) AS key")
     sizes = lines.groupBy("key").count()
     plans = []
@@ -113,3 +120,24 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
         assert joined.toArrow().num_rows == 100_000
         plans.append(plan_of(joined))
     assert ["skew=true" in plan for plan in plans] == [False, True]
+
+
+def test_a_hot_game_is_split_in_the_champion_meta(spark, eager_splitting, plan_of):
+    numbers = spark.range(0, 50_000, 1, 8)
+    games = numbers.selectExpr(
+        "string(if(id < 45000, 0, id)) game_url", "md5(string(id)) result", "'Ka' picks", "'' bans"
+    )
+    listings = numbers.selectExpr("string(id) game_url", "'S16' season", "'N' region", "'1' patch")
+    meta = champion_rates(games, listings, listings)
+    assert meta.collect()[0]["games_picked"] == 50_000
+    assert "skew=true" in plan_of(meta)
+
+
+def test_a_hot_team_is_split_in_the_elo_step(spark, eager_splitting, plan_of):
+    numbers = spark.range(0, 50_000, 1, 8)
+    quarter = ["current_date() quarter_start", "1L games", "1L wins"]
+    pairings = numbers.selectExpr("if(id < 45000, 0, id) team", "id + 1 opponent", *quarter)
+    history = f"array(struct({', '.join(quarter)}, 0D rating)) history"
+    rated = rate_quarter(numbers.selectExpr("id team", "1500D rating", history), pairings)
+    assert len(rated.collect()) == 5_001
+    assert "skew=true" in plan_of(rated)
