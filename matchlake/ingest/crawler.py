@@ -1,15 +1,23 @@
 """Work out which pages are missing or out of date, fetch them, and save them."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.ingest.games import pending_games
-from matchlake.ingest.matches import fetch_outcomes, listed_matches
+from matchlake.ingest.matches import game_links, known_tournaments, listed_matches
 from matchlake.ingest.menus import plan_coverage
 from matchlake.lake import Lake
+from matchlake.operators.dedup import smallest_per_key
+from matchlake.operators.joins import large
 from matchlake.sources.pages import current_listings, is_usable
 from matchlake.sources.schemas import REQUEST_FIELDS, SCHEMAS
-from matchlake.sources.site import Transport, fetch_pages, http_transport
+from matchlake.sources.site import Transport, fetch_pages, http_transport, recorded_answers
+
+# Adds the site's answer to each request, as ``fetch_pages`` does.
+Fetcher = Callable[[DataFrame], DataFrame]
 
 # Where the site serves each kind of page.
 _MENU_PATHS = {"filter_menu": "/players/list/", "season_menu": "/tournament/list/"}
@@ -26,8 +34,12 @@ _POSTED_KINDS = ("tournament_feed", "role_list")
 _TEXT_COLUMNS = {"listing_pages": "body", "game_pages": "html"}
 
 
-def _encoded(name: str) -> Column:
-    return F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+def _in_path(name: str) -> Column:
+    """Percent-encode text for a path. ``url_encode`` is meant for forms, and differs in these."""
+    encoded = F.url_encode(name)
+    for in_form, in_path in (("+", "%20"), ("*", "%2A"), ("%7E", "~"), ("%2F", "/")):
+        encoded = F.replace(encoded, F.lit(in_form), F.lit(in_path))
+    return encoded
 
 
 def _requests(rows: DataFrame, **values: Column) -> DataFrame:
@@ -39,10 +51,10 @@ def _requests(rows: DataFrame, **values: Column) -> DataFrame:
     )
 
 
-def _not_saved(requests: DataFrame, fetches: DataFrame, text_column: str) -> DataFrame:
-    return requests.join(
-        fetches.where(is_usable(text_column)).select("url").distinct(), "url", "anti"
-    )
+def _not_saved(lake: Lake, name: str, requests: DataFrame) -> DataFrame:
+    """The requests whose URL has no usable fetch in a page table."""
+    usable = lake.read(name, missing_ok=True).where(is_usable(_TEXT_COLUMNS[name]))
+    return requests.join(usable.select("url").distinct(), "url", "anti")
 
 
 def menu_requests(lake: Lake) -> DataFrame:
@@ -52,50 +64,64 @@ def menu_requests(lake: Lake) -> DataFrame:
     return _requests(lake.spark.range(1).select(F.explode(entries).alias("page_kind", "url")))
 
 
-def list_requests(lake: Lake) -> DataFrame:
-    """Planned lists and match lists that have no usable page, or belong to the running season."""
-    fetches, site = lake.read("listing_pages", missing_ok=True), F.lit(lake.settings.site_url)
-    running = F.col("season").eqNullSafe(lake.settings.current_season)
-
-    parameters = [_encoded(name) for name in ("season", "split", "role_name")]
+def list_requests(lake: Lake, renewed_season: str | None = None) -> DataFrame:
+    """Planned lists and match lists without a usable page, and all of a season that is renewed."""
+    site = F.lit(lake.settings.site_url)
+    renewed = (F.col("season") == F.lit(renewed_season)).eqNullSafe(True)
     paths = [
-        F.when(F.col("page_kind") == kind, F.format_string(path, *parameters))
+        F.when(F.col("page_kind") == kind, F.format_string(path, "season", "split", "role_name"))
         for kind, path in _LIST_PATHS.items()
     ]
-    planned = plan_coverage(fetches).where((F.col("usable_pages") == 0) | running)
-
-    tournaments = (
+    planned = (
+        plan_coverage(lake.read("listing_pages", missing_ok=True))
+        .where((F.col("usable_pages") == 0) | renewed)
+        .withColumns({"url": F.concat(site, F.coalesce(*paths)), "renewed": renewed})
+    )
+    match_list_url = F.concat(site, F.format_string(_MATCH_LIST_PATH, _in_path("tournament")))
+    match_lists = (
         lake.read("raw_tournaments", missing_ok=True)
         .where(F.col("trname") != "")
         .groupBy(F.col("trname").alias("tournament"))
-        .agg(F.bool_or(running).alias("running"))
-        .join(fetch_outcomes(fetches), "tournament", "left")
-        .where(F.col("running") | ~F.col("usable").eqNullSafe(True))
-    )
-    match_list_url = F.concat(site, F.format_string(_MATCH_LIST_PATH, _encoded("tournament")))
-    return _requests(planned, url=F.concat(site, F.coalesce(*paths))).union(
-        _requests(tournaments, page_kind=F.lit("match_list"), url=match_list_url)
+        .agg(F.bool_or(renewed).alias("renewed"))
+        .withColumns({"url": match_list_url, "page_kind": F.lit("match_list")})
     )
+    lists = planned.unionByName(match_lists, allowMissingColumns=True)
+    wanted = _requests(_not_saved(lake, "listing_pages", lists))
+    if renewed_season is not None:
+        wanted = wanted.union(_requests(lists.where("renewed")))
+    return smallest_per_key(wanted, ["page_kind", "url"])
 
 
 def summary_requests(lake: Lake) -> DataFrame:
-    """The summaries of listed matches that have no usable page."""
-    fetches = lake.read("listing_pages", missing_ok=True)
-    matches = listed_matches(current_listings(fetches, "match_list"), lake.settings.site_url)
-    urls = matches.select(F.col("match_url").alias("url")).distinct()
-    return _requests(_not_saved(urls, fetches, "body"), page_kind=F.lit("match_summary"))
+    """The summaries of the known tournaments' matches that have no usable page."""
+    tournaments = known_tournaments(lake.read("raw_tournaments", missing_ok=True))
+    match_lists = current_listings(lake.read("listing_pages", missing_ok=True), "match_list")
+    match_lists = match_lists.join(tournaments, "tournament", "semi")
+    urls = listed_matches(match_lists, lake.settings.site_url).select("match_url").toDF("url")
+    unsaved = _not_saved(lake, "listing_pages", urls.distinct())
+    return _requests(unsaved, page_kind=F.lit("match_summary"))
 
 
 def game_requests(lake: Lake) -> DataFrame:
-    """The games that are listed, not loaded, and have no usable page."""
+    """The games that a match or its summary names, that are not loaded and have no usable page."""
     matches, games, fetches = (
-        lake.read(name, missing_ok=True) for name in ("raw_matches", "raw_games", "game_pages")
+        lake.read(name, missing_ok=True) for name in ("raw_matches", "raw_games", "listing_pages")
     )
-    urls = pending_games(matches, games).select(F.col("game_url").alias("url"))
-    return _requests(_not_saved(urls, fetches, "html"), page_kind=F.lit("game"))
+    summaries = game_links(current_listings(fetches, "match_summary"), lake.settings.site_url)
+    linked = summaries.select(F.explode("games").alias("game_url")).distinct()
+    linked = linked.join(large(games.select("game_url").distinct()), "game_url", "anti")
+    urls = pending_games(matches, games).select("game_url").union(linked).toDF("url")
+    return _requests(_not_saved(lake, "game_pages", urls.distinct()), page_kind=F.lit("game"))
+
+
+def pending_site_requests(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The crawl's work list: every list, match and game page that has no good saved copy."""
+    lake = Lake(spark, data_dir, **options)
+    plans = (list_requests(lake), summary_requests(lake), game_requests(lake))
+    return reduce(DataFrame.union, plans).select("page_kind", "url", *REQUEST_FIELDS[2:])
 
 
-def _fetch_into(lake: Lake, name: str, requests: DataFrame, transport: Transport) -> DataFrame:
+def _fetch_into(lake: Lake, name: str, requests: DataFrame, fetch: Fetcher) -> DataFrame:
     """Append one fetch per request to a page table, and report the outcomes."""
     table, text_column = lake.extendable(name), _TEXT_COLUMNS[name]
     version = table.version()
@@ -104,7 +130,7 @@ def _fetch_into(lake: Lake, name: str, requests: DataFrame, transport: Transport
     on_site = requests.where(F.col("url").startswith(lake.settings.site_url + "/"))
     form = F.when(F.col("page_kind").isin(*_POSTED_KINDS), F.substring_index("url", "?", -1))
     table.append(
-        fetch_pages(on_site.withColumn("form", form), lake.settings, transport)
+        fetch(on_site.withColumn("form", form))
         .withColumn("fetch_id", F.monotonically_increasing_id() + last_id + 1)
         .withColumnRenamed("text", text_column)
         .select(*SCHEMAS[name].names)
@@ -116,24 +142,39 @@ def _fetch_into(lake: Lake, name: str, requests: DataFrame, transport: Transport
     )
 
 
+def _crawl(lake: Lake, job_name: str, fetch: Fetcher) -> DataFrame:
+    """Fetch menus, lists, summaries and games in turn, as each may name the next."""
+    plans = (
+        ("listing_pages", menu_requests),
+        ("listing_pages", partial(list_requests, renewed_season=lake.settings.current_season)),
+        ("listing_pages", summary_requests),
+        ("game_pages", game_requests),
+    )
+    with lake.log.run(job_name) as run:
+        fetched = [_fetch_into(lake, name, plan(lake), fetch) for name, plan in plans]
+        outcomes = reduce(DataFrame.union, fetched)
+        run.records, failures = outcomes.agg(F.count("*"), F.count_if(~F.col("usable"))).first()
+        if failures:
+            run.warning = f"{failures} pages failed"
+    return outcomes
+
+
 def fetch_site_pages(
     spark: SparkSession, data_dir: str, transport: Transport = http_transport, **options
 ) -> DataFrame:
     """Fetch pending listing and game pages into the page tables, and report each outcome.
 
-    Menus, lists, summaries and games are fetched in turn, as each may name the next. Every answer
-    is saved, failures too; a page without a usable answer is requested again by the next run.
+    The menus and the lists of the current season are always fetched anew. Every answer is saved,
+    failures too; a page without a usable answer is requested again by the next run.
     """
     lake = Lake(spark, data_dir, **options)
-    with lake.log.run("fetch_site_pages") as run:
-        outcomes = _fetch_into(lake, "listing_pages", menu_requests(lake), transport)
-        for name, plan in (
-            ("listing_pages", list_requests),
-            ("listing_pages", summary_requests),
-            ("game_pages", game_requests),
-        ):
-            outcomes = outcomes.union(_fetch_into(lake, name, plan(lake), transport))
-        run.records, failures = outcomes.agg(F.count("*"), F.count_if(~F.col("usable"))).first()
-        if failures:
-            run.warning = f"{failures} pages failed"
-    return outcomes
+    fetch = partial(fetch_pages, settings=lake.settings, transport=transport)
+    return _crawl(lake, "fetch_site_pages", fetch)
+
+
+def crawl_recorded_site(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Fill the page tables like ``fetch_site_pages``, from recorded responses and without network."""
+    lake = Lake(spark, data_dir, **options)
+    responses = lake.read("site_responses")
+    fetch = partial(recorded_answers, settings=lake.settings, responses=responses)
+    return _crawl(lake, "crawl_recorded_site", fetch)

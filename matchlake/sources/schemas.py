@@ -95,6 +95,16 @@ SCHEMAS = {
         record_id=LongType(),
         scraped_at=TimestampType(),
     ),
+    "site_responses": _schema(
+        "response_id",
+        "url",
+        "elapsed_ms",
+        "http_status",
+        "body",
+        response_id=LongType(),
+        elapsed_ms=IntegerType(),
+        http_status=IntegerType(),
+    ),
     "job_runs": _schema("job_name", "run_timestamp", "status", "records_processed", "error"),
     "failed_scrapes": _schema("job_name", "identifier", "failed_at", "retried"),
 }

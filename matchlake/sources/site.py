@@ -1,4 +1,4 @@
-"""Fetch pages from executors, with a fixed ceiling on simultaneous connections."""
+"""Get the site's pages: from executors with a ceiling on connections, or from a recording."""
 
 import sys
 import time
@@ -12,9 +12,11 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from matchlake.operators.dedup import latest_per_key, top_per_key
 from matchlake.settings import Settings
 
 # Ship this module with the tasks, so that executors need not have the package installed.
@@ -84,3 +86,24 @@ def fetch_pages(requests: DataFrame, settings: Settings, transport: Transport) -
     return requests.repartition(settings.fetch_tasks, "url").mapInArrow(
         fetch_batches, StructType([*requests.schema, *_ANSWER])
     )
+
+
+def recorded_answers(requests: DataFrame, settings: Settings, responses: DataFrame) -> DataFrame:
+    """Like ``fetch_pages``, taking each URL's ``responses`` in order as the answers to its attempts.
+
+    A response that took longer than the timeout is no answer, and neither has a URL without any.
+    """
+    asked = responses.join(requests.select("url"), "url", "semi")
+    in_time = F.col("elapsed_ms") <= settings.fetch_timeout_seconds * 1000
+    attempts = top_per_key(asked, ["url"], ["response_id"], settings.fetch_attempts).select(
+        "url",
+        F.when(in_time, F.col("http_status")).alias("http_status"),
+        F.when(in_time, F.col("body")).alias("text"),
+        F.col("place").alias("attempts"),
+    )
+    # The first answer that is not worth retrying counts, or else the last.
+    is_final = ~F.col("http_status").isin(*filter(None, _TRANSIENT))
+    ranked = attempts.withColumn("finality", F.when(is_final, -F.col("attempts")))
+    answers = latest_per_key(ranked, ["url"], ["finality", "attempts"]).drop("finality")
+    answered = requests.withColumn("fetched_at", F.current_timestamp()).join(answers, "url", "left")
+    return answered.fillna({"attempts": settings.fetch_attempts})

@@ -3,12 +3,12 @@
 import pytest
 
 from matchlake import Lake, Settings
-from matchlake.ingest.crawler import fetch_site_pages
+from matchlake.ingest.crawler import crawl_recorded_site, fetch_site_pages, pending_site_requests
 from matchlake.ingest.games import ingest_games
 from matchlake.ingest.matches import ingest_matches
 from matchlake.sources.site import fetch_pages, http_transport
 from tests import made_up_pages as pages
-from tests.support import SITE, game_url, match_url, rows, tournament
+from tests.support import SITE, fetch, game_url, match, match_url, rows, team_row, tournament
 
 NO_PAUSE = Settings(fetch_pause_seconds=0, fetch_tasks=2)
 
@@ -47,7 +47,7 @@ def test_crawls_and_ingests_lead_from_a_tournament_to_its_games(spark, deliver,
         f"{SITE}/players/list/": pages.filter_menu_body(["S15"], ["Spring"]),
         f"{SITE}/tournament/list/": pages.season_menu_body(["S15"]),
         f"{SITE}/tournament/feed/?season=S15": "[]",
-        f"{SITE}/tournament/tournament-matchlist/A%2FB%20Cup/": pages.table(
+        f"{SITE}/tournament/tournament-matchlist/A/B%20Cup/": pages.table(
             "table_list", [], pages.match_cells(1), off_site
         ),
         match_url(1): pages.summary_body(1),
@@ -61,12 +61,63 @@ def test_crawls_and_ingests_lead_from_a_tournament_to_its_games(spark, deliver,
     data = deliver(raw_tournaments=[tournament("A/B Cup", "S15")])
     options = {"warehouse_dir": warehouse, "settings": NO_PAUSE}
     first = rows(fetch_site_pages(spark, data, transport, **options), "url", "usable")
-    assert {url for url, usable in first if usable} == set(site) - {game_url(1)}
+    assert {url for url, usable in first if usable} == set(site)
     assert all(url.startswith(SITE) for url, _ in first)
 
     ingest_matches(spark, data, **options)
     second = fetch_site_pages(spark, data, transport, **options).where("usable")
-    assert rows(second, "page_kind") == [("filter_menu",), ("game",), ("season_menu",)]
+    assert rows(second, "page_kind") == [("filter_menu",), ("season_menu",)]
     assert rows(ingest_games(spark, data, **options), "team") == [("Foxes",), ("Owls",)]
     fetch_ids = rows(Lake(spark, data, warehouse).read("listing_pages"), "fetch_id")
     assert len(fetch_ids) == len(set(fetch_ids))
+
+
+def test_the_work_list_has_each_needed_page_without_a_good_copy_once(spark, deliver):
+    saved = [
+        fetch("menu", pages.season_menu_body(["S15", "S16"]), page_kind="season_menu"),
+        fetch("moved", "[]", page_kind="tournament_feed", season="S15"),
+        fetch(f"{SITE}/tournament/tournament-matchlist/Cup/", "x", page_kind="team_list"),
+        pages.match_list("Cup", *map(pages.match_cells, (1, 5, 5))),
+        pages.match_list("Unknown", pages.match_cells(6)),
+        pages.match_summary(1, 2, 3, 4),
+    ]
+    data = deliver(
+        raw_tournaments=[tournament(name) for name in ("Cup", "É *~/+", "É *~/+", "", None)],
+        raw_matches=[match(4, 7)],
+        raw_games=[team_row(1, None)],
+        listing_pages=saved,
+        game_pages=[fetch(game_url(2), "x"), fetch(game_url(3), "x", status=503)],
+    )
+    match_list = f"{SITE}/tournament/tournament-matchlist/%C3%89%20%2A~/%2B/"
+    assert rows(pending_site_requests(spark, data)) == [
+        *(("game", game_url(game), None, None, None, None) for game in (3, 4, 7)),
+        ("match_list", match_list, None, None, None, "É *~/+"),
+        ("match_summary", match_url(5), None, None, None, None),
+        ("tournament_feed", f"{SITE}/tournament/feed/?season=S16", "S16", None, None, None),
+    ]
+
+
+def test_recorded_responses_are_retried_and_timed_out_like_live_ones(spark, deliver, warehouse):
+    answers = {
+        1: [(503, 5), (200, 5), (404, 5)],
+        2: [(200, 60_001), (200, 60_000)],
+        3: [(404, 5), (200, 5)],
+        4: [(None, 5), (500, 5), (503, 5), (200, 5)],
+    }
+    responses = [
+        {
+            "response_id": 10 * attempt + game,
+            "url": game_url(game),
+            "elapsed_ms": elapsed,
+            "http_status": status,
+            "body": f"attempt {attempt}",
+        }
+        for game, attempts in answers.items()
+        for attempt, (status, elapsed) in enumerate(attempts, 1)
+    ]
+    data = deliver(raw_matches=[match(*answers, 5)], site_responses=responses[::-1])
+    crawl_recorded_site(spark, data, warehouse_dir=warehouse)
+    saved = Lake(spark, data, warehouse).read("game_pages")
+    assert [row[1:] for row in rows(saved, "url", "http_status", "html")] == [
+        (200, "attempt 2"), (200, "attempt 2"), (404, "attempt 1"), (503, "attempt 3"), (None, None)
+    ]
