@@ -59,75 +59,74 @@ def pending_games(raw_matches: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
-def _pending_pages(lake: Lake, targets: Sequence[Target]) -> DataFrame:
-    """The current page of each pending game, with the names of the tables ``lacking`` the game."""
+def parsed_pages(
+    fetches: DataFrame, games: DataFrame, game_count: int, targets: Sequence[Target]
+) -> DataFrame:
+    """Add ``fetch_id`` and the parsed ``page`` to the games that have a current page."""
+    if game_count <= _MAX_BROADCAST_GAMES:
+        # A routine run wants few of the saved pages; drop the others before any HTML is shuffled.
+        hashes = F.broadcast(games.select(F.xxhash64("game_url").alias("url_hash")))
+        fetches = fetches.join(hashes, F.xxhash64("url") == F.col("url_hash"), "semi")
+    pages = current_game_pages(fetches).select(F.col("url").alias("game_url"), "fetch_id", "html")
+    parts = {name: part for target in targets for name, part in target.page_parts.items()}
+    return parse_html(pages.join(large(games), "game_url"), "html", record(**parts))
+
+
+def _gaps(lake: Lake, targets: Sequence[Target]) -> DataFrame:
+    """Each pending game, with the names of the tables ``lacking`` it."""
     matches = lake.read("raw_matches")
     gaps = [
         pending_games(matches, lake.read(name, missing_ok=True)).withColumn("table", F.lit(name))
         for name in (target.table_name for target in targets)
     ]
-    wanted, wanted_count = materialize_and_count(
-        reduce(DataFrame.union, gaps)
-        .groupBy("game_url")
-        .agg(F.collect_set("table").alias("lacking"))
-    )
-    fetches = lake.read("game_pages")
-    if wanted_count <= _MAX_BROADCAST_GAMES:
-        # A routine run wants few of the saved pages; drop the others before any HTML is shuffled.
-        hashes = F.broadcast(wanted.select(F.xxhash64("game_url").alias("url_hash")))
-        fetches = fetches.join(hashes, F.xxhash64("url") == F.col("url_hash"), "semi")
-    pages = current_game_pages(fetches).withColumnRenamed("url", "game_url")
-    return pages.select("game_url", "fetch_id", "html").join(large(wanted), "game_url")
+    games = reduce(DataFrame.union, gaps).groupBy("game_url")
+    return games.agg(F.collect_set("table").alias("lacking"))
 
 
-def _append_chunk(lake: Lake, pages: DataFrame, targets: Sequence[Target]) -> list[int]:
-    """Parse the pages once and append their rows to each table."""
-    parts = {name: part for target in targets for name, part in target.page_parts.items()}
-    parsed = parse_html(pages.select("game_url", "lacking", "html"), "html", record(**parts))
-    if len(targets) > 1:
-        parsed = materialize(parsed)
-    appends = [
-        partial(lake.extendable(target.table_name).append, target.raw_rows(parsed))
-        for target in targets
+def append_pending(lake: Lake, targets: Sequence[Target]) -> list[tuple[DataFrame, int]]:
+    """Append the pending games to each table, chunk by chunk; return and count what each gained.
+
+    The pages are parsed once, and only what was read from them is kept for the chunks. A game lies
+    in one chunk, and a chunk reaches a table whole or not at all. Every table is its own record of
+    what is loaded, so a run that stopped anywhere, even between the team rows and the player rows
+    of a chunk, is completed by running it again.
+    """
+    fetches = lake.read("game_pages")
+    tables = [lake.extendable(target.table_name) for target in targets]
+    versions, totals = [table.version() for table in tables], [0] * len(targets)
+
+    games, game_count = materialize_and_count(_gaps(lake, targets))
+    chunks = math.ceil(game_count / lake.settings.games_per_chunk)
+    games = games.withColumn("chunk", F.pmod(F.xxhash64("game_url"), F.lit(max(chunks, 1))))
+    pages = parsed_pages(fetches, games, game_count, targets).hint("rebalance", "chunk")
+    pages = materialize(pages, partition_by="chunk")
+    for chunk in range(chunks):
+        appends = (
+            partial(table.append, target.raw_rows(pages.where(F.col("chunk") == chunk)))
+            for target, table in zip(targets, tables)
+        )
+        totals = [sum(pair) for pair in zip(totals, side_by_side(lake.spark, *appends))]
+        logger.info("chunk %d of %d is stored; rows so far: %s", chunk + 1, chunks, totals)
+
+    gained = [
+        table.read_since(version).select(*SCHEMAS[target.table_name].names)
+        for target, table, version in zip(targets, tables, versions)
     ]
-    return side_by_side(lake.spark, *appends)
+    for target, rows in zip(targets, gained):
+        attempted = target.pages_for(pages).select("game_url", "fetch_id")
+        barren = attempted.join(rows.select("game_url").distinct(), "game_url", "anti")
+        lake.set_aside(f"pages_without_{target.table_name}", barren)
+    return list(zip(gained, totals))
 
 
 def ingest_pending(lake: Lake, targets: Sequence[Target]) -> list[DataFrame]:
-    """Append the pending games to each table, chunk by chunk, and return what each one gained.
-
-    A game lies in one chunk, and a chunk reaches a table whole or not at all. Every table is its
-    own record of what is loaded, so a run that stopped anywhere, even between the team rows and the
-    player rows of a chunk, is completed by running it again.
-    """
-    settings = lake.settings
+    """Append the pending games, log a run for each table, and return what each one gained."""
     with ExitStack() as stack:
         runs = [stack.enter_context(lake.log.run(target.job_name)) for target in targets]
-        tables = [lake.extendable(target.table_name) for target in targets]
-        versions = [table.version() for table in tables]
-
-        lot = F.pmod(F.xxhash64("game_url"), F.lit(settings.max_chunks))
-        pages, page_count = materialize_and_count(
-            _pending_pages(lake, targets).withColumn("lot", lot), partition_by="lot"
-        )
-        chunks = min(settings.max_chunks, math.ceil(page_count / settings.games_per_chunk))
-        for chunk in range(chunks):
-            lots = range(chunk, settings.max_chunks, chunks)
-            written = _append_chunk(lake, pages.where(F.col("lot").isin(*lots)), targets)
-            for run, rows in zip(runs, written):
-                run.records += rows
-            totals = [run.records for run in runs]
-            logger.info("chunk %d of %d is stored; rows so far: %s", chunk + 1, chunks, totals)
-
-        gained = [
-            table.read_since(version).select(*SCHEMAS[target.table_name].names)
-            for target, table, version in zip(targets, tables, versions)
-        ]
-        for target, rows in zip(targets, gained):
-            attempted = target.pages_for(pages).select("game_url", "fetch_id")
-            barren = attempted.join(rows.select("game_url").distinct(), "game_url", "anti")
-            lake.set_aside(f"pages_without_{target.table_name}", barren)
-    return gained
+        appended = append_pending(lake, targets)
+        for run, (_, row_count) in zip(runs, appended):
+            run.records = row_count
+    return [rows for rows, _ in appended]
 
 
 def pending_game_urls(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -141,7 +140,7 @@ def pending_game_urls(spark: SparkSession, data_dir: str, **options) -> DataFram
         lambda: numbered(pending, [], ["game_url"]),
         lambda: lake.set_aside("malformed_game_lists", malformed),
     )
-    chunk_no = F.ceil(F.col("position") / lake.settings.games_per_chunk)
+    chunk_no = F.ceil(F.col("position") / lake.settings.games_per_work_lot)
     return work_list.select("game_url", "times_listed", chunk_no.alias("chunk_no"))
 
 

@@ -134,11 +134,19 @@ def add_tournaments(lake: Lake) -> None:
         feeds = materialize(tournament_feeds(lake.read("listing_pages")))
         run.records, _ = side_by_side(
             lake.spark,
-            lambda: lake.add_missing("raw_tournaments", tournament_rows(feeds)),
+            lambda: lake.take_in("raw_tournaments", tournament_rows(feeds)),
             lambda: lake.set_aside("pages_without_tournaments", _without_content(feeds)),
         )
 
 
+def replace_players(lake: Lake) -> DataFrame:
+    return _replace_from_listings(lake, "players", player_lists, player_rows)
+
+
+def replace_teams(lake: Lake) -> DataFrame:
+    return _replace_from_listings(lake, "teams", team_lists, team_rows)
+
+
 def ingest_tournaments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Replace the raw tournaments from the saved season feeds, keeping unknown fields."""
     lake = Lake(spark, data_dir, **options)
@@ -147,11 +155,9 @@ def ingest_tournaments(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 def ingest_players(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Replace the raw player summaries from the saved player lists."""
-    lake = Lake(spark, data_dir, **options)
-    return _replace_from_listings(lake, "players", player_lists, player_rows)
+    return replace_players(Lake(spark, data_dir, **options))
 
 
 def ingest_teams(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Replace the raw team summaries from the saved team lists, keeping unknown columns."""
-    lake = Lake(spark, data_dir, **options)
-    return _replace_from_listings(lake, "teams", team_lists, team_rows)
+    return replace_teams(Lake(spark, data_dir, **options))

@@ -1,6 +1,7 @@
 """Matches from each tournament's match list, and the ledger of lists that could not be fetched."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from matchlake.lake import Lake
 from matchlake.operators.parallel import side_by_side
 from matchlake.sources.markup import attribute, every, first, parse_html
 from matchlake.sources.pages import current_listings, is_usable
-from matchlake.sources.run_log import now_text
 from matchlake.sources.scratch import materialize, materialize_and_count
 
 JOB_NAME = "scrape_matches"
@@ -88,11 +88,11 @@ def fetch_outcomes(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _open_entries(tournaments: DataFrame) -> DataFrame:
+def _open_entries(lake: Lake, tournaments: DataFrame) -> DataFrame:
     return tournaments.select(
         F.lit(JOB_NAME).alias("job_name"),
         F.col("tournament").alias("identifier"),
-        F.lit(now_text()).alias("failed_at"),
+        F.lit(lake.log.now()).alias("failed_at"),
         F.lit("false").alias("retried"),
     )
 
@@ -106,12 +106,17 @@ def scrape_matches(lake: Lake, write: Callable[[DataFrame], int]) -> None:
         run.records, failures = side_by_side(
             lake.spark,
             lambda: write(match_rows(fetches, tournaments, lake.settings.site_url)),
-            lambda: lake.extendable("failed_scrapes").append(_open_entries(failed)),
+            lambda: lake.extendable("failed_scrapes").append(_open_entries(lake, failed)),
         )
         if failures:
             run.warning = f"{failures} tournaments failed"
 
 
+def add_matches(lake: Lake) -> None:
+    """Extend the raw matches by the rows of the saved match lists that they lack."""
+    scrape_matches(lake, partial(lake.take_in, "raw_matches"))
+
+
 def match_game_links(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The full URLs of each match's games, in the order of its summary page."""
     lake = Lake(spark, data_dir, **options)
@@ -140,16 +145,13 @@ def retry_failed_matches(spark: SparkSession, data_dir: str, **options) -> DataF
     lake = Lake(spark, data_dir, **options)
     fetches, ledger = lake.read("listing_pages"), lake.read("failed_scrapes", missing_ok=True)
     is_open = (F.col("job_name") == JOB_NAME) & (F.col("retried") == "false")
+    current = current_listings(fetches, "match_list").select("tournament").distinct()
     attempts, attempt_count = materialize_and_count(
         ledger.where(is_open)
         .groupBy(F.col("identifier").alias("tournament"))
         .agg(F.count("*").alias("open_entries"))
-        .join(fetch_outcomes(fetches), "tournament", "left")
-        .select(
-            "tournament",
-            "open_entries",
-            F.when(F.col("usable"), "recovered").otherwise("failed").alias("outcome"),
-        )
+        .join(current.withColumn("outcome", F.lit("recovered")), "tournament", "left")
+        .fillna({"outcome": "failed"})
     )
     if not attempt_count:
         return attempts.withColumn("matches_recovered", F.lit(0).cast("bigint"))
@@ -158,7 +160,7 @@ def retry_failed_matches(spark: SparkSession, data_dir: str, **options) -> DataF
         recovered = materialize(match_rows(fetches, attempts, lake.settings.site_url))
         run.records = lake.add_missing("raw_matches", recovered)
         closed = ledger.withColumn("retried", F.when(is_open, "true").otherwise(F.col("retried")))
-        reopened = _open_entries(attempts.where(F.col("outcome") == "failed"))
+        reopened = _open_entries(lake, attempts.where(F.col("outcome") == "failed"))
         lake.table("raw", "failed_scrapes").replace(closed.unionByName(reopened))
     counts = recovered.groupBy("tournament").agg(F.count("*").alias("matches_recovered"))
     return attempts.join(counts, "tournament", "left").fillna({"matches_recovered": 0})

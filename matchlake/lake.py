@@ -1,5 +1,7 @@
 """The two places a job works with: the delivered input tables and the warehouse it writes to."""
 
+import hashlib
+import json
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -9,10 +11,15 @@ from matchlake.settings import Settings
 from matchlake.sources.files import Location
 from matchlake.sources.run_log import RunLog
 from matchlake.sources.schemas import SCHEMAS
-from matchlake.sources.scratch import scratch_folder
+from matchlake.sources.scratch import materialize_and_count, scratch_folder
 from matchlake.sources.stored_table import FileFormat, StoredTable, no_rows
 
 
+def digest(*facts: object) -> str:
+    """A short text that changes when any of the facts does."""
+    return hashlib.sha256(json.dumps(facts, default=str).encode()).hexdigest()[:16]
+
+
 class Lake:
     """Inputs, outputs and settings of a run. Every job takes these arguments.
 
@@ -73,6 +80,16 @@ class Lake:
         """Where an input table is delivered."""
         return Location(self.spark, f"{self.data_dir}/{name}.parquet")
 
+    def delivery_version(self, name: str) -> str:
+        """Changes when an input table is delivered anew or grows."""
+        delivery = self.delivery(name)
+        facts = (delivery.size(), delivery.modified_at()) if delivery.exists() else ()
+        return digest(delivery.absolute_path(), *facts)
+
+    def version(self, name: str) -> str:
+        """Changes whenever ``read`` may give other rows."""
+        return digest(self.table("raw", name).version(), self.delivery_version(name))
+
     def read(self, name: str, missing_ok: bool = False) -> DataFrame:
         """An input table: the warehouse's version once a job has written one, else the delivery."""
         stored, delivery = self.table("raw", name), self.delivery(name)
@@ -101,6 +118,12 @@ class Lake:
             rows = rows.join(present.select(*key).distinct(), key, "anti")
         return table.append(rows)
 
+    def take_in(self, name: str, rows: DataFrame) -> int:
+        """Like ``add_missing``, but count all the rows, whether or not the table had them."""
+        rows, row_count = materialize_and_count(rows)
+        self.add_missing(name, rows)
+        return row_count
+
 
 def _query_over(folders: Sequence[str], like: DataFrame) -> str:
     """SQL that reads the columns of a DataFrame from any number of Parquet folders, even none."""

@@ -1,179 +1,209 @@
-"""How the models feed each other."""
+"""How the models feed each other, and when a stored one may stand in for its definition."""
 
-from functools import cached_property
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchlake.lake import Lake
-from matchlake.models import context, drafts, facts, players, staging, summaries
-from matchlake.models.staging import StagingTable
+from matchlake.functions.partitions import label_of_season, season_label
+from matchlake.lake import Lake, digest
+from matchlake.models import context, drafts, facts, players, summaries
+from matchlake.models.staging import PLAYER_GAMES, STAGING_TABLES, StagingTable
 from matchlake.operators.dedup import smallest_per_key
+from matchlake.sources.stored_table import Stamp, StoredTable
+
+STAGING = {table.name: table for table in STAGING_TABLES}
+ENRICHED = "player_games_enriched"
+# Typed player lines, maybe with repeats, for models that reduce them anyway.
+_LINE_VERSIONS = "player_game_versions"
+# Under this name a stored table remembers the versions of what it was built from.
+_BUILT_FROM = "built_from"
+
+
+@dataclass(frozen=True)
+class Model:
+    """A relation that is derived from others.
+
+    Attributes:
+        layer: where in the warehouse it is stored.
+        build: takes the relations named in ``reads``, then the values of the ``settings``.
+        seasons: the setting that names the only seasons which it needs of the enriched table.
+        order: the order of the rows within each file; a leading minus means falling.
+    """
+
+    layer: str
+    build: Callable[..., DataFrame]
+    reads: Sequence[str]
+    settings: Sequence[str] = ()
+    seasons: str | None = None
+    order: Sequence[str] = ()
+
+
+MODELS = {
+    "game_listings": Model("intermediate", context.game_listings, ["matches", "tournaments"]),
+    ENRICHED: Model("intermediate", context.enrich_player_games, ["player_games", "game_listings"]),
+    "player_champion_pools": Model(
+        "intermediate",
+        players.champion_pools,
+        [ENRICHED, "games"],
+        ["recent_seasons"],
+        seasons="recent_seasons",
+    ),
+    "team_draft_tendencies": Model(
+        "intermediate",
+        drafts.draft_tendencies,
+        ["games", _LINE_VERSIONS, "game_listings"],
+        ["recent_seasons", "true_champion_names"],
+    ),
+    "current_rosters": Model(
+        "intermediate", players.rosters, [ENRICHED], ["current_season"], seasons="current_season"
+    ),
+    "dim_player": Model(
+        "dims",
+        players.player_dimension,
+        ["player_champion_pools", "champ_roles", "players"],
+        ["numeric_season_order"],
+        order=["player_name"],
+    ),
+    "player_season_stats": Model(
+        "marts", summaries.player_seasons, ["players"], ["min_player_games"]
+    ),
+    "team_season_stats": Model(
+        "marts", summaries.team_seasons, ["teams"], ["min_team_games", "single_splits_only"]
+    ),
+    "match_results": Model("marts", summaries.results, ["matches"], ["decided_matches_only"]),
+    "game_stats": Model(
+        "marts", summaries.games_with_match, ["games", "matches"], ["match_every_game"]
+    ),
+    "player_game_stats": Model("marts", summaries.player_lines, ["player_games"]),
+    "draft_picks": Model("marts", drafts.pick_rows, ["games"], ["true_champion_names"]),
+    "draft_bans": Model("marts", drafts.ban_rows, ["games"], ["true_champion_names"]),
+    "champion_meta": Model(
+        "marts",
+        drafts.champion_rates,
+        ["games", _LINE_VERSIONS, "game_listings"],
+        ["true_champion_names", "merge_unknown_contexts"],
+    ),
+    "player_champion_stats": Model(
+        "marts",
+        players.champion_records,
+        [ENRICHED, "games"],
+        order=["player_name", "-games_played"],
+    ),
+    "player_bans_against": Model(
+        "marts",
+        players.bans_against,
+        [_LINE_VERSIONS, "game_listings", "dim_player", "games", "champ_roles"],
+        ["true_champion_names"],
+        order=["player_name", "-times_banned"],
+    ),
+    "game_context": Model("facts", context.single_game_context, ["matches", "tournaments"]),
+    "team_game_facts": Model("facts", facts.team_facts, ["games", "player_games", "game_context"]),
+    "player_game_facts": Model("facts", facts.player_facts, [_LINE_VERSIONS, "team_game_facts"]),
+    "draft_actions": Model("facts", drafts.action_rows, ["games", "champ_roles"]),
+}
+
+
+def inputs_of(name: str) -> list[str]:
+    """The staging tables and models that a model reads directly."""
+    return [PLAYER_GAMES.name if each == _LINE_VERSIONS else each for each in MODELS[name].reads]
 
 
 class Relations:
-    """Every relation of a lake as a lazy DataFrame.
+    """Every staging table and model of a lake as a lazy DataFrame, in an attribute of its name.
 
     A staging table is read from the warehouse if it has been loaded there, and is otherwise derived
-    from its raw table on the fly. Models are always derived, so they cannot be stale. A job that
-    has just stored a model assigns the stored rows to its attribute, and later models then read
-    those.
+    from its raw table on the fly. A model is read from the warehouse if nothing that it reads,
+    directly or not, and none of its settings has changed since it was stored; otherwise it is
+    derived. So a model is never stale, and never computed twice.
+
+    An instance keeps what it has looked up. Take a new one after the warehouse has changed.
     """
 
     def __init__(self, lake: Lake):
         self.lake = lake
         self.settings = lake.settings
-        self._planned_versions: dict[str, DataFrame] = {}
+        self._versions: dict[str, str] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in STAGING:
+            rows = self.staged(STAGING[name])
+        elif name in MODELS:
+            rows = self.table(name).read() if self.is_current(name) else self._derived(name)
+        elif name == _LINE_VERSIONS and self.table(PLAYER_GAMES.name).exists():
+            rows = self.player_games
+        elif name == _LINE_VERSIONS:
+            rows = PLAYER_GAMES.typed(self.lake.read(PLAYER_GAMES.raw_name))
+        else:
+            raise AttributeError(name)
+        setattr(self, name, rows)
+        return rows
 
     def staged(self, table: StagingTable) -> DataFrame:
         """A staging table as last loaded, or derived from its raw table if it never was."""
-        stored = self.lake.table("staging", table.name)
+        stored = self.table(table.name)
         if stored.exists():
             return stored.read().select(*table.columns)
-        return smallest_per_key(self._versions(table), table.key, head=table.head)
-
-    def _versions(self, table: StagingTable) -> DataFrame:
-        if table.name not in self._planned_versions:
-            self._planned_versions[table.name] = table.typed(self.lake.read(table.raw_name))
-        return self._planned_versions[table.name]
-
-    @cached_property
-    def tournaments(self) -> DataFrame:
-        return self.staged(staging.TOURNAMENTS)
-
-    @cached_property
-    def players(self) -> DataFrame:
-        return self.staged(staging.PLAYERS)
-
-    @cached_property
-    def teams(self) -> DataFrame:
-        return self.staged(staging.TEAMS)
-
-    @cached_property
-    def matches(self) -> DataFrame:
-        return self.staged(staging.MATCHES)
-
-    @cached_property
-    def games(self) -> DataFrame:
-        return self.staged(staging.GAMES)
-
-    @cached_property
-    def player_games(self) -> DataFrame:
-        return self.staged(staging.PLAYER_GAMES)
-
-    @cached_property
-    def champ_roles(self) -> DataFrame:
-        return self.staged(staging.CHAMP_ROLES)
-
-    @cached_property
-    def player_game_versions(self) -> DataFrame:
-        """Typed player lines, maybe with repeats, for readers that reduce them anyway."""
-        loaded = self.lake.table("staging", staging.PLAYER_GAMES.name).exists()
-        return self.player_games if loaded else self._versions(staging.PLAYER_GAMES)
-
-    @cached_property
-    def game_listings(self) -> DataFrame:
-        return context.game_listings(self.matches, self.tournaments)
-
-    @cached_property
-    def player_games_enriched(self) -> DataFrame:
-        return context.enrich_player_games(self.player_games, self.game_listings)
-
-    @cached_property
-    def player_champion_pools(self) -> DataFrame:
-        return players.champion_pools(
-            self.player_games_enriched, self.games, self.settings.recent_seasons
-        )
-
-    @cached_property
-    def team_draft_tendencies(self) -> DataFrame:
-        return drafts.draft_tendencies(
-            self.games,
-            self.player_game_versions,
-            self.game_listings,
-            self.settings.recent_seasons,
-            self.settings.true_champion_names,
-        )
-
-    @cached_property
-    def current_rosters(self) -> DataFrame:
-        return players.rosters(self.player_games_enriched, self.settings.current_season)
-
-    @cached_property
-    def dim_player(self) -> DataFrame:
-        return players.player_dimension(
-            self.player_champion_pools,
-            self.champ_roles,
-            self.players,
-            self.settings.numeric_season_order,
-        )
-
-    @cached_property
-    def player_season_stats(self) -> DataFrame:
-        return summaries.player_seasons(self.players, self.settings.min_player_games)
-
-    @cached_property
-    def team_season_stats(self) -> DataFrame:
-        return summaries.team_seasons(
-            self.teams, self.settings.min_team_games, self.settings.single_splits_only
-        )
-
-    @cached_property
-    def match_results(self) -> DataFrame:
-        return summaries.results(self.matches, self.settings.decided_matches_only)
-
-    @cached_property
-    def game_stats(self) -> DataFrame:
-        return summaries.games_with_match(self.games, self.matches, self.settings.match_every_game)
-
-    @cached_property
-    def player_game_stats(self) -> DataFrame:
-        return summaries.player_lines(self.player_games)
-
-    @cached_property
-    def draft_picks(self) -> DataFrame:
-        return drafts.pick_rows(self.games, self.settings.true_champion_names)
-
-    @cached_property
-    def draft_bans(self) -> DataFrame:
-        return drafts.ban_rows(self.games, self.settings.true_champion_names)
-
-    @cached_property
-    def champion_meta(self) -> DataFrame:
-        return drafts.champion_rates(
-            self.games,
-            self.player_game_versions,
-            self.game_listings,
-            self.settings.true_champion_names,
-            self.settings.merge_unknown_contexts,
-        )
-
-    @cached_property
-    def player_champion_stats(self) -> DataFrame:
-        return players.champion_records(self.player_games_enriched, self.games)
-
-    @cached_property
-    def player_bans_against(self) -> DataFrame:
-        return players.bans_against(
-            self.player_game_versions,
-            self.game_listings,
-            self.dim_player,
-            self.games,
-            self.champ_roles,
-            self.settings.true_champion_names,
-        )
-
-    @cached_property
-    def game_context(self) -> DataFrame:
-        return context.single_game_context(self.matches, self.tournaments)
-
-    @cached_property
-    def team_game_facts(self) -> DataFrame:
-        return facts.team_facts(self.games, self.player_games, self.game_context)
-
-    @cached_property
-    def player_game_facts(self) -> DataFrame:
-        return facts.player_facts(self.player_game_versions, self.team_game_facts)
-
-    @cached_property
-    def draft_actions(self) -> DataFrame:
-        return drafts.action_rows(self.games, self.champ_roles)
+        typed = table.typed(self.lake.read(table.raw_name))
+        return smallest_per_key(typed, table.key, head=table.head)
+
+    @staticmethod
+    def layer(name: str) -> str:
+        return "staging" if name in STAGING else MODELS[name].layer
+
+    def table(self, name: str) -> StoredTable:
+        return self.lake.table(self.layer(name), name)
+
+    def stamp(self, name: str, run: str = "") -> Stamp:
+        """The stamp for a table that is built from the present inputs and settings."""
+        return Stamp(_BUILT_FROM, self._input_versions(name) | {"run": run or uuid.uuid4().hex})
+
+    def changed_inputs(self, name: str) -> set[str]:
+        """Of a table's direct inputs and its ``settings``, those that it was not built from."""
+        built_from = self.table(name).last_batch(_BUILT_FROM) or {}
+        return {each for each, _ in self._input_versions(name).items() - built_from.items()}
+
+    def is_current(self, name: str) -> bool:
+        return self.table(name).exists() and not self.changed_inputs(name)
+
+    def store(self, name: str, run: str = "") -> DataFrame:
+        """Load a staging table or build a model anew, log the rows written, and read it back."""
+        table, model = self.table(name), MODELS.get(name)
+        with self.lake.log.run(f"{self.layer(name)}.{name}") as logged:
+            # Taken first, so that an input which changes meanwhile leaves the table outdated.
+            stamp = self.stamp(name, run)
+            rows = self._derived(name)
+            if model and model.order:
+                terms = (F.desc(term[1:]) if term[0] == "-" else term for term in model.order)
+                rows = rows.sortWithinPartitions(*terms)
+            by_season = season_label(F.col("season")) if name == ENRICHED else None
+            logged.records = table.replace(rows, by_season, stamp)
+        return table.read()
+
+    def _derived(self, name: str) -> DataFrame:
+        if name in STAGING:
+            return STAGING[name].load(self.lake.read(STAGING[name].raw_name))
+        model = MODELS[name]
+        inputs = [self._input(each, model.seasons) for each in model.reads]
+        return model.build(*inputs, *(getattr(self.settings, each) for each in model.settings))
+
+    def _input(self, name: str, season_setting: str | None) -> DataFrame:
+        if name == ENRICHED and season_setting and self.is_current(name):
+            seasons = getattr(self.settings, season_setting)
+            seasons = [seasons] if isinstance(seasons, str) else seasons
+            return self.table(name).read([label_of_season(season) for season in seasons])
+        return getattr(self, name)
+
+    def _input_versions(self, name: str) -> dict[str, str]:
+        if name in STAGING:
+            return {STAGING[name].raw_name: self.lake.version(STAGING[name].raw_name)}
+        settings = digest(*(getattr(self.settings, each) for each in MODELS[name].settings))
+        return {each: self._version(each) for each in inputs_of(name)} | {"settings": settings}
+
+    def _version(self, name: str) -> str:
+        if name not in self._versions:
+            loads = self.table(name).version() if name in STAGING else 0
+            self._versions[name] = digest(loads or self._input_versions(name))
+        return self._versions[name]

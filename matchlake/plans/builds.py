@@ -36,8 +36,7 @@ def current_rosters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def dim_player(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the player dimension: a stable key, the country and the position played."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("dims", "dim_player", Relations(lake).dim_player)
+    return Relations(Lake(spark, data_dir, **options)).store("dim_player")
 
 
 def game_context(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -52,7 +51,7 @@ def team_game_facts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     relations.games = materialize(relations.games)
     stored, _ = side_by_side(
         spark,
-        lambda: lake.store("facts", "team_game_facts", relations.team_game_facts),
+        lambda: relations.store("team_game_facts"),
         lambda: lake.set_aside("undecided_games", undecided_rows(relations.games)),
     )
     return stored
@@ -60,8 +59,7 @@ def team_game_facts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def player_game_facts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store one row per named player and decided game, with result and kill participation."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("facts", "player_game_facts", Relations(lake).player_game_facts)
+    return Relations(Lake(spark, data_dir, **options)).store("player_game_facts")
 
 
 def draft_actions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -75,59 +73,49 @@ def draft_actions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def player_season_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the summaries of players with enough games in a season and split."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("marts", "player_season_stats", Relations(lake).player_season_stats)
+    return Relations(Lake(spark, data_dir, **options)).store("player_season_stats")
 
 
 def team_season_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store win rates, objective control and gold of teams with enough games in a split."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("marts", "team_season_stats", Relations(lake).team_season_stats)
+    return Relations(Lake(spark, data_dir, **options)).store("team_season_stats")
 
 
 def match_results(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store one row per match with its teams, winner, score, patch and date."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("marts", "match_results", Relations(lake).match_results)
+    return Relations(Lake(spark, data_dir, **options)).store("match_results")
 
 
 def game_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store team rows with the match whose URL carries the same game id."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("marts", "game_stats", Relations(lake).game_stats)
+    return Relations(Lake(spark, data_dir, **options)).store("game_stats")
 
 
 def player_game_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store every player's line in every game, with its kill-death-assist ratio."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("marts", "player_game_stats", Relations(lake).player_game_stats)
+    return Relations(Lake(spark, data_dir, **options)).store("player_game_stats")
 
 
 def draft_picks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store one row per champion picked, with its order and the outcome."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("marts", "draft_picks", Relations(lake).draft_picks)
+    return Relations(Lake(spark, data_dir, **options)).store("draft_picks")
 
 
 def draft_bans(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store one row per champion banned, with its order."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("marts", "draft_bans", Relations(lake).draft_bans)
+    return Relations(Lake(spark, data_dir, **options)).store("draft_bans")
 
 
 def champion_meta(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store pick, ban, presence and win rates per champion, season, region and patch."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("marts", "champion_meta", Relations(lake).champion_meta)
+    return Relations(Lake(spark, data_dir, **options)).store("champion_meta")
 
 
 def player_champion_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store each player's record on each champion, by team, season and region."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("marts", "player_champion_stats", Relations(lake).player_champion_stats)
+    return Relations(Lake(spark, data_dir, **options)).store("player_champion_stats")
 
 
 def player_bans_against(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the bans that opponents aimed at each player's position, with each champion's share."""
-    lake = Lake(spark, data_dir, **options)
-    return lake.store("marts", "player_bans_against", Relations(lake).player_bans_against)
+    return Relations(Lake(spark, data_dir, **options)).store("player_bans_against")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from matchlake.lake import Lake
 from matchlake.models import staging
+from matchlake.models.relations import Relations
 from matchlake.models.staging import STAGING_TABLES, StagingTable
 from matchlake.operators.parallel import side_by_side
 
 
 def load(lake: Lake, table: StagingTable) -> DataFrame:
     """Replace a staging table from its raw table, log the rows written, and read it back."""
-    return lake.store("staging", table.name, table.load(lake.read(table.raw_name)))
+    return Relations(lake).store(table.name)
 
 
 def load_tournaments(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -34,8 +34,15 @@ def run_health(job_runs: DataFrame, ledger: DataFrame) -> DataFrame:
     return runs.join(backlog, "job_name", "full").fillna(0)
 
 
+def all_runs(lake: Lake) -> DataFrame:
+    """The whole run log: the delivered one, continued by the warehouse's own."""
+    return lake.read("job_runs", missing_ok=True).union(lake.log.read())
+
+
+def job_health(lake: Lake) -> DataFrame:
+    return run_health(all_runs(lake), lake.read("failed_scrapes", missing_ok=True))
+
+
 def job_run_health(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The health of each job, from the delivered and the warehouse's own run log and the ledger."""
-    lake = Lake(spark, data_dir, **options)
-    job_runs = lake.read("job_runs", missing_ok=True).union(lake.log.read())
-    return run_health(job_runs, lake.read("failed_scrapes", missing_ok=True))
+    return job_health(Lake(spark, data_dir, **options))

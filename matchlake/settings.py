@@ -33,10 +33,10 @@ class Settings:
     min_team_games: int = 5
     min_secondary_role_picks: int = 5
 
-    # Games are ingested in chunks, each committed on its own. Chunks grow beyond
-    # ``games_per_chunk`` when a backlog would otherwise need more than ``max_chunks`` commits.
-    games_per_chunk: int = 200
-    max_chunks: int = 4
+    # Games are ingested in chunks of about this many, each committed on its own.
+    games_per_chunk: int = 1_000_000
+    # The work list of pending games is dealt out to fetchers in lots of this many.
+    games_per_work_lot: int = 200
 
     # A stream works off its backlog in at least ``stream_batches`` batches if it has the files.
     stream_batches: int = 3

@@ -59,9 +59,13 @@ class Location:
         if target.exists() or not self._system.rename(draft._path, target._path):
             raise FileExistsError(f"{target.path} was written by another run")
 
+    def create_folder(self) -> "Location":
+        """Make this folder unless it exists."""
+        self._system.mkdirs(self._path)
+        return self
+
     def create_temporary_folder(self, prefix: str) -> "Location":
         """Make a uniquely named folder in this one, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
+        folder = (self / f"{prefix}-{uuid.uuid4().hex}").create_folder()
         self._system.deleteOnExit(folder._path)
         return folder

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +21,6 @@ FAILED = "FAILED"
 logger = logging.getLogger(__name__)
 
 
-def now_text() -> str:
-    """The present UTC time as the log tables write it."""
-    return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
-
-
 @dataclass
 class Run:
     """What a job reports about itself. A ``warning`` makes the run a partial failure."""
@@ -44,6 +39,13 @@ class RunLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
+        # New entries are timed after this, even if this machine's clock lags behind another's.
+        self.latest = datetime.min.replace(tzinfo=timezone.utc)
+
+    def now(self) -> str:
+        """The UTC time for a new entry, as the log tables write it."""
+        self.latest = max(datetime.now(timezone.utc), self.latest + timedelta(microseconds=1))
+        return self.latest.strftime("%Y-%m-%dT%H:%M:%S.%f")
 
     @contextmanager
     def run(self, job_name: str) -> Iterator[Run]:
@@ -63,7 +65,7 @@ class RunLog:
         return self.spark.read.schema(SCHEMAS["job_runs"]).json(self.folder.path)
 
     def _add(self, job_name: str, status: str, records: str, error: str) -> None:
-        values = (job_name, now_text(), status, records, error)
+        values = (job_name, self.now(), status, records, error)
         entry = dict(zip(SCHEMAS["job_runs"].names, values, strict=True))
         self.folder.create_file(f"{uuid.uuid4().hex}.json", json.dumps(entry) + "\n")
         logger.info("%s: %s %s %s", job_name, status, records, error)

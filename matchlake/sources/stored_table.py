@@ -18,8 +18,6 @@ from pyspark.sql.types import StructType
 
 from matchlake.sources.files import Location
 
-_LABEL = "table_partition"
-
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -34,7 +32,7 @@ class Stamp(NamedTuple):
     """Names one write of a recurring writer, so that repeating it after a stop changes nothing."""
 
     writer: str
-    batch: int | str
+    batch: int | str | dict[str, str]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -48,7 +46,8 @@ def clustered(rows: DataFrame, partition: Column) -> DataFrame:
 
     Small partitions are gathered into one task and large ones are split over several.
     """
-    return rows.withColumn(_LABEL, partition).hint("rebalance", _LABEL).drop(_LABEL)
+    label = _label_column(rows)
+    return rows.withColumn(label, partition).hint("rebalance", label).drop(label)
 
 
 class StoredTable:
@@ -80,7 +79,11 @@ class StoredTable:
 
     def has(self, stamp: Stamp | None) -> bool:
         """Whether this is the last write that its writer completed."""
-        return stamp is not None and self._state()["stamps"].get(stamp.writer) == stamp.batch
+        return stamp is not None and self.last_batch(stamp.writer) == stamp.batch
+
+    def last_batch(self, writer: str) -> int | str | dict[str, str] | None:
+        """What the writer stamped on the last write that it completed."""
+        return self._state()["stamps"].get(writer)
 
     def labels(self) -> set[str | None]:
         """The partitions that hold rows; ``None`` stands for rows written without a partition."""
@@ -100,14 +103,17 @@ class StoredTable:
         finished = (name for name in data.names() if int(name.split("-")[0]) <= state["version"])
         return [f"{data.path}/{name}" for name in finished if name not in in_use]
 
-    def read(self, labels: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not change the result."""
-        state = self._state()
+    def read(self, labels: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
+        """All rows or those of some partitions, of the current or an earlier version.
+
+        Later writes do not change the result.
+        """
+        state = self._state(as_of)
         return self._load(state, self._paths(state, labels))
 
-    def read_since(self, version: int) -> DataFrame:
-        """The current rows that were written after an earlier version."""
-        state, earlier = self._state(), set(self._paths(self._state(version), None))
+    def read_since(self, version: int, as_of: int | None = None) -> DataFrame:
+        """The rows of the current version, or of ``as_of``, in folders that ``version`` lacks."""
+        state, earlier = self._state(as_of), set(self._paths(self._state(version), None))
         return self._load(state, [path for path in self._paths(state, None) if path not in earlier])
 
     def start_from(self, path: str, schema: StructType) -> None:
@@ -139,6 +145,19 @@ class StoredTable:
         kept = {folder: label for folder, label in state["folders"].items() if label not in labels}
         return self._write(rows, {**state, "folders": kept}, partition, stamp)
 
+    def divide(self, partition: Column) -> None:
+        """Move the rows that lie in no partition, if there are any, into theirs."""
+        state = self._state()
+        kept = {folder: label for folder, label in state["folders"].items() if label is not None}
+        divided = {**state, "folders": kept, "adopted": []}
+        if loose := sorted(set(self._paths(state, None)) - set(self._paths(divided, None))):
+            self._write(clustered(self._load(state, loose), partition), divided, partition, None)
+
+    def confirm(self, stamp: Stamp) -> None:
+        """Record that the table, just as it is, holds what the stamp stands for."""
+        state = self._state()
+        self._point_to({**state, "stamps": state["stamps"] | {stamp.writer: stamp.batch}})
+
     def _write(
         self, rows: DataFrame, state: dict, partition: Column | None, stamp: Stamp | None
     ) -> int:
@@ -146,13 +165,14 @@ class StoredTable:
             return 0
         schema = _widened(state["schema"], rows.schema)
         folder = f"data/{state['version'] + 1:08d}-{uuid.uuid4().hex[:12]}"
-        if partition is not None:
-            rows = rows.withColumn(_LABEL, partition)
+        label = None if partition is None else _label_column(rows)
+        if label:
+            rows = rows.withColumn(label, partition)
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.save(
             f"{self.root.path}/{folder}",
             format=self.file_format.name,
-            partitionBy=None if partition is None else _LABEL,
+            partitionBy=label,
             **self.file_format.write_options,
         )
         row_count = written.get["rows"]
@@ -160,15 +180,16 @@ class StoredTable:
             added = {folder: None} if row_count else {}
         else:
             names = (self.root / folder).names()
-            added = {f"{folder}/{name}": name.removeprefix(f"{_LABEL}=") for name in names}
-        self._point_to(
-            {
-                **state,
-                "schema": schema.jsonValue(),
-                "folders": state["folders"] | added,
-                "stamps": state["stamps"] | ({stamp.writer: stamp.batch} if stamp else {}),
-            }
-        )
+            added = {f"{folder}/{name}": name.removeprefix(f"{label}=") for name in names}
+        state = {
+            **state,
+            "schema": schema.jsonValue(),
+            "folders": state["folders"] | added,
+            "stamps": state["stamps"] | ({stamp.writer: stamp.batch} if stamp else {}),
+        }
+        # A write that changes nothing makes no new version, so what was built on it stays current.
+        if state != self._state():
+            self._point_to(state)
         return row_count
 
     def _load(self, state: dict, paths: list[str]) -> DataFrame:
@@ -205,6 +226,14 @@ class StoredTable:
         )
 
 
+def _label_column(rows: DataFrame) -> str:
+    """A name for the partition column that no column of the rows has, in any case."""
+    name, taken = "table_partition", {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _pointer_name(version: int) -> str:
     return f"{version:08d}.json"
 

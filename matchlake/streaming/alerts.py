@@ -74,9 +74,13 @@ def _update_alerts(lake: Lake, batch: DataFrame, stamp: Stamp) -> int:
     return row_count
 
 
-def stream_run_failure_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Raise one alert per outage of a job, and close it when the job recovers."""
-    lake = Lake(spark, data_dir, **options)
+def follow_run_log(lake: Lake) -> DataFrame:
+    """Bring the stored alerts up to date with the run log, and return them."""
     job = StreamJob(lake, "stream_run_failure_alerts")
-    job.run(job.read("job_runs"), partial(_update_alerts, lake))
+    job.run(job.read_run_log(), partial(_update_alerts, lake))
     return lake.table("live", "run_failure_alerts").read()
+
+
+def stream_run_failure_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Raise one alert per outage of a job, and close it when the job recovers."""
+    return follow_run_log(Lake(spark, data_dir, **options))

@@ -5,11 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from matchlake.lake import Lake
 from matchlake.sources.files import Location
 from matchlake.sources.schemas import SCHEMAS
-from matchlake.sources.stored_table import Stamp
+from matchlake.sources.stored_table import Stamp, no_rows
 
 # Applies one batch and returns the number of rows to log. Spark repeats the last batch after a
 # stop, with the same stamp, and that must change nothing.
@@ -17,6 +18,7 @@ BatchHandler = Callable[[DataFrame, Stamp], int]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORES = 4
+_ROW_IDS = ("fetch_id", "record_id")
 
 
 class StreamJob:
@@ -29,18 +31,29 @@ class StreamJob:
         self.progress = self.folder / "progress"
 
     def read(self, table_name: str) -> DataFrame:
-        """An input table as a stream of its files."""
-        spark, settings, schema = self.lake.spark, self.lake.settings, SCHEMAS[table_name]
-        source = self.lake.delivery(table_name)
-        if source.is_file():
-            source = self._in_pieces(source, table_name)
-        files = len(spark.read.schema(schema).parquet(source.path).inputFiles())
-        per_batch = min(settings.max_files_per_batch, max(1, files // settings.stream_batches))
-        return (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", per_batch)
-            .parquet(source.path)
-        )
+        """An input table as a stream: its delivery, and what jobs have added in the warehouse."""
+        schema, delivery = SCHEMAS[table_name], self.lake.delivery(table_name)
+        stored = self.lake.table("raw", table_name)
+        added = stored.read_since(1) if stored.exists() else no_rows(self.lake.spark, schema)
+        # Spark streams only folders, so a single file is copied. The number of sources must stay
+        # the same for the saved progress, so an empty folder then takes the delivery's place.
+        if delivery.is_file():
+            added = self.lake.spark.read.schema(schema).parquet(delivery.path).union(added)
+        if delivery.is_file() or (stored.exists() and not delivery.exists()):
+            delivery = (self.folder / "undelivered").create_folder()
+        copies = self._in_pieces(added, table_name)
+        return self._files(delivery, schema).union(self._files(copies, schema))
+
+    def read_run_log(self) -> DataFrame:
+        """The delivered run log and the warehouse's own as one stream.
+
+        This job's entries are left out, or each of its runs would give the next one work.
+        """
+        own = self.lake.spark.readStream.schema(SCHEMAS["job_runs"])
+        own = own.option("maxFilesPerTrigger", self.lake.settings.max_files_per_batch)
+        entries = own.json(self.lake.log.folder.create_folder().path)
+        self.lake.extendable("job_runs")
+        return self.read("job_runs").union(entries.where(entries["job_name"] != self.name))
 
     def run(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Pass all rows that have arrived to the handler, logging each batch."""
@@ -79,16 +92,23 @@ class StreamJob:
         finally:
             query.stop()
 
-    def _in_pieces(self, file: Location, table_name: str) -> Location:
-        """Copy a table that is delivered as one file into a folder, as Spark streams only folders.
+    def _files(self, folder: Location, schema: StructType) -> DataFrame:
+        spark, settings = self.lake.spark, self.lake.settings
+        files = len(spark.read.schema(schema).parquet(folder.path).inputFiles())
+        per_batch = min(settings.max_files_per_batch, max(1, files // settings.stream_batches))
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+        return reader.parquet(folder.path)
+
+    def _in_pieces(self, rows: DataFrame, table_name: str) -> Location:
+        """Copy rows that cannot be streamed where they lie into a folder of this job.
 
-        Rows copied before are skipped, so a file that has grown adds just its new rows.
+        Rows copied before are skipped, by their id if the table has one.
         """
         pieces = self.folder / table_name
-        reader = self.lake.spark.read.schema(SCHEMAS[table_name])
-        rows = reader.parquet(file.path)
         if pieces.exists():
-            rows = rows.exceptAll(reader.parquet(pieces.path))
+            copied = self.lake.spark.read.schema(rows.schema).parquet(pieces.path)
+            key = [name for name in rows.columns if name in _ROW_IDS]
+            rows = rows.join(copied.select(*key), key, "anti") if key else rows.exceptAll(copied)
         row_count = rows.count()
         if row_count or not pieces.exists():
             per_file = math.ceil(row_count / self.lake.settings.stream_batches)

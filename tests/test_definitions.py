@@ -41,6 +41,13 @@ def test_job_survives_empty_tables(spark, deliver, name):
     result = rows(JOBS[name](spark, deliver()))
     if name == "objective_win_model":
         assert [row[1:] for row in result] == [(1.0, 0)] * 5
+    elif name == "warehouse_incremental_refresh":
+        assert [row[3:] for row in result] == [(0, 0, 0)] * 44
+    elif name in ("ingest_everything", "repeat_failed_ingests"):
+        outcome = ("SUCCESS", 0) if name == "ingest_everything" else ("SKIPPED", None)
+        assert [row[1:] for row in result] == [(*outcome, 0, 0, 0, False)] * 6
+    elif name == "crawl_recorded_site":
+        assert [row[2:] for row in result] == [(None, False)] * 2
     else:
         assert result == []
 

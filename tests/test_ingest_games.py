@@ -127,3 +127,11 @@ def test_a_first_ingest_that_stops_resumes_and_then_has_nothing_to_do(
     assert Counter(rows(lake.read("raw_games"), "game_url")) == {
         (game_url(game),): 2 for game in range(12)
     }
+
+
+def test_the_number_of_chunks_follows_their_size(spark, deliver, warehouse):
+    pages = [fetch(game_url(game), simple_game_page()) for game in range(55)]
+    data = deliver(raw_matches=[match(*range(55))], game_pages=pages)
+    options = {"warehouse_dir": warehouse, "settings": Settings(games_per_chunk=10)}
+    assert ingest_games(spark, data, **options).count() == 110
+    assert Lake(spark, data, warehouse).table("raw", "raw_games").version() == 1 + 6

@@ -76,3 +76,16 @@ def test_a_retry_without_open_entries_writes_nothing(spark, deliver, warehouse):
     )
     assert rows(retry_failed_matches(spark, data, warehouse_dir=warehouse)) == []
     assert not Path(warehouse).exists()
+
+
+def test_a_page_that_was_later_fetched_for_another_tournament_recovers_nothing(
+    spark, deliver, warehouse
+):
+    earlier = match_list("Cup", match_cells(1))
+    later = match_list("Renamed", match_cells(1)) | {"url": earlier["url"]}
+    data = deliver(failed_scrapes=[entry("Cup")], listing_pages=[earlier, later])
+    assert rows(retry_failed_matches(spark, data, warehouse_dir=warehouse)) == [
+        ("Cup", 1, "failed", 0)
+    ]
+    ledger = Lake(spark, data, warehouse).read("failed_scrapes")
+    assert rows(ledger, "identifier", "retried") == [("Cup", "false"), ("Cup", "true")]

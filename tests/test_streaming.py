@@ -166,3 +166,24 @@ def test_game_tables_follow_the_newest_usable_fetch_as_files_arrive(
     assert rows(rejects, "url", "reason") == [
         (game_url(3), "failed_fetch"), (game_url(4), "no_rows")
     ]
+
+
+def test_a_failed_job_of_the_library_opens_an_alert_and_its_next_run_closes_it(
+    spark, deliver, warehouse, stopped_at
+):
+    data = deliver()
+    with stopped_at("matches"):
+        load_matches(spark, data, warehouse_dir=warehouse)
+    for is_open in (True, False):
+        [alert] = stream_run_failure_alerts(spark, data, warehouse_dir=warehouse).collect()
+        assert (alert.job_name, alert.recovered_at is None) == ("staging.matches", is_open)
+        load_matches(spark, data, warehouse_dir=warehouse)
+
+
+def test_pages_that_a_crawl_saved_in_the_warehouse_are_streamed_once(spark, deliver, warehouse):
+    data = deliver(game_pages=[fetch("delivered", "x")])
+    crawled = Lake(spark, data, warehouse).extendable("game_pages")
+    for expected in (2, 3):
+        crawled.append(spark.createDataFrame(arrow_table("game_pages", [fetch("crawled", "x")])))
+        hours = stream_fetch_error_windows(spark, data, warehouse_dir=warehouse)
+        assert rows(hours, "page_kind", "fetches") == [("game", expected)]
