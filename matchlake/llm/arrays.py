@@ -73,7 +73,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 def text_function(
     text: Column | str, function: Callable[[pa.Array], pa.Array], data_type: str
 ) -> Column:
-    """Apply a function to a column of texts slice by slice. Bytes that are no UTF-8 become U+FFFD."""
+    """Apply a function to texts slice by slice. Bytes that are no UTF-8 become U+FFFD."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (function(texts[part]) for texts in batches for part in slices(texts))

@@ -189,7 +189,7 @@ class BytePairCodec:
         return F.arrow_udf(decode, "string")(ids.try_cast("array<int>"))
 
     def round_trip(self, text: Column | str) -> Column:
-        """A struct of a text's ``ids`` and their ``decoded`` text, from one Python worker, not two."""
+        """A struct of a text's ``ids`` and their ``decoded`` text, from a single worker."""
 
         def there_and_back(texts: pa.Array) -> pa.Array:
             ids = _encode(self._tokenizer, texts)

@@ -68,7 +68,7 @@ def syncmers(text: Column | str, k: int = 8, s: int = 2, symbol: str = WORDS) ->
 
 
 def fingerprint(text: Column | str, k: int = 8, s: int = 2, symbol: str = WORDS) -> Column:
-    """The distinct ``syncmers`` of a text, each at its first place, in the order of their hashes."""
+    """The distinct ``syncmers`` of a text, each at its first place, ordered by hash."""
 
     def first_places(anchors: Column) -> Column:
         return F.filter(anchors, lambda each, n: ~each.hash.eqNullSafe(F.get(anchors, n - 1).hash))

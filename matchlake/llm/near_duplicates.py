@@ -118,7 +118,7 @@ def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def link_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
-    """The ``root`` of each ``node`` that verified links within the buckets join to a smaller one."""
+    """The ``root`` of each ``node`` that verified links within buckets join to a smaller one."""
     # The overlap is at most `shared`, which limits the weight that a partner can have.
     reach = F.col("shared") * _LEEWAY * (1 + threshold) / threshold - F.col("weight")
     members = sketches.select(

@@ -79,8 +79,8 @@ def pack_into_pieces(
     """Lay the ids of all documents end to end, each followed by ``end_id``, and cut them up.
 
     The ids are those that the ``tokenizers`` library gives with a byte-level BPE file. There is one
-    row per piece of a document in a sequence: ``doc_id``, ``start`` within the document, ``length``,
-    ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, and the piece's ``ids`` as
+    row per piece of a document in a sequence: ``doc_id``, ``start`` in the document, ``length``,
+    ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and the piece's ``ids`` as
     little-endian uint32. Documents follow in the order in which the partitions hold them. Every row
     is packed, even if its id is null or repeated; an empty text gives just the end id.
 

@@ -1,7 +1,7 @@
 """Tell prose from junk with a regularised quadratic discriminant (Friedman, 1989).
 
 Good documents resemble each other and bad ones are bad in many ways. One Gaussian per class over a
-few document statistics captures that: a narrow one for prose, inside a wide one for everything else.
+few document statistics captures that: a narrow one for prose, inside a wide one for all the rest.
 """
 
 from collections.abc import Iterator
@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import count_between, mix, run_offsets, slices, text_function
 from matchlake.llm.examples import MAX_LABELS, bounded_labels, probability

@@ -104,7 +104,7 @@ def _evidence(texts: str, base_rate: float) -> Column:
 
 
 def most_specific(margins: dict[str, float]) -> list[tuple[str, float]]:
-    """Leave out the stems that tell hardly more than a narrower term: they only match more prose."""
+    """Leave out stems that tell hardly more than a narrower term: they only match more prose."""
     needless = {
         stem
         for term, margin in margins.items()

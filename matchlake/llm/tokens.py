@@ -58,10 +58,10 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     steps = {step.get("type"): step for step in splitter.get("pretokenizers", [splitter])}
     if definition["model"]["type"] != "BPE" or "ByteLevel" not in steps:
         raise ValueError(f"{path} is not a byte-level BPE tokenizer")
-    spans_chunks = any(
-        token["lstrip"] or token["rstrip"] or len(_cuts(*contents(pa.array([token["content"]])))) > 2
-        for token in definition["added_tokens"]
-    )
+    added = definition["added_tokens"]
+    data, offsets = contents(pa.array([token["content"] for token in added], pa.string()))
+    strips = any(token["lstrip"] or token["rstrip"] for token in added)
+    spans_chunks = strips or len(_cuts(data, offsets)) > len(offsets)
     splits = "Split" in steps or steps["ByteLevel"].get("use_regex", True)
     if spans_chunks or not splits or steps["ByteLevel"]["add_prefix_space"]:
         raise ValueError(f"{path} does not encode the words of a text independently")

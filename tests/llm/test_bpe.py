@@ -44,7 +44,8 @@ def test_prefixes_give_what_merging_gives_under_made_up_rules(seed):
         if "".join(merge) not in tokens and len("".join(merge)) < 9:
             merges.append(merge)
             tokens.append("".join(merge))
-    encoder = PrefixEncoder({"vocab": {token: n for n, token in enumerate(tokens)}, "merges": merges})
+    vocabulary = {token: number for number, token in enumerate(tokens)}
+    encoder = PrefixEncoder({"vocab": vocabulary, "merges": merges})
     for _ in range(200):
         word = "".join(rng.choices("aab", k=rng.randint(1, 24)))
         assert [tokens[number] for number in encoder.encode(word)] == by_merging(word, merges)

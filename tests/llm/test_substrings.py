@@ -54,7 +54,8 @@ def test_fifty_words_go_at_every_alignment_and_forty_nine_stay(spark):
 
 
 def test_white_space_outside_the_cuts_is_kept(spark):
-    texts = ["a b c", " x\n\ny  a\tb c \n z ", "\ta b c\n\nrest ", "lead\n a b c\n", " a b c ", "A b c"]
+    texts = ["a b c", " x\n\ny  a\tb c \n z ", "\ta b c\n\nrest ", "lead\n a b c\n"]
+    texts += [" a b c ", "A b c"]
     cut = remove_repeats(documents(spark, enumerate(texts)), 3)
     assert [text for _, text in rows(cut, "doc_id", "text")] == [
         "a b c", " x\n\ny \n z ", "rest ", "lead\n", "", "A b c"
