@@ -35,7 +35,8 @@ def _block_pairs(player_facts: DataFrame) -> DataFrame:
 
 def scenes(player_facts: DataFrame) -> DataFrame:
     """Each player's group of players connected by chains of teammates, and direct teammates."""
-    members = materialize(_block_pairs(player_facts)).withColumn("player_name", F.explode("players"))
+    pairs = materialize(_block_pairs(player_facts))
+    members = pairs.withColumn("player_name", F.explode("players"))
     teammates = (
         members.select("player_name", F.explode("others").alias("teammate"))
         .groupBy("player_name")

@@ -173,7 +173,7 @@ def fetch_site_pages(
 
 
 def crawl_recorded_site(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Fill the page tables like ``fetch_site_pages``, from recorded responses and without network."""
+    """Fill the page tables like ``fetch_site_pages``, offline, from recorded responses."""
     lake = Lake(spark, data_dir, **options)
     responses = lake.read("site_responses")
     fetch = partial(recorded_answers, settings=lake.settings, responses=responses)

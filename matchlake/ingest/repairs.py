@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.domain import SIDES, TEAM_SIZE
 from matchlake.functions.partitions import game_block_label
-from matchlake.ingest.games import PLAYER_ROWS, TEAM_ROWS, parsed_pages
+from matchlake.ingest.games import PLAYER_ROWS, TEAM_ROWS, Target, parsed_pages
 from matchlake.lake import Lake
 from matchlake.models.staging import GAMES, PLAYER_GAMES, StagingTable
 from matchlake.operators.joins import join_skewed
@@ -23,6 +23,10 @@ _KINDS = {"team": (TEAM_ROWS, GAMES), "player": (PLAYER_ROWS, PLAYER_GAMES)}
 _CHANGES = [f"{kind}_rows_{change}" for kind in _KINDS for change in ("added", "removed")]
 
 
+def _page_rows(pages: DataFrame, target: Target) -> DataFrame:
+    return materialize(target.to_rows(pages).select(*SCHEMAS[target.table_name].names))
+
+
 def _differences(kind: str, on_page: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per game, the rows of its page, those of them not loaded, and the loaded rows it lacks."""
     both = on_page.withColumn("side", F.lit(1)).unionByName(loaded.withColumn("side", F.lit(-1)))
@@ -83,8 +87,7 @@ def repair_loaded_games(spark: SparkSession, data_dir: str, **options) -> DataFr
         loaded = side_by_side(spark, *(partial(loaded_rows, table) for table in tables))
         games = reduce(DataFrame.union, (rows.select("game_url") for rows in loaded)).distinct()
         pages = materialize(parsed_pages(fetches, *materialize_and_count(games), targets))
-        page_rows = [each.to_rows(pages).select(*SCHEMAS[each.table_name].names) for each in targets]
-        page_rows = side_by_side(spark, *(partial(materialize, rows) for rows in page_rows))
+        page_rows = side_by_side(spark, *(partial(_page_rows, pages, each) for each in targets))
 
         differences = [
             _differences(kind, table.load(new).drop("extras"), old)

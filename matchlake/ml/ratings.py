@@ -152,7 +152,8 @@ def _newton_step(teams: DataFrame, couplings: DataFrame) -> DataFrame:
     norms, length = [], 1.0
     while True:
         moves = teams.select(F.col("team").alias("opponent"), move.alias("move"))
-        pulls = join_skewed(couplings, moves, ["opponent"]).selectExpr("team", "coupling * move pull")
+        pulls = join_skewed(couplings, moves, ["opponent"])
+        pulls = pulls.select("team", (F.col("coupling") * F.col("move")).alias("pull"))
         teams, (norm, curvature) = materialize_and_measure(
             _with_sums(teams, pulls), F.sum(F.col("surplus") * move), F.sum(effect * move)
         )
@@ -183,7 +184,7 @@ def strength_ratings(team_facts: DataFrame) -> DataFrame:
     only a few sums per pass leave the executors.
     """
     pairings = materialize(_pairings(team_facts))
-    totals = pairings.groupBy("team").agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
+    totals = pairings.groupBy("team").agg(*(F.sum(name).alias(name) for name in ("games", "wins")))
     # Only the imaginary games hold a whole league in place. Measured against their pull, the
     # largest surplus of wins bounds the relative error of every strength.
     chance = _chance(F.col("level"))

@@ -194,7 +194,8 @@ def champion_rates(
 
     unknown = F.col("season").isNull() | F.col("region").isNull() | F.col("patch").isNull()
     kept_apart = unknown & F.lit(not merge_unknown)
-    counts = _counts_and_total(placed, true_names, META_CONTEXT, F.when(kept_apart, F.col("action")))
+    by_action = F.when(kept_apart, F.col("action"))
+    counts = _counts_and_total(placed, true_names, META_CONTEXT, by_action)
     picks, bans, total = F.col("picks"), F.col("bans"), F.when(~kept_apart, F.col("total"))
     return counts.select(
         "champion",

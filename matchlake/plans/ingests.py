@@ -114,6 +114,6 @@ def ingest_everything(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def repeat_failed_ingests(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Run the ingest jobs that last failed, and those that waited for them, closing their alerts."""
+    """Run the ingest jobs that last failed, and their dependants, closing their alerts."""
     lake = Lake(spark, data_dir, **options)
     return run_ingests(lake, failed_jobs(lake))

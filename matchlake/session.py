@@ -15,7 +15,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # These rows compress so well that even a small input split or shuffle partition is worth a task.
+    # These rows compress so well that even a small split or shuffle partition is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the legacy encoding, this one has statistics by which scans skip files.

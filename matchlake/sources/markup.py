@@ -69,7 +69,7 @@ class _PageReader(HTMLParser):
             self._depths[tag].append(len(self._open))
             self._open.append(tag)
 
-    # As in a browser, a closing slash ends no element, and `<![...>` is a comment whatever it holds.
+    # As in a browser, a closing slash ends no element, and any `<![...>` is a comment.
     handle_startendtag = handle_starttag
     parse_marked_section = HTMLParser.parse_bogus_comment
 

@@ -89,7 +89,7 @@ def fetch_pages(requests: DataFrame, settings: Settings, transport: Transport) -
 
 
 def recorded_answers(requests: DataFrame, settings: Settings, responses: DataFrame) -> DataFrame:
-    """Like ``fetch_pages``, taking each URL's ``responses`` in order as the answers to its attempts.
+    """Like ``fetch_pages``, with each URL's ``responses``, in order, answering its attempts.
 
     A response that took longer than the timeout is no answer, and neither has a URL without any.
     """

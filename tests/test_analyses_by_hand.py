@@ -104,7 +104,7 @@ def test_the_rollup_keeps_an_unknown_context_apart_from_the_total(spark, cup):
             ("region", "S16", "NRD", None, 3, 2, 0, 1, 2 / 3, 0.5),
             ("patch", "S16", "NRD", "16.2", 2, 1, 0, 0, 0.5, 0.0),
             ("patch", "S16", "NRD", "16.10", 1, 1, 0, 1, 1.0, 1.0),
-            *((grain, *[None] * 3, 1, 1, 0, 0, 1.0, 0.0) for grain in ("season", "region", "patch")),
+            *((by, *[None] * 3, 1, 1, 0, 0, 1.0, 0.0) for by in ("season", "region", "patch")),
         ],
     )
 
@@ -132,13 +132,15 @@ def test_team_summaries(spark, deliver):
         ("Foxes", "S16", "ALL", "4", None, "NaN", None),
     ]
     data = deliver(raw_teams=[dict(zip(columns, row)) for row in summaries])
-    assert_close(rows(JOBS["team_career_totals"](spark, data)), [("Owls", 2, 20, 0.5, 2000.0, 1800.0)])
+    careers = JOBS["team_career_totals"](spark, data)
+    assert_close(rows(careers), [("Owls", 2, 20, 0.5, 2000.0, 1800.0)])
     assert rows(JOBS["team_split_stats"](spark, data), "season", "split") == [
         ("S15", "Spring"), ("S16", None)
     ]
     long = JOBS["team_measures_long"](spark, data)
     assert long.count() == 29 * len(summaries)
-    assert set(rows(long.where("measure != 'games'").dropna(subset="measure_value"), *long.columns[3:])) == {
+    readable = long.where("measure != 'games' AND measure_value IS NOT NULL")
+    assert set(rows(readable, "measure", "measure_value")) == {
         ("winrate", 60.0), ("gpm", 1000.0), ("gpm", 2000.0), ("gpm", 0.5), ("gameduration", 3000.0)
     }
 

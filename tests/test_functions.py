@@ -101,7 +101,7 @@ def test_text_is_read_the_same_under_any_session(spark, configure, function, ans
 def test_only_a_real_overflow_makes_a_decimal_null(spark):
     texts = [str(10**38), str(-(10**39)), str(10**309)]
     assert evaluate(spark, cells.strict_decimal, texts) == [pytest.approx(1e38), None, None]
-    assert evaluate(spark, cells.percent, texts) == [pytest.approx(1e36), pytest.approx(-1e37), None]
+    assert evaluate(spark, cells.percent, texts) == pytest.approx([1e36, -1e37, None])
 
 
 def test_every_season_has_a_folder_of_its_own(spark):

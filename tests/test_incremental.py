@@ -68,7 +68,8 @@ def test_rosters_read_only_their_season_of_the_stored_enriched_table(refreshed):
     ],
 )
 def test_draft_marts_read_stored_tables_and_few_times(refreshed, capsys, model, most):
-    found = scans(getattr(Relations(with_settings(refreshed, true_champion_names=True)), model), capsys)
+    relations = Relations(with_settings(refreshed, true_champion_names=True))
+    found = scans(getattr(relations, model), capsys)
     assert found.keys() == {*most, "game_listings"}
     assert found <= Counter(most, game_listings=1)
 
@@ -129,7 +130,8 @@ def test_deliveries_refresh_what_they_affect_even_across_a_stop(
         ("roles", "player_bans_against"): (0, 0, 1),
     }
     assert Counter(row[0] for row in report if row[2]) == {"records": 16, "roles": 3}
-    assert {row[1] for row in report} == set(by_definition(data, "warehouse_full_refresh")[0].to_pylist())
+    models = rows(by_definition(data, "warehouse_full_refresh"), "model")
+    assert [row[1:2] for row in report] == models * 2
 
     lake = Lake(spark, data, warehouse)
     before = versions(lake)

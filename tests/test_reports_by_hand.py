@@ -44,14 +44,10 @@ def test_every_raw_row_and_cell_is_accounted_for(spark, deliver):
 
 def test_games_with_missing_rows(spark, deliver):
     sizes = {1: (2, 10), 2: (0, 10), 3: (2, 0), 4: (3, 10), 5: (2, 9)}
-    data = deliver(
-        raw_games=[team_row(game, f"T{n}") for game, (teams, _) in sizes.items() for n in range(teams)]
-        * 2,
-        raw_player_games=[
-            line(game, f"P{n}") for game, (_, players) in sizes.items() for n in range(players)
-        ],
-        game_pages=[fetch(game_url(2), "x"), fetch(game_url(3), ""), fetch(game_url(4), "x", 0, 500)],
-    )
+    teams = [team_row(game, f"T{n}") for game, (count, _) in sizes.items() for n in range(count)]
+    lines = [line(game, f"P{n}") for game, (_, count) in sizes.items() for n in range(count)]
+    pages = [fetch(game_url(2), "x"), fetch(game_url(3), ""), fetch(game_url(4), "x", status=500)]
+    data = deliver(raw_games=teams * 2, raw_player_games=lines, game_pages=pages)
     assert rows(incomplete_games(spark, data)) == [
         (game_url(2), 0, 10, "no_teams", True),
         (game_url(3), 2, 0, "no_players", False),
@@ -77,7 +73,8 @@ def test_scores_against_winners_and_game_lists(spark, deliver):
 
 
 def test_summaries_against_loaded_games(spark, deliver):
-    summaries = [("Ana", "Spring", "1"), ("Ana", "ALL", "1"), ("Bo", None, "2"), ("Cy", "Spring", "-")]
+    summaries = [("Ana", "Spring", "1"), ("Ana", "ALL", "1")]
+    summaries += [("Bo", None, "2"), ("Cy", "Spring", "-")]
     data = deliver(
         raw_tournaments=[tournament()],
         raw_matches=[match(1)],
