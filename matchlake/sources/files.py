@@ -1,6 +1,8 @@
 """Small files and folder listings, on any file system that the Spark session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +71,13 @@ class Location:
         folder = (self / f"{prefix}-{uuid.uuid4().hex}").create_folder()
         self._system.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator["Location"]:
+        """Make a uniquely named folder in this one, and remove it after the enclosed work."""
+        folder = self.create_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._path, True)
+            self._system.cancelDeleteOnExit(folder._path)

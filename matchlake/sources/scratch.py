@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +11,41 @@ from pyspark.sql import functions as F
 from matchlake.sources.files import Location
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+# A local property, as steps that run side by side inherit those.
+_SCOPE = "matchlake.scratch.scope"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir``, kept until the application ends."""
+def _shared_folder(spark: SparkSession) -> Location:
     shared = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
         shared = tempfile.gettempdir()
-    return Location(spark, shared).create_temporary_folder("matchlake").path
+    return Location(spark, shared)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It is kept until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    shared = _shared_folder(spark)
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return f"{scope}/{uuid.uuid4().hex}"
+    return shared.create_temporary_folder("matchlake").path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release at the end all that the enclosed work has materialized, which must not outlive it."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with _shared_folder(spark).working_folder("matchlake") as folder:
+        context.setLocalProperty(_SCOPE, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from matchlake.lake import Lake
 from matchlake.sources.files import Location
 from matchlake.sources.schemas import SCHEMAS
+from matchlake.sources.scratch import scratch_scope
 from matchlake.sources.stored_table import Stamp, no_rows
 
 # Applies one batch and returns the number of rows to log. Spark repeats the last batch after a
@@ -76,7 +77,7 @@ class StreamJob:
 
     def _writer(self, stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
         def handle_and_log(batch: DataFrame, batch_id: int) -> None:
-            with self.lake.log.run(self.name) as run:
+            with self.lake.log.run(self.name) as run, scratch_scope(self.lake.spark):
                 run.records = handle(batch, Stamp(self.name, batch_id))
 
         return (

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake import Lake
-from matchlake.sources.scratch import materialize, scratch_folder
+from matchlake.operators.parallel import side_by_side
+from matchlake.sources.files import Location
+from matchlake.sources.scratch import materialize, scratch_folder, scratch_scope
 from matchlake.sources.stored_table import Stamp, StoredTable
 from tests.support import read_table, role, rows
 
@@ -105,6 +107,16 @@ def test_intermediate_results_are_fixed_once_stored(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_a_scope_releases_what_was_materialized_within_it_and_nothing_else(spark):
+    stored = [materialize(spark.range(1))]
+    with scratch_scope(spark):
+        stored += side_by_side(spark, lambda: materialize(spark.range(1)))
+        assert rows(stored[1]) == [(0,)]
+    stored.append(materialize(spark.range(1)))
+    files = [Location(spark, each.inputFiles()[0]) for each in stored]
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
