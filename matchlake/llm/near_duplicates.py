@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import SLICE_BYTES, blobs, lists, offsets_of, run_offsets
-from matchlake.llm.storage import store
+from matchlake.llm.storage import store, store_result
 from matchlake.llm.tallies import (
     PACKET_SCHEMA,
     by_shard,
@@ -91,6 +91,21 @@ def _sketch(
     )
 
 
+def _sketches(
+    texts: DataFrame, width: int, threshold: float, banding: tuple[int, int], shard_bytes: int
+) -> DataFrame:
+    """Count the shingles of all distinct texts, then ``_sketch`` each shard with these counts."""
+    texts, buckets = store_in_shards(texts, shard_bytes)
+    total = texts.count()
+
+    def sketch(shard: pa.Table, counted: pa.Table) -> pa.Table:
+        return _sketch(shard, counted, width, total, threshold, Sampler(*banding))
+
+    shingles = texts.mapInArrow(partial(_count, width, buckets), PACKET_SCHEMA)
+    counted = texts.groupBy("shard").cogroup(recurring_keys(shingles).groupBy("shard"))
+    return store(counted.applyInArrow(sketch, _SKETCH_SCHEMA))
+
+
 def _overlaps(
     hashes: pa.Array, weights: pa.Array, other_hashes: pa.Array, other_weights: pa.Array
 ) -> pa.Array:
@@ -178,20 +193,14 @@ def near_duplicate_classes(
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     documents = documents.select("doc_id", text.alias("text"))
     node = F.unhex(F.md5("text")).alias("node")
-    distinct = documents.select("text").distinct().select(node, "text")
-    texts, buckets = store_in_shards(distinct, shard_bytes)
-    total = texts.count()
 
-    def sketch(shard: pa.Table, counted: pa.Table) -> pa.Table:
-        sampler = Sampler(bands, rows_per_band)
-        return _sketch(shard, counted, shingle_words, total, threshold, sampler)
-
-    shingles = texts.mapInArrow(partial(_count, shingle_words, buckets), PACKET_SCHEMA)
-    counted = texts.groupBy("shard").cogroup(recurring_keys(shingles).groupBy("shard"))
-    sketches = store(counted.applyInArrow(sketch, _SKETCH_SCHEMA))
+    def roots() -> DataFrame:
+        texts = documents.select("text").distinct().select(node, "text")
+        sketches = _sketches(texts, shingle_words, threshold, (bands, rows_per_band), shard_bytes)
+        components = link_buckets(sketches, threshold)
+        return _with_roots(documents.select("doc_id", node), components).select("doc_id", "root")
 
-    placed = _with_roots(documents.select("doc_id", node), link_buckets(sketches, threshold))
-    placed = store(placed.select("doc_id", "root"))
+    placed = store_result(documents.sparkSession, roots)
     classes = placed.groupBy("root").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )

@@ -99,7 +99,7 @@ def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 def fit_hash_tables(
     vectors: DataFrame,
     k: int = 10,
-    recall: float = 0.97,
+    recall: float = 0.98,
     tables: int = 32,
     projections: int = 10,
     sample_size: int = 8_192,

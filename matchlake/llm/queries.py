@@ -134,8 +134,8 @@ def packed_pieces(
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of exact and near copies."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    """Each document with the least id among its exact and near copies, as ``class_id``."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("class_size")
 
 
 def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,11 @@
 """Read the corpus tables, and keep intermediate results on shared storage."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.llm.arrays import SLICE_BYTES
-from matchlake.sources.scratch import scratch_folder
+from matchlake.sources.scratch import scratch_folder, scratch_scope
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once, under ``spark.checkpoint.dir``, and read them back.
 
     Later steps survive the loss of any executor without the shuffles behind these rows, so Spark is
@@ -31,7 +33,7 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     use_small_batches(spark)
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -39,3 +41,10 @@ def store(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a computation returns, and release everything that it stored on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return store(compute(), folder)

@@ -22,6 +22,7 @@ from matchlake.llm.examples import MAX_LABELS, bounded_labels, probability
 from matchlake.llm.label_model import STRONG, UNKNOWN, LabelModel, fit_label_model
 from matchlake.llm.storage import store
 from matchlake.llm.terms import Terms, is_dense, mine_terms, wider_stems
+from matchlake.sources.scratch import scratch_scope
 
 # Common abusive words, by kind and language. A star stands for any ending.
 LEXICONS = {
@@ -192,7 +193,8 @@ def fit_toxicity_model(
         documents = documents.withColumn("label", F.lit(UNKNOWN))
     else:
         known = bounded_labels(labels, max_labels)
-        mined = mine_terms(documents.join(known, "doc_id"), max_terms)
+        with scratch_scope(documents.sparkSession):
+            mined = mine_terms(documents.join(known, "doc_id"), max_terms)
         documents = documents.join(known, "doc_id", "left")
     given = {name: terms.lower().split() for name, terms in lexicons.items()}
     voters = Voters(given | _mined_lexicons(mined), patterns, [term for term, _ in mined])
@@ -200,13 +202,14 @@ def fit_toxicity_model(
     def votes_in(table: pa.Table) -> np.ndarray:
         return _flat(table, "votes").reshape(len(table), len(voters.names))
 
-    ballots = store(_ballots(documents, voters))
-    tally = ballots.groupBy("votes", "label").count().toArrow()
-    counts = tally["count"].to_numpy()
-    label_model = fit_label_model(votes_in(tally), counts, tally["label"].to_numpy())
+    with scratch_scope(documents.sparkSession):
+        ballots = store(_ballots(documents, voters))
+        tally = ballots.groupBy("votes", "label").count().toArrow()
+        counts = tally["count"].to_numpy()
+        drawn = ballots.where(F.pmod("lot", F.lit(max(int(counts.sum()), 1))) < max_examples)
+        sample = drawn.orderBy("lot").limit(max_examples).toArrow()
 
-    drawn = ballots.where(F.pmod("lot", F.lit(max(int(counts.sum()), 1))) < max_examples)
-    sample = drawn.orderBy("lot").limit(max_examples).toArrow()
+    label_model = fit_label_model(votes_in(tally), counts, tally["label"].to_numpy())
     targets = sample["label"].to_numpy()
     targets = np.where(targets == UNKNOWN, label_model.posterior(votes_in(sample)), targets)
     return ToxicityModel(voters, label_model, *_fit_logistic(sample, targets, voters))
