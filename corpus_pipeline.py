@@ -6,6 +6,8 @@ and then judge whatever documents they are given. All stages but the last keep t
 input, whatever these are called; odd rows fare as each operator's docstring says.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from matchlake.llm.queries import (
     train_quality_model,
     train_toxicity_model,
 )
-from matchlake.llm.storage import read_table, store
+from matchlake.llm.storage import read_table, store_result
 from matchlake.llm.substrings import remove_repeats
 
 
@@ -64,5 +66,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
