@@ -18,9 +18,9 @@ def has_definition(name: str) -> bool:
     return name in _files()
 
 
-def definition(name: str) -> str:
-    """One self-contained statement for the named job or relation."""
-    parts: dict[str, str] = {}
+def definition(name: str, **replaced: str) -> str:
+    """One self-contained statement for a job or relation, with other SQL for some that it uses."""
+    parts = dict(replaced)
 
     def add(part: str) -> None:
         if part not in parts:

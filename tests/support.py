@@ -134,12 +134,15 @@ def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
         ), f"{got} != {wanted}"
 
 
-def by_definition(data_dir: Path | str, name: str) -> pa.Table:
-    """What DuckDB makes of a SQL definition over the input tables."""
+def by_definition(data_dir: Path | str, name: str, **given: pa.Table) -> pa.Table:
+    """What DuckDB makes of a SQL definition over the input tables and any ``given`` relations."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return connection.sql(definition(name)).to_arrow_table()
+        for relation, content in given.items():
+            connection.register(f"given_{relation}", content)
+        replaced = {relation: f"FROM given_{relation}" for relation in given}
+        return connection.sql(definition(name, **replaced)).to_arrow_table()
 
 
 def evaluate(spark, expression, values: list, data_type: pa.DataType | None = None) -> list:

@@ -8,16 +8,23 @@ import json
 import re
 from collections import Counter
 from html import unescape
+from urllib.parse import quote
 
+import pyarrow as pa
 import pytest
 
+from matchlake.ingest.crawler import pending_site_requests
 from matchlake.ingest.game_pages import game_page_player_ids
 from matchlake.ingest.games import ingest_games, ingest_player_games
 from matchlake.ingest.listings import ingest_players, ingest_teams, ingest_tournaments
 from matchlake.ingest.matches import ingest_matches
+from matchlake.ingest.menus import listing_crawl_plan
 from matchlake.ingest.records import shape_game_records
-from matchlake.ingest.roles import champion_role_picks
-from matchlake.plans.refresh import crawl_to_champion_meta
+from matchlake.ingest.repairs import repair_loaded_games
+from matchlake.ingest.roles import champion_role_picks, ingest_champ_roles
+from matchlake.plans.incremental import warehouse_incremental_refresh
+from matchlake.plans.ingests import ingest_everything
+from matchlake.plans.refresh import PUBLISHED, crawl_to_champion_meta
 from matchlake.sources.schemas import GAME_FIELDS, SCHEMAS, TEAM_HEADERS, TOURNAMENT_FIELDS
 from tests.made_up_pages import LIST_CLASSES
 from tests.support import SITE, assert_close, by_definition, read_table, rows, write_tables
@@ -108,15 +115,19 @@ def teams(tables):
             yield (*known, page["split"] or "", compact({"extras": extras}))
 
 
-def matches(tables):
-    known = {row["trname"] for row in tables["raw_tournaments"]} - {None}
-    games = {
+def linked_games(tables) -> dict[str, list[str]]:
+    return {
         page["url"]: [
             SITE + path
             for path in re.findall(r'menu-button"><a href="\.\.([^"]*/page-game/)', page["text"])
         ]
         for page in current(tables["listing_pages"], "match_summary")
     }
+
+
+def matches(tables):
+    known = {row["trname"] for row in tables["raw_tournaments"]} - {None}
+    games = linked_games(tables)
     for page, _, cells in listed_rows(tables, "match_list", 'table_list[^"]*'):
         if page["tournament"] in known and len(cells) >= 7 and "<a" in cells[0]:
             name, first, score, second, *details = map(plain, cells[:7])
@@ -148,13 +159,13 @@ def pending_pages(tables, loaded: str) -> list[dict]:
     return [page for page in current(tables["game_pages"]) if page["url"] in wanted]
 
 
-def team_rows(tables):
+def team_rows(tables, pages=None):
     def alts(size: str, markup: str) -> str:
         return str(
             [unescape(alt) for alt in re.findall(rf'icon_{size}[^"]*" alt="([^"]+)"', markup)]
         )
 
-    for page in pending_pages(tables, "raw_games"):
+    for page in pages or pending_pages(tables, "raw_games"):
         for block in page["text"].partition("<table")[0].split('"col-12 col-sm-6"')[1:]:
             header = find('line-header">(.*?)</div>', block, "")
             if "<a" in header and "min-height" in block:
@@ -256,7 +267,12 @@ def test_job_agrees_with_the_second_reading(spark, data, tables, job, second_rea
     assert_close(rows(job(spark, data)), expected)
 
 
-def test_the_crawl_gives_the_champion_meta_of_the_enlarged_tables(spark, data, tables, tmp_path):
+def raw_rows(name: str, values) -> list[dict]:
+    return [dict(zip(SCHEMAS[name].names, row)) for row in values]
+
+
+@pytest.fixture(scope="module")
+def enlarged(tables) -> dict[str, list[dict]]:
     enlarged = dict(tables)
     steps = {
         "raw_tournaments": tournaments,
@@ -265,8 +281,99 @@ def test_the_crawl_gives_the_champion_meta_of_the_enlarged_tables(spark, data, t
         "raw_player_games": player_lines,
     }
     for name, read in steps.items():
-        enlarged[name] = (
-            enlarged[name] + [dict(zip(SCHEMAS[name].names, row)) for row in read(enlarged)]
-        )
+        enlarged[name] = enlarged[name] + raw_rows(name, read(enlarged))
+    return enlarged
+
+
+def test_the_crawl_gives_the_champion_meta_of_the_enlarged_tables(spark, data, enlarged, tmp_path):
     expected = by_definition(write_tables(tmp_path, **enlarged), "champion_meta")
     assert_close(rows(crawl_to_champion_meta(spark, data)), rows(expected))
+
+
+def test_a_run_of_all_ingests_counts_the_rows_that_each_gives(spark, data, tables, enlarged):
+    expected = {
+        f"scrape_{name}": len(enlarged[f"raw_{name}"]) - len(tables[f"raw_{name}"])
+        for name in ("tournaments", "matches", "games")
+    }
+    expected |= {f"scrape_{read.__name__}": len(list(read(tables))) for read in (players, teams)}
+    expected["scrape_load_champ_roles"] = len({row[0] for row in role_picks(tables)})
+    assert dict(rows(ingest_everything(spark, data), "job_name", "row_count")) == expected
+
+
+def test_the_work_list_of_the_crawl(spark, data, tables):
+    sections = {"player_list": "players", "team_list": "teams", "role_list": "champion"}
+    needed = {("match_summary", row[2]) for row in matches(tables)}
+    uncovered = listing_crawl_plan(spark, data).where("usable_pages = 0")
+    for kind, season, split, role, *_ in rows(uncovered):
+        path = f"{sections.get(kind)}/list/season-{season}/split-{split}/tournament-ALL/"
+        path = path if kind in sections else f"tournament/feed/?season={season}"
+        needed.add((kind, f"{SITE}/{path}" + (f"?role={role}" if role else "")))
+    for name in filter(None, (row["trname"] for row in tables["raw_tournaments"])):
+        needed.add(("match_list", f"{SITE}/tournament/tournament-matchlist/{quote(name)}/"))
+    games = {url for (url,) in rows(by_definition(data, "pending_games"), "game_url")}
+    games = games.union(*linked_games(tables).values())
+    needed |= {("game", url) for url in games - {row["game_url"] for row in tables["raw_games"]}}
+
+    saved = {
+        row["url"]
+        for row in tables["game_pages"] + tables["listing_pages"]
+        if row["http_status"] == 200 and (row.get("html") or row.get("body"))
+    }
+    assert rows(pending_site_requests(spark, data), "page_kind", "url") == sorted(
+        (kind, url) for kind, url in needed if url not in saved
+    )
+
+
+def test_repairs_count_the_differences_between_pages_and_loads(spark, data, tables, tmp_path):
+    pages = current(tables["game_pages"])
+    on_pages = write_tables(
+        tmp_path,
+        raw_games=raw_rows("raw_games", team_rows(tables, pages)),
+        raw_player_games=raw_rows("raw_player_games", (row for _, row in lines_with_ids(pages))),
+    )
+    old_teams, new_teams, old_lines, new_lines = (
+        rows(by_definition(folder, name).drop_columns("extras"))
+        for name in ("load_games", "load_player_games")
+        for folder in (data, on_pages)
+    )
+    expected = []
+    for page in pages:
+        a, b, c, d = (
+            {row for row in loaded if page["url"] in row[:2]}
+            for loaded in (old_teams, new_teams, old_lines, new_lines)
+        )
+        changes = [len(b - a), len(a - b), len(d - c), len(c - d)]
+        outcome = "replaced" if any(changes) else "unchanged"
+        if (len(b), len(d)) != (2, 10):
+            outcome, changes = "page_incomplete", [0] * 4
+        expected += [(page["url"], page["fetch_id"], outcome, *changes)] * bool(a or c)
+    assert expected
+    assert rows(repair_loaded_games(spark, data)) == sorted(expected)
+
+
+def test_each_delivery_changes_the_models_as_their_definitions_say(spark, data, tables, tmp_path):
+    def staged(name: str, *bookkeeping: str) -> pa.Table:
+        table = by_definition(data, name).drop_columns(["record_id", *bookkeeping])
+        return table.append_column("extras", pa.nulls(len(table), pa.string()))
+
+    def contents(folder: str, **given: pa.Table) -> dict[str, Counter]:
+        models = {name: by_definition(folder, name, **given) for name in PUBLISHED}
+        return {
+            name: Counter(rows(table, *(each for each in table.column_names if each != "extras")))
+            for name, table in models.items()
+        }
+
+    fed = {
+        "load_matches": staged("stream_match_upsert"),
+        "load_player_games": staged("upsert_player_games", "change_kind"),
+    }
+    shaped = raw_rows("raw_games", (row[1:] for row in game_records(tables)))
+    records = tables | {"raw_games": tables["raw_games"] + shaped}
+    roles = records | {"raw_champ_roles": ingest_champ_roles(spark, data).toArrow().to_pylist()}
+    expected, after = [], contents(data)
+    for delivery, delivered in (("records", records), ("roles", roles)):
+        before, after = after, contents(write_tables(tmp_path / delivery, **delivered), **fed)
+        for name, new in after.items():
+            changes = (new, new - before[name], before[name] - new)
+            expected.append((delivery, name, *map(Counter.total, changes)))
+    assert rows(warehouse_incremental_refresh(spark, data).drop("refreshed")) == sorted(expected)
