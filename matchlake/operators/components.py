@@ -22,7 +22,7 @@ from matchlake.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of edges by stars around the smallest nodes of the batch's components."""
     for batch in batches:
         nodes = pc.unique(pa.chunked_array(batch.columns)).sort()
@@ -71,7 +71,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         # Sorting brings the edges of a node into one batch, which can then merge its neighbours.
         neighbourly = edges.distinct().hint("rebalance", "node").sortWithinPartitions("node")
-        edges = materialize(neighbourly.mapInArrow(_contract, edges.schema.toNullable()))
+        edges = materialize(neighbourly.mapInArrow(contract, edges.schema.toNullable()))
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
