@@ -5,9 +5,9 @@ A text is the multiset of its lower-cased word shingles. Each weighs its count i
 counts for little. Two texts are linked if they share a band of samples and their weighted Jaccard
 similarity, computed in full, reaches the threshold. Classes are the connected components.
 
-No bucket is capped and none is paired up. Its members are first compared with one pivot. Those
-that are then still outside the pivot's class are compared with every member of another class that
-their weights allow them to resemble, so the classes are those that all pairs would give.
+No bucket is capped and none is expanded into pairs. Its members are first compared with one pivot,
+which links nearly all copies. The strays, still outside the pivot's class, are then held against
+the other members in blocks of bounded size, so the classes are those that all pairs would give.
 """
 
 from collections.abc import Iterator
@@ -16,10 +16,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.arrays import SLICE_BYTES, blobs, lists, offsets_of, run_offsets
+from matchlake.llm.arrays import SLICE_BYTES, blobs, contents, lists, offsets_of, run_offsets
 from matchlake.llm.storage import store, store_result
 from matchlake.llm.tallies import (
     PACKET_SCHEMA,
@@ -29,9 +29,9 @@ from matchlake.llm.tallies import (
     recurring_keys,
     store_in_shards,
 )
-from matchlake.llm.weighted_minhash import Sampler, overlap
+from matchlake.llm.weighted_minhash import Sampler, overlap, overlap_matrix
 from matchlake.llm.words import Words
-from matchlake.operators.components import connected_components
+from matchlake.operators.components import connected_components, contract
 from matchlake.operators.joins import join_skewed
 
 _SKETCH_SCHEMA = (
@@ -39,6 +39,10 @@ _SKETCH_SCHEMA = (
 )
 # Leeway for rounding, so that a bound never rules out a pair right at the threshold.
 _LEEWAY = 1 + 1e-9
+# The sets in one block, each counted with some bytes more, which limits the side of its matrix.
+_BLOCK_BYTES, _SET_BYTES = 1024 * 1024, 1024
+# Whether the weights allow a member to resemble any of some others.
+_WITHIN_REACH = "other_weight <= reach AND weight <= other_reach"
 
 
 def _shingle_counts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,14 +136,63 @@ def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
-def link_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
+def _block_links(cell: pa.Table, threshold: float) -> pa.Table:
+    """Compare a block of strays with one of members; return just enough links between classes."""
+    (hashes, offsets), (weights, _) = contents(cell["hashes"]), contents(cell["weights"])
+    is_stray, weight = np.asarray(cell["as_stray"]), cell["weight"].to_numpy()
+    common = overlap_matrix(np.diff(offsets) // 8, hashes.view("u8"), weights.view("f4"), is_stray)
+    needed = threshold / (1 + threshold) * np.add.outer(weight[is_stray], weight[~is_stray])
+    stray, member = np.nonzero(common * _LEEWAY >= needed)
+    roots = cell["root"].combine_chunks()
+    ends = [roots.filter(is_stray).take(stray), roots.filter(~is_stray).take(member)]
+    return pa.Table.from_batches(contract([pa.record_batch(ends, ["node", "root"])]))
+
+
+def _stray_links(
+    members: DataFrame, sketches: DataFrame, threshold: float, block_bytes: int
+) -> DataFrame:
+    """The links that the ``stray`` members of a bucket have to any of its other members."""
+    buckets = members.groupBy("bucket").agg(
+        F.expr("min(root) != max(root) AS divided"),
+        F.expr("min(weight) FILTER (WHERE stray) AS other_weight"),
+        F.expr("max(reach) FILTER (WHERE stray) AS other_reach"),
+        F.expr(f"ceil(sum(bytes) FILTER (WHERE stray) / {block_bytes}) AS stray_blocks"),
+        F.expr(f"ceil(sum(bytes) / {block_bytes}) AS member_blocks"),
+    )
+    members = join_skewed(members, buckets.where("divided"), ["bucket"])
+    members = members.where(f"stray OR {_WITHIN_REACH}")
+    roles = F.when(F.col("stray"), F.lit([False, True])).otherwise(F.lit([False]))
+
+    def block(count: str, is_own: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("node"), count))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    return (
+        join_skewed(members, sketches.select("node", "hashes", "weights"), ["node"])
+        .withColumn("as_stray", F.explode(roles))
+        .withColumn("stray_block", block("stray_blocks", F.col("as_stray")))
+        .withColumn("member_block", block("member_blocks", ~F.col("as_stray")))
+        .groupBy("bucket", "stray_block", "member_block")
+        .applyInArrow(
+            lambda cell: _block_links(cell, threshold),
+            members.select("node", "root").schema.toNullable(),
+        )
+    )
+
+
+def link_buckets(
+    sketches: DataFrame, threshold: float, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
     """The ``root`` of each ``node`` that verified links within buckets join to a smaller one."""
     # The overlap is at most `shared`, which limits the weight that a partner can have.
     reach = F.col("shared") * _LEEWAY * (1 + threshold) / threshold - F.col("weight")
     members = sketches.select(
-        F.explode("bands").alias("bucket"), "node", "weight", reach.alias("reach")
-    )
-    within_reach = F.expr("other_weight <= reach AND weight <= other_reach")
+        "node",
+        "weight",
+        reach.alias("reach"),
+        (F.length("hashes") + F.length("weights") + _SET_BYTES).alias("bytes"),
+        "bands",
+    ).withColumn("bucket", F.explode("bands"))
 
     # The pivot is the member with the least text of its own: the original, if there is one.
     centrality = F.struct(F.col("reach") / F.col("weight"), -F.col("weight"), F.col("node"))
@@ -149,28 +202,18 @@ def link_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
         F.max("reach").alias("other_reach"),
         F.count("*").alias("size"),
     )
-    members = join_skewed(members, buckets.where("size > 1"), ["bucket"]).where(within_reach)
-    members = store(members.select("bucket", "node", "weight", "reach", "other"))
-    stars = members.where("node != other").select("node", "other").distinct()
-    components = connected_components(_verified(stars, sketches, threshold))
-
-    members = store(_with_roots(members, components))
-    classes = members.groupBy("bucket", F.col("root").alias("other_root")).agg(
-        F.min(F.expr("IF(node != other, weight, NULL)")).alias("other_weight"),
-        F.max(F.expr("IF(node != other, reach, NULL)")).alias("other_reach"),
-        F.bool_or(F.expr("node = other")).alias("has_pivot"),
-    )
-    pivots = members.where("node = other").select("bucket", "root")
-    strays = join_skewed(members.drop("other"), pivots, ["bucket", "root"], "left_anti")
-    prospects = join_skewed(strays, classes, ["bucket"]).where(
-        within_reach & F.expr("has_pivot OR other_root < root")
-    )
-    partners = members.where("node != other").select("bucket", "root", "node", "weight", "reach")
-    partners = partners.toDF("bucket", "other_root", "other", "other_weight", "other_reach")
-    prospects = prospects.select("bucket", "other_root", "node", "weight", "reach")
-    rest = join_skewed(prospects, partners, ["bucket", "other_root"]).where(within_reach)
-    rest = store(rest.select("node", "other").distinct())
-    return connected_components(components.union(_verified(rest, sketches, threshold)))
+    members = join_skewed(members, buckets.where("size > 1"), ["bucket"])
+    members = members.where(f"node != other AND {_WITHIN_REACH}")
+    members = store(members.select("bucket", "node", "weight", "reach", "bytes", "other"))
+    stars = _verified(members.select("node", "other").distinct(), sketches, threshold)
+    components = connected_components(stars)
+
+    members = join_skewed(members, components.toDF("other", "pivot_root"), ["other"], "left")
+    is_stray = F.col("root") != F.coalesce("pivot_root", "other")
+    members = _with_roots(members, components).withColumn("stray", is_stray)
+    members = store(members.drop("other", "pivot_root"))
+    rest = _stray_links(members, sketches, threshold, block_bytes)
+    return connected_components(components.union(rest))
 
 
 def near_duplicate_classes(

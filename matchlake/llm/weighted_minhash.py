@@ -6,10 +6,10 @@ the sum of the smaller weights over the sum of the larger ones.
 
 import numpy as np
 
-from matchlake.llm.arrays import mix
+from matchlake.llm.arrays import mix, ranges, run_offsets
 
 _TABLE_BITS = 12
-# Elements are sampled this many at a time, so that a very long text needs no more memory.
+# Elements are handled this many at a time, so that a very long text needs no more memory.
 _STEP = 1_024
 
 
@@ -60,3 +60,35 @@ def overlap(
     places = np.minimum(np.searchsorted(other_hashes, hashes), len(other_hashes) - 1)
     smaller = np.minimum(weights, other_weights[places])
     return smaller[other_hashes[places] == hashes].sum(dtype=np.float64)
+
+
+def overlap_matrix(
+    sizes: np.ndarray, hashes: np.ndarray, weights: np.ndarray, is_left: np.ndarray
+) -> np.ndarray:
+    """The ``overlap`` of every left set with every other, for sets that follow each other.
+
+    An element's weight is cut into layers at each weight that any set gives it. Two sets then
+    overlap in the layers that both reach, which makes all overlaps one matrix product.
+    """
+    order = np.lexsort((weights, hashes))
+    hashes, weights = hashes[order], weights[order].astype(np.float64)
+    layers, elements = run_offsets(hashes, weights), run_offsets(hashes)
+    top = np.repeat(np.arange(len(layers) - 1), np.diff(layers))
+    bottom = np.repeat(top[elements[:-1]], np.diff(elements))
+    thickness = np.diff(weights[layers[:-1]], prepend=0)
+    thickness[bottom] = weights[layers[bottom]]
+
+    owner = np.repeat(np.repeat(np.arange(len(sizes)), sizes)[order], top - bottom + 1)
+    layer = ranges(bottom, top - bottom + 1)
+    on_left = np.bincount(layer, is_left[owner])
+    on_both = (on_left > 0) & (on_left < np.bincount(layer))
+    owner, column = owner[on_both[layer]], (np.cumsum(on_both) - 1)[layer[on_both[layer]]]
+    thickness = thickness[on_both]
+
+    overlaps = np.zeros((is_left.sum(), (~is_left).sum()))
+    for start in range(0, len(thickness), _STEP):
+        step, within = thickness[start : start + _STEP], column // _STEP == start // _STEP
+        reached = np.zeros((len(sizes), len(step)))
+        reached[owner[within], column[within] - start] = 1
+        overlaps += (reached[is_left] * step) @ reached[~is_left].T
+    return overlaps
