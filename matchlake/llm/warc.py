@@ -12,12 +12,13 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from hashlib import sha256
 from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,12 +33,14 @@ _RECORD = pa.schema(_PAGE | {"refers_to": "int64", "payload": "binary"})
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _GZIP = 16 + zlib.MAX_WBITS
-_ENTRIES_PER_BATCH = 10_000
+_ROW_BYTES = 1024
+_SCAN_BYTES = 64 * 1024
 _BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    """The file system and the path within it, for a path as Hadoop writes it."""
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
 def _uri(url: str | None) -> str:
@@ -76,29 +79,41 @@ def _page_member(page: dict, date: str) -> bytes:
     return _member(fields | reference, head)
 
 
-def _write(
-    folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches with a few megabytes of payload."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += _ROW_BYTES + len(row["payload"] or b"")
+        if size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, size = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)
+
+
+def _write_files(pages: Iterator[dict], folder: str, date: str, file_bytes: int) -> Iterator[dict]:
+    """Write the pages to as many new files as they need, and yield their index entries."""
     system, path = _locate(folder)
-    parts = (batch[part] for batch in batches for part in slices(batch["payload"]))
-    pages = (page for part in parts for page in part.to_pylist())
     for first in pages:
         system.create_dir(path)
-        name, entries = f"{uuid.uuid4().hex}.warc.gz", []
+        name = f"{uuid.uuid4().hex}.warc.gz"
         info = _opening_fields("warcinfo", date) | {"Content-Type": "application/warc-fields"}
         with system.open_output_stream(f"{path}/{name}", compression=None) as archive:
             offset = archive.write(_member(info, b"format: WARC File Format 1.1\r\n"))
             for page in chain([first], pages):
                 length = archive.write(_page_member(page, date))
-                place = {"file": f"{folder}/{name}", "offset": offset, "length": length}
-                entries.append(page | place | {"payload": None})
+                yield page | {"file": f"{folder}/{name}", "offset": offset, "length": length}
                 offset += length
                 if offset >= file_bytes:
                     break
-                if len(entries) == _ENTRIES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(entries, _INDEX)
-                    entries = []
-        yield pa.RecordBatch.from_pylist(entries, _INDEX)
+
+
+def _write(
+    folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    parts = (batch[part] for batch in batches for part in slices(batch["payload"]))
+    pages = (page for part in parts for page in part.to_pylist())
+    return _in_batches(_write_files(pages, folder, date, file_bytes), _INDEX)
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -163,34 +178,73 @@ def coalesce_ranges(entries: Iterable[dict], max_gap: int, max_bytes: int) -> It
         yield group
 
 
-def _parse(member: bytes) -> dict:
-    head, _, rest = zlib.decompress(member, _GZIP).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    _, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page_id, refers_to = fields.get("Page-ID"), fields.get("Refers-To-Page-ID")
+def _parse(record: bytes) -> dict:
+    head, _, rest = record.partition(b"\r\n\r\n")
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    _, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    url, digest = fields.get("warc-target-uri"), fields.get("warc-payload-digest")
+    page_id, refers_to = fields.get("page-id"), fields.get("refers-to-page-id")
     return {
         "page_id": page_id and int(page_id),
-        "url": None if fields["WARC-Target-URI"] == _NO_URL else fields["WARC-Target-URI"],
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-        "record_type": fields["WARC-Type"],
+        "url": None if url == _NO_URL else url,
+        "payload_digest": digest.removeprefix("sha256:") if digest else sha256(payload).hexdigest(),
+        "record_type": fields["warc-type"],
         "refers_to": refers_to and int(refers_to),
-        "payload": payload if fields["WARC-Type"] == "response" else None,
+        "payload": payload if fields["warc-type"] == "response" else None,
     }
 
 
-def _read(max_gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (entry for batch in batches for entry in batch.to_pylist())
-    for group in coalesce_ranges(entries, max_gap, SLICE_BYTES):
-        system, path = _locate(group[0]["file"])
-        start, end = group[0]["offset"], group[-1]["offset"] + group[-1]["length"]
-        with system.open_input_file(path) as archive:
-            data = memoryview(archive.read_at(end - start, start))
+def _entries_of(file: str) -> Iterator[dict]:
+    """The index entries of an archive's responses and revisits, from one pass over its members."""
+    system, path = _locate(file)
+    with system.open_input_stream(path, compression=None) as archive:
+        offset, unused = 0, b""
+        while unused := unused or archive.read(_SCAN_BYTES):
+            member, parts, length = zlib.decompressobj(_GZIP), [], 0
+            while not member.eof:
+                if not (data := unused or archive.read(_SCAN_BYTES)):
+                    raise ValueError(f"{path} ends within the record at byte {offset}")
+                parts.append(member.decompress(data))
+                unused = member.unused_data
+                length += len(data) - len(unused)
+            record = _parse(b"".join(parts))
+            if record["record_type"] in ("response", "revisit"):
+                yield record | {"file": file, "offset": offset, "length": length}
+            offset += length
+
+
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the ``.warc.gz`` files in a folder, whoever wrote them, if each record is a member.
+
+    Digests are as the records state them, or else SHA-256. A damaged file fails the job.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for file in batch["path"].to_pylist())
+        return _in_batches((entry for file in files for entry in _entries_of(file)), _INDEX)
+
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz").select("path")
+    return store(files.mapInArrow(scan, from_arrow_schema(_INDEX)))
+
+
+def _fetch(group: list[dict]) -> Iterator[dict]:
+    """The records of some neighbouring index entries, from one read."""
+    system, path = _locate(group[0]["file"])
+    start, end = group[0]["offset"], group[-1]["offset"] + group[-1]["length"]
+    with system.open_input_file(path) as archive:
+        data = memoryview(archive.read_at(end - start, start))
+    for entry in group:
         try:
-            members = (data[entry["offset"] - start :][: entry["length"]] for entry in group)
-            records = [_parse(member) for member in members]
+            yield _parse(zlib.decompress(data[entry["offset"] - start :][: entry["length"]], _GZIP))
         except zlib.error as error:
-            raise ValueError(f"{path} is damaged between bytes {start} and {end}") from error
-        yield pa.RecordBatch.from_pylist(records, _RECORD)
+            raise ValueError(f"{path} is damaged at byte {entry['offset']}") from error
+
+
+def _read(max_gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    groups = coalesce_ranges(entries, max_gap, SLICE_BYTES)
+    return _in_batches(chain.from_iterable(map(_fetch, groups)), _RECORD)
 
 
 def read_records(index: DataFrame, max_gap: int = 64 * 1024) -> DataFrame:

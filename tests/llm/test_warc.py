@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from matchlake.llm.warc import coalesce_ranges, read_pages, read_records, write_archives
+from matchlake.llm.warc import (
+    coalesce_ranges,
+    index_archives,
+    read_pages,
+    read_records,
+    write_archives,
+)
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import rows
 
@@ -64,6 +70,25 @@ def test_the_files_are_plain_warc_and_the_index_points_into_them(archived):
     assert (kinds.count(b"response"), kinds.count(b"revisit")) == (42, 40)
 
 
+def test_a_lost_index_can_be_rebuilt(spark, archived):
+    _, index = archived
+    assert rows(index_archives(spark, str(local(index.first().file).parent))) == rows(index)
+
+
+def test_archives_of_another_crawler_are_indexed_and_read(spark, tmp_path):
+    # Made-up records, with other kinds, spellings and digests than this library writes.
+    def member(kind: str, block: str, more: str = "") -> bytes:
+        fields = f"warc-type: {kind}\r\nWARC-Target-URI:u\r\n{more}Content-Length: {len(block)}"
+        return gzip.compress(f"WARC/1.0\r\n{fields}\r\n\r\n{block}\r\n\r\n".encode())
+
+    digest, answer = "WARC-Payload-Digest: sha1:MADEUP\r\n", "HTTP/1.1 200 OK\r\n\r\n"
+    members = [member("request", "GET /"), member("response", f"{answer}one", digest)]
+    members += [member("revisit", "", digest), member("response", f"{answer}two")]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    index = index_archives(spark, str(tmp_path))
+    assert rows(read_pages(index, index)) == [(None, "u", html) for html in ("one", "one", "two")]
+
+
 def test_ranges_are_fetched_together_unless_far_apart_or_too_many():
     places = [("a", 0), ("a", 10), ("a", 10), ("a", 25), ("a", 35), ("a", 51), ("b", 61)]
     entries = [{"file": file, "offset": offset, "length": 10} for file, offset in places]
