@@ -154,7 +154,8 @@ def remove_repeats(
         raise ValueError("min_words must be positive")
     documents = documents.drop(*_ADDED)
     others = F.struct("*").dropFields("text").alias("others")
-    rows = documents.select(F.col("doc_id").cast("long"), "text", others)
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), others)
+    rows = rows.toDF("doc_id", "text", "others")
     rows, buckets = store_in_shards(rows, shard_bytes)
     texts = rows.drop("others")
 
@@ -172,6 +173,7 @@ def remove_repeats(
         rows.select("others", "text", *added).schema,
     )
     restored = (
-        name if name == "text" else cut["others"][name].alias(name) for name in documents.columns
+        (cut if name.lower() == "text" else cut["others"])[name].alias(name)
+        for name in documents.columns
     )
     return cut.select(*restored, *_ADDED)
