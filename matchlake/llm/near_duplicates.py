@@ -2,7 +2,7 @@
 
 A text is the multiset of its lower-cased word shingles. Each weighs its count in the text times
 ``1 + ln((1 + N) / (1 + df))``, where ``df`` of the ``N`` distinct texts hold it, so boilerplate
-counts for little. Two texts are linked if they share a band of samples and their weighted Jaccard
+counts for less. Two texts are linked if they share a band of samples and their weighted Jaccard
 similarity, computed in full, reaches the threshold. Classes are the connected components.
 
 No bucket is capped and none is expanded into pairs. Its members are first compared with one pivot,
@@ -61,6 +61,15 @@ def _count(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pack(texts["shard"][0].as_py(), hashes[:, None], anyone, buckets)
 
 
+def inverse_frequency(holders: np.ndarray, total: int) -> np.ndarray:
+    """The smoothed IDF of shingles that so many of all texts hold, but at least half the largest.
+
+    Without that floor a text copied very often would weigh next to nothing beside any edit to it,
+    and the largest groups of near copies would be the hardest to find.
+    """
+    return np.maximum(1 + np.log((1 + total) / (1 + holders)), (1 + np.log((1 + total) / 2)) / 2)
+
+
 def _sketch(
     texts: pa.Table, counted: pa.Table, width: int, total: int, threshold: float, sampler: Sampler
 ) -> pa.Table:
@@ -71,7 +80,7 @@ def _sketch(
     """
     text, hashes, counts = _shingle_counts(texts["text"], width)
     holders, _ = look_up(hashes[:, None], counted)
-    weights = (counts * (1 + np.log((1 + total) / (1 + np.minimum(holders, total))))).astype("f4")
+    weights = (counts * inverse_frequency(holders, total)).astype("f4")
     weight = np.bincount(text, weights)
     shared = np.bincount(text, weights * (holders > 1))
     hopeful = shared * _LEEWAY >= threshold * weight
@@ -256,4 +265,5 @@ def drop_near_duplicates(documents: DataFrame, classes: DataFrame) -> DataFrame:
     Rows are chosen by id: those without one go, and of several with a chosen id one stays.
     """
     firsts = classes.where("doc_id = class_id").select("doc_id")
-    return documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.to(documents.schema.toNullable())
