@@ -117,7 +117,7 @@ def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     pooled_rows: float = 10.0,
-    sphericity: float = 0.01,
+    sphericity: float = 0.001,
     max_labels: int = MAX_LABELS,
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 if good), at most ``max_labels`` of them.

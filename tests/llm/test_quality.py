@@ -68,7 +68,7 @@ def test_log_odds_against_the_textbook_formula(corpus, model):
     densities = []
     for own, scatter in zip(classes, scatters):
         covariance = (scatter + 10 * sum(scatters) / len(points)) / (len(own) + 10)
-        covariance = 0.99 * covariance + (0.01 * covariance.diagonal().mean() + 1e-4) * np.eye(10)
+        covariance = 0.999 * covariance + (0.001 * covariance.diagonal().mean() + 1e-4) * np.eye(10)
         centred = points - own.mean(axis=0)
         distances = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
         densities.append(np.log(len(own) + 1) - (distances + np.linalg.slogdet(covariance)[1]) / 2)
