@@ -31,7 +31,7 @@ class StreamJob:
         self.folder = Location(lake.spark, f"{lake.warehouse_dir}/streams/{name}")
         self.progress = self.folder / "progress"
 
-    def read(self, table_name: str) -> DataFrame:
+    def read(self, table_name: str, missing_ok: bool = False) -> DataFrame:
         """An input table as a stream: its delivery, and what jobs have added in the warehouse."""
         schema, delivery = SCHEMAS[table_name], self.lake.delivery(table_name)
         stored = self.lake.table("raw", table_name)
@@ -40,7 +40,7 @@ class StreamJob:
         # the same for the saved progress, so an empty folder then takes the delivery's place.
         if delivery.is_file():
             added = self.lake.spark.read.schema(schema).parquet(delivery.path).union(added)
-        if delivery.is_file() or (stored.exists() and not delivery.exists()):
+        if delivery.is_file() or (not delivery.exists() and (missing_ok or stored.exists())):
             delivery = (self.folder / "undelivered").create_folder()
         copies = self._in_pieces(added, table_name)
         return self._files(delivery, schema).union(self._files(copies, schema))
@@ -53,8 +53,8 @@ class StreamJob:
         own = self.lake.spark.readStream.schema(SCHEMAS["job_runs"])
         own = own.option("maxFilesPerTrigger", self.lake.settings.max_files_per_batch)
         entries = own.json(self.lake.log.folder.create_folder().path)
-        self.lake.extendable("job_runs")
-        return self.read("job_runs").union(entries.where(entries["job_name"] != self.name))
+        delivered = self.read("job_runs", missing_ok=True)
+        return delivered.union(entries.where(entries["job_name"] != self.name))
 
     def run(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Pass all rows that have arrived to the handler, logging each batch."""

@@ -3,6 +3,7 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from matchlake import Lake, Settings
 from matchlake.ingest.game_pages import game_page_player_ids
@@ -135,3 +136,16 @@ def test_the_number_of_chunks_follows_their_size(spark, deliver, warehouse):
     options = {"warehouse_dir": warehouse, "settings": Settings(games_per_chunk=10)}
     assert ingest_games(spark, data, **options).count() == 110
     assert Lake(spark, data, warehouse).table("raw", "raw_games").version() == 1 + 6
+
+
+def test_no_page_text_is_written_anywhere(spark, deliver, monkeypatch):
+    written, original = set(), DataFrameWriter.__init__
+
+    def note_columns(writer, frame):
+        written.update(frame.columns)
+        original(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_columns)
+    data = deliver(raw_matches=[match(1)], game_pages=[fetch(game_url(1), simple_game_page())])
+    assert ingest_games(spark, data).count() == 2
+    assert "page" in written and "html" not in written

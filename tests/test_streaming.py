@@ -187,3 +187,10 @@ def test_pages_that_a_crawl_saved_in_the_warehouse_are_streamed_once(spark, deli
         crawled.append(spark.createDataFrame(arrow_table("game_pages", [fetch("crawled", "x")])))
         hours = stream_fetch_error_windows(spark, data, warehouse_dir=warehouse)
         assert rows(hours, "page_kind", "fetches") == [("game", expected)]
+
+
+def test_alerts_need_no_delivered_run_log(spark, tmp_path, warehouse):
+    with pytest.raises(ValueError), Lake(spark, tmp_path, warehouse).log.run("own job"):
+        raise ValueError
+    alerts = stream_run_failure_alerts(spark, tmp_path, warehouse_dir=warehouse)
+    assert rows(alerts, "job_name", "recovered_at") == [("own job", None)]
