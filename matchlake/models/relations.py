@@ -204,6 +204,9 @@ class Relations:
 
     def _version(self, name: str) -> str:
         if name not in self._versions:
-            loads = self.table(name).version() if name in STAGING else 0
-            self._versions[name] = digest(loads or self._input_versions(name))
+            if name in STAGING and (table := self.table(name)).exists():
+                # The folders tell apart tables that were dropped and have reached the same version.
+                self._versions[name] = digest(table.version(), table.folders())
+            else:
+                self._versions[name] = digest(self._input_versions(name))
         return self._versions[name]
