@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import SLICE_BYTES, blobs, contents, lists, offsets_of, run_offsets
-from matchlake.llm.storage import store, store_result
+from matchlake.llm.storage import compact, store, store_result
 from matchlake.llm.tallies import (
     PACKET_SCHEMA,
     by_shard,
@@ -116,7 +116,7 @@ def _sketches(
 
     shingles = texts.mapInArrow(partial(_count, width, buckets), PACKET_SCHEMA)
     counted = texts.groupBy("shard").cogroup(recurring_keys(shingles).groupBy("shard"))
-    return store(counted.applyInArrow(sketch, _SKETCH_SCHEMA))
+    return store(compact(counted.applyInArrow(sketch, _SKETCH_SCHEMA)))
 
 
 def _overlaps(
@@ -137,7 +137,7 @@ def _verified(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFr
     both = join_skewed(join_skewed(pairs, sets, ["node"]), others, ["other"])
     common = F.arrow_udf(_overlaps, "double")("hashes", "weights", "other_hashes", "other_weights")
     needed = threshold / (1 + threshold) * (F.col("weight") + F.col("other_weight"))
-    return store(both.where(common * _LEEWAY >= needed).select("node", "other"))
+    return both.where(common * _LEEWAY >= needed).select("node", "other")
 
 
 def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -213,14 +213,14 @@ def link_buckets(
     )
     members = join_skewed(members, buckets.where("size > 1"), ["bucket"])
     members = members.where(f"node != other AND {_WITHIN_REACH}")
-    members = store(members.select("bucket", "node", "weight", "reach", "bytes", "other"))
+    members = store(compact(members.select("bucket", "node", "weight", "reach", "bytes", "other")))
     stars = _verified(members.select("node", "other").distinct(), sketches, threshold)
     components = connected_components(stars)
 
     members = join_skewed(members, components.toDF("other", "pivot_root"), ["other"], "left")
     is_stray = F.col("root") != F.coalesce("pivot_root", "other")
     members = _with_roots(members, components).withColumn("stray", is_stray)
-    members = store(members.drop("other", "pivot_root"))
+    members = store(compact(members.drop("other", "pivot_root")))
     rest = _stray_links(members, sketches, threshold, block_bytes)
     return connected_components(components.union(rest))
 
@@ -249,8 +249,8 @@ def near_duplicate_classes(
     def roots() -> DataFrame:
         texts = documents.select("text").distinct().select(node, "text")
         sketches = _sketches(texts, shingle_words, threshold, (bands, rows_per_band), shard_bytes)
-        components = link_buckets(sketches, threshold)
-        return _with_roots(documents.select("doc_id", node), components).select("doc_id", "root")
+        rooted = _with_roots(documents.select("doc_id", node), link_buckets(sketches, threshold))
+        return compact(rooted.select("doc_id", "root"))
 
     placed = store_result(documents.sparkSession, roots)
     classes = placed.groupBy("root").agg(

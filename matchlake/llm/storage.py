@@ -43,6 +43,14 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def compact(rows: DataFrame) -> DataFrame:
+    """One partition per core, for rows to be stored that are tiny beside what they were made from.
+
+    Spark sizes tasks by their input, so such rows would otherwise land in very many small files.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what a computation returns, and release everything that it stored on the way."""
     folder = scratch_folder(spark)
