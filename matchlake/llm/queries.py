@@ -15,7 +15,7 @@ from matchlake.llm.near_duplicates import near_duplicate_classes
 from matchlake.llm.neighbours import build_index, fit_hash_tables, nearest_neighbours
 from matchlake.llm.packing import pack_into_pieces
 from matchlake.llm.quality import QualityModel, fit_quality_model
-from matchlake.llm.storage import read_table, store
+from matchlake.llm.storage import compact, read_table, store
 from matchlake.llm.substrings import remove_repeats
 from matchlake.llm.toxicity import ToxicityModel, fit_toxicity_model
 from matchlake.llm.warc import read_records, write_archives
@@ -164,7 +164,7 @@ def archive_report(spark: SparkSession, data_dir: str, archive_dir: str | None =
         "payload_bytes": F.length("payload").cast("long"),
         "payload_digest": F.sha2("payload", 256),
     }
-    records = store(records.withColumns(measured).drop("payload", "url"))
+    records = store(compact(records.withColumns(measured).drop("payload", "url")))
     responses = records.where("record_type = 'response'")
     targets = responses.select(F.col("page_id").alias("refers_to"), "stated_digest", *measured)
     revisits = records.where("record_type = 'revisit'").drop(*measured)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchlake.llm.arrays import SLICE_BYTES, slices
-from matchlake.llm.storage import store
+from matchlake.llm.storage import compact, store
 from matchlake.operators.joins import join_skewed
 from matchlake.sources.files import Location
 
@@ -158,7 +158,7 @@ def write_archives(
     index = records.withColumn("record_type", kind).mapInArrow(
         partial(_write, folder, date, file_bytes), from_arrow_schema(_INDEX)
     )
-    index.write.parquet(f"{folder}/index")
+    compact(index).write.parquet(f"{folder}/index")
     return spark.read.schema(index.schema).parquet(f"{folder}/index")
 
 
