@@ -41,6 +41,7 @@ _SKETCH_SCHEMA = (
 _LEEWAY = 1 + 1e-9
 # The sets in one block, each counted with some bytes more, which limits the side of its matrix.
 _BLOCK_BYTES, _SET_BYTES = 1024 * 1024, 1024
+_LEAST_BLOCK = 24
 # Whether the weights allow a member to resemble any of some others.
 _WITHIN_REACH = "other_weight <= reach AND weight <= other_reach"
 
@@ -161,12 +162,18 @@ def _stray_links(
     members: DataFrame, sketches: DataFrame, threshold: float, block_bytes: int
 ) -> DataFrame:
     """The links that the ``stray`` members of a bucket have to any of its other members."""
+
+    def blocks(size: Column) -> Column:
+        # Blocks grow with the root of their bucket, so that a middling one is spread out as well.
+        by_count = F.count(size) / (_LEAST_BLOCK + F.sqrt(F.count(size)))
+        return F.ceil(F.greatest(by_count, F.sum(size) / block_bytes))
+
     buckets = members.groupBy("bucket").agg(
         F.expr("min(root) != max(root) AS divided"),
         F.expr("min(weight) FILTER (WHERE stray) AS other_weight"),
         F.expr("max(reach) FILTER (WHERE stray) AS other_reach"),
-        F.expr(f"ceil(sum(bytes) FILTER (WHERE stray) / {block_bytes}) AS stray_blocks"),
-        F.expr(f"ceil(sum(bytes) / {block_bytes}) AS member_blocks"),
+        blocks(F.when(F.col("stray"), F.col("bytes"))).alias("stray_blocks"),
+        blocks(F.col("bytes")).alias("member_blocks"),
     )
     members = join_skewed(members, buckets.where("divided"), ["bucket"])
     members = members.where(f"stray OR {_WITHIN_REACH}")
