@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.arrays import blobs, contents, slices, text_function
-from matchlake.llm.storage import store
+from matchlake.llm.storage import compact, store
 from matchlake.llm.words import Words
 
 STEM_LENGTHS = range(3, 9)
 _PUNCTUATION_TO_SPACE = np.arange(256, dtype=np.uint8)
 _PUNCTUATION_TO_SPACE[list(string.punctuation.encode())] = ord(" ")
 _OTHER_PUNCTUATION = "¡«»¿–—‘’‚“”„…‹›、。！，？"
+_COUNTED = ["term", "holding", "holding_marked", "dense", "dense_marked"]
+# Counted like a term that every text holds, which gives the base rate in the same pass.
+_ANY_TEXT = "*"
 
 
 def is_dense(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -79,6 +82,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
             terms, labels = Terms(batch["text"][part]), batch["label"][part].to_numpy() == 1
+            yield pa.record_batch([[_ANY_TEXT], [len(labels)], [labels.sum()], [0], [0]], _COUNTED)
             for form in terms.forms():
                 encoded = form.dictionary_encode()
                 text, term, hits = terms.count(encoded.indices)
@@ -87,8 +91,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     np.bincount(chosen, minlength=len(encoded.dictionary))
                     for chosen in (term, term[marked], term[dense], term[dense & marked])
                 ]
-                names = ["term", "holding", "holding_marked", "dense", "dense_marked"]
-                yield pa.record_batch([encoded.dictionary, *counts], names)
+                yield pa.record_batch([encoded.dictionary, *counts], _COUNTED)
 
 
 def _evidence(texts: str, base_rate: float) -> Column:
@@ -123,16 +126,15 @@ def mine_terms(examples: DataFrame, max_terms: int) -> list[tuple[str, float]]:
     """
     family = text_function("text", _least_shingle, "long")
     families = examples.withColumn("family", family).groupBy("family", "label")
-    distinct = store(families.agg(F.min("text").alias("text")).drop("family"))
-    base_rate = distinct.agg(F.avg("label")).first()[0]
-    if base_rate in (None, 0, 1):
+    distinct = families.agg(F.min("text").alias("text"))
+    schema = "term string, " + ", ".join(f"{name} long" for name in _COUNTED[1:])
+    counts = distinct.mapInArrow(_term_counts, schema).groupBy("term").sum().toDF(*_COUNTED)
+    counts = store(compact(counts.where("holding > 1")))
+    overall = counts.where(F.col("term") == _ANY_TEXT).first()
+    base_rate = overall["holding_marked"] / overall["holding"] if overall else 0
+    if base_rate in (0, 1):
         return []
 
-    columns = ["holding", "holding_marked", "dense", "dense_marked"]
-    schema = "term string, " + ", ".join(f"{name} long" for name in columns)
-    counts = distinct.mapInArrow(_term_counts, schema).groupBy("term")
-    counts = store(counts.agg(*(F.sum(name).alias(name) for name in columns)).where("holding > 1"))
-
     margins = []
     for texts in ("holding", "dense"):
         rarity = F.floor(F.log2(F.col(texts) + 1))
