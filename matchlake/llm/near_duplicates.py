@@ -2,8 +2,10 @@
 
 A text is the multiset of its lower-cased word shingles. Each weighs its count in the text times
 ``1 + ln((1 + N) / (1 + df))``, where ``df`` of the ``N`` distinct texts hold it, so boilerplate
-counts for less. Two texts are linked if they share a band of samples and their weighted Jaccard
-similarity, computed in full, reaches the threshold. Classes are the connected components.
+counts for less. A group of near copies adds about one to ``df``, however large it is, so copying a
+text does not turn it into boilerplate. Two texts are linked if they share a band of samples and
+their weighted Jaccard similarity, computed in full, reaches the threshold. Classes are the
+connected components.
 
 No bucket is capped and none is expanded into pairs. Its members are first compared with one pivot,
 which links nearly all copies. The strays, still outside the pivot's class, are then held against
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from matchlake.llm.arrays import SLICE_BYTES, blobs, contents, lists, offsets_of, run_offsets
 from matchlake.llm.storage import compact, store, store_result
 from matchlake.llm.tallies import (
+    NO_OWNER,
     PACKET_SCHEMA,
     by_shard,
     look_up,
@@ -42,6 +45,8 @@ _LEEWAY = 1 + 1e-9
 # The sets in one block, each counted with some bytes more, which limits the side of its matrix.
 _BLOCK_BYTES, _SET_BYTES = 1024 * 1024, 1024
 _LEAST_BLOCK = 24
+# Tallies are whole numbers, so a text's vote is split into this many parts.
+_WHOLE_VOTE = 2**24
 # Whether the weights allow a member to resemble any of some others.
 _WITHIN_REACH = "other_weight <= reach AND weight <= other_reach"
 
@@ -62,13 +67,31 @@ def _count(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pack(texts["shard"][0].as_py(), hashes[:, None], anyone, buckets)
 
 
-def inverse_frequency(holders: np.ndarray, total: int) -> np.ndarray:
-    """The smoothed IDF of shingles that so many of all texts hold, but at least half the largest.
+def _vote(texts: pa.Table, counted: pa.Table, width: int, buckets: int) -> pa.Table:
+    """Packets that count the recurring shingles again, with each text's vote shared by its copies.
 
-    Without that floor a text copied very often would weigh next to nothing beside any edit to it,
-    and the largest groups of near copies would be the hardest to find.
+    A text is taken to have as many copies as hold the most common quarter of its shingles, which
+    even heavy edits leave alone. The plain number of holders travels along as the owner.
     """
-    return np.maximum(1 + np.log((1 + total) / (1 + holders)), (1 + np.log((1 + total) / 2)) / 2)
+    text, hashes, _ = _shingle_counts(texts["text"], width)
+    holders, _ = look_up(hashes[:, None], counted)
+    by_text = np.split(holders, run_offsets(text)[1:-1])
+    copies = np.array([np.sort(own)[len(own) * 3 // 4] for own in by_text])
+    recurs = holders > 1
+    votes = np.maximum(_WHOLE_VOTE // copies, 1)[text[recurs]]
+    shard = texts["shard"][0].as_py()
+    return pa.table(pack(shard, hashes[recurs, None], holders[recurs], buckets, votes))
+
+
+def inverse_frequency(sources: np.ndarray, holders: np.ndarray, total: int) -> np.ndarray:
+    """The smoothed IDF of shingles that ``holders`` texts hold, or ``sources`` without the copies.
+
+    It is lowered by the share of all other texts that hold the shingle, as a template around the
+    whole corpus tells no two texts apart. It stays at half the largest IDF at least, so that near
+    copies are found even where they are most of the corpus.
+    """
+    idf = (1 + np.log((1 + total) / (1 + sources))) * (1 - (holders - 1) / total)
+    return np.maximum(idf, (1 + np.log((1 + total) / 2)) / 2)
 
 
 def _sketch(
@@ -80,8 +103,10 @@ def _sketch(
     can overlap, so only they are kept for verification, and a text with too few has no partner.
     """
     text, hashes, counts = _shingle_counts(texts["text"], width)
-    holders, _ = look_up(hashes[:, None], counted)
-    weights = (counts * inverse_frequency(holders, total)).astype("f4")
+    votes, holders = look_up(hashes[:, None], counted)
+    holders = np.where(holders == NO_OWNER, 1, holders)
+    sources = np.maximum(votes / _WHOLE_VOTE, 1)
+    weights = (counts * inverse_frequency(sources, holders, total)).astype("f4")
     weight = np.bincount(text, weights)
     shared = np.bincount(text, weights * (holders > 1))
     hopeful = shared * _LEEWAY >= threshold * weight
@@ -108,16 +133,21 @@ def _sketch(
 def _sketches(
     texts: DataFrame, width: int, threshold: float, banding: tuple[int, int], shard_bytes: int
 ) -> DataFrame:
-    """Count the shingles of all distinct texts, then ``_sketch`` each shard with these counts."""
+    """Count the shingles of all distinct texts, let these ``_vote``, and ``_sketch`` each shard."""
     texts, buckets = store_in_shards(texts, shard_bytes)
     total = texts.count()
 
+    def vote(shard: pa.Table, counted: pa.Table) -> pa.Table:
+        return _vote(shard, counted, width, buckets)
+
     def sketch(shard: pa.Table, counted: pa.Table) -> pa.Table:
         return _sketch(shard, counted, width, total, threshold, Sampler(*banding))
 
     shingles = texts.mapInArrow(partial(_count, width, buckets), PACKET_SCHEMA)
     counted = texts.groupBy("shard").cogroup(recurring_keys(shingles).groupBy("shard"))
-    return store(compact(counted.applyInArrow(sketch, _SKETCH_SCHEMA)))
+    votes = counted.applyInArrow(vote, PACKET_SCHEMA)
+    voted = texts.groupBy("shard").cogroup(recurring_keys(votes).groupBy("shard"))
+    return store(compact(voted.applyInArrow(sketch, _SKETCH_SCHEMA)))
 
 
 def _overlaps(

@@ -80,8 +80,17 @@ def _packets(bucket: np.ndarray, shard: np.ndarray, **entries: np.ndarray) -> pa
     return pa.record_batch(address | {name: blobs(each, offsets) for name, each in entries.items()})
 
 
-def pack(shard: int, hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Packets for the occurrences of keys in a shard: a row of ``hashes`` and an owner for each."""
+def pack(
+    shard: int,
+    hashes: np.ndarray,
+    owners: np.ndarray,
+    buckets: int,
+    counts: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """Packets for the occurrences of keys in a shard: a row of ``hashes`` and an owner for each.
+
+    An occurrence counts once, unless ``counts`` says how often.
+    """
     order = np.argsort(hashes[:, 0])
     hashes = hashes[order]
     offsets = run_offsets(*hashes.T)
@@ -91,7 +100,7 @@ def pack(shard: int, hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa
         bucket.astype(np.int64),
         np.full(len(hashes), shard),
         keys=_key_bytes(hashes),
-        counts=np.diff(offsets),
+        counts=np.diff(offsets) if counts is None else np.add.reduceat(counts[order], offsets[:-1]),
         owners=np.minimum.reduceat(owners[order], offsets[:-1]),
     )
 
