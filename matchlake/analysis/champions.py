@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.cells import known, matches_whole
 from matchlake.lake import Lake
-from matchlake.models.drafts import META_CONTEXT, draft_counts, draft_entries
+from matchlake.models.drafts import META_CONTEXT, draft_counts, draft_entries, drafted_champions
 from matchlake.models.relations import Relations
 from matchlake.operators.joins import join_null_safe, large
 from matchlake.operators.sequences import numbered
@@ -67,12 +67,21 @@ def champion_meta_rollup(spark: SparkSession, data_dir: str, **options) -> DataF
 def patch_shifts(games: DataFrame, context: DataFrame) -> DataFrame:
     """Each champion's share of games in every patch, and its change since the patch before."""
     patches = context.where(matches_whole(F.col("patch"), r"[0-9]{1,9}\.[0-9]{1,9}"))
-    entries = draft_entries(games.join(large(patches), "game_url"))
+    lists = (F.coalesce(drafted_champions(F.col(name)), F.array()) for name in ("picks", "bans"))
+    # Repeats are dropped within each game, so that counting need not remember any game.
+    per_game = (
+        games.join(large(patches), "game_url")
+        .select("game_url", "patch", F.concat(*lists).alias("champions"))
+        .groupBy("game_url", "patch")
+        .agg(F.array_distinct(F.flatten(F.collect_list("champions"))).alias("champions"))
+        .where(F.size("champions") > 0)
+    )
     # A row without a champion counts all games of its patch.
+    champion = F.explode(F.array_append("champions", F.lit(None).cast("string")))
     counts = materialize(
-        entries.withColumn("champion", F.explode(F.array("champion", F.lit(None))))
+        per_game.select("patch", champion.alias("champion"))
         .groupBy("patch", "champion")
-        .agg(F.count_distinct("game_url").alias("games"))
+        .agg(F.count("*").alias("games"))
     )
     present = counts.dropna(subset="champion")
     totals = counts.where(F.col("champion").isNull()).select("patch", F.col("games").alias("total"))
