@@ -1,5 +1,6 @@
 import time
 
+import pyarrow as pa
 import pytest
 
 from matchlake.sources.markup import TEXT, attribute, every, first, parse_html, record
@@ -61,3 +62,14 @@ def test_paths_match_whole_classes_children_and_each_element_once(spark):
         "part_of_a_class": None,
         "titles": ["x > y", None],
     }
+
+
+def test_a_large_batch_is_parsed_a_few_pages_at_a_time(spark, monkeypatch):
+    batch = pa.record_batch({"id": range(1_000), "html": [f"<b>{n}</b>" for n in range(1_000)]})
+    pages = spark.createDataFrame(pa.table(batch))
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda _, parse, schema: list(parse([batch])))
+    parsed = parse_html(pages, "html", first("b", TEXT))
+    assert max(map(len, parsed)) <= 128
+    assert pa.Table.from_batches(parsed).to_pylist() == [
+        {"id": n, "page": str(n)} for n in range(1_000)
+    ]
