@@ -58,6 +58,10 @@ def test_loads_filter_in_the_scan_and_deduplicate_before_their_one_shuffle(relat
     plan = plan_of(relations.player_games)
     assert "Not(EqualTo(game_url,))" in plan
     assert plan.count("hashpartitioning") == 1
+    # Player lines are too many to be sorted in the task that scans them.
+    assert plan.index("hashpartitioning") < plan.index(") Sort") < plan.index("partial_min")
+    plan = plan_of(relations.games)
+    assert plan.count("hashpartitioning") == 1
     assert plan.index("partial_min") < plan.index("hashpartitioning")
 
 
