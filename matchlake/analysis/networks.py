@@ -45,17 +45,15 @@ def scenes(player_facts: DataFrame) -> DataFrame:
     # One link to a block's first player connects a member as well as links to all would.
     links = members.select("player_name", F.get("others", 0).alias("anchor"))
 
-    grouped = (
-        links.select("player_name")
-        .distinct()
-        .join(connected_components(links).toDF("player_name", "root"), "player_name", "left")
-        .select("player_name", F.coalesce("root", "player_name").alias("group_name"))
+    roots = connected_components(links).toDF("player_name", "root")
+    grouped = materialize(
+        teammates.join(large(roots), "player_name", "left").select(
+            "player_name", F.coalesce("root", "player_name").alias("group_name"), "teammates"
+        )
     )
     sizes = grouped.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return (
-        join_skewed(grouped, sizes, ["group_name"])
-        .join(teammates, "player_name")
-        .select("player_name", "group_name", "group_size", "teammates")
+    return join_skewed(grouped, large(sizes), ["group_name"]).select(
+        "player_name", "group_name", "group_size", "teammates"
     )
 
 

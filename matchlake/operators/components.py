@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import join_skewed
+from matchlake.operators.joins import join_skewed, large
 from matchlake.sources.scratch import materialize
 
 # Ship this module with the tasks, so that executors need not have the package installed.
@@ -42,7 +42,7 @@ def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest node that it knows."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    linked = join_skewed(edges, lowest, ["root"], "left")
+    linked = join_skewed(edges, large(lowest), ["root"], "left")
     return linked.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
@@ -50,7 +50,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return join_skewed(edges, lowest, ["node"]).select(moved, "lowest").toDF("node", "root")
+    return join_skewed(edges, large(lowest), ["node"]).select(moved, "lowest").toDF("node", "root")
 
 
 def _are_stars(edges: DataFrame) -> bool:
