@@ -10,7 +10,9 @@ from matchlake.functions.text import clock_text, file_safe, without_punctuation
 from matchlake.lake import Lake
 from matchlake.models.relations import Relations
 from matchlake.operators.dedup import top_per_key
+from matchlake.operators.joins import large
 from matchlake.operators.parallel import side_by_side
+from matchlake.operators.shuffles import by_key, partitions_needed
 from matchlake.sources.scratch import materialize
 from matchlake.sources.stored_table import FileFormat
 
@@ -88,6 +90,13 @@ def scouting_sheets(
     )
 
 
+def _listed_drafts(games: DataFrame, listings: DataFrame) -> DataFrame:
+    """The result, picks and bans of each team in the listed games."""
+    drafts = games.select("game_url", "team", "result", "picks", "bans")
+    by_game = by_key(drafts, ["game_url"], partitions_needed(games))
+    return by_game.join(large(listings.select("game_url")), "game_url", "semi")
+
+
 def team_scouting_reports(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Export a JSON scouting sheet per team, and return it with one row per rostered player."""
     lake = Lake(spark, data_dir, **options)
@@ -96,22 +105,28 @@ def team_scouting_reports(spark: SparkSession, data_dir: str, **options) -> Data
     with lake.log.run("team_scouting_reports") as run:
         # Every part of a sheet is about these seasons, and several parts read the same rows.
         in_view = F.col("season").isin(settings.current_season, *settings.recent_seasons)
+        relations.game_listings = materialize(relations.game_listings.where(in_view))
         relations.games, relations.player_games_enriched = side_by_side(
             spark,
-            lambda: materialize(
-                relations.games.select("game_url", "team", "result", "picks", "bans")
-            ),
+            lambda: materialize(_listed_drafts(relations.games, relations.game_listings)),
             lambda: materialize(relations.player_games_enriched.where(in_view)),
         )
-        relations.player_game_versions = relations.player_games_enriched
+        relations.player_champion_pools = materialize(
+            relations.player_champion_pools.select("player_name", "champion", "games_played")
+        )
         relations.dim_player = materialize(relations.dim_player)
+        relations.player_game_versions = relations.player_games_enriched
+        tendencies = relations.team_draft_tendencies
+        # Of the bans faced, a sheet shows only the current season's.
+        is_current = F.col("season") == settings.current_season
+        relations.player_game_versions = relations.player_games_enriched.where(is_current)
         run.records = export.replace(
             scouting_sheets(
                 relations.current_rosters,
                 relations.dim_player,
                 relations.player_champion_pools,
-                relations.player_bans_against.where(F.col("season") == settings.current_season),
-                relations.team_draft_tendencies,
+                relations.player_bans_against.where(is_current),
+                tendencies,
             )
         )
     return export.read().select("team", F.inline("players"), "team_top_bans")
