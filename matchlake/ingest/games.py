@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 # Up to this many pending games are broadcast, as hashes of 8 bytes each.
 _MAX_BROADCAST_GAMES = 2_000_000
+# A parsing task writes a file to each chunk. With more chunks, the pages are first gathered.
+_MAX_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,9 @@ def append_pending(lake: Lake, targets: Sequence[Target]) -> list[tuple[DataFram
     games, game_count = materialize_and_count(_gaps(lake, targets))
     chunks = math.ceil(game_count / lake.settings.games_per_chunk)
     games = games.withColumn("chunk", F.pmod(F.xxhash64("game_url"), F.lit(max(chunks, 1))))
-    pages = parsed_pages(fetches, games, game_count, targets).hint("rebalance", "chunk")
+    pages = parsed_pages(fetches, games, game_count, targets)
+    if chunks > _MAX_FILES_PER_TASK:
+        pages = pages.hint("rebalance", "chunk")
     pages = materialize(pages, partition_by="chunk")
     for chunk in range(chunks):
         appends = (

@@ -30,3 +30,16 @@ def test_the_tree_is_the_one_that_tolerant_reading_gives():
     for _ in range(3_000):
         html = "".join(rng.choices(PIECES, k=12))
         assert tostring(_PageReader().read(html)) == tostring(TolerantReader().read(html))
+
+
+def test_a_run_of_plain_tags_is_read_in_one_go():
+    starts = []
+
+    class CountingReader(_PageReader):
+        def parse_starttag(self, start: int) -> int:
+            starts.append(start)
+            return super().parse_starttag(start)
+
+    html = "<table><tbody>" + '<tr><td class="x"><b>Ana</b> 1</td></tr>' * 50 + "</tbody></table>"
+    assert tostring(CountingReader().read(html)[0], "unicode") == html
+    assert starts == [0]
